@@ -5,10 +5,13 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from typing import get_args
 
 from tallywright.catalog import jobs
 from tallywright.session import build_session
-from tallywright.warehouse.star import StoredStar
+from tallywright.sources.books import Books
+from tallywright.sources.tables import Tables
+from tallywright.warehouse.star import Star, StoredStar
 
 
 def _setting(text: str) -> tuple[str, object]:
@@ -30,8 +33,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("source", help="folder of the operational tables")
-    run.add_argument("--store", help="folder in which the job keeps its tables from run to run")
-    run.add_argument("--from-marts", action="store_true", help="SOURCE is a store; read the marts built there")
+    run.add_argument("--store", help="folder in which jobs keep their tables from run to run")
+    run.add_argument("--from-marts", action="store_true", help="read the marts built in the store, not the source")
     run.add_argument(
         "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="job argument, JSON or text"
     )
@@ -56,16 +59,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"  {parameter.name} = {parameter.default}")
         return
 
-    settings = dict(options.set) | ({"store_dir": options.store} if options.store else {})
-    if unknown := set(settings) - {parameter.name for parameter in parameters}:
+    takes, settings = {parameter.name for parameter in parameters}, dict(options.set)
+    if unknown := set(settings) - takes:
         parser.error(f"{options.job} does not take {', '.join(sorted(unknown))}")
-    if options.from_marts and source_parameter.name != "source":
-        parser.error(f"{options.job} reads the operational tables, not the marts")
+    reads = get_args(source_parameter.annotation)
+    if options.from_marts and not (options.store and Star in reads):
+        parser.error("--from-marts needs --store, and a job that reads marts")
+    if options.store and "store_dir" in takes:
+        settings["store_dir"] = options.store
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallywright").setLevel(logging.INFO)
     spark = build_session(options.job)
-    result = job(spark, StoredStar(spark, options.source) if options.from_marts else options.source, **settings)
+    if options.from_marts:
+        source = StoredStar(spark, options.store)
+    elif options.store and Tables in reads:
+        source = Books(spark, options.source, options.store)
+    else:
+        source = options.source
+
+    result = job(spark, source, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -7,7 +7,7 @@ from tallywright.dashboards.layouts import REVENUE
 from tallywright.functions.dates import month_name, period_key
 from tallywright.semantic import Filters, summarize
 from tallywright.semantic.calendar import months_on_day_axis, visible_dates, years_on_month_axis
-from tallywright.warehouse.star import Star, open_star
+from tallywright.warehouse.star import Source, open_star
 
 PRIOR_YEAR = "sales_prior_year as prior_year"
 PRIOR_MONTH = "sales_prior_month as prior_month"
@@ -16,7 +16,7 @@ YOY_TREND = ["sales_yoy_change as change", "sales_yoy_ratio as ratio", "yoy_arro
 MOM_TREND = ["sales_mom_change as change", "sales_mom_ratio as ratio", "mom_arrow as arrow", "mom_color as color"]
 
 
-def sales_vs_goal(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def sales_vs_goal(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """Each calendar month's revenue beside the month before, the same month last year and its target."""
     star = open_star(spark, source)
     growth = ["sales_yoy_ratio as yoy_ratio", "sales_mom_ratio as mom_ratio"]
@@ -24,7 +24,7 @@ def sales_vs_goal(spark: SparkSession, source: str | Star, where: Filters | None
     return summarize(star, measures, ["year", "month"], where, always=visible_dates(star, where))
 
 
-def yoy_scorecard(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def yoy_scorecard(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """Each year's revenue against the same months of the year before, so a year under way compares fairly."""
     star = open_star(spark, source)
     before = ["sales_prior_year as prior_same_period", "sales_prior_year_full as prior_full_year"]
@@ -32,20 +32,20 @@ def yoy_scorecard(spark: SparkSession, source: str | Star, where: Filters | None
     return summarize(star, measures, ["year"], where, always=visible_dates(star, where))
 
 
-def yoy_product_scorecard(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def yoy_product_scorecard(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """Each product's monthly revenue against a year earlier. A product that stopped selling stays listed."""
     by = ["product_id", "year", "month", "product_name"]
     return summarize(open_star(spark, source), [REVENUE, PRIOR_YEAR, *YOY_TREND], by, where)
 
 
-def mom_customer_scorecard(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def mom_customer_scorecard(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """Each customer's monthly revenue against the month before. A customer who stopped buying stays listed."""
     measures = [REVENUE, PRIOR_MONTH, *MOM_TREND]
     table = summarize(open_star(spark, source), measures, ["buyer_id", "year", "month"], where)
     return table.withColumnRenamed("buyer_id", "customer_id")
 
 
-def yoy_month_series(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def yoy_month_series(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """Each year's revenue and the year before's on one month axis, empty months included."""
     star = open_star(spark, source)
     measures = ["sales_on_month_axis as revenue", "prior_year_on_month_axis as prior_year"]
@@ -54,7 +54,7 @@ def yoy_month_series(spark: SparkSession, source: str | Star, where: Filters | N
     return series.select("year", month.alias("month"), month_name(month).alias("month_name"), *series.columns[2:])
 
 
-def mom_day_series(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def mom_day_series(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """Each month's daily revenue and the month before's on days 1 to 31; null where a day does not exist."""
     star = open_star(spark, source)
     measures = ["sales_on_day_axis as revenue", "prior_month_on_day_axis as prior_month"]
@@ -63,7 +63,7 @@ def mom_day_series(spark: SparkSession, source: str | Star, where: Filters | Non
     return series.withColumnRenamed("axis_day", "day")
 
 
-def latest_month_change(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def latest_month_change(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """How revenue and expenses of the latest month differ from the month before: overall and per year.
 
     The latest month is the greatest year with the greatest month number. Over all years that can be a month

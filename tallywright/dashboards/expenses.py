@@ -5,18 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywright.dashboards.layouts import REVENUE, per_selection
 from tallywright.operators.shares import with_share
 from tallywright.semantic import Filters, summarize
-from tallywright.warehouse.star import Star, open_star
+from tallywright.warehouse.star import Source, open_star
 
 EXPENSES = "total_expenses as expenses"
 
 
-def expense_kpis(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def expense_kpis(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """Total, fixed and variable expenses and their weight against revenue: overall, per year and per month."""
     measures = [EXPENSES, "fixed_expenses", "variable_expenses", REVENUE, "expense_to_sales_ratio"]
     return per_selection(open_star(spark, source), measures, where)
 
 
-def expenses_by_kind(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def expenses_by_kind(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """How each month's expenses divide into fixed and variable. Unknown categories form a null group."""
     expenses = summarize(open_star(spark, source), [EXPENSES], ["year", "month", "expense_kind"], where)
     return with_share(expenses, "expenses", within=["year", "month"])

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tallywright.dashboards.layouts import per_selection
 from tallywright.operators.shares import with_share
 from tallywright.semantic import Filters, summarize
-from tallywright.warehouse.star import Star, open_star
+from tallywright.warehouse.star import Source, open_star
 
 FLOWS = ["material_in", "material_out", "purchase_value"]
 HAS_FLOW = "material_in IS NOT NULL OR material_out IS NOT NULL"
 
 
-def inventory_kpis(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def inventory_kpis(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """Material flows, days of cover and turnover: overall, per year and per month.
 
     Each period stands alone: its stock is its own inflow less its own outflow.
@@ -22,7 +22,7 @@ def inventory_kpis(spark: SparkSession, source: str | Star, where: Filters | Non
 
 
 def materials_below_minimum(
-    spark: SparkSession, source: str | Star, where: Filters | None = None
+    spark: SparkSession, source: Source, where: Filters | None = None
 ) -> DataFrame:
     """How many materials have a net movement below their minimum stock, per period.
 
@@ -32,21 +32,21 @@ def materials_below_minimum(
     return per_selection(open_star(spark, source), measures, where, idle_too=True)
 
 
-def inventory_by_material(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def inventory_by_material(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """Inflow, outflow and purchase value of each material that moved, highest purchase value first."""
     table = summarize(open_star(spark, source), FLOWS, ["material_id", "material_name", "unit_name"], where)
     moved = table.where(HAS_FLOW).withColumnRenamed("material_name", "name")
     return moved.orderBy(F.desc_nulls_last("purchase_value"), "material_id")
 
 
-def inventory_by_month(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def inventory_by_month(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """Material inflow against outflow, month by month."""
     table = summarize(open_star(spark, source), FLOWS[:2], ["year", "month", "month_name"], where)
     return table.where(HAS_FLOW).orderBy("year", "month")
 
 
 def inventory_by_movement_type(
-    spark: SparkSession, source: str | Star, where: Filters | None = None
+    spark: SparkSession, source: Source, where: Filters | None = None
 ) -> DataFrame:
     """The value moved per year and type of movement, with its share of the year.
 

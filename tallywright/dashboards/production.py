@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tallywright.dashboards.layouts import per_selection
 from tallywright.semantic import Filters, summarize
 from tallywright.semantic.calendar import visible_dates
-from tallywright.warehouse.star import Star, open_star
+from tallywright.warehouse.star import Source, open_star
 
 
-def production_kpis(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def production_kpis(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """Units, orders and costs of production: overall, per year and per month.
 
     The margin sets the real unit cost against the mean retail price of the whole range, made or not.
@@ -25,7 +25,7 @@ def production_kpis(spark: SparkSession, source: str | Star, where: Filters | No
     return per_selection(open_star(spark, source), measures, where)
 
 
-def production_by_product(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def production_by_product(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """Units, costs and real margin per product (depth 1) and per product and destination (2), costliest first."""
     measures = [
         "units_produced",
@@ -39,7 +39,7 @@ def production_by_product(spark: SparkSession, source: str | Star, where: Filter
     return table.selectExpr("2 - level AS depth", "* EXCEPT (level)").orderBy(F.desc("production_cost"))
 
 
-def products_below_reorder(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def products_below_reorder(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """How many products were made in fewer than ten units more than were sold, per period.
 
     Idle products count. The count is null where there are none.
@@ -48,7 +48,7 @@ def products_below_reorder(spark: SparkSession, source: str | Star, where: Filte
     return per_selection(open_star(spark, source), measures, where, idle_too=True)
 
 
-def stock_to_reorder_ratio(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def stock_to_reorder_ratio(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """Each product's production of a year less its sales of all time, in multiples of the reorder level."""
     star = open_star(spark, source)
     years = visible_dates(star, where).agg(F.collect_set("year")).scalar()

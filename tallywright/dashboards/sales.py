@@ -10,12 +10,12 @@ from tallywright.functions.dates import month_name
 from tallywright.operators.shares import with_share
 from tallywright.semantic import Filters, summarize
 from tallywright.semantic.calendar import visible_dates
-from tallywright.warehouse.star import Star, open_star
+from tallywright.warehouse.star import Source, open_star
 
 USER_MEASURES = (REVENUE, "units_produced", "total_expenses as expenses", "purchase_value")
 
 
-def executive_kpis(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def executive_kpis(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """The headline figures of sales, production and expenses: overall, per year and per month."""
     measures = [
         "total_sales as revenue",
@@ -32,7 +32,7 @@ def executive_kpis(spark: SparkSession, source: str | Star, where: Filters | Non
 
 def product_sales_for_selection(
     spark: SparkSession,
-    source: str | Star,
+    source: Source,
     where: Filters | None = None,
     years: Sequence[int] | None = (2026,),
     months: Sequence[str] | None = ("April",),
@@ -43,27 +43,27 @@ def product_sales_for_selection(
     return with_share(revenue, "revenue")
 
 
-def sales_by_type(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def sales_by_type(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """How each month's revenue divides into cash and credit sales. Unknown types form a null group."""
     revenue = summarize(open_star(spark, source), [REVENUE], ["year", "month", "sale_type"], where)
     return with_share(revenue, "revenue", within=["year", "month"])
 
 
-def daily_sales_mtd(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def daily_sales_mtd(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """Revenue on every date of the calendar, and from the first of the month up to that date."""
     star = open_star(spark, source)
     measures = [REVENUE, "sales_mtd as revenue_mtd"]
     return summarize(star, measures, ["date"], where, always=visible_dates(star, where))
 
 
-def customer_sales(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def customer_sales(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """Revenue, units and margin per customer name and type, in descending alphabetical order."""
     measures = [REVENUE, "units_sold as units", "margin_ratio"]
     table = summarize(open_star(spark, source), measures, ["customer_name", "customer_type"], where)
     return table.orderBy(F.collate("customer_name", "UNICODE").desc(), "customer_type")
 
 
-def customer_drilldown(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def customer_drilldown(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """Sales measures overall (depth 0), per customer type (1) and per type and customer name (2)."""
     by = ["customer_type", "customer_name"]
     measures = [REVENUE, "units_sold as units", "margin_ratio", "average_ticket"]
@@ -71,7 +71,7 @@ def customer_drilldown(spark: SparkSession, source: str | Star, where: Filters |
     return table.selectExpr("2 - level AS depth", "* EXCEPT (level)")
 
 
-def date_drilldown(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def date_drilldown(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """Sales measures overall and per year, quarter, month and day."""
     by = ["year", "quarter", "month", "day"]
     measures = [REVENUE, "units_sold as units", "gross_margin", "sale_count", "margin_ratio", "average_ticket"]
@@ -89,7 +89,7 @@ def date_drilldown(spark: SparkSession, source: str | Star, where: Filters | Non
 
 def sales_pivot(
     spark: SparkSession,
-    source: str | Star,
+    source: Source,
     where: Filters | None = None,
     years: Sequence[int] = (2024, 2025, 2026),
 ) -> DataFrame:
@@ -109,7 +109,7 @@ def sales_pivot(
 
 def measures_by_user(
     spark: SparkSession,
-    source: str | Star,
+    source: Source,
     where: Filters | None = None,
     measures: Sequence[str] = USER_MEASURES,
     by: Sequence[str] = ("user_id", "year", "user_name"),

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywright.semantic import Filters
 from tallywright.semantic.calendar import full_calendar, selectable_periods
-from tallywright.warehouse.star import Star, open_star
+from tallywright.warehouse.star import Source, open_star
 
 
-def dense_calendar(spark: SparkSession, source: str | Star) -> DataFrame:
+def dense_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """Every day of the years that the facts span, with or without activity, for drilling down by date."""
     return full_calendar(open_star(spark, source))
 
 
-def slicer_values(spark: SparkSession, source: str | Star, where: Filters | None = None) -> DataFrame:
+def slicer_values(spark: SparkSession, source: Source, where: Filters | None = None) -> DataFrame:
     """The years and month names that can be selected, in calendar order."""
     return selectable_periods(open_star(spark, source), where).orderBy("attribute", "position")

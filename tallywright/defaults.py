@@ -8,7 +8,7 @@ CREDIT_TERMS_DAYS = 30
 TILL_FLOAT = Decimal("2000.00")
 REORDER_POINT = 5
 
-# Dashboards judge all products by one reorder level, and every period as if it had 30 days.
+# Dashboards hold all products to one reorder level, and count every period as 30 days.
 DASHBOARD_REORDER_LEVEL = 10
 DAYS_PER_PERIOD = 30
 TARGET_GROWTH = Decimal("1.20")

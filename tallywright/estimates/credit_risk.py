@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywright.functions.dates import Day, day_literal
-from tallywright.ledgers.receivables import receivables_for, till_payments
+from tallywright.ledgers.receivables import all_payments, all_receivables
 from tallywright.operators.joins import join_lookup, union_all
 from tallywright.session import cut_lineage, small_table
 from tallywright.sources.folder import TableFolder
-from tallywright.sources.tables import Tables
+from tallywright.sources.tables import Tables, open_tables
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +28,8 @@ RISK_BINS = 10_000
 
 def payment_outcomes(tables: Tables) -> DataFrame:
     """Each receivable, and whether it was ``overdue``: not paid in full by its due date."""
-    receivables = receivables_for(tables).select("sale_id", "customer_id", "issue_date", "due_date", "amount")
-    paid = till_payments(tables.read("cash_movement")).groupBy("sale_id", "paid_on").agg(F.sum("amount").alias("paid"))
+    receivables = all_receivables(tables).select("sale_id", "customer_id", "issue_date", "due_date", "amount")
+    paid = all_payments(tables).groupBy("sale_id", "paid_on").agg(F.sum("amount").alias("paid"))
     return (
         receivables.join(paid, "sale_id", "left")
         .groupBy(*receivables.columns)
@@ -82,7 +82,7 @@ def area_under_roc(scored: DataFrame) -> float | None:
 
 def late_payment_risk(
     spark: SparkSession,
-    source_dir: str,
+    source: str | Tables,
     store_dir: str | None = None,
     score_from: Day = "2026-01-01",
     score_until: Day = "2026-04-30",
@@ -92,7 +92,7 @@ def late_payment_risk(
     The model learns from the receivables that fell due before the period, whose outcome was known by then.
     It goes to the store's 'models' layer, with its quality on the scored sales as 'late_payment_quality'.
     """
-    sales = cut_lineage(with_track_record(cut_lineage(payment_outcomes(Tables(spark, source_dir)))))
+    sales = cut_lineage(with_track_record(cut_lineage(payment_outcomes(open_tables(spark, source)))))
     model = fit_risk_model(sales.where(F.col("due_date") < day_literal(score_from)))
     models = TableFolder(spark, store_dir, "models")
     model.write().overwrite().save(f"{models.root}/late_payment_model")

@@ -17,7 +17,7 @@ from tallywright.functions.dates import Day, month_index
 from tallywright.operators.joins import join_lookup
 from tallywright.session import cut_lineage, small_table
 from tallywright.sources.folder import TableFolder
-from tallywright.warehouse.star import Star, open_star
+from tallywright.warehouse.star import Source, open_star
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 WAVE_PRIOR_LINES = 30
 # The odds, before looking at its sales, that a product is withdrawn in a given month.
 WITHDRAWAL_ODDS = 0.005
+# How many years back the market's season is looked up.
+SEASON_YEARS = 3
 
 COS, SIN = "cos(2 * pi() * month / 12)", "sin(2 * pi() * month / 12)"
 
@@ -40,7 +42,8 @@ def project_market(units: dict[int, float], first: int, horizon: int) -> dict[in
     growth = after / before if before > 0 and after > 0 else 1.0
 
     def project(month: int) -> float:
-        grown = [sold * growth ** ((month - past) // 12) for past, sold in units.items() if (month - past) % 12 == 0]
+        years = [back for back in range(1, SEASON_YEARS + 1) if month - 12 * back in units]
+        grown = [units[month - 12 * back] * growth**back for back in years]
         return fmean(grown or units.values() or [0.0])
 
     return {month: project(month) for month in range(first, first + horizon)}
@@ -82,7 +85,7 @@ def fit_products(history: DataFrame, market: DataFrame, first: int) -> DataFrame
 
 def seasonal_demand_forecast(
     spark: SparkSession,
-    source: str | Star,
+    source: Source,
     store_dir: str | None = None,
     start: Day = "2026-01-01",
     horizon: int = 5,

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tallywright.functions.dates import period_key
 from tallywright.functions.money import money_sum, ratio
 from tallywright.sources.tables import Tables
-from tallywright.warehouse.star import Star, open_star
+from tallywright.warehouse.star import Source, open_star
 
 
-def approx_average_ticket(spark: SparkSession, source: str | Star, sketch_bits: int = 13) -> DataFrame:
+def approx_average_ticket(spark: SparkSession, source: Source, sketch_bits: int = 13) -> DataFrame:
     """Exact revenue, and estimated sales, buyers and average ticket per product: overall, by year and by month.
 
     Lines are read once, into one HyperLogLog sketch per product and month; longer periods merge those. With

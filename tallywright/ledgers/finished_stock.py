@@ -21,9 +21,11 @@ def stock_events(rows: DataFrame, counter: str) -> DataFrame:
 
 
 def stock_history(tables: Tables) -> DataFrame:
-    """The events of all batches and all sale lines, with or without a header."""
-    made = stock_events(tables.read("production_batch"), "produced")
-    return made.union(stock_events(tables.read("sale_detail"), "sold"))
+    """The events of all batches, all sale lines with or without a header, and all recorded returns."""
+    ledgers = {"production_batch": "produced", "sale_detail": "sold"}
+    if tables.holds("sale_return"):
+        ledgers["sale_return"] = "returned"
+    return union_all(stock_events(tables.read(name), counter) for name, counter in ledgers.items())
 
 
 def sum_events(events: DataFrame) -> DataFrame:
@@ -58,8 +60,7 @@ def stock_alert(stock: str, threshold: str) -> Column:
 def keep_finished_stock(books: Books) -> None:
     """Have the books keep 'product_stock' from now on, starting from their history."""
     if not books.holds("product_stock"):
-        history = stock_history(books).union(stock_events(books.read("sale_return"), "returned"))
-        books.replace("product_stock", finished_stock(books.read("product"), history))
+        books.replace("product_stock", finished_stock(books.read("product"), stock_history(books)))
 
 
 def post_stock_events(books: Books, events: DataFrame) -> None:

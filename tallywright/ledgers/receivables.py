@@ -38,15 +38,24 @@ def receivables_for(
     )
 
 
-def till_payments(cash: DataFrame) -> DataFrame:
-    """The cash movements that pay a credit sale, each once, whatever their flow or date."""
-    payments = cash.where(IS_PAYMENT).withColumnRenamed("ref_id", "sale_id")
-    return payments.select("cash_id", "sale_id", "amount", utc_date("moved_at").alias("paid_on")).distinct()
-
-
-def all_payments(books: Books) -> DataFrame:
-    """The payments from the tills, and the receipts that have been allocated."""
-    return union_all([till_payments(books.read("cash_movement")), books.read("payment")])
+def all_receivables(tables: Tables) -> DataFrame:
+    """A receivable for every credit sale. One that is stored keeps the amount and terms it was opened with."""
+    derived = receivables_for(tables)
+    if not tables.holds("receivable"):
+        return derived
+    stored = tables.read("receivable")
+    return union_all([stored, derived.join(stored, "sale_id", "left_anti")])
+
+
+def all_payments(tables: Tables) -> DataFrame:
+    """The cash movements that pay a credit sale, each once and whatever its flow, and all allocated receipts."""
+    at_tills = (
+        tables.read("cash_movement")
+        .where(IS_PAYMENT)
+        .select("cash_id", F.expr("ref_id AS sale_id"), "amount", utc_date("moved_at").alias("paid_on"))
+        .distinct()
+    )
+    return union_all([at_tills, tables.read("payment")]) if tables.holds("payment") else at_tills
 
 
 def with_balance(receivables: DataFrame) -> DataFrame:
@@ -147,6 +156,6 @@ def customer_balances(spark: SparkSession, source_dir: str, store_dir: str | Non
     A customer who has paid off becomes active again. Customers without payments stay as they are.
     """
     books = Books(spark, source_dir, store_dir)
-    post_customer_balances(books, settle(receivables_for(books), all_payments(books)))
+    post_customer_balances(books, settle(all_receivables(books), all_payments(books)))
     books.commit()
     return books.read("customer").select("customer_id", "opening_balance", "paid", "balance", "status")

@@ -35,7 +35,7 @@ def refresh_totals(books: Books, sale_ids: DataFrame | None = None) -> DataFrame
         wanted = sale_ids.select("sale_id").distinct()
         stale = stale_totals(*(join_lookup(rows, wanted, "sale_id", "left_semi") for rows in (sales, lines)))
     stale = cut_lineage(stale)
-    patched = sales.join(stale.select("sale_id", "new_total"), "sale_id", "left")
+    patched = join_lookup(sales, stale.select("sale_id", "new_total"), "sale_id", "left", skewed=False)
     books.replace("sale_header", patched.withColumn("total", F.coalesce("new_total", "total")))
     return stale
 

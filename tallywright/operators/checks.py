@@ -32,16 +32,12 @@ def violations(rows: DataFrame, rules: Mapping[str, Column], name: str) -> DataF
 def unmatched_rows(builds: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of either of two named builds of a table that have no equal in the other, under ``build``.
 
-    All columns are compared, and null equals null.
+    All columns are compared, and null equals null. A repeated row is listed once, with its ``copies``.
     """
     (left_name, left), (right_name, right) = builds.items()
     if sorted(left.columns) != sorted(right.columns):
         raise ValueError(f"The builds differ in the columns {sorted(set(left.columns) ^ set(right.columns))}.")
     both = union_all([left.withColumn("_is_left", F.lit(True)), right.withColumn("_is_left", F.lit(False))])
-    lonely = (
-        both.groupBy(*left.columns)
-        .agg(F.expr("count_if(_is_left) AS _left"), F.expr("count(*) AS _rows"))
-        .where("_left IN (0, _rows)")
-        .withColumn("_copy", F.expr("explode(sequence(1, _rows))"))
-    )
-    return lonely.select(F.when(F.expr("_left > 0"), left_name).otherwise(right_name).alias("build"), *left.columns)
+    counts = both.groupBy(*left.columns).agg(F.expr("count_if(_is_left) AS _left"), F.expr("count(*) AS copies"))
+    build = F.when(F.expr("_left > 0"), left_name).otherwise(right_name)
+    return counts.where("_left IN (0, copies)").select(build.alias("build"), *left.columns, "copies")

@@ -4,9 +4,11 @@ import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywright.sources import files
+
 BROADCAST_LIMIT_SETTING = "spark.tallywright.broadcastLimitBytes"
 BROADCAST_LIMIT = 10 * 2**20
 KEY_BUCKETS = 2**14
@@ -18,16 +20,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` fit the broadcast limit, by Spark's estimate of them or of the data they scan.
+    """Whether ``rows`` fit the broadcast limit, by the size of the data they read or by Spark's estimate.
 
     Spark estimates a join as the product of its sides. Lookups are built by joins that never add rows, so
     the size of their inputs is the better bound there.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT)))
-    execution = rows._jdf.queryExecution()
+    spark, execution = rows.sparkSession, rows._jdf.queryExecution()
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT)))
     inputs = execution.analyzed().collectLeaves()
-    scanned = sum(inputs.apply(n).stats().sizeInBytes() for n in range(inputs.size()))
-    return scanned <= limit or execution.optimizedPlan().stats().sizeInBytes() <= limit
+    read = sum(_stored_bytes(spark, inputs.apply(n)) for n in range(inputs.size()))
+    return read <= limit or execution.optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _stored_bytes(spark: SparkSession, scan) -> int:
+    """A checkpoint is measured on disk, since Spark only remembers what it had estimated for it."""
+    if scan.nodeName() == "LogicalRDD" and (folder := scan.rdd().getCheckpointFile()).isDefined():
+        return files.size(spark, folder.get())
+    return scan.stats().sizeInBytes()
 
 
 def join_lookup(
@@ -36,9 +45,9 @@ def join_lookup(
     """Join ``rows`` to a ``lookup`` that has at most one row per key, keeping the order of their columns.
 
     A lookup that passes the size check is broadcast. A larger one is shuffled, and the rows of hot keys are
-    spread over as many tasks as their number calls for. They are spread by their first column outside the
-    key, which should be their id. Finding hot keys costs a pass over the key column; ``skewed=False`` saves
-    it for rows that have been aggregated by the key. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    spread over as many tasks as their number calls for. Finding hot keys costs a pass over the key column;
+    ``skewed=False`` saves it for rows that are unique in the key or aggregated by it. ``how`` is 'inner',
+    'left', 'left_semi' or 'left_anti'.
     """
     keys = [on] if isinstance(on, str) else list(on)
     columns = rows.columns
@@ -63,9 +72,10 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
 
     entries = ", ".join(f"{hot}L, {tasks}" for hot, tasks in tasks_by_bucket.items())
     tasks = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), bucket), F.lit(1))
+    # Rows are told apart by their first other column, usually their id, and exact copies by where they were
+    # read. Unlike a random salt, this deals the rows the same way when a lost task is run again.
     identity = next((name for name in rows.columns if name not in keys), keys[0])
-    # The salt is a hash rather than a random number, so a task that is run again deals its rows the same way.
-    spread = rows.withColumn("_salt", F.pmod(F.hash(identity), tasks))
+    spread = rows.withColumn("_salt", F.pmod(F.hash(identity, F.spark_partition_id()), tasks))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return spread.join(copies, [*keys, "_salt"], how)
 

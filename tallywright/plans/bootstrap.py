@@ -1,6 +1,6 @@
 """Building the books and the marts from nothing but the delivered tables and the load entries."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,13 @@ from tallywright.loads.cleaning import remapped_order_number
 from tallywright.loads.corrections import post_cancellations, post_corrections
 from tallywright.loads.customers import check_customers, post_customers
 from tallywright.loads.production import check_order_patches, check_orders, post_order_patches, post_orders
-from tallywright.plans.monthly_load import TRANSACTION_TABLES, TRANSACTIONS, delivered_periods, load_side_by_side
+from tallywright.plans.monthly_load import (
+    TRANSACTION_TABLES,
+    TRANSACTIONS,
+    delivered_periods,
+    in_runs,
+    load_side_by_side,
+)
 from tallywright.plans.warehouse import build_and_verify
 from tallywright.quality.audit import audit_books
 from tallywright.session import concurrently, cut_lineage, store_root
@@ -40,12 +46,11 @@ PATCHES = {"order_patch": (check_order_patches, post_order_patches)}
 
 
 def open_books(books: Books) -> None:
-    """Forget all earlier runs, copy the delivered tables and work out the balances that they imply."""
+    """Forget all earlier runs, and work out the balances that the delivered tables imply."""
     books.journal.clear()
-    books.keep_copy("customer_feed", "production_order", *TRANSACTION_TABLES)
     keep_finished_stock(books)
     open_missing_receivables(books, books.read("sale_header"))
-    books.commit(applied_months=[])
+    books.commit(bootstrap="under way", finished_periods=[])
 
 
 def apply_months(books: Books, months: Sequence[str]) -> None:
@@ -66,7 +71,7 @@ def apply_months(books: Books, months: Sequence[str]) -> None:
     books.journal.flush()
 
     cash_entries = books.read("load_entry").where(F.col("kind").isin(*CASH_KINDS))
-    cash_entries = cash_entries.where(F.col("load_period") <= max(months))
+    cash_entries = cash_entries.where(F.col("load_period") <= max(months, default=""))
     checks = {
         "amendments": lambda: _check_amendments(books, entries),
         "receipts": lambda: check_receipts(books, entries("receipt"), books.read("receivable"), monthly=True),
@@ -86,9 +91,10 @@ def apply_months(books: Books, months: Sequence[str]) -> None:
 
     refresh_totals(books, corrections.where(ACCEPTED))
     post_customer_balances(books, books.read("receivable"))
+    books.keep_copy("customer_feed", *TRANSACTION_TABLES)
 
 
-def _check_amendments(books: Books, entries) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _check_amendments(books: Books, entries: Callable[..., DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     cancellations = cut_lineage(check_cancellations(books, entries("sale_delete")))
     corrections = cut_lineage(check_corrections(books, entries(*CORRECTION_KINDS), cancellations))
     return corrections, cancellations, check_returns(books, entries("return"), corrections, cancellations)
@@ -111,18 +117,21 @@ def datamart_bootstrap(
     """
     store_dir = store_root(spark, store_dir)
     books = Books(spark, source_dir, store_dir, run_time)
-    if "applied_months" not in books.journal.progress or books.journal.progress.get("verified"):
+    if books.journal.progress.get("bootstrap") != "under way":
         open_books(books)
 
-    due = [month for month in delivered_periods(books) if month not in books.journal.progress["applied_months"]]
-    while due:
-        months, due = due[:months_per_run], due[months_per_run or len(due) :]
+    finished = books.journal.progress["finished_periods"]
+    runs = in_runs([month for month in delivered_periods(books) if month not in finished], months_per_run)
+    if not runs and not books.holds("entry_log"):
+        # Even without any entries, one run is needed to post what the delivered tables leave pending.
+        runs = [[]]
+    for months in runs:
         apply_months(books, months)
-        applied = books.journal.progress["applied_months"] + months
-        books.commit(applied_months=applied, finished_periods=applied)
+        finished = finished + months
+        books.commit(finished_periods=finished)
 
     build_and_verify(books, store_dir)
     audit = audit_books(books, StoredStar(spark, store_dir))
     stored_audit = TableFolder(spark, store_dir, "quality").replace("audit", audit)
-    books.commit(verified=True)
+    books.commit(bootstrap="finished")
     return stored_audit

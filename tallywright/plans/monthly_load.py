@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,27 +48,36 @@ def delivered_periods(books: Books) -> list[str]:
     return sorted(row[0] for row in books.read("load_entry").select("load_period").distinct().collect())
 
 
+def in_runs(periods: Sequence[str], per_run: int | None) -> list[list[str]]:
+    """``periods`` cut into runs of ``per_run``, or all in one."""
+    size = per_run or max(len(periods), 1)
+    return [list(periods[start : start + size]) for start in range(0, len(periods), size)]
+
+
 def period_load(
     spark: SparkSession,
     source_dir: str,
     store_dir: str | None = None,
     periods: Sequence[str] | None = None,
+    periods_per_run: int | None = None,
     run_time: datetime | str = RUN_TIME,
 ) -> DataFrame:
     """Load the sales, purchases, batches and expenses of some ``periods`` (yyyy-MM), or of all, into the books.
 
     Valid entries are appended to stored copies of the operational tables, with their effects on stock, the
-    material ledger and receivables; the others are quarantined. All of that is committed at once with the
-    list of finished periods, which later runs skip. Returns the entries loaded and rejected per period and kind.
+    material ledger and receivables; the others are quarantined. Each run takes ``periods_per_run`` periods,
+    by default all, and commits everything at once with the list of finished periods, which later runs skip.
+    Returns the entries loaded and rejected per period and kind.
     """
     books = Books(spark, source_dir, store_dir, run_time)
     periods = delivered_periods(books) if periods is None else list(periods)
     finished = books.journal.progress.get("finished_periods", [])
-    if due := sorted(set(periods) - set(finished)):
+    for due in in_runs(sorted(set(periods) - set(finished)), periods_per_run):
         books.keep_copy(*TRANSACTION_TABLES)
-        load_side_by_side(books, TRANSACTIONS, lambda kind: pending_entries(books, kind, periods=due))
+        load_side_by_side(books, TRANSACTIONS, partial(pending_entries, books, periods=due))
         keep_finished_stock(books)
-        books.commit(finished_periods=sorted(finished + due))
+        finished = sorted(finished + due)
+        books.commit(finished_periods=finished)
 
     return (
         books.read("entry_log")

@@ -10,7 +10,7 @@ from tallywright.semantic.calendar import day_axis, month_axis, visible_dates
 from tallywright.session import concurrently, store_root
 from tallywright.sources.books import Books
 from tallywright.sources.folder import TableFolder
-from tallywright.warehouse.star import Star, StoredStar
+from tallywright.warehouse.star import Star, StoredStar, SummarizedStar
 
 HEADLINES = (
     "total_sales as revenue",
@@ -35,10 +35,11 @@ def report_refresh(
     replace those of the last refresh. Returns the monthly headlines.
     """
     store_dir = store_root(spark, store_dir)
-    star, reports = StoredStar(spark, store_dir), TableFolder(spark, store_dir, "reports")
+    marts, reports = StoredStar(spark, store_dir), TableFolder(spark, store_dir, "reports")
     if rebuild_marts:
-        star.rebuild(Books(spark, source_dir, store_dir))
+        marts.rebuild(Books(spark, source_dir, store_dir))
 
+    star = SummarizedStar(marts)
     datasets = {name: partial(getattr(dashboards, name), spark, star) for name in dashboards.__all__}
     datasets["monthly_headlines"] = partial(monthly_headlines, star)
     datasets["month_axis"] = partial(month_axis, star)

@@ -2,11 +2,11 @@
 
 from tallywright.quality.operational import (
     check_constraints,
-    check_oversell,
     check_relationships,
     check_required_fields,
     check_unique_keys,
 )
+from tallywright.quality.oversell import check_oversell
 from tallywright.quality.reconciliation import mart_builds_match, reconcile_totals
 from tallywright.quality.suites import mart_test_suite, staging_test_suite
 

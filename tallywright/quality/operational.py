@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.operators.checks import orphans, repeated_values, violations
-from tallywright.operators.joins import join_lookup, union_all
-from tallywright.operators.ordered import with_running_total
+from tallywright.operators.joins import union_all
 from tallywright.sources.schemas import CASH_FLOWS, ENTITY_KEYS, MOVEMENT_TYPES, ORDER_STATUSES, SOURCE_SCHEMAS
-from tallywright.sources.tables import Tables
+from tallywright.sources.tables import Tables, open_tables
 
 UNIQUE_COLUMNS = {
     "sale_detail": "line_id",
@@ -75,12 +74,12 @@ def _id_of(table: str) -> str:
     return SOURCE_SCHEMAS[table][0].name
 
 
-def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_unique_keys(spark: SparkSession, source: str | Tables) -> DataFrame:
     """The ids and business numbers that occur more than once, such as an invoice that was keyed in twice.
 
     Redelivered rows count as repeats, but a customer counts once, by its current version.
     """
-    tables = Tables(spark, source_dir)
+    tables = open_tables(spark, source)
 
     def repeats(table: str, column: str) -> DataFrame:
         rows = tables.customers(column) if table == "customer_feed" else tables.read(table)
@@ -91,9 +90,9 @@ def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all(repeats(table, column) for table, column in UNIQUE_COLUMNS.items())
 
 
-def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_relationships(spark: SparkSession, source: str | Tables) -> DataFrame:
     """The rows that refer to a parent that does not exist. An id of another master entity is no parent."""
-    tables = Tables(spark, source_dir)
+    tables = open_tables(spark, source)
 
     def ids_of(parent: str) -> DataFrame:
         if parent in ENTITY_KEYS:
@@ -102,16 +101,16 @@ def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
         return ids.distinct() if parent == "customer_feed" else ids
 
     def dangling(table: str, column: str, parent: str) -> DataFrame:
-        references = tables.read(table).selectExpr(f"{_id_of(table)} AS row_id", f"{column} AS missing_id")
-        missing = orphans(references, "missing_id", ids_of(parent))
+        links = tables.read(table).selectExpr(f"{_id_of(table)} AS row_id", f"{column} AS missing_id")
+        missing = orphans(links, "missing_id", ids_of(parent))
         return missing.selectExpr(f"'{table}' AS table_name", f"'{column}' AS column_name", "*")
 
     return union_all(dangling(table, *key) for table, keys in FOREIGN_KEYS.items() for key in keys.items())
 
 
-def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_constraints(spark: SparkSession, source: str | Tables) -> DataFrame:
     """The rows and columns that break a rule on sign, length or allowed values. Each table is scanned once."""
-    tables = Tables(spark, source_dir)
+    tables = open_tables(spark, source)
 
     def broken(table: str, rules: dict[str, tuple[str, str]]) -> DataFrame:
         conditions = {f"{column} {name}": F.expr(sql.format(column)) for column, (name, sql) in rules.items()}
@@ -125,7 +124,7 @@ def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all(broken(table, rules) for table, rules in CONSTRAINTS.items()).distinct()
 
 
-def check_required_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_required_fields(spark: SparkSession, source: str | Tables) -> DataFrame:
     """The values that load entries lack although their kind requires them. Blank text is a value."""
     kinds_needing: dict[str, list[str]] = {}
     for kind, fields in REQUIRED_FIELDS.items():
@@ -135,27 +134,5 @@ def check_required_fields(spark: SparkSession, source_dir: str) -> DataFrame:
         field: F.expr(f"{field} IS NOT NULL OR kind NOT IN ({', '.join(kinds)})")
         for field, kinds in kinds_needing.items()
     }
-    missing = violations(Tables(spark, source_dir).read("load_entry"), rules, "column_name")
+    missing = violations(open_tables(spark, source).read("load_entry"), rules, "column_name")
     return missing.select("entry_id", "column_name", "kind", "load_period").distinct()
-
-
-def check_oversell(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sale lines after which a product with an opening stock has less than nothing.
-
-    Events run by business date; a day's batches come before its lines. An overselling line still applies,
-    so stock can stay negative. A best-seller's events are summed by many tasks.
-    """
-    tables = Tables(spark, source_dir)
-    dates = tables.read("sale_header").select("sale_id", "sale_date")
-    sold = join_lookup(tables.read("sale_detail"), dates, "sale_id").selectExpr(
-        "line_id", "product_id", "sale_date", "-CAST(quantity AS BIGINT) AS change"
-    )
-    # A batch has no line id, and nulls sort first.
-    made = tables.read("production_batch").selectExpr("product_id", "batch_date AS sale_date", "quantity AS change")
-    stocked = tables.read("product").where("available IS NOT NULL").select("product_id", "available")
-    events = join_lookup(union_all([sold, made]), stocked, "product_id")
-    return (
-        with_running_total(events, "net", "change", ["product_id"], ["sale_date", "line_id"])
-        .where("line_id IS NOT NULL AND change < 0 AND available + net < 0")
-        .selectExpr("line_id", "product_id", "sale_date", "int(-change) AS quantity", "available + net AS stock_after")
-    )

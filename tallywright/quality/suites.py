@@ -7,7 +7,7 @@ from tallywright.sources.schemas import EXPENSE_KINDS, MOVEMENT_TYPES
 from tallywright.sources.tables import Tables
 from tallywright.warehouse.schemas import MART_SCHEMAS, key_of
 from tallywright.warehouse.staging import VIEW_NAMES, staged
-from tallywright.warehouse.star import Star, open_star
+from tallywright.warehouse.star import Source, open_star
 
 STAGING_TESTS = [
     *(test for view in VIEW_NAMES for test in key_tests(view)),
@@ -54,7 +54,7 @@ def staging_test_suite(spark: SparkSession, source_dir: str, store_dir: str | No
     return run_suite(spark, "staging", delivered, STAGING_TESTS, store_dir)
 
 
-def mart_test_suite(spark: SparkSession, source: str | Star, store_dir: str | None = None) -> DataFrame:
+def mart_test_suite(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
     """Count the failures of each of the 54 tests of the marts, and store them with an overall verdict.
 
     ``source`` is a stored star, or a folder of operational tables from which the marts are then built.

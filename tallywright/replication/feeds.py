@@ -1,6 +1,6 @@
 """Syncing a change feed into a table that holds the latest version of each key."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.operators.versions import latest_per_key
@@ -22,24 +22,27 @@ def sync_feed(journal: Journal, name: str, feed: DataFrame, key: str, cursor: st
     behind it in files that were delivered after the last run.
     """
 
-    def beyond(position: str | None):
-        return F.lit(True) if position is None else F.col(cursor) > F.lit(position).cast(feed.schema[cursor].dataType)
+    def at(position: str | None) -> Column:
+        return F.lit(position).cast(feed.schema[cursor].dataType)
 
     def unsynced() -> DataFrame:
-        position, delivered = journal.progress.get("position"), journal.progress.get("delivered")
         rows = feed.selectExpr("*", f"{DELIVERED_AT} AS _delivered")
-        if position is None:
+        if journal.progress.get("position") is None:
             return rows
+        is_beyond = F.col(cursor) > at(journal.progress["position"])
+        is_late = ~is_beyond & (F.col("_delivered") > journal.progress["delivered"])
         # Two scans rather than one OR: the first skips row groups, and the second skips whole files.
-        return rows.where(beyond(position)).union(rows.where(~beyond(position) & (F.col("_delivered") > delivered)))
+        return rows.where(is_beyond).union(rows.where(is_late))
 
-    quantiles = [F.percentile_approx(cursor, run / runs) for run in range(1, runs)]
-    ends = F.array(*quantiles, F.max(cursor)).cast("array<string>")
-    delivered, positions = unsynced().agg(F.max("_delivered"), ends).first()
-    if delivered is None and journal.holds(name):
+    ends = [*(F.percentile_approx(cursor, run / runs) for run in range(1, runs)), F.max(cursor)]
+    onward = [F.greatest(end, at(journal.progress.get("position"))).cast("string") for end in ends]
+    newest, *positions = unsynced().agg(F.max("_delivered"), *onward).first()
+    if newest is None and journal.holds(name):
         return
+    delivered = max(newest or 0, journal.progress.get("delivered", 0))
     for position in dict.fromkeys(positions):
-        merge_versions(journal, name, unsynced().where(~beyond(position)).drop("_delivered"), key, cursor)
+        share = unsynced().where(F.col(cursor) <= at(position)).drop("_delivered")
+        merge_versions(journal, name, share, key, cursor)
         journal.commit(position=position, delivered=delivered)
 
 

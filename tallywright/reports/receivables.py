@@ -6,22 +6,22 @@ from pyspark.sql import functions as F
 from tallywright.defaults import REPORTING_DATE
 from tallywright.functions.dates import Day, day_literal, month_at, month_index
 from tallywright.functions.money import money_sum
-from tallywright.ledgers.receivables import receivables_for, settle, till_payments
+from tallywright.ledgers.receivables import all_payments, all_receivables, settle
 from tallywright.operators.joins import join_lookup
 from tallywright.session import cut_lineage
-from tallywright.sources.tables import Tables
+from tallywright.sources.tables import Tables, open_tables
 
 TOTALS = ("issued", "open_count", "outstanding", "overdue")
 
 
-def receivables_aging(spark: SparkSession, source_dir: str, as_of: Day = REPORTING_DATE) -> DataFrame:
+def receivables_aging(spark: SparkSession, source: str | Tables, as_of: Day = REPORTING_DATE) -> DataFrame:
     """The receivables of known customers that are still owed, by due date, and how late each is on ``as_of``.
 
     Every payment counts, whatever its date. A receivable is not overdue on its due date itself.
     """
-    tables = Tables(spark, source_dir)
-    receivables = join_lookup(receivables_for(tables), tables.customers("customer_name"), "customer_id")
-    owed = settle(receivables, till_payments(tables.read("cash_movement"))).where("balance > 0")
+    tables = open_tables(spark, source)
+    receivables = join_lookup(all_receivables(tables), tables.customers("customer_name"), "customer_id")
+    owed = settle(receivables, all_payments(tables)).where("balance > 0")
     days_late = F.greatest(F.datediff(day_literal(as_of), "due_date"), F.lit(0))
     return owed.select(
         "sale_id",
@@ -36,13 +36,13 @@ def receivables_aging(spark: SparkSession, source_dir: str, as_of: Day = REPORTI
     ).orderBy("due_date", "sale_id")
 
 
-def receivables_month_end(spark: SparkSession, source_dir: str) -> DataFrame:
+def receivables_month_end(spark: SparkSession, source: str | Tables) -> DataFrame:
     """What was issued, still open and overdue at the close of each month, from the first issue to the last.
 
     No receivable is repeated for the months that it stays open. Each only says in which months it changes
     the totals, and the changes are then carried forward.
     """
-    changes = cut_lineage(_monthly_changes(Tables(spark, source_dir)))
+    changes = cut_lineage(_monthly_changes(open_tables(spark, source)))
     last_issue = changes.where("issued > 0").agg(F.max("month")).scalar()
     return (
         changes.withColumn("last_issue", last_issue)
@@ -60,14 +60,14 @@ def receivables_month_end(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _monthly_changes(tables: Tables) -> DataFrame:
-    receivables = receivables_for(tables).select(
+    receivables = all_receivables(tables).select(
         "sale_id",
         "amount",
         month_index("issue_date").alias("issued_in"),
         month_index(F.date_add("due_date", 1)).alias("overdue_from"),
     )
     payments = (
-        till_payments(tables.read("cash_movement"))
+        all_payments(tables)
         .groupBy("sale_id", month_index("paid_on").alias("paid_in"))
         .agg(money_sum("amount").alias("paid"))
     )

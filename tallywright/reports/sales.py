@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from tallywright.functions.money import money, money_or_zero, money_sum, percent
 from tallywright.operators.joins import join_lookup
-from tallywright.sources.tables import Tables
+from tallywright.sources.tables import Tables, open_tables
 from tallywright.warehouse.staging import staged
 
 
-def sales_detail_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_detail_report(spark: SparkSession, source: str | Tables) -> DataFrame:
     """Every sale line with the names of its customer, types, product and seller, by date and sale.
 
     A line is left out if any of these but the seller is unknown.
     """
-    tables = Tables(spark, source_dir)
+    tables = open_tables(spark, source)
     customers = join_lookup(
         tables.customers("customer_name", "customer_type_id"),
         tables.members("customer_type", "entry_name AS customer_type"),
@@ -42,12 +42,12 @@ def sales_detail_report(spark: SparkSession, source_dir: str) -> DataFrame:
     ).orderBy("sale_date", "sale_id", "line_id")
 
 
-def sales_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_by_product(spark: SparkSession, source: str | Tables) -> DataFrame:
     """Which products earn the most: units, revenue, mean price and margin, highest revenue first.
 
     The mean price is over lines, not units. ``margin_pct`` is null for a product without revenue.
     """
-    tables = Tables(spark, source_dir)
+    tables = open_tables(spark, source)
     sale_ids = tables.read("sale_header").select("sale_id")
     sold = (
         join_lookup(staged(tables, "stg_sale_lines"), sale_ids, "sale_id", "left_semi")
@@ -76,12 +76,12 @@ def sales_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_summary(spark: SparkSession, source: str | Tables) -> DataFrame:
     """Income, expenses and their difference for each accounting month that has expenses.
 
     Income is the sales' stored totals. Both sides are summed before they meet, so neither multiplies the other.
     """
-    tables = Tables(spark, source_dir)
+    tables = open_tables(spark, source)
     expenses = (
         staged(tables, "stg_expenses")
         .groupBy(F.expr("expense_year AS year"), F.expr("expense_month AS month"))

@@ -8,13 +8,13 @@ from tallywright.ledgers.finished_stock import finished_stock, stock_alert, stoc
 from tallywright.ledgers.material_stock import material_flows, material_stock
 from tallywright.operators.joins import join_lookup
 from tallywright.sources.folder import TableFolder
-from tallywright.sources.tables import Tables
+from tallywright.sources.tables import Tables, open_tables
 from tallywright.warehouse.staging import staged
 
 
-def material_stock_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+def material_stock_alerts(spark: SparkSession, source: str | Tables) -> DataFrame:
     """The stock of each active material against its minimum: first OUT, then LOW, then OK, each by name."""
-    tables = Tables(spark, source_dir)
+    tables = open_tables(spark, source)
     materials = staged(tables, "stg_materials").where("active")
     stock = material_stock(materials, material_flows(tables.read("material_movement")))
     stock = join_lookup(stock, tables.members("unit", "abbreviation AS unit"), "unit_id")
@@ -28,12 +28,12 @@ def material_stock_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def product_stock_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_stock_alerts(spark: SparkSession, source: str | Tables) -> DataFrame:
     """The finished stock of each active product against its reorder point, lowest stock first.
 
     A product whose stock is not tracked shows as 0.
     """
-    tables = Tables(spark, source_dir)
+    tables = open_tables(spark, source)
     return (
         finished_stock(tables.read("product").where("active"), stock_history(tables))
         .selectExpr("product_id", "product_name", "zeroifnull(available) AS available", "reserved", "reorder_point")
@@ -42,12 +42,12 @@ def product_stock_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def batch_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
+def batch_profitability(spark: SparkSession, source: str | Tables) -> DataFrame:
     """What a unit of each batch really cost, and its margin at both list prices, newest batch first.
 
     Margins subtract the cost at its full four places and are only then rounded.
     """
-    tables = Tables(spark, source_dir)
+    tables = open_tables(spark, source)
     prices = tables.read("product").select("product_id", "product_name", "retail_price", "wholesale_price")
     return (
         join_lookup(staged(tables, "stg_batches"), prices, "product_id")
@@ -66,14 +66,14 @@ def batch_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def material_ledger(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, latest: int = 20
+    spark: SparkSession, source: str | Tables, store_dir: str | None = None, latest: int = 20
 ) -> DataFrame:
     """Every movement of a known material with a known unit, newest business date first.
 
     The ``latest`` rows are also stored on their own as 'latest_material_movements', to be looked over after
     a load.
     """
-    tables = Tables(spark, source_dir)
+    tables = open_tables(spark, source)
     materials = join_lookup(
         tables.members("material", "entry_name AS material", "unit_id"),
         tables.members("unit", "abbreviation AS unit"),

@@ -62,7 +62,9 @@ def aggregate(star: Star, mart: str, totals: Mapping[str, Total], levels: Levels
 
     # Shifted measures read outside the selected dates; the calendar applies those filters for them.
     filters = {name: values for name, values in where.items() if not (shifted and name in DATE_ATTRIBUTES)}
-    rows = apply_filters(star, mart, star.rows_to_total(mart, {*attributes, *by_mart(where)}), filters)
+    counted = {name: total.value for name, total in totals.items() if total.how == "distinct"}
+    needs = {*attributes, *by_mart(where), *counted.values()}
+    rows = apply_filters(star, mart, star.rows_to_total(mart, needs), filters)
 
     own = attributes.pop(mart, [])
     dated = attributes.pop("dim_date", [])
@@ -71,11 +73,7 @@ def aggregate(star: Star, mart: str, totals: Mapping[str, Total], levels: Levels
     if dated or shifted:
         keys["_time"] = "date" if daily else PARTITION
     split_by = {*attributes, *(["dim_date"] if "_time" in keys else [])}
-    recurring = {
-        name: total.value
-        for name, total in totals.items()
-        if total.how == "distinct" and split_by & RECURS_ACROSS[total.value]
-    }
+    recurring = {name: column for name, column in counted.items() if split_by & RECURS_ACROSS[column]}
     sums = _sum_by_keys(rows, keys | recurring, {n: t for n, t in totals.items() if n not in recurring})
 
     for dimension, names in attributes.items():
@@ -98,7 +96,8 @@ def _sum_by_keys(rows: DataFrame, keys: Mapping[str, str], totals: Mapping[str,
     def partial(total: Total) -> str:
         if total.how != "distinct":
             return f"{total.how}({total.value})"
-        return "count(*)" if total.value == rows.columns[0] else f"count(DISTINCT {total.value})"
+        counted = f"distinct_{total.value}"
+        return f"sum({counted})" if counted in rows.columns else f"count(DISTINCT {total.value})"
 
     groups = [F.expr(f"{column} AS {name}") for name, column in keys.items()]
     partials = [F.expr(f"{partial(total)} AS {name}") for name, total in totals.items()]

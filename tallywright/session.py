@@ -74,4 +74,4 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A handful of rows worked out in Python, such as a job's summary, as a DataFrame."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(arrow_schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema)).coalesce(1)
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))

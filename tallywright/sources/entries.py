@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallywright.operators.joins import join_lookup
 from tallywright.operators.ordered import with_serial_ids
 from tallywright.operators.versions import flag_new_keys
+from tallywright.session import cut_lineage
 from tallywright.sources.books import Books
 from tallywright.sources.schemas import ENTRY_FIELDS
 from tallywright.sources.tables import Tables
@@ -29,9 +30,9 @@ def pending_entries(books: Books, *kinds: str, periods: Sequence[str] | None = N
     if periods is not None:
         scope &= F.col("load_period").isin(list(periods))
     entries = books.entries(*kinds).where(scope)
-    if not books.holds("entry_log"):
-        return entries
-    return entries.join(books.read("entry_log").where(scope), "entry_id", "left_anti")
+    if books.holds("entry_log"):
+        entries = entries.join(books.read("entry_log").where(scope), "entry_id", "left_anti")
+    return cut_lineage(entries)
 
 
 def first_failure(rules: Mapping[str, str]) -> Column:

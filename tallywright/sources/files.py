@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names in ``folder`` that fit a glob ``pattern``, sorted; none if the folder is missing."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")

@@ -1,6 +1,7 @@
 """Derived tables at fixed paths, where any Parquet reader finds them."""
 
 from collections.abc import Mapping
+from secrets import randbelow
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -44,7 +45,9 @@ class TableFolder:
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows to a table without touching the files it has."""
-        rows.write.mode("append").parquet(self.path(name), partitionBy=partition_by)
+        # Writers that share an attempt id also publish what a killed one left in the staging folder.
+        writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", randbelow(2**31))
+        writer.parquet(self.path(name), partitionBy=partition_by)
 
     def partitions(self, name: str, column: str, pattern: str) -> list[str]:
         """The values of a table's partition ``column`` that fit a glob ``pattern``."""

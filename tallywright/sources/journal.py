@@ -74,7 +74,7 @@ class Journal:
         touched = {f"key_range={row[0]}" for row in changes.select(key_range).distinct().collect()}
         folders = self._folders.get(name, [])
         stale = [folder for folder in folders if basename(folder) in touched]
-        merged = combine(union_all([self._scan(name, stale), changes]) if stale else changes)
+        merged = combine(union_all([self._scan(name, stale), changes]) if self.holds(name) else changes)
 
         target = self._new_folder(name)
         ranged = merged.withColumn("key_range", key_range)

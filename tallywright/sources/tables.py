@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.operators.versions import latest_per_key
+from tallywright.sources import files
 from tallywright.sources.schemas import ENTITY_KEYS, ENTRY_COLUMNS, ENTRY_FIELDS, SOURCE_SCHEMAS
 
 
@@ -22,12 +23,18 @@ class Tables:
         """Where a table is delivered."""
         return f"{self.root}/{name}.parquet"
 
+    def holds(self, name: str) -> bool:
+        """Whether jobs have stored a table of this name. Delivered tables have nothing stored on top."""
+        return False
+
     def read(self, name: str) -> DataFrame:
         """Scan a table with its declared schema."""
         return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """Follow a table's files as they arrive."""
+        """Follow a table's files as they arrive. Its folder may still be empty, but has to exist."""
+        if not files.exists(self.spark, self.path(name)):
+            raise FileNotFoundError(self.path(name))
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name])
         # A file stream refuses the path of a single file, but follows a pattern that matches only that file.
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{self.root}/{{{name}}}.parquet")
@@ -61,3 +68,8 @@ class Tables:
         fields = dict.fromkeys(field for kind in kinds for field in ENTRY_FIELDS[kind])
         entries = self.read("load_entry").where(F.col("kind").isin(*kinds))
         return entries.select(*ENTRY_COLUMNS, *fields).distinct()
+
+
+def open_tables(spark: SparkSession, source: str | Tables) -> Tables:
+    """``source`` itself if it is a set of tables, such as the books, or else the tables in that folder."""
+    return source if isinstance(source, Tables) else Tables(spark, source)

@@ -70,6 +70,7 @@ def sales_per_ticket(tables: Tables) -> DataFrame:
         _with_standard_cost(staged(tables, "stg_sale_lines"), tables)
         .groupBy("sale_id")
         .agg(
+            F.expr("1 AS distinct_sale_id"),
             F.expr("sum(quantity) AS quantity"),
             money_sum("subtotal").alias("subtotal"),
             money_sum(money("standard_cost * quantity")).alias("total_cost"),

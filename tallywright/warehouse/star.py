@@ -1,13 +1,13 @@
 """The star schema, either computed from the operational tables or read from storage."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallywright.session import concurrently
+from tallywright.session import concurrently, cut_lineage
 from tallywright.sources.folder import TableFolder
-from tallywright.sources.tables import Tables
+from tallywright.sources.tables import Tables, open_tables
 from tallywright.warehouse import dimensions, facts
 from tallywright.warehouse.schemas import MART_SCHEMAS
 
@@ -42,8 +42,11 @@ class Star(ABC):
     def mart(self, name: str) -> DataFrame:
         """A dimension or fact with all its columns."""
 
-    def rows_to_total(self, name: str, dimensions_used: Collection[str]) -> DataFrame:
-        """Rows that total like the mart by these dimensions. Their first column is unique."""
+    def rows_to_total(self, name: str, needs: set[str]) -> DataFrame:
+        """Rows that give the mart's totals for a question that ``needs`` these dimensions and counted ids.
+
+        They may be summed already. A column ``distinct_<id>`` then holds the number of ids behind a row.
+        """
         return self.mart(name)
 
 
@@ -57,9 +60,9 @@ class LiveStar(Star):
     def mart(self, name: str) -> DataFrame:
         return self._build(BUILDERS[name])
 
-    def rows_to_total(self, name: str, dimensions_used: Collection[str]) -> DataFrame:
+    def rows_to_total(self, name: str, needs: set[str]) -> DataFrame:
         lost_dimension, shortcut = SHORTCUTS.get(name, (None, None))
-        return self._build(shortcut) if shortcut and lost_dimension not in dimensions_used else self.mart(name)
+        return self._build(shortcut) if shortcut and lost_dimension not in needs else self.mart(name)
 
     def _build(self, builder) -> DataFrame:
         if builder not in self._built:
@@ -99,11 +102,38 @@ class StoredStar(Star):
         concurrently(tables.spark, lambda name: self.replace(name, BUILDERS[name](tables)), BUILDERS)
 
 
+class SummarizedStar(Star):
+    """A star whose sales are summed by day once, so that many questions can share one pass over the lines."""
+
+    def __init__(self, star: Star):
+        self.star = star
+        sales = star.mart("fact_sales")
+        sums = [F.sum(name).alias(name) for name in ("quantity", "subtotal", "total_cost")]
+        tickets = F.count_distinct("sale_id").alias("distinct_sale_id")
+        summaries = {
+            frozenset({"dim_date", "dim_product"}): sales.groupBy(*facts.TIME_COLUMNS, "product_id").agg(*sums),
+            frozenset({"dim_date", "dim_user", "dim_sale_type", "sale_id"}): (
+                sales.groupBy(*facts.TIME_COLUMNS, "user_id", "sale_type_id").agg(*sums, tickets)
+            ),
+        }
+        self._summaries = concurrently(sales.sparkSession, lambda covers: cut_lineage(summaries[covers]), summaries)
+
+    def mart(self, name: str) -> DataFrame:
+        return self.star.mart(name)
+
+    def rows_to_total(self, name: str, needs: set[str]) -> DataFrame:
+        fitting = [rows for covers, rows in self._summaries.items() if name == "fact_sales" and needs <= covers]
+        return fitting[0] if fitting else self.star.rows_to_total(name, needs)
+
+
 def _by_month(fact: DataFrame) -> DataFrame:
     """Gather each month's rows for writing. Rebalancing splits a large month over many tasks."""
     return fact.hint("rebalance", facts.PARTITION)
 
 
-def open_star(spark: SparkSession, source: str | Star) -> Star:
-    """``source`` itself if it is a star, or else live views over the operational tables in that folder."""
-    return source if isinstance(source, Star) else LiveStar(Tables(spark, source))
+Source = str | Tables | Star
+
+
+def open_star(spark: SparkSession, source: Source) -> Star:
+    """``source`` itself if it is a star, or else live views over those tables or that folder of tables."""
+    return source if isinstance(source, Star) else LiveStar(open_tables(spark, source))
