@@ -15,8 +15,7 @@ CORRECTION_KINDS = ("line_update", "line_delete")
 
 def _with_targets(entries: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Add the row of ``table`` that each entry names, and ``found``: whether it was there for the entry."""
-    named = join_lookup(table, entries.select(key).distinct(), key, "left_semi", skewed=False)
-    targets = named.withColumnRenamed("load_period", "loaded_in").withColumn("found", F.lit(True))
+    targets = table.withColumnRenamed("load_period", "loaded_in").withColumn("found", F.lit(True))
     located = join_lookup(entries, targets, key, "left")
     return located.withColumn("found", F.expr(f"found AND {existed_by_then('loaded_in')}"))
 

@@ -44,10 +44,12 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key, keeping the order of their columns.
 
-    A lookup that passes the size check is broadcast. A larger one is shuffled, and the rows of hot keys are
-    spread over as many tasks as their number calls for. Finding hot keys costs a pass over the key column;
-    ``skewed=False`` saves it for rows that are unique in the key or aggregated by it. ``how`` is 'inner',
-    'left', 'left_semi' or 'left_anti'.
+    A lookup that passes the size check is broadcast. If only the rows pass it, as in a small daily load, their
+    keys pick out the part of the lookup that is needed. Otherwise both sides are shuffled, and the rows of hot
+    keys are spread over as many tasks as their number calls for. Finding hot keys costs a pass over the key
+    column; ``skewed=False`` saves it for rows that are unique in the key or aggregated by it.
+
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     keys = [on] if isinstance(on, str) else list(on)
     columns = rows.columns
@@ -55,7 +57,10 @@ def join_lookup(
         columns = columns + [name for name in lookup.columns if name not in keys]
     if is_small(lookup):
         joined = rows.join(F.broadcast(lookup), keys, how)
-    elif not skewed or is_small(rows):
+    elif is_small(rows):
+        needed = lookup.join(F.broadcast(rows.select(*keys)), keys, "left_semi")
+        joined = rows.join(needed, keys, how)
+    elif not skewed:
         joined = rows.join(lookup, keys, how)
     else:
         joined = _salted_join(rows, lookup, keys, how)

@@ -29,6 +29,7 @@ from tallywright.loads.production import check_order_patches, check_orders, post
 from tallywright.plans.monthly_load import (
     TRANSACTION_TABLES,
     TRANSACTIONS,
+    Step,
     delivered_periods,
     in_runs,
     load_side_by_side,
@@ -41,8 +42,8 @@ from tallywright.sources.entries import ACCEPTED, pending_entries, record_outcom
 from tallywright.sources.folder import TableFolder
 from tallywright.warehouse.star import StoredStar
 
-MASTERS = {"customer": (check_customers, post_customers), "order": (check_orders, post_orders)}
-PATCHES = {"order_patch": (check_order_patches, post_order_patches)}
+MASTERS = {"customer": Step(check_customers, post_customers), "order": Step(check_orders, post_orders)}
+PATCHES = {"order_patch": Step(check_order_patches, post_order_patches)}
 
 
 def open_books(books: Books) -> None:
@@ -50,7 +51,7 @@ def open_books(books: Books) -> None:
     books.journal.clear()
     keep_finished_stock(books)
     open_missing_receivables(books, books.read("sale_header"))
-    books.commit(bootstrap="under way", finished_periods=[])
+    books.commit(bootstrap="under way", applied_months=[])
 
 
 def apply_months(books: Books, months: Sequence[str]) -> None:
@@ -120,15 +121,15 @@ def datamart_bootstrap(
     if books.journal.progress.get("bootstrap") != "under way":
         open_books(books)
 
-    finished = books.journal.progress["finished_periods"]
-    runs = in_runs([month for month in delivered_periods(books) if month not in finished], months_per_run)
+    applied = books.journal.progress["applied_months"]
+    runs = in_runs([month for month in delivered_periods(books) if month not in applied], months_per_run)
     if not runs and not books.holds("entry_log"):
         # Even without any entries, one run is needed to post what the delivered tables leave pending.
         runs = [[]]
     for months in runs:
         apply_months(books, months)
-        finished = finished + months
-        books.commit(finished_periods=finished)
+        applied = applied + months
+        books.commit(applied_months=applied)
 
     build_and_verify(books, store_dir)
     audit = audit_books(books, StoredStar(spark, store_dir))

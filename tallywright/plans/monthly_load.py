@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,20 @@ from tallywright.session import concurrently
 from tallywright.sources.books import Books
 from tallywright.sources.entries import pending_entries
 
-Step = tuple[Callable[[Books, DataFrame], DataFrame], Callable[[Books, DataFrame], object]]
 
-# Per kind of entry, how it is checked and how it is posted. No check depends on another kind's posting.
-TRANSACTIONS: dict[str, Step] = {
-    "purchase": (check_purchases, post_purchases),
-    "batch": (check_batches, post_batches),
-    "sale": (check_sales, post_sales),
-    "expense": (check_expenses, post_expenses),
+class Step(NamedTuple):
+    """How one kind of entry is checked, and how the checked entries are posted."""
+
+    check: Callable[[Books, DataFrame], DataFrame]
+    post: Callable[[Books, DataFrame], object]
+
+
+# No check here depends on another kind's posting.
+TRANSACTIONS = {
+    "purchase": Step(check_purchases, post_purchases),
+    "batch": Step(check_batches, post_batches),
+    "sale": Step(check_sales, post_sales),
+    "expense": Step(check_expenses, post_expenses),
 }
 TRANSACTION_TABLES = (
     "sale_header",
@@ -38,9 +45,9 @@ TRANSACTION_TABLES = (
 
 def load_side_by_side(books: Books, steps: Mapping[str, Step], entries: Callable[[str], DataFrame]) -> None:
     """Check the ``entries`` of independent kinds at the same time, and then post them."""
-    checked = concurrently(books.spark, lambda kind: steps[kind][0](books, entries(kind)), steps)
-    for kind, (_, post) in steps.items():
-        post(books, checked[kind])
+    checked = concurrently(books.spark, lambda kind: steps[kind].check(books, entries(kind)), steps)
+    for kind, step in steps.items():
+        step.post(books, checked[kind])
 
 
 def delivered_periods(books: Books) -> list[str]:

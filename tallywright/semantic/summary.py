@@ -1,17 +1,30 @@
 """Setting measures of several facts side by side."""
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywright.operators.joins import union_all
+from tallywright.semantic.levels import Levels, at_every_level, blank_totalled, narrow
 from tallywright.semantic.measures import MEASURES, Formula, MemberSum, Total
 from tallywright.semantic.model import ATTRIBUTES, AXES, Filters, reaches
-from tallywright.semantic.totals import Levels, aggregate, at_every_level, blank_totalled, narrow
+from tallywright.semantic.totals import Question, aggregate
 from tallywright.warehouse.star import Star
 
 
+class _Part(NamedTuple):
+    """Some columns of a summary, per level and value of ``keys``.
+
+    Totals over a dimension, such as a mean list price, only describe cells; facts and the calendar make them.
+    """
+
+    rows: DataFrame
+    keys: tuple[str, ...]
+    makes_cells: bool = True
+
+
 def summarize(
     star: Star,
     measures: Sequence[str],
@@ -70,38 +83,42 @@ def _heeded(total: Total, attributes: Iterable[str]) -> tuple[str, ...]:
     )
 
 
+def _parts(star: Star, names: Iterable[str], levels: Levels, where: Filters) -> list[_Part]:
+    """The aggregates that the named measures need, in as few scans as possible."""
+    parts, alike = [], {}
+    for name, measure in _aggregates_behind(names).items():
+        if isinstance(measure, MemberSum):
+            parts.append(_sum_over_members(star, name, measure, levels, where))
+        elif measure.axis and measure.axis not in levels[0]:
+            raise ValueError(f"{name} must be grouped by {measure.axis}.")
+        else:
+            alike.setdefault((measure.mart, _heeded(measure, levels[0]), _heeded(measure, where)), {})[name] = measure
+    for (mart, keys, filtered), totals in alike.items():
+        question = Question(mart, totals, narrow(levels, keys), {name: where[name] for name in filtered})
+        parts.append(_Part(aggregate(star, question), keys, makes_cells=reaches("date", mart)))
+    return parts
+
+
 def _cells(
     star: Star, names: Iterable[str], levels: Levels, where: Filters, always: DataFrame | None = None
 ) -> DataFrame:
     """One row per level and cell, with a column for every aggregate that the named measures need."""
-    by = tuple(levels[0])
-    aggregates = _aggregates_behind(names)
-    parts: list[tuple[str, tuple[str, ...], DataFrame]] = []
-    scans: dict[tuple, dict[str, Total]] = {}
-    for name, measure in aggregates.items():
-        if isinstance(measure, MemberSum):
-            parts.append(("members", *_sum_over_members(star, name, measure, levels, where)))
-        elif measure.axis and measure.axis not in by:
-            raise ValueError(f"{name} must be grouped by {measure.axis}.")
-        else:
-            scans.setdefault((measure.mart, _heeded(measure, by), _heeded(measure, where)), {})[name] = measure
-    for (mart, keys, filtered), totals in scans.items():
-        filters = {name: where[name] for name in filtered}
-        parts.append((mart, keys, aggregate(star, mart, totals, narrow(levels, keys), filters)))
-
-    # Totals over a dimension, such as a mean list price, describe cells but do not call them into being.
-    complete = [(mart, rows) for mart, keys, rows in parts if keys == by]
-    leading = [rows for mart, rows in complete if mart == "dim_date" or not mart.startswith("dim_")]
-    leading = leading or [rows for _, rows in complete]
-    following = [(keys, rows) for _, keys, rows in parts if not any(rows is other for other in leading)]
+    by, parts = tuple(levels[0]), _parts(star, names, levels, where)
+    has_facts = any(part.makes_cells for part in parts)
+
+    def leads(part: _Part) -> bool:
+        return part.keys == by and (part.makes_cells or not has_facts)
+
+    leading = [part.rows for part in parts if leads(part)]
     if always is not None:
         leading.append(at_every_level(always.select(*by), levels))
     if not leading:
         raise ValueError(f"None of the measures can be grouped by all of {list(by)}.")
 
     cells = leading[0] if len(leading) == 1 and always is None else _align(leading, by)
-    for keys, rows in following:
-        cells = _attach(cells, rows, keys)
+    for part in parts:
+        if not leads(part):
+            cells = _attach(cells, part.rows, part.keys)
     return cells
 
 
@@ -123,9 +140,7 @@ def _attach(cells: DataFrame, coarser: DataFrame, keys: Sequence[str]) -> DataFr
     return cells.join(coarser.select(cell.alias("_cell"), *values), cell == F.col("_cell"), "left").drop("_cell")
 
 
-def _sum_over_members(
-    star: Star, name: str, measure: MemberSum, levels: Levels, where: Filters
-) -> tuple[tuple[str, ...], DataFrame]:
+def _sum_over_members(star: Star, name: str, measure: MemberSum, levels: Levels, where: Filters) -> _Part:
     keys, *others = {_heeded(total, levels[0]) for total in _aggregates_behind(measure.inputs).values()}
     if others:
         raise ValueError(f"{name} can only be grouped by attributes that reach all of its facts or none.")
@@ -133,4 +148,4 @@ def _sum_over_members(
     members = _cells(star, measure.inputs, per_member, where).where(F.col(measure.member[0]).isNotNull())
     scored = members.withColumn(name, measure.compute(*map(_value, measure.inputs)))
     totalled = blank_totalled(scored, narrow(levels, keys))
-    return keys, totalled.groupBy("level", *keys).agg(F.sum(name).alias(name))
+    return _Part(totalled.groupBy("level", *keys).agg(F.sum(name).alias(name)), keys)

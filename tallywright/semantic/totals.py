@@ -6,14 +6,16 @@ So a fact is scanned and shuffled once, however many periods and subtotals a rep
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallywright.functions.money import MONEY
+from tallywright.functions.money import money
 from tallywright.operators.joins import join_lookup
 from tallywright.semantic import periods
+from tallywright.semantic.levels import Levels, at_every_level, blank_totalled, narrow
 from tallywright.semantic.measures import RECURS_ACROSS, Total
 from tallywright.semantic.model import ATTRIBUTES, AXES, MONTHLY_ATTRIBUTES, Filters, apply_filters, by_mart
 from tallywright.warehouse.dimensions import DATE_ATTRIBUTES
@@ -21,88 +23,100 @@ from tallywright.warehouse.facts import PARTITION
 from tallywright.warehouse.schemas import key_of
 from tallywright.warehouse.star import Star
 
-# The attributes to group by, followed by the subsets of them that get subtotals.
-Levels = Sequence[Sequence[str]]
+DAILY_ATTRIBUTES = {*DATE_ATTRIBUTES, "axis_day"} - MONTHLY_ATTRIBUTES
+
+
+@dataclass(frozen=True)
+class Question:
+    """Totals of one mart that heed the same grouping and filters, and can therefore share a scan."""
+
+    mart: str
+    totals: Mapping[str, Total]
+    levels: Levels
+    where: Filters
+
+    @property
+    def by(self) -> Sequence[str]:
+        """The finest grouping."""
+        return self.levels[0]
+
+    @property
+    def attributes(self) -> dict[str, list[str]]:
+        """The attributes that are grouped by or pinned, per mart that has them."""
+        pinned = [total.only[0] for total in self.totals.values() if total.only]
+        return by_mart(name for name in dict.fromkeys([*self.by, *pinned]) if name not in AXES)
+
+    @property
+    def joined_dimensions(self) -> list[str]:
+        """The dimensions whose attributes do not follow from the mart's own columns."""
+        return [mart for mart in self.attributes if mart not in (self.mart, "dim_date")]
+
+    @property
+    def date_attributes(self) -> list[str]:
+        """The attributes that are derived from a fact's date."""
+        return [] if self.mart == "dim_date" else self.attributes.get("dim_date", [])
+
+    @property
+    def is_shifted(self) -> bool:
+        """Whether any total reads days outside its cell."""
+        return any(total.period is not periods.current for total in self.totals.values())
+
+    @property
+    def time_column(self) -> str | None:
+        """The coarsest unit of time that the facts can be summed to; None if time plays no part."""
+        if not (self.date_attributes or self.is_shifted):
+            return None
+        return PARTITION if DAILY_ATTRIBUTES.isdisjoint([*self.by, *self.where]) else "date"
+
+    @property
+    def counted_ids(self) -> dict[str, str]:
+        """The id column of each distinct count."""
+        return {name: total.value for name, total in self.totals.items() if total.how == "distinct"}
+
+    @property
+    def kept_ids(self) -> dict[str, str]:
+        """The counted ids that can recur under several keys. They are carried along and counted last."""
+        split_by = {*self.joined_dimensions, *(["dim_date"] if self.time_column else [])}
+        return {name: column for name, column in self.counted_ids.items() if split_by & RECURS_ACROSS[column]}
+
+
+def aggregate(star: Star, question: Question) -> DataFrame:
+    """One row per level and cell that has facts, with a column for each total."""
+    sums = _sum_by_keys(_select_rows(star, question), question)
+    for dimension in question.joined_dimensions:
+        sums = _with_attributes(sums, star, dimension, question.attributes[dimension])
+
+    finals = [_combine(name, question) for name in question.totals]
+    cells = _deal_to_cells(sums, star, question).groupBy("level", *question.by).agg(*finals)
+    amounts = [name for name in question.totals if isinstance(cells.schema[name].dataType, DecimalType)]
+    return cells.withColumns({name: money(name) for name in amounts}) if amounts else cells
+
+
+def _select_rows(star: Star, question: Question) -> DataFrame:
+    needs = {*question.attributes, *by_mart(question.where), *question.counted_ids.values()}
+    where = question.where
+    if question.is_shifted:
+        # Date filters then choose the cells, through the calendar, and not the facts.
+        where = {name: values for name, values in where.items() if name not in DATE_ATTRIBUTES}
+    return apply_filters(star, question.mart, star.rows_to_total(question.mart, needs), where)
+
+
+def _sum_by_keys(rows: DataFrame, question: Question) -> DataFrame:
+    keys = {key_of(dimension): key_of(dimension) for dimension in question.joined_dimensions}
+    keys |= {name: ATTRIBUTES[name].column for name in question.attributes.get(question.mart, [])}
+    keys |= question.kept_ids
+    # Even without time there is a key, or an aggregate over no rows would yield one.
+    keys["_time"] = question.time_column or "NULL"
 
-
-def at_every_level(rows: DataFrame, levels: Levels) -> DataFrame:
-    """Repeat rows once per ``level``, with null for the attributes that the level totals over.
-
-    Unlike grouping ids, these numbers are the same for all facts, whichever attributes reach them.
-    """
-    level = F.explode(F.lit(list(range(len(levels))))) if len(levels) > 1 else F.lit(0)
-    return blank_totalled(rows.withColumn("level", level), levels)
-
-
-def blank_totalled(rows: DataFrame, levels: Levels) -> DataFrame:
-    shown_at = {name: [n for n, level in enumerate(levels) if name in level] for name in levels[0]}
-    blanked = {
-        name: F.when(F.col("level").isin(shown), F.col(name))
-        for name, shown in shown_at.items()
-        if len(shown) < len(levels)
-    }
-    return rows.withColumns(blanked) if blanked else rows
-
-
-def narrow(levels: Levels, attributes: Sequence[str]) -> Levels:
-    """The same levels, without the attributes that are not listed."""
-    return [[name for name in level if name in attributes] for level in levels]
-
-
-def aggregate(star: Star, mart: str, totals: Mapping[str, Total], levels: Levels, where: Filters) -> DataFrame:
-    """Compute ``totals`` per level and cell. All attributes in ``levels`` and ``where`` apply to them."""
-    by = list(levels[0])
-    pinned = [total.only[0] for total in totals.values() if total.only]
-    attributes = by_mart(dict.fromkeys(name for name in by + pinned if name not in AXES))
-    shifts = list(dict.fromkeys(total.period for total in totals.values()))
-    shifted = shifts != [periods.current]
-    daily = "axis_day" in by or any(
-        name in DATE_ATTRIBUTES and name not in MONTHLY_ATTRIBUTES for name in [*by, *where]
-    )
-
-    # Shifted measures read outside the selected dates; the calendar applies those filters for them.
-    filters = {name: values for name, values in where.items() if not (shifted and name in DATE_ATTRIBUTES)}
-    counted = {name: total.value for name, total in totals.items() if total.how == "distinct"}
-    needs = {*attributes, *by_mart(where), *counted.values()}
-    rows = apply_filters(star, mart, star.rows_to_total(mart, needs), filters)
-
-    own = attributes.pop(mart, [])
-    dated = attributes.pop("dim_date", [])
-    keys = {key_of(dimension): key_of(dimension) for dimension in attributes}
-    keys |= {name: ATTRIBUTES[name].column for name in own}
-    if dated or shifted:
-        keys["_time"] = "date" if daily else PARTITION
-    split_by = {*attributes, *(["dim_date"] if "_time" in keys else [])}
-    recurring = {name: column for name, column in counted.items() if split_by & RECURS_ACROSS[column]}
-    sums = _sum_by_keys(rows, keys | recurring, {n: t for n, t in totals.items() if n not in recurring})
-
-    for dimension, names in attributes.items():
-        sums = _with_attributes(sums, star, dimension, names)
-    if shifted:
-        reads = _days_read(star, shifts, narrow(levels, dated), where, daily)
-        # Its size depends on the length of the calendar alone, not on the number of facts.
-        sums = sums.join(F.broadcast(reads), "_time")
-        cells = blank_totalled(sums.select("*", *[AXES[a]("_time").alias(a) for a in by if a in AXES]), levels)
-    else:
-        cells = at_every_level(sums.select("*", *[DATE_ATTRIBUTES[a]("_time").alias(a) for a in dated]), levels)
-
-    finals = [_combine(name, total, name in recurring, shifted) for name, total in totals.items()]
-    combined = cells.groupBy("level", *by).agg(*finals)
-    amounts = [name for name in totals if isinstance(combined.schema[name].dataType, DecimalType)]
-    return combined.withColumns({name: F.col(name).cast(MONEY) for name in amounts}) if amounts else combined
-
-
-def _sum_by_keys(rows: DataFrame, keys: Mapping[str, str], totals: Mapping[str, Total]) -> DataFrame:
     def partial(total: Total) -> str:
         if total.how != "distinct":
             return f"{total.how}({total.value})"
         counted = f"distinct_{total.value}"
         return f"sum({counted})" if counted in rows.columns else f"count(DISTINCT {total.value})"
 
-    groups = [F.expr(f"{column} AS {name}") for name, column in keys.items()]
-    partials = [F.expr(f"{partial(total)} AS {name}") for name, total in totals.items()]
-    # Without keys, an aggregate over no rows would still yield one.
-    return rows.groupBy(*groups or [F.lit(True)]).agg(F.expr("count(*) AS _rows"), *partials)
+    partials = {name: partial(total) for name, total in question.totals.items() if name not in keys}
+    groups, sums = ([F.expr(f"{sql} AS {name}") for name, sql in part.items()] for part in (keys, partials))
+    return rows.groupBy(*groups).agg(*sums) if sums else rows.select(*groups).distinct()
 
 
 def _with_attributes(sums: DataFrame, star: Star, dimension: str, names: Sequence[str]) -> DataFrame:
@@ -112,11 +126,21 @@ def _with_attributes(sums: DataFrame, star: Star, dimension: str, names: Sequenc
     return join_lookup(sums.withColumnRenamed(key, "_key"), members, "_key", "left", skewed=False).drop("_key")
 
 
-def _days_read(
-    star: Star, shifts: Sequence[periods.Period], levels: Levels, where: Filters, daily: bool
-) -> DataFrame:
+def _deal_to_cells(sums: DataFrame, star: Star, question: Question) -> DataFrame:
+    """Repeat each sum for every level and cell that it counts in."""
+    if not question.is_shifted:
+        dates = [DATE_ATTRIBUTES[name]("_time").alias(name) for name in question.date_attributes]
+        return at_every_level(sums.select("*", *dates), question.levels)
+    axes = [AXES[name]("_time").alias(name) for name in question.by if name in AXES]
+    # The size of this broadcast depends on the length of the calendar alone, not on the number of facts.
+    dealt = sums.join(F.broadcast(_times_read(star, question)), "_time")
+    return blank_totalled(dealt.select("*", *axes), question.levels)
+
+
+def _times_read(star: Star, question: Question) -> DataFrame:
     """One row per cell of the calendar, period, and day or month that the period reads for the cell."""
-    visible = apply_filters(star, "dim_date", star.mart("dim_date"), where)
+    levels = narrow(question.levels, question.date_attributes)
+    visible = apply_filters(star, "dim_date", star.mart("dim_date"), question.where)
     cells = (
         at_every_level(visible.selectExpr("date AS _day", *levels[0]), levels)
         .groupBy("level", *levels[0])
@@ -126,18 +150,21 @@ def _days_read(
     def read_by(period: periods.Period) -> Column:
         per_level = [F.when(F.col("level") == n, period(F.col("_days"), by)) for n, by in enumerate(levels)]
         days = F.coalesce(*per_level)
-        return days if daily else periods.month_starts(days)
+        return days if question.time_column == "date" else periods.month_starts(days)
 
-    read = F.create_map(*[part for period in shifts for part in (F.lit(period.__name__), read_by(period))])
-    per_period = cells.select("level", *levels[0], F.explode(read).alias("_period", "_time"))
+    wanted = dict.fromkeys(total.period for total in question.totals.values())
+    times = F.create_map(*[part for period in wanted for part in (F.lit(period.__name__), read_by(period))])
+    per_period = cells.select("level", *levels[0], F.explode(times).alias("_period", "_time"))
     return per_period.withColumn("_time", F.explode("_time"))
 
 
-def _combine(name: str, total: Total, holds_ids: bool, shifted: bool) -> Column:
-    function = {"sum": "sum(", "max": "max(", "distinct": "count(DISTINCT " if holds_ids else "sum("}[total.how]
-    conditions = ["true"]
+def _combine(name: str, question: Question) -> Column:
+    total, conditions = question.totals[name], []
     if total.only:
         conditions.append("{} = '{}'".format(*total.only))
-    if shifted:
+    if question.is_shifted:
         conditions.append(f"_period = '{total.period.__name__}'")
-    return F.expr(f"{function}IF({' AND '.join(conditions)}, {name}, NULL)) AS {name}")
+    value = f"IF({' AND '.join(conditions)}, {name}, NULL)" if conditions else name
+    if name in question.kept_ids:
+        return F.expr(f"count(DISTINCT {value}) AS {name}")
+    return F.expr(f"{'max' if total.how == 'max' else 'sum'}({value}) AS {name}")

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -29,12 +30,28 @@ SETTINGS = {
 }
 
 
-def build_session(app_name: str = "tallywright", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str = "tallywright", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. They give the same results in any other session."""
-    conf = SparkConf().setAll([*SETTINGS.items(), *(settings or {}).items()])
+    conf = SparkConf().setAll([*SETTINGS.items(), *(overrides or {}).items()])
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Change some of the session's settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext

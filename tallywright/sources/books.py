@@ -96,11 +96,12 @@ class Books(Tables):
         return self.journal.holds(name)
 
     def read(self, name: str) -> DataFrame:
-        """A table as it is now."""
+        """A table as it is now. A ledger that nothing has been posted to is empty."""
         if self.holds(name):
             return self.journal.read(name)
-        paths = [self.path(name)] if name in SOURCE_SCHEMAS else []
-        delivered = self.spark.read.schema(BOOK_SCHEMAS[name]).parquet(*paths)
+        if name not in SOURCE_SCHEMAS:
+            return self.spark.read.schema(BOOK_SCHEMAS[name]).parquet()
+        delivered = self._delivered(name, BOOK_SCHEMAS[name])
         added = _additions(name)
         return delivered.unionByName(self.journal.read(added)) if self.holds(added) else delivered
 

@@ -19,8 +19,9 @@ from tallywright.session import concurrently, store_root
 from tallywright.sources import files
 
 KEYS_PER_RANGE = 2**22
-MAX_KEY_RANGES = 4096
+MAX_KEY_RANGES = 1024
 HASHED_KEY_RANGES = 64
+MAX_APPENDED_FOLDERS = 64
 
 
 class Journal:
@@ -92,14 +93,7 @@ class Journal:
 
     def flush(self) -> None:
         """Write this run's changes so far, so that later steps read them instead of computing them again."""
-
-        def write(name: str) -> str:
-            folder = self._new_folder(name)
-            union_all(self._unwritten[name]).write.parquet(f"{self.root}/{folder}")
-            return folder
-
-        for name, folder in concurrently(self.spark, write, self._unwritten).items():
-            self._folders[name].append(folder)
+        self._folders |= concurrently(self.spark, self._write, self._unwritten)
         self._unwritten = {}
 
     def commit(self, **progress) -> None:
@@ -110,6 +104,16 @@ class Journal:
         files.publish_text(self.spark, f"{self.root}/_runs/{self.run:010d}.json", json.dumps(record))
         self.run += 1
 
+    def _write(self, name: str) -> list[str]:
+        kept, parts, target = self._folders[name], self._unwritten[name], self._new_folder(name)
+        if len(kept) >= MAX_APPENDED_FOLDERS:
+            # A stream appends a folder per batch, so now and then the smaller half moves in with the new rows.
+            by_size = sorted(kept, key=lambda folder: files.size(self.spark, f"{self.root}/{folder}"))
+            half = len(by_size) // 2
+            kept, parts = by_size[half:], [self._scan(name, by_size[:half]), *parts]
+        union_all(parts).write.parquet(f"{self.root}/{target}")
+        return [*kept, target]
+
     def _new_folder(self, name: str) -> str:
         return f"{name}/run-{self.run}-{uuid.uuid4().hex[:12]}"
 

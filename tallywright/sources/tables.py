@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallywright.operators.versions import latest_per_key
 from tallywright.sources import files
@@ -18,6 +19,7 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._scans: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         """Where a table is delivered."""
@@ -28,8 +30,13 @@ class Tables:
         return False
 
     def read(self, name: str) -> DataFrame:
-        """Scan a table with its declared schema."""
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
+        """Scan a table with its declared schema. Every read sees the files that the first one saw."""
+        return self._delivered(name, SOURCE_SCHEMAS[name])
+
+    def _delivered(self, name: str, schema: StructType) -> DataFrame:
+        if name not in self._scans:
+            self._scans[name] = self.spark.read.schema(schema).parquet(self.path(name))
+        return self._scans[name]
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """Follow a table's files as they arrive. Its folder may still be empty, but has to exist."""
@@ -41,8 +48,9 @@ class Tables:
 
     def verify(self, name: str) -> None:
         """Refuse a table with missing, extra or retyped columns, which ``read`` would pass over."""
+        # Times that are delivered without a zone are read as UTC, so they fit.
         declared, found = (
-            {f"{field.name} {field.dataType.simpleString()}" for field in schema}
+            {f"{field.name} {field.dataType.simpleString().removesuffix('_ntz')}" for field in schema}
             for schema in (SOURCE_SCHEMAS[name], self.spark.read.parquet(self.path(name)).schema)
         )
         if declared != found:

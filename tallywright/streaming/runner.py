@@ -9,26 +9,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywright.operators.joins import is_small, join_lookup
-from tallywright.session import cut_lineage
+from tallywright.session import cut_lineage, settings
 from tallywright.sources.journal import Journal
 
 FILES_PER_BATCH = 1000
 
+# State is one row per product or material, so it must not be cut as finely as the facts are.
+STATE_PARTITIONS = 4
+
 
 def run_stream(
     stream: DataFrame,
     journal: Journal,
     apply_batch: Callable[[DataFrame], None],
     every: str | None = None,
-    output_mode: str = "append",
+    is_aggregate: bool = False,
 ) -> None:
     """Apply and commit each micro-batch, until the files that are there now are used up.
 
-    With ``every``, such as '1 minute', the stream keeps looking for new files until it is stopped.
+    With ``every``, such as '1 minute', the stream keeps looking for new files until it is stopped. A batch of
+    an aggregate is its complete result so far.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        if output_mode == "complete":
+        if is_aggregate:
             # Spark only saves the state behind an aggregate when its batch is read to the end.
             batch = cut_lineage(batch)
         # After a stop, Spark offers the last batch again, even if it was committed here.
@@ -36,9 +40,11 @@ def run_stream(
             apply_batch(batch)
             journal.commit(batch_id=batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
+    writer = stream.writeStream.outputMode("complete" if is_aggregate else "append").foreachBatch(commit_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{journal.root}/_stream").start().awaitTermination()
+    with settings(journal.spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS} if is_aggregate else {}):
+        query = writer.option("checkpointLocation", f"{journal.root}/_stream").start()
+    query.awaitTermination()
 
     if journal.run == 1:
         # No file has arrived yet, but readers should find the tables in their opening state.
@@ -63,8 +69,7 @@ def first_deliveries(journal: Journal, name: str, batch: DataFrame, key: str) ->
         fresh = cut_lineage(fresh)
         lowest, highest = fresh.agg(F.min(key), F.max(key)).first()
         seen = journal.read(name).select(key).where(F.col(key).between(lowest, highest))
-        repeats = join_lookup(seen, fresh.select(key), key, "left_semi", skewed=False)
-        fresh = fresh.join(repeats, key, "left_anti")
+        fresh = join_lookup(fresh, seen, key, "left_anti", skewed=False)
     fresh = cut_lineage(fresh)
     journal.append(name, fresh)
     return fresh

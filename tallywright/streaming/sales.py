@@ -26,10 +26,11 @@ def stream_sales_margin(
     A late line updates the month of its sale. Lines without a header or product go to 'unmatched_lines'.
     The three tables change together, and the margins are returned.
     """
-    tables, journal = Tables(spark, source_dir), Journal(spark, store_dir, "sales_stream")
+    journal = Journal(spark, store_dir, "sales_stream")
 
     def add_lines(lines: DataFrame) -> None:
-        joined = join_sale_lines(fill_computed(lines, "stg_sale_lines"), tables, "left")
+        # Opened anew for each batch, so that a stream that keeps running sees the headers that came since.
+        joined = join_sale_lines(fill_computed(lines, "stg_sale_lines"), Tables(spark, source_dir), "left")
         joined = cut_lineage(joined).withColumn("reason", F.expr(REASON))
         fact = cost_sale_lines(joined.where("reason IS NULL"))
         journal.append("fact_sales", fact)
@@ -48,7 +49,7 @@ def stream_sales_margin(
             changes = changes.unionByName(journal.read("margins"))
         journal.replace("margins", _add_up_months(changes))
 
-    run_stream(tables.stream("sale_detail", files_per_batch), journal, add_lines, every)
+    run_stream(Tables(spark, source_dir).stream("sale_detail", files_per_batch), journal, add_lines, every)
     return journal.read("margins")
 
 

@@ -30,7 +30,7 @@ def stream_product_stock(
         alert = stock_alert("available", "reorder_point").alias("alert")
         journal.replace("stock", tracked.select("product_id", "produced", "sold", "available", alert))
 
-    run_stream(sum_events(only_known(made.union(sold), products)), journal, store_stock, every, "complete")
+    run_stream(sum_events(only_known(made.union(sold), products)), journal, store_stock, every, is_aggregate=True)
     return journal.read("stock")
 
 
@@ -50,5 +50,5 @@ def stream_material_stock(
         stock = material_stock(materials, flows)
         journal.replace("stock", stock.select("material_id", "received", "consumed", "stock", "last_movement_date"))
 
-    run_stream(material_flows(movements), journal, store_stock, every, "complete")
+    run_stream(material_flows(movements), journal, store_stock, every, is_aggregate=True)
     return journal.read("stock")

@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from tallywright.session import build_session
+from tallywright.session import build_session, settings
 from tests.awkward import awkward_tables
 from tests.building import MASTERS, write_tables
-from tests.running import LARGE_DATA, settings
+from tests.running import LARGE_DATA
 
 
 @pytest.fixture(scope="session")

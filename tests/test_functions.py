@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywright.functions import dates, money, text
-from tests.running import settings
+from tallywright.session import settings
 
 
 def value(spark, column):

@@ -9,9 +9,9 @@ from tallywright.operators.joins import BROADCAST_LIMIT_SETTING, is_small, join_
 from tallywright.operators.ordered import SLICE, slice_in_order, with_earlier, with_serial_ids
 from tallywright.operators.shares import with_share
 from tallywright.operators.versions import flag_new_keys, latest_per_key
-from tallywright.session import cut_lineage, small_table
+from tallywright.session import cut_lineage, settings, small_table
 from tests.comparing import assert_same
-from tests.running import plan_of, rows, settings
+from tests.running import plan_of, rows
 
 
 @pytest.fixture
@@ -55,7 +55,16 @@ def test_lookup_is_broadcast_only_within_the_limit(spark, as_if_large, facts, lo
             assert ("Broadcast" in plan_of(join_lookup(facts, lookup, "key"))) == is_broadcast
 
 
-def test_checkpoint_is_judged_by_its_real_size(spark):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_few_rows_pick_their_part_of_a_large_lookup(spark, as_if_large, lookup, how):
+    few = small_table(spark, [(1, 7), (2, 7), (3, None), (4, 950)], "id int, key long")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        joined = join_lookup(few, lookup, "key", how)
+    assert "LeftSemi, BuildRight" in plan_of(joined)
+    assert_same(joined, few.join(lookup, "key", how).select(*joined.columns))
+
+
+def test_checkpoint_is_taken_at_its_real_size(spark):
     few = spark.range(5_000_000).where("id % 1000000 = 0")
     assert not is_small(few)
     assert is_small(cut_lineage(few))

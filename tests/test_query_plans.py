@@ -8,10 +8,11 @@ import pytest
 from tallywright import dashboards, reports
 from tallywright.catalog import jobs
 from tallywright.semantic import summarize
+from tallywright.session import settings
 from tallywright.sources.tables import Tables
 from tallywright.warehouse.star import LiveStar, StoredStar
 from tests.building import MASTERS, SHEET
-from tests.running import plan_of, rows, settings
+from tests.running import plan_of, rows
 
 READ_ONLY = {name: job for name, job in jobs().items() if "store_dir" not in inspect.signature(job).parameters}
 

@@ -33,6 +33,16 @@ def test_a_table_can_be_replaced_by_a_function_of_itself(spark, store):
     assert rows(spark.read.parquet(*Journal(spark, store, "j").folders("a"))) == [(2,)]
 
 
+def test_many_appends_do_not_pile_up_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("tallywright.sources.journal.MAX_APPENDED_FOLDERS", 4)
+    journal = Journal(spark, store, "j")
+    for n in range(9):
+        journal.append("a", spark.range(n, n + 1))
+        journal.commit()
+    assert len(journal.folders("a")) <= 4
+    assert rows(journal.read("a")) == [(n,) for n in range(9)]
+
+
 def test_the_second_of_two_writers_is_refused(spark, store):
     first, second = Journal(spark, store, "j"), Journal(spark, store, "j")
     first.commit(writer=1)
