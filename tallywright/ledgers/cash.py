@@ -27,6 +27,8 @@ def cash_sessions(entries: DataFrame, till_float: Decimal = TILL_FLOAT) -> DataF
             F.expr(f"min_by(entry_date, {openings}) AS open_date"),
             F.expr(f"min_by(entry_date, {closings}) AS close_date"),
             money(f"coalesce(min_by(amount, {openings}), {Decimal(till_float):f})").alias("opening"),
+            F.expr(f"min_by(user_email, {openings}) AS opened_by"),
+            F.expr(f"min_by(user_email, {closings}) AS closed_by"),
         )
         .where("open_date IS NOT NULL")
     )
@@ -97,7 +99,7 @@ def close_cash_sessions(
     sessions = cash_sessions(books.read("load_entry"), till_float)
     post_sessions(books, with_flows(sessions, books.read("cash_movement")))
     books.commit()
-    return books.read("cash_session")
+    return books.read("cash_session").drop("opened_by", "closed_by")
 
 
 def carry_cash_forward(spark: SparkSession, source_dir: str, till_float: Decimal = TILL_FLOAT) -> DataFrame:

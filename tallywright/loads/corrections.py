@@ -28,7 +28,7 @@ def post_corrections(books: Books, checked: DataFrame) -> None:
         .withColumn("subtotal", F.when(is_corrected, line_amount()).otherwise(F.col("subtotal")))
         .withColumn("corrected", is_corrected | F.expr("corrected IS TRUE"))
     )
-    books.replace("sale_detail", merged)
+    books.reduce_to("sale_detail", merged)
     post_stock_events(books, correction_stock_events(checked))
     record_outcomes(books, checked, "line_update")
 
@@ -51,9 +51,9 @@ def post_cancellations(books: Books, checked: DataFrame) -> None:
     """Remove the cancelled sales together with their lines, whose units go back to the stock."""
     cancelled = cancelled_sales(checked)
     sales, lines = books.read("sale_header"), books.read("sale_detail")
-    books.replace("sale_header", join_lookup(sales, cancelled, "sale_id", "left_anti", skewed=False))
+    books.reduce_to("sale_header", join_lookup(sales, cancelled, "sale_id", "left_anti", skewed=False))
     marked = join_lookup(lines, cancelled, "sale_id", "left")
-    books.replace("sale_detail", marked.where("cancelled_in IS NULL"))
+    books.reduce_to("sale_detail", marked.where("cancelled_in IS NULL"))
     post_stock_events(books, stock_events(marked.where("cancelled_in IS NOT NULL"), "corrected"))
     record_outcomes(books, checked, "sale_delete")
 

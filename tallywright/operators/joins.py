@@ -1,17 +1,20 @@
 """Many-to-one joins that are safe for any size of lookup and any skew of keys."""
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallywright.session import small_table
 from tallywright.sources import files
 
 BROADCAST_LIMIT_SETTING = "spark.tallywright.broadcastLimitBytes"
 BROADCAST_LIMIT = 10 * 2**20
-KEY_BUCKETS = 2**14
+
+# Keys are counted in hash buckets. A bucket is hot when it has more rows than a fraction of an average task.
+BUCKETS_PER_TASK = 64
+PIECES_PER_TASK = 4
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -68,27 +71,32 @@ def join_lookup(
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Equal keys hash alike on both sides only when they are hashed as the same type.
-    key_types = rows.select(*keys).union(lookup.select(*keys)).schema
-    bucket = F.pmod(F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in key_types]), KEY_BUCKETS)
-    tasks_by_bucket = _tasks_for_hot_buckets(rows, bucket)
-    if not tasks_by_bucket:
+    typed_keys = [F.col(key.name).cast(key.dataType) for key in rows.select(*keys).union(lookup.select(*keys)).schema]
+    bucket = F.pmod(F.xxhash64(*typed_keys), tasks * BUCKETS_PER_TASK)
+    hot = _hot_buckets(rows, bucket, tasks * PIECES_PER_TASK)
+    if not hot:
         return rows.join(lookup, keys, how)
 
-    entries = ", ".join(f"{hot}L, {tasks}" for hot, tasks in tasks_by_bucket.items())
-    tasks = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), bucket), F.lit(1))
+    # There are fewer hot buckets than pieces, however many rows there are.
+    pieces_of = F.broadcast(small_table(rows.sparkSession, hot, "_bucket long, _pieces int"))
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.join(pieces_of, bucket == F.col("_bucket"), "left")
+        return sized.select(*side.columns, salt.alias("_salt"))
+
     # Rows are told apart by their first other column, usually their id, and exact copies by where they were
     # read. Unlike a random salt, this deals the rows the same way when a lost task is run again.
     identity = next((name for name in rows.columns if name not in keys), keys[0])
-    spread = rows.withColumn("_salt", F.pmod(F.hash(identity, F.spark_partition_id()), tasks))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    spread = salted(rows, F.pmod(F.hash(identity, F.spark_partition_id()), pieces))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copies, [*keys, "_salt"], how)
 
 
-def _tasks_for_hot_buckets(rows: DataFrame, bucket: Column) -> dict[int, int]:
-    """Count rows per hash bucket, which combines on the map side, and size the buckets that would lag."""
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A quarter of an average task, but never so little that ordinary buckets count as hot.
-    piece = sum(sizes.values()) * max(0.25 / partitions, 4 / KEY_BUCKETS)
-    return {hot: math.ceil(size / piece) for hot, size in sizes.items() if size > piece}
+def _hot_buckets(rows: DataFrame, bucket: Column, pieces: int) -> list[Row]:
+    """The buckets that fill more than one of so many equal ``pieces`` of the rows, and how many they fill."""
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    filled = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * pieces)
+    return sizes.select("bucket", filled.alias("filled")).where("filled > 1").collect()

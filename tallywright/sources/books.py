@@ -117,6 +117,11 @@ class Books(Tables):
         """Give a table new content."""
         self.journal.replace(name, _conform(name, rows))
 
+    def reduce_to(self, name: str, remaining: DataFrame) -> None:
+        """Replace a table by what remains of it after deletions. The deleted ids are never given out again."""
+        self.journal.progress[f"last_{name}_id"] = self.last_id(name)
+        self.replace(name, remaining)
+
     def keep_copy(self, *names: str) -> None:
         """Have the store hold these tables whole, so that they no longer depend on the source."""
         for name in names:
@@ -128,8 +133,9 @@ class Books(Tables):
         return list(self.read(name).agg(*[F.expr(f"zeroifnull(max({column}))") for column in columns]).first())
 
     def last_id(self, name: str) -> int:
-        """The greatest id in a table, or 0 if it is empty."""
-        return self.greatest(name, BOOK_SCHEMAS[name][0].name)[0]
+        """The greatest id that a table has or has had, or 0 if there is none."""
+        (present,) = self.greatest(name, BOOK_SCHEMAS[name][0].name)
+        return max(present, self.journal.progress.get(f"last_{name}_id", present))
 
     def commit(self, **progress) -> None:
         """Store all changes since the last commit, or none of them."""

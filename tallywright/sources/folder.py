@@ -9,11 +9,14 @@ from pyspark.sql.types import StructType
 from tallywright.session import concurrently, store_root
 from tallywright.sources import files
 
+MARKER = "_tallywright"
+
 
 class TableFolder:
     """One layer of a store, such as 'raw' or 'marts', laid out like a folder of source tables.
 
-    Its tables can be rebuilt from their sources, so a job that was stopped is simply run again.
+    Its tables can be rebuilt from their sources, so a job that was stopped is simply run again. As they
+    get overwritten, a folder that is already in use for something else is refused.
     """
 
     def __init__(self, spark: SparkSession, store_dir: str | None, layer: str):
@@ -36,7 +39,7 @@ class TableFolder:
         """Write a table in place of any earlier one, and return it as read back."""
         # In dynamic mode, partitions that the new rows leave empty would keep their old rows.
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), partitionBy=partition_by)
+        writer.parquet(self._own_path(name), partitionBy=partition_by)
         return self.read(name, rows.schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -47,7 +50,7 @@ class TableFolder:
         """Add rows to a table without touching the files it has."""
         # Writers that share an attempt id also publish what a killed one left in the staging folder.
         writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", randbelow(2**31))
-        writer.parquet(self.path(name), partitionBy=partition_by)
+        writer.parquet(self._own_path(name), partitionBy=partition_by)
 
     def partitions(self, name: str, column: str, pattern: str) -> list[str]:
         """The values of a table's partition ``column`` that fit a glob ``pattern``."""
@@ -57,4 +60,13 @@ class TableFolder:
     def replace_partition(self, name: str, rows: DataFrame, column: str, value: str) -> None:
         """Give one partition of a table those ``rows`` that belong in it, even if there are none."""
         partition = rows.where(rows[column] == value).drop(column)
-        partition.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
+        partition.write.mode("overwrite").parquet(f"{self._own_path(name)}/{column}={value}")
+
+    def _own_path(self, name: str) -> str:
+        marker = f"{self.root}/{MARKER}"
+        if not files.exists(self.spark, marker):
+            content = files.list_names(self.spark, self.root, "*")
+            if content and MARKER not in content:
+                raise FileExistsError(f"{self.root} is in use, and not as a layer of a store.")
+            files.make_folder(self.spark, marker)
+        return self.path(name)

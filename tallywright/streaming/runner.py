@@ -4,6 +4,7 @@ No stream here has a watermark: a ledger must take in a row however late it is.
 """
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ FILES_PER_BATCH = 1000
 # State is one row per product or material, so it must not be cut as finely as the facts are.
 STATE_PARTITIONS = 4
 
+# A stream takes its number of state partitions from the session at the moment it starts.
+_starting = Lock()
+
 
 def run_stream(
     stream: DataFrame,
@@ -42,7 +46,7 @@ def run_stream(
 
     writer = stream.writeStream.outputMode("complete" if is_aggregate else "append").foreachBatch(commit_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with settings(journal.spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS} if is_aggregate else {}):
+    with _starting, settings(journal.spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS} if is_aggregate else {}):
         query = writer.option("checkpointLocation", f"{journal.root}/_stream").start()
     query.awaitTermination()
 

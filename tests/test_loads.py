@@ -113,6 +113,14 @@ def test_a_cancellation_changes_both_tables_or_neither(spark, business, store):
     assert rows(loads.cancel_sales_cascade(spark, source, store), "sale_id", "has_header") == [(2, True), (3, False)]
 
 
+def test_the_ids_of_a_cancelled_sale_are_not_given_out_again(spark, business, store):
+    entries = [dict(kind="sale_delete", sale_id=1), sale(("Chair", 1, 7))]
+    source = business(sale_header=[{}], sale_detail=[{}], load_entry=entries)
+    loads.cancel_sales_cascade(spark, source, store)
+    loads.load_sale_documents(spark, source, store)
+    assert rows(Books(spark, source, store).read("sale_detail"), "line_id", "sale_id") == [(2, 2)]
+
+
 def test_a_sale_with_a_receivable_cannot_be_cancelled(spark, business, store):
     on_credit = dict(sale_type_id=CREDIT, total=9)
     source = business(sale_header=[on_credit], load_entry=[dict(kind="sale_delete", sale_id=1)])

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -50,9 +51,9 @@ def test_exact_copies_are_spread_too(spark, as_if_large, facts, lookup):
 
 
 def test_lookup_is_broadcast_only_within_the_limit(spark, as_if_large, facts, lookup):
-    for limit, is_broadcast in (("100000", True), ("1000", False)):
+    for limit, strategy in (("100000", "BroadcastHashJoin"), ("1000", "SortMergeJoin")):
         with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
-            assert ("Broadcast" in plan_of(join_lookup(facts, lookup, "key"))) == is_broadcast
+            assert re.findall(r"(\w+Join) \[cast\(key", plan_of(join_lookup(facts, lookup, "key"))) == [strategy]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

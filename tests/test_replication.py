@@ -32,6 +32,15 @@ def test_a_source_that_does_not_fit_is_refused_before_anything_is_replaced(spark
     assert not data_files(store)
 
 
+def test_no_source_and_no_foreign_folder_is_overwritten(spark, awkward, business, store):
+    in_the_way = business("store/raw", expense=[{}])
+    with pytest.raises(ValueError, match="onto itself"):
+        replicate_full_refresh(spark, f"file:{in_the_way}/", store)
+    with pytest.raises(FileExistsError):
+        replicate_full_refresh(spark, awkward, store)
+    assert Tables(spark, in_the_way).read("expense").count() == 1
+
+
 def test_a_sync_resumes_after_a_stop(spark, awkward, store):
     with stopping_at_commit(2):
         replicate_incremental_dedup(spark, awkward, store, runs=3)
