@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywright.arguments import listed
 from tallywright.dashboards.layouts import REVENUE, per_selection
 from tallywright.functions.dates import month_name
 from tallywright.operators.shares import with_share
@@ -100,7 +101,7 @@ def sales_pivot(
     subtotals = [["month"], ["year"], []]
     cells = summarize(open_star(spark, source), [REVENUE], ["month", "year"], where, subtotals)
     matrix = cells.groupBy(F.zeroifnull("month").alias("month")).agg(
-        *[F.expr(f"max(revenue) FILTER (WHERE year = {year:d}) AS revenue_{year}") for year in years],
+        *[F.expr(f"max(revenue) FILTER (WHERE year = {year:d}) AS revenue_{year}") for year in listed(years)],
         F.expr("max(revenue) FILTER (WHERE year IS NULL) AS revenue_total"),
     )
     label = F.when(F.expr("month > 0"), month_name("month")).otherwise("Total")

@@ -56,6 +56,7 @@ def _rows(given: DataFrame, is_receipt: bool) -> DataFrame:
 
 
 def _walk(rows: DataFrame) -> DataFrame:
+    """Stream each customer's rows in order: debts join a queue, oldest first, and receipts pay its head."""
     inputs = ["customer_id", "is_receipt", "day", "id", "month", "cents", "place"]
     outputs = ["customer_id", "receipt_id", "debt_id", "place", "applied", "owed"]
 

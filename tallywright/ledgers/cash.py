@@ -26,7 +26,7 @@ def cash_sessions(entries: DataFrame, till_float: Decimal = TILL_FLOAT) -> DataF
             F.expr(f"min_by(till, {openings}) AS till"),
             F.expr(f"min_by(entry_date, {openings}) AS open_date"),
             F.expr(f"min_by(entry_date, {closings}) AS close_date"),
-            money(f"coalesce(min_by(amount, {openings}), {Decimal(till_float):f})").alias("opening"),
+            F.coalesce(money(f"min_by(amount, {openings})"), money(F.lit(till_float))).alias("opening"),
             F.expr(f"min_by(user_email, {openings}) AS opened_by"),
             F.expr(f"min_by(user_email, {closings}) AS closed_by"),
         )
@@ -68,14 +68,18 @@ def carry_forward(sessions: DataFrame) -> DataFrame:
     )
 
 
-def post_sessions(books: Books, sessions: DataFrame) -> None:
-    """Keep 'cash_session' for sessions with their flows, and set aside the movements of all others."""
-    statement = sessions.withColumn("computed_balance", money("opening + inflow - outflow")).selectExpr(
+def cash_statement(sessions: DataFrame) -> DataFrame:
+    """Add to sessions with their flows what each should hold, which is the ``closing`` of a closed one."""
+    return sessions.withColumn("computed_balance", money("opening + inflow - outflow")).selectExpr(
         "*",
         "IF(close_date IS NULL, NULL, computed_balance) AS closing",
         "IF(close_date IS NULL, 'open', 'closed') AS status",
     )
-    books.replace("cash_session", statement)
+
+
+def post_sessions(books: Books, sessions: DataFrame) -> None:
+    """Keep 'cash_session' for sessions with their flows, and set aside the movements of all others."""
+    books.replace("cash_session", cash_statement(sessions))
     strays = join_lookup(books.read("cash_movement"), sessions.select("session_id"), "session_id", "left_anti")
     books.replace("stray_cash_movements", strays.distinct())
 

@@ -1,6 +1,7 @@
 """End-to-end jobs that chain loads, ledgers, the warehouse and the reports. All can be restarted."""
 
 from tallywright.plans.bootstrap import datamart_bootstrap
+from tallywright.plans.checkup import load_checkup
 from tallywright.plans.history import history_year_reload
 from tallywright.plans.monthly_load import period_load
 from tallywright.plans.reporting import report_refresh
@@ -9,6 +10,7 @@ from tallywright.plans.warehouse import warehouse_build
 __all__ = [
     "datamart_bootstrap",
     "history_year_reload",
+    "load_checkup",
     "period_load",
     "report_refresh",
     "warehouse_build",

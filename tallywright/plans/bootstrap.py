@@ -36,11 +36,10 @@ from tallywright.plans.monthly_load import (
 )
 from tallywright.plans.warehouse import build_and_verify
 from tallywright.quality.audit import audit_books
-from tallywright.session import concurrently, cut_lineage, store_root
+from tallywright.session import cut_lineage, side_by_side, store_root
 from tallywright.sources.books import Books
 from tallywright.sources.entries import ACCEPTED, pending_entries, record_outcomes
 from tallywright.sources.folder import TableFolder
-from tallywright.warehouse.star import StoredStar
 
 MASTERS = {"customer": Step(check_customers, post_customers), "order": Step(check_orders, post_orders)}
 PATCHES = {"order_patch": Step(check_order_patches, post_order_patches)}
@@ -73,18 +72,16 @@ def apply_months(books: Books, months: Sequence[str]) -> None:
 
     cash_entries = books.read("load_entry").where(F.col("kind").isin(*CASH_KINDS))
     cash_entries = cash_entries.where(F.col("load_period") <= max(months, default=""))
-    checks = {
-        "amendments": lambda: _check_amendments(books, entries),
-        "receipts": lambda: check_receipts(books, entries("receipt"), books.read("receivable"), monthly=True),
-        "sessions": lambda: carry_forward(with_flows(cash_sessions(cash_entries), books.read("cash_movement"))),
-    }
-    checked = concurrently(books.spark, lambda name: checks[name](), checks)
-
+    (corrections, cancellations, returns), receipts, sessions = side_by_side(
+        books.spark,
+        lambda: _check_amendments(books, entries),
+        lambda: check_receipts(books, entries("receipt"), books.read("receivable"), monthly=True),
+        lambda: carry_forward(with_flows(cash_sessions(cash_entries), books.read("cash_movement"))),
+    )
     post_pending_consumption(books)
-    post_receipts(books, checked["receipts"])
-    post_sessions(books, checked["sessions"])
+    post_receipts(books, receipts)
+    post_sessions(books, sessions)
     record_outcomes(books, check_cash_entries(entries(*CASH_KINDS), cash_entries), "cash_open")
-    corrections, cancellations, returns = checked["amendments"]
     post_corrections(books, corrections)
     post_cancellations(books, cancellations)
     post_returns(books, returns)
@@ -113,8 +110,9 @@ def datamart_bootstrap(
     Progress is committed after every ``months_per_run`` months; by default all months share one run. A job
     that was stopped goes on from its last commit, while one that follows a finished job starts over.
 
-    Returns the audit: one row per check, with the figure expected and the figure found. The mart tests and
-    the reconciliation, which also show faults of the delivered data, go to the store's 'quality' layer.
+    Returns the audit: one row per check, with the figure expected and the figure found. The job fails unless
+    they all agree. The mart tests and the reconciliation also show faults of the delivered data, so they fail
+    nothing and go to the store's 'quality' layer.
     """
     store_dir = store_root(spark, store_dir)
     books = Books(spark, source_dir, store_dir, run_time)
@@ -131,8 +129,9 @@ def datamart_bootstrap(
         applied = applied + months
         books.commit(applied_months=applied)
 
-    build_and_verify(books, store_dir)
-    audit = audit_books(books, StoredStar(spark, store_dir))
-    stored_audit = TableFolder(spark, store_dir, "quality").replace("audit", audit)
+    marts = build_and_verify(books, store_dir)
+    audit = TableFolder(spark, store_dir, "quality").replace("audit", audit_books(books, marts))
+    if failed := [check.subject for check in audit.where("NOT passed").collect()]:
+        raise RuntimeError(f"The books in {store_dir} fail their audit: {', '.join(failed)}.")
     books.commit(bootstrap="finished")
-    return stored_audit
+    return audit

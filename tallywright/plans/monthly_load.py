@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywright.arguments import listed
 from tallywright.defaults import RUN_TIME
 from tallywright.ledgers.finished_stock import keep_finished_stock
 from tallywright.loads.expenses import check_expenses, post_expenses
@@ -77,7 +78,7 @@ def period_load(
     Returns the entries loaded and rejected per period and kind.
     """
     books = Books(spark, source_dir, store_dir, run_time)
-    periods = delivered_periods(books) if periods is None else list(periods)
+    periods = delivered_periods(books) if periods is None else listed(periods)
     finished = books.journal.progress.get("finished_periods", [])
     for due in in_runs(sorted(set(periods) - set(finished)), periods_per_run):
         books.keep_copy(*TRANSACTION_TABLES)

@@ -6,7 +6,7 @@ from tallywright.functions.money import MONEY
 from tallywright.operators.joins import union_all
 from tallywright.quality.reconciliation import reconcile
 from tallywright.quality.suites import mart_test_suite
-from tallywright.session import concurrently, store_root
+from tallywright.session import side_by_side, store_root
 from tallywright.sources.books import Books
 from tallywright.sources.folder import TableFolder
 from tallywright.sources.tables import Tables
@@ -33,16 +33,17 @@ def mart_totals(star: Star) -> DataFrame:
     )
 
 
-def build_and_verify(tables: Tables, store_dir: str) -> dict[str, DataFrame]:
-    """Rebuild the marts; then store and return their 'tests' and their 'reconciliation' with ``tables``."""
+def build_and_verify(tables: Tables, store_dir: str) -> StoredStar:
+    """Rebuild the marts, and store their test results and their reconciliation with ``tables``."""
     spark = tables.spark
-    star, quality = StoredStar(spark, store_dir), TableFolder(spark, store_dir, "quality")
-    star.rebuild(tables)
-    checks = {
-        "tests": lambda: mart_test_suite(spark, star, store_dir),
-        "reconciliation": lambda: quality.replace("reconciliation", reconcile(tables, star)),
-    }
-    return concurrently(spark, lambda name: checks[name](), checks)
+    marts = StoredStar(spark, store_dir)
+    marts.rebuild(tables)
+    side_by_side(
+        spark,
+        lambda: mart_test_suite(spark, marts, store_dir),
+        lambda: TableFolder(spark, store_dir, "quality").replace("reconciliation", reconcile(tables, marts)),
+    )
+    return marts
 
 
 def warehouse_build(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -52,5 +53,4 @@ def warehouse_build(spark: SparkSession, source_dir: str, store_dir: str | None
     to the store's 'quality' layer. Returns each mart's rows and control amount as read back.
     """
     store_dir = store_root(spark, store_dir)
-    build_and_verify(Books(spark, source_dir, store_dir), store_dir)
-    return mart_totals(StoredStar(spark, store_dir))
+    return mart_totals(build_and_verify(Books(spark, source_dir, store_dir), store_dir))

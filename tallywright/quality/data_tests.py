@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallywright.operators.joins import union_all
-from tallywright.session import small_table
+from tallywright.session import concurrently, small_table
 from tallywright.sources.folder import TableFolder
 
 log = logging.getLogger(__name__)
@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 # Stands for a model's first column, which is its key.
 KEY = "id"
 
+# Gives the rows of a model by its name.
+Models = Callable[[str], DataFrame]
+
 
 @dataclass(frozen=True)
 class DataTest:
@@ -40,7 +43,7 @@ def key_tests(model: str, column: str = KEY) -> list[DataTest]:
     return [DataTest(model, column, "unique"), DataTest(model, column, "not_null")]
 
 
-def count_failures(models: Callable[[str], DataFrame], tests: Sequence[DataTest]) -> list[int | None]:
+def count_failures(spark: SparkSession, models: Models, tests: Sequence[DataTest]) -> list[int | None]:
     """The failures of each test; None for a test whose model is missing or lacks a tested column.
 
     Each model is scanned once and emits a (test, value) pair for whatever a test has to count. One
@@ -52,16 +55,18 @@ def count_failures(models: Callable[[str], DataFrame], tests: Sequence[DataTest]
         if test.parent:
             probes[test.parent].append((number, True))
 
-    pairs, unrunnable = [], set()
-    for model, wanted in probes.items():
+    def scan(model: str) -> DataFrame | None:
         try:
             rows = models(model)
-            emitted = F.array(*[_pair(rows, number, tests[number], is_parent) for number, is_parent in wanted])
-            pairs.append(rows.select(F.inline(emitted)).where("counts"))
+            emitted = F.array(*[_pair(rows, number, tests[number], is_parent) for number, is_parent in probes[model]])
+            return rows.select(F.inline(emitted)).where("counts")
         except (AnalysisException, FileNotFoundError, KeyError) as error:
             log.error("Cannot test %s: %s", model, error)
-            unrunnable |= {number for number, _ in wanted}
+            return None
 
+    scans = concurrently(spark, scan, probes)
+    pairs = [rows for rows in scans.values() if rows is not None]
+    unrunnable = {number for model, rows in scans.items() if rows is None for number, _ in probes[model]}
     failures = _settle(union_all(pairs), tests) if pairs else {}
     return [None if number in unrunnable else failures.get(number, 0) for number in range(len(tests))]
 
@@ -95,12 +100,12 @@ def _settle(pairs: DataFrame, tests: Sequence[DataTest]) -> dict[int, int]:
 def run_suite(
     spark: SparkSession,
     suite: str,
-    models: Callable[[str], DataFrame],
+    models: Models,
     tests: Sequence[DataTest],
     store_dir: str | None,
 ) -> DataFrame:
     """Run all ``tests``, and store and return their results. The overall verdict is stored and logged."""
-    failures = count_failures(models, tests)
+    failures = count_failures(spark, models, tests)
     failed = sum(count != 0 for count in failures)
     verdict = "fail" if failed else "pass"
     log.log(logging.WARNING if failed else logging.INFO, "%s: %d of %d tests failed", suite, failed, len(tests))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywright.operators.checks import orphans, repeated_values, violations
 from tallywright.operators.joins import union_all
+from tallywright.session import concurrently
 from tallywright.sources.schemas import CASH_FLOWS, ENTITY_KEYS, MOVEMENT_TYPES, ORDER_STATUSES, SOURCE_SCHEMAS
 from tallywright.sources.tables import Tables, open_tables
 
@@ -100,12 +101,14 @@ def check_relationships(spark: SparkSession, source: str | Tables) -> DataFrame:
         ids = tables.read(parent).select(_id_of(parent))
         return ids.distinct() if parent == "customer_feed" else ids
 
-    def dangling(table: str, column: str, parent: str) -> DataFrame:
+    def dangling(key: tuple[str, str]) -> DataFrame:
+        table, column = key
         links = tables.read(table).selectExpr(f"{_id_of(table)} AS row_id", f"{column} AS missing_id")
-        missing = orphans(links, "missing_id", ids_of(parent))
+        missing = orphans(links, "missing_id", ids_of(FOREIGN_KEYS[table][column]))
         return missing.selectExpr(f"'{table}' AS table_name", f"'{column}' AS column_name", "*")
 
-    return union_all(dangling(table, *key) for table, keys in FOREIGN_KEYS.items() for key in keys.items())
+    keys = [(table, column) for table, columns in FOREIGN_KEYS.items() for column in columns]
+    return union_all(concurrently(spark, dangling, keys).values())
 
 
 def check_constraints(spark: SparkSession, source: str | Tables) -> DataFrame:

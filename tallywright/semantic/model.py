@@ -1,20 +1,21 @@
 """The attributes that reports group and filter by, and which facts each of them reaches."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywright.arguments import listed
 from tallywright.operators.joins import join_lookup
 from tallywright.warehouse.dimensions import DATE_ATTRIBUTES
 from tallywright.warehouse.facts import PARTITION
 from tallywright.warehouse.schemas import key_of
 from tallywright.warehouse.star import Star
 
-# The values allowed per attribute. None leaves an attribute open.
-Filters = Mapping[str, Sequence | None]
+# The value or values allowed per attribute. None leaves an attribute open.
+Filters = Mapping[str, object]
 
 
 class Attribute(NamedTuple):
@@ -82,7 +83,7 @@ def by_mart(attributes: Iterable[str]) -> dict[str, list[str]]:
 def apply_filters(star: Star, mart: str, rows: DataFrame, where: Filters | None) -> DataFrame:
     """Keep the ``rows`` of ``mart`` that pass every filter that reaches it."""
     allowed = {
-        name: list(values)
+        name: listed(values)
         for name, values in (where or {}).items()
         if values is not None and reaches(name, mart)
     }

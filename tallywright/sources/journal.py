@@ -48,8 +48,10 @@ class Journal:
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now, with the changes of this run."""
-        written = [self._scan(name, self._folders[name])] if self._folders[name] else []
-        return union_all(written + self._unwritten.get(name, []) or [self._scan(name, [])])
+        folders, unwritten = self._folders[name], self._unwritten.get(name, [])
+        if unwritten and not folders:
+            return union_all(unwritten)
+        return union_all([self._scan(name, folders), *unwritten])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
@@ -63,9 +65,7 @@ class Journal:
         self._folders[name] = []
         self._unwritten[name] = [rows]
 
-    def upsert(
-        self, name: str, changes: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def upsert(self, name: str, changes: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge ``changes`` into a table, rewriting only the ranges of keys that they touch.
 
         ``combine`` reduces stored rows and changes together to one row per key. A table that is upserted

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywright.functions.dates import date_key
-from tallywright.functions.money import money, money_or_zero, money_sum, percent
+from tallywright.functions.money import money, money_or_zero, percent
 from tallywright.operators.joins import join_lookup, union_all
 from tallywright.sources.tables import Tables
 from tallywright.warehouse.staging import staged
@@ -21,17 +21,14 @@ def _time_columns(day: str) -> list[Column]:
     return [F.expr(f"{day} AS date"), F.expr(f"trunc({day}, 'month') AS {PARTITION}")]
 
 
-def _with_standard_cost(lines: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
-    return join_lookup(lines, tables.read("product").select("product_id", "standard_cost"), "product_id", how)
-
-
 def _headers(tables: Tables) -> DataFrame:
     return tables.read("sale_header").select("sale_id", "sale_date", "customer_id", "sale_type_id", "user_id")
 
 
 def join_sale_lines(lines: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
     """Sale lines with their header's date and keys and their product's standard cost."""
-    return _with_standard_cost(join_lookup(lines, _headers(tables), "sale_id", how), tables, how)
+    costs = tables.read("product").select("product_id", "standard_cost")
+    return join_lookup(join_lookup(lines, _headers(tables), "sale_id", how), costs, "product_id", how)
 
 
 def cost_sale_lines(joined: DataFrame) -> DataFrame:
@@ -66,14 +63,16 @@ def sales_per_ticket(tables: Tables) -> DataFrame:
 
     Lines are summed before they meet their header, so far fewer rows are shuffled and no sale is hot.
     """
+    # Whole cents are as exact as wide decimals, and Spark adds them up faster.
+    costs = tables.read("product").selectExpr("product_id", "bigint(standard_cost * 100) AS cost_cents")
     tickets = (
-        _with_standard_cost(staged(tables, "stg_sale_lines"), tables)
+        join_lookup(staged(tables, "stg_sale_lines"), costs, "product_id")
         .groupBy("sale_id")
         .agg(
             F.expr("1 AS distinct_sale_id"),
             F.expr("sum(quantity) AS quantity"),
-            money_sum("subtotal").alias("subtotal"),
-            money_sum(money("standard_cost * quantity")).alias("total_cost"),
+            money("sum(bigint(subtotal * 100)) * 0.01").alias("subtotal"),
+            money("sum(cost_cents * quantity) * 0.01").alias("total_cost"),
         )
     )
     return tickets.join(_headers(tables), "sale_id").select("*", *_time_columns("sale_date"))

@@ -58,9 +58,11 @@ class LiveStar(Star):
         self._built: dict[object, DataFrame] = {}
 
     def mart(self, name: str) -> DataFrame:
+        """The mart as it would be built now."""
         return self._build(BUILDERS[name])
 
     def rows_to_total(self, name: str, needs: set[str]) -> DataFrame:
+        """The fact's shortcut, if the question allows it."""
         lost_dimension, shortcut = SHORTCUTS.get(name, (None, None))
         return self._build(shortcut) if shortcut and lost_dimension not in needs else self.mart(name)
 
@@ -78,6 +80,7 @@ class StoredStar(Star):
         self._opened: dict[str, DataFrame] = {}
 
     def mart(self, name: str) -> DataFrame:
+        """The stored mart, read with its declared schema. A half-written one is refused."""
         if name not in self._opened:
             if not self.folder.holds(name):
                 raise FileNotFoundError(f"{self.folder.path(name)} has not been built to its end.")
@@ -119,9 +122,11 @@ class SummarizedStar(Star):
         self._summaries = concurrently(sales.sparkSession, lambda covers: cut_lineage(summaries[covers]), summaries)
 
     def mart(self, name: str) -> DataFrame:
+        """The mart of the underlying star."""
         return self.star.mart(name)
 
     def rows_to_total(self, name: str, needs: set[str]) -> DataFrame:
+        """A summary, if one covers the question."""
         fitting = [rows for covers, rows in self._summaries.items() if name == "fact_sales" and needs <= covers]
         return fitting[0] if fitting else self.star.rows_to_total(name, needs)
 

@@ -117,7 +117,8 @@ def test_cash_is_carried_until_a_gap(spark, business, store):
         (2, True, -500, -499),
         (3, False, 2000, 2000),
     ]
-    ledgers.close_cash_sessions(spark, source, store)
+    statement = ledgers.close_cash_sessions(spark, source, store, till_float=0.1)
+    assert rows(statement, "session_id", "string(closing)") == [(1, "-2499.90"), (2, "1.10"), (3, "0.10")]
     assert rows(Books(spark, source, store).read("stray_cash_movements"), "session_id") == [(9,)]
 
 

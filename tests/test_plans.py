@@ -40,6 +40,20 @@ def test_periods_loaded_apart_with_a_stop_equal_periods_loaded_together(spark, a
     assert data_files(store) == written
 
 
+def test_the_checkup_shows_what_a_load_has_done(spark, business, store):
+    sale = dict(kind="sale", id_number="007", type_name="Credit", doc_lines=[("Chair", 10, 5)])
+    source = business(load_entry=[sale])
+    plans.period_load(spark, source, store, periods="2026-03")
+    flagged = plans.load_checkup(spark, source, store).where("needing_attention > 0")
+    assert rows(flagged) == [
+        ("material_stock_alerts", 2, 1),
+        ("product_stock_alerts", 1, 1),
+        ("receivables_aging", 1, 1),
+        ("sales_by_product", 1, 1),
+    ]
+    assert rows(spark.read.parquet(f"{store}/reports/product_stock_alerts.parquet"), "alert") == [("OUT",)]
+
+
 def test_bootstrap_month_by_month_with_a_stop_equals_one_pass(spark, awkward, store):
     audit = plans.datamart_bootstrap(spark, awkward, f"{store}-together")
     assert audit.count() == 25 and audit.where("NOT passed").isEmpty()

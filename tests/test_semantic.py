@@ -144,6 +144,7 @@ def test_either_part_of_a_selection_can_be_left_open(spark, star):
 
     assert revenue(years=None, months=["March"]) == [("Chair", 230), ("Table", 50)]
     assert revenue(years=[2026], months=None) == [("Chair", 330)]
+    assert revenue(years=2026, months="March") == [("Chair", 30)]
     assert revenue(years=[], months=None) == []
 
 

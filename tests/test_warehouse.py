@@ -58,7 +58,7 @@ def test_each_kind_of_data_test_counts_its_own_way(spark):
         DataTest("child", "kind", "accepted_values", accepted=("a",)),
         DataTest("child", "parent_id", "relationships", parent="parent"),
     ]
-    assert count_failures(models.__getitem__, tests) == [1, 2, 2, 3]
+    assert count_failures(spark, models.__getitem__, tests) == [1, 2, 2, 3]
 
 
 def test_a_missing_mart_fails_its_tests_without_stopping_the_others(spark, business, store):
