@@ -11,6 +11,9 @@ from tallywright.sources import files
 
 MARKER = "_tallywright"
 
+# Whatever the session prefers, partitions without new rows must go, and a finished write must show as such.
+REPLACE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class TableFolder:
     """One layer of a store, such as 'raw' or 'marts', laid out like a folder of source tables.
@@ -37,9 +40,7 @@ class TableFolder:
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table in place of any earlier one, and return it as read back."""
-        # In dynamic mode, partitions that the new rows leave empty would keep their old rows.
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self._own_path(name), partitionBy=partition_by)
+        rows.write.mode("overwrite").options(**REPLACE_OPTIONS).parquet(self._own_path(name), partitionBy=partition_by)
         return self.read(name, rows.schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

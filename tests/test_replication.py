@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallywright.replication import database_land_and_extract, replicate_full_refresh, replicate_incremental_dedup
 from tallywright.sources.journal import Journal
@@ -73,3 +74,16 @@ def test_landing_twice_leaves_one_exact_copy(spark, awkward):
     database_land_and_extract(spark, awkward, **connection)
     extracted = database_land_and_extract(spark, awkward, **connection)
     assert_same(extracted, Tables(spark, awkward).read("material_movement"))
+
+
+def test_a_landing_that_doubled_rows_is_done_again(spark, business, monkeypatch):
+    save = DataFrameWriter.save
+
+    def save_twice(writer: DataFrameWriter) -> None:
+        monkeypatch.undo()
+        save(writer)
+        save(writer.mode("append"))
+        writer.mode("overwrite")
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice)
+    assert rows(database_land_and_extract(spark, business(expense=[{}, {}])), "expense_id") == [(1,), (2,)]

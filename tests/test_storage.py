@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallywright.operators.versions import latest_per_key
-from tallywright.session import shared_folder, small_table, store_root
+from tallywright.session import settings, shared_folder, small_table, store_root
 from tallywright.sources.folder import TableFolder
 from tallywright.sources.journal import KEYS_PER_RANGE, Journal
 from tests.running import rows
@@ -66,6 +66,18 @@ def test_upsert_rewrites_only_the_key_ranges_it_touches(spark, store, key_type,
     assert rows(journal.read("t")) == [(quiet, 1), (busy, 2)]
 
 
+def test_replacing_a_table_does_not_depend_on_the_session(spark, store):
+    folder = TableFolder(spark, store, "layer")
+    habits = {
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    }
+    with settings(spark, habits):
+        folder.replace("t", spark.range(3).selectExpr("id", "id AS part"), partition_by="part")
+        replaced = folder.replace("t", spark.range(1).selectExpr("id", "id AS part"), partition_by="part")
+    assert folder.holds("t") and rows(replaced) == [(0, 0)]
+
+
 def test_append_does_not_publish_what_a_killed_writer_left(spark, store):
     folder = TableFolder(spark, store, "layer")
     schema = folder.replace("t", spark.range(1)).schema
