@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallywright.operators.joins import is_small, join_lookup
 from tallywright.session import cut_lineage, settings
+from tallywright.sources import files
 from tallywright.sources.journal import Journal
 
 FILES_PER_BATCH = 1000
@@ -34,6 +35,9 @@ def run_stream(
     With ``every``, such as '1 minute', the stream keeps looking for new files until it is stopped. A batch of
     an aggregate is its complete result so far.
     """
+    checkpoint = f"{journal.root}/_stream"
+    if "batch_id" in journal.progress and not files.exists(journal.spark, checkpoint):
+        raise FileNotFoundError(f"Without {checkpoint} it is not known which files are already counted.")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         if is_aggregate:
@@ -47,7 +51,7 @@ def run_stream(
     writer = stream.writeStream.outputMode("complete" if is_aggregate else "append").foreachBatch(commit_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _starting, settings(journal.spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS} if is_aggregate else {}):
-        query = writer.option("checkpointLocation", f"{journal.root}/_stream").start()
+        query = writer.option("checkpointLocation", checkpoint).start()
     query.awaitTermination()
 
     if journal.run == 1:

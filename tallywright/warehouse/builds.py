@@ -1,15 +1,18 @@
-"""Jobs that rebuild one mart each, in place of any earlier build, and return it as stored."""
+"""Jobs that rebuild one mart each, in place of any earlier build, and return it as stored.
+
+Whatever has been loaded into the books of the same store is included.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywright.sources.tables import Tables
+from tallywright.sources.books import Books
 from tallywright.warehouse.facts import PARTITION, TIME_COLUMNS
 from tallywright.warehouse.star import BUILDERS, StoredStar
 
 
 def _rebuild(name: str, spark: SparkSession, source_dir: str, store_dir: str | None) -> DataFrame:
     star = StoredStar(spark, store_dir)
-    star.replace(name, BUILDERS[name](Tables(spark, source_dir)))
+    star.replace(name, BUILDERS[name](Books(spark, source_dir, store_dir)))
     stored = star.mart(name)
     return stored.drop(*TIME_COLUMNS) if PARTITION in stored.columns else stored
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallywright.functions.money import money_sum
 from tallywright.operators.joins import union_all
 from tallywright.session import cut_lineage
-from tallywright.sources.tables import Tables
+from tallywright.sources.books import Books
 from tallywright.warehouse.facts import PARTITION, cost_sale_lines, join_sale_lines
 from tallywright.warehouse.staging import staged
 from tallywright.warehouse.star import StoredStar
@@ -37,10 +37,11 @@ def fact_sales_incremental_refresh(
 ) -> DataFrame:
     """Add the sale lines keyed in from ``since`` on to the stored sales fact, each under its sale's month.
 
-    A store without the fact first gets a build of the older lines. Returns the fact's lines, revenue and
-    margin per month afterwards, with the number of lines that this refresh added.
+    A store without the fact first gets a build of the older lines. Lines are only ever added, so corrections
+    and cancellations call for a rebuild. Returns the fact's lines, revenue and margin per month afterwards,
+    with the number of lines that this refresh added.
     """
-    tables, star = Tables(spark, source_dir), StoredStar(spark, store_dir)
+    tables, star = Books(spark, source_dir, store_dir), StoredStar(spark, store_dir)
     lines = staged(tables, "stg_sale_lines")
     is_recent = F.col("created_at") >= F.lit(since).cast("timestamp")
     if not star.folder.holds("fact_sales"):

@@ -59,6 +59,12 @@ def test_a_payment_waits_for_a_sale_that_is_delivered_later(spark, business, sto
     assert rows(streaming.stream_receivable_balances(spark, source, store)) == [(1, 1, 4, 6, "partial")]
 
 
+def test_tables_without_their_checkpoint_are_not_continued(spark, business, store):
+    Journal(spark, store, "cash_stream").commit(batch_id=3)
+    with pytest.raises(FileNotFoundError, match="already counted"):
+        streaming.stream_cash_totals(spark, business(), store)
+
+
 def test_before_the_first_file_the_stock_is_the_opening_stock(spark, tmp_path):
     deliver(tmp_path, "master_entry", MASTERS)
     with pytest.raises(FileNotFoundError):

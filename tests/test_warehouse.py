@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from tallywright import quality, warehouse
+from tallywright import loads, quality, warehouse
 from tallywright.quality.data_tests import DataTest, count_failures, key_tests
 from tallywright.session import small_table
 from tallywright.sources.tables import Tables
@@ -47,6 +47,14 @@ def test_a_refresh_adds_late_lines_once_and_touches_only_their_months(spark, bus
     assert_same(StoredStar(spark, store).mart("fact_sales"), LiveStar(Tables(spark, source)).mart("fact_sales"))
 
 
+def test_loaded_sales_reach_the_fact_by_refresh_and_by_rebuild(spark, business, store):
+    source = business(load_entry=[dict(kind="sale", id_number="007", type_name="Cash", doc_lines=[("Chair", 2, 7)])])
+    assert warehouse.fact_sales(spark, source, store).isEmpty()
+    loads.load_sale_documents(spark, source, store)
+    assert rows(warehouse.fact_sales_incremental_refresh(spark, source, store), "new_lines", "revenue") == [(1, 14)]
+    assert rows(warehouse.fact_sales(spark, source, store), "subtotal") == [(14,)]
+
+
 def test_each_kind_of_data_test_counts_its_own_way(spark):
     children = [(1, 1, "a"), (1, 9, "x"), (1, 9, "x"), (None, None, None), (None, 8, "y")]
     models = {
