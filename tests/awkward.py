@@ -14,7 +14,8 @@ DAYS = (
     "2025-02-28 2025-04-30 2025-11-30 2025-12-01 2025-12-29 2026-01-01 2026-01-31 2026-02-01 2026-03-01 "
     "2026-03-30 2026-03-31 2026-04-01 2026-04-30 2026-05-01 2026-05-31"
 ).split()
-DAYS_WITHOUT_SALES = ["2024-07-04", "2025-03-15", "2025-05-20", "2027-02-03"]
+# Besides those, days and months on which nothing is sold.
+ANY_DAY = [*DAYS, "2024-07-04", "2025-03-15", "2025-05-20", "2027-02-03"]
 TIMES = ["00:00:00", "02:30:00.000001", "23:59:59.999999"]
 PERIODS = ["2026-01", "2026-02", "2026-05"]
 TEXTS = ["", " ", "Bo", "bo", "Bo ", "NÃºÃ±ez", "MÃ¼ller Ã\x91", "Ã", "é", "a,'b\"\t\n\\", "🪑" * 51, "x" * 40_000]
@@ -37,11 +38,20 @@ PRICES = [10, 5, "0.05", "0.50", "12.35", 10, 20, 0, -1, "99999999.99"]
 UNITS = [1, 2, 3, 1, 5, 7, 10, 8, 0, -1, 4000]
 STATUSES = ["planned", "completed", "in_progress", "cancelled", "Completed"]
 
+PRODUCT_IDS, CUSTOMER_IDS, ORDER_IDS = range(1, 12), range(-1, 14), range(1, 11)
+SALE_IDS = [*range(1, 90), 2**40, 2**40 + 2**23]
+MASTER_NAMES = [(entity, name) for entity, names in ENTITIES.items() for name in names]
+TYPE_NAMES = {"customer": "customer_type", "sale": "sale_type", "batch": "destination"}
+
 
 class _Dice(random.Random):
+    def __init__(self, seed: int):
+        super().__init__(seed)
+        self.master_ids = self.sample(range(-3, 60), len(MASTER_NAMES))
+        self.line_ids = self.sample(range(1, 400), 300)
+
     def hot(self, values):
         """The first value a third of the time."""
-        values = list(values)
         return values[0] if self.random() < 1 / 3 else self.choice(values)
 
     def maybe(self, values, null_rate=0.15):
@@ -50,6 +60,18 @@ class _Dice(random.Random):
     def moment(self):
         return f"{self.choice(DAYS)} {self.choice(TIMES)}"
 
+    def ids_of(self, entity):
+        """The ids of an entity, and one that is likely another's."""
+        own = [key for key, (kind, _) in zip(self.master_ids, MASTER_NAMES) if kind == entity]
+        return own + [self.choice(self.master_ids)]
+
+    def elements(self, names, quantities):
+        listed = [
+            (self.maybe(names), self.maybe(quantities, 0.05), self.maybe(PRICES, 0.05))
+            for _ in range(self.randrange(5))
+        ]
+        return self.maybe([[self.maybe([element], 0.1) for element in listed]])
+
     def with_repeats(self, rows):
         repeated = rows + [self.hot(rows) for _ in range(len(rows) // 2)]
         self.shuffle(repeated)
@@ -59,201 +81,209 @@ class _Dice(random.Random):
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of all twelve tables."""
     dice = _Dice(seed)
-    pick, hot, maybe = dice.choice, dice.hot, dice.maybe
-    any_day = DAYS + DAYS_WITHOUT_SALES
-
-    names = [(entity, name) for entity, members in ENTITIES.items() for name in members]
-    master_ids = dice.sample(range(-3, 60), len(names))
-
-    def ids_of(entity):
-        return [key for key, (kind, _) in zip(master_ids, names) if kind == entity] + [pick(master_ids)]
-
-    def elements(texts, quantities):
-        listed = [(maybe(texts), maybe(quantities, 0.05), maybe(PRICES, 0.05)) for _ in range(dice.randrange(5))]
-        return maybe([[maybe([element], 0.1) for element in listed]])
-
-    def stamp():
-        return maybe([dice.moment()])
-
-    def text():
-        return maybe(TEXTS)
-
-    def table(key, ids, **columns):
-        return [{key: row_id} | {name: value() for name, value in columns.items()} for row_id in ids]
-
-    products, customers, orders = range(1, 12), range(-1, 14), range(1, 11)
-    sales = [*range(1, 90), 2**40, 2**40 + 2**23]
-    lines = dice.sample(range(1, 400), 300)
-
-    entry_values = {
-        "id_number": lambda: maybe([*ID_NUMBERS, "new-1", "new-2"], 0.08),
-        "party_name": lambda: maybe(ENTITIES["supplier"] + ["sawmill"], 0.08),
-        "order_number": lambda: maybe([*ORDER_NUMBERS, "OP-2026-002", "OP-2026-012", "OP-9"], 0.08),
-        "status": lambda: maybe(STATUSES, 0.3),
-        "units": lambda: maybe(UNITS),
-        "quantity": lambda: maybe(AMOUNTS, 0.08),
-        "unit_price": lambda: maybe(PRICES),
-        "amount": lambda: maybe(AMOUNTS, 0.08),
-        "labour_cost": lambda: maybe(AMOUNTS, 0.08),
-        "sale_date": lambda: maybe(DAYS, 0.08),
-        "sale_id": lambda: maybe([*dice.sample(sales, 30), 90, 91, max(sales) + 2, max(sales) + 9]),
-        "line_id": lambda: maybe([*lines[:25], *range(399, 410)]),
-        "product_id": lambda: maybe([*products, 99], 0.4),
-        "session_id": lambda: maybe(range(1, 40), 0.05),
-        "till": lambda: maybe(["T1", "t1"], 0.3),
-        "doc_lines": lambda: elements([*PRODUCTS, "Sofa"], UNITS),
-    }
-    typed_entities = {"customer": "customer_type", "sale": "sale_type", "batch": "destination"}
-
-    def entry(entry_id):
-        kind = pick([*ENTRY_FIELDS, "receipt", "cash_open", "cash_close", "return", "line_update", "Sale"])
-        values = entry_values | {
-            "type_name": lambda: maybe(ENTITIES[typed_entities.get(kind, "expense_category")] + ["Oak"], 0.08),
-            "item_name": lambda: maybe(ENTITIES["material"] if kind == "purchase" else PRODUCTS, 0.08),
-        }
-        common = dict(entry_id=entry_id * 3, load_period=PERIODS[entry_id // 250], kind=kind, entry_date=pick(DAYS))
-        fields = {name: values[name]() for name in ENTRY_FIELDS.get(kind, ())}
-        return common | dict(user_email=maybe(EMAILS), notes=maybe(TEXTS[:-1])) | fields
-
-    masters = [
-        dict(
-            master_id=master_id,
-            entity=entity,
-            entry_name=name,
-            abbreviation=maybe(["sh", "tn"]),
-            expense_kind=maybe(["fixed", "variable", "variable", "Fixed"]),
-            email=maybe(EMAILS),
-            unit_id=maybe(ids_of("unit")),
-            min_stock=maybe([100, 0, -5, 25]),
-            stock=maybe([0, 100, -50]),
-            preferred_supplier_id=maybe(ids_of("supplier")),
-            active=maybe([True, True, False]),
-        )
-        for master_id, (entity, name) in zip(master_ids, names)
-    ]
-    versions = table(
-        "change_no",
-        dice.sample(range(-5, 200), 40),
-        customer_id=lambda: hot(customers),
-        customer_type_id=lambda: hot(ids_of("customer_type")),
-        id_number=lambda: maybe(ID_NUMBERS),
-        customer_name=lambda: pick(TEXTS),
-        legal_name=text,
-        address=text,
-        credit_limit=lambda: pick(AMOUNTS),
-        balance=lambda: pick(AMOUNTS),
-        status=lambda: pick(["active", "inactive", "delinquent"]),
-        updated_at=stamp,
-    )
-    cash = table(
-        "cash_id",
-        range(1, 160),
-        session_id=lambda: hot([*range(1, 45), 2**30]),
-        moved_at=dice.moment,
-        flow=lambda: hot(["inflow", "outflow", "INFLOW"]),
-        concept=lambda: pick([*TEXTS, "🪑" * 200]),
-        amount=lambda: pick(AMOUNTS),
-        ref_id=lambda: maybe([*sales, 90]),
-        ref_table=lambda: maybe(["receivable", "sale", "Receivable"]),
-    )
+    masters = [_master(dice, key, *name) for key, name in zip(dice.master_ids, MASTER_NAMES)]
+    versions = [_customer_version(dice, change_no) for change_no in dice.sample(range(-5, 200), 40)]
+    cash = [_cash_movement(dice, key) for key in range(1, 160)]
     return {
         "master_entry": masters,
         "customer_feed": dice.with_repeats(versions),
         "cash_movement": dice.with_repeats(cash),
-        "load_entry": dice.with_repeats([entry(entry_id) for entry_id in range(750)]),
-        "product": table(
-            "product_id",
-            [*products, 12, 13],
-            product_name=lambda: hot(PRODUCTS),
-            standard_cost=lambda: pick(PRICES),
-            retail_price=lambda: pick(PRICES),
-            wholesale_price=lambda: pick(PRICES),
-            active=lambda: hot([True, False]),
-            available=lambda: maybe([10, 0, 5, -2, 9000], 0.3),
-            reserved=lambda: maybe([0, 3], 0.3),
-            reorder_point=lambda: maybe([10, 0], 0.3),
-        ),
-        "sale_header": table(
-            "sale_id",
-            sales,
-            sale_date=lambda: hot(DAYS),
-            customer_id=lambda: hot([*customers, 99]),
-            sale_type_id=lambda: hot(ids_of("sale_type")),
-            total=lambda: pick(AMOUNTS),
-            user_id=lambda: maybe(ids_of("user")),
-            notes=text,
-        ),
-        "sale_detail": table(
-            "line_id",
-            lines,
-            sale_id=lambda: hot([*sales, 90, 91]),
-            product_id=lambda: hot([*products, 99]),
-            quantity=lambda: pick(UNITS),
-            unit_price=lambda: pick(PRICES),
-            subtotal=lambda: maybe(AMOUNTS, 0.3),
-            created_at=stamp,
-        ),
-        "production_order": table(
-            "order_id",
-            orders,
-            order_number=lambda: pick(ORDER_NUMBERS),
-            start_date=lambda: pick(DAYS),
-            actual_end=lambda: maybe(DAYS),
-            product_id=lambda: pick([*products, 99]),
-            ordered_quantity=lambda: pick(UNITS),
-            status=lambda: pick(STATUSES),
-            owner_id=lambda: maybe(ids_of("user")),
-            material_list=lambda: elements([*ENTITIES["material"], "Sawmill"], AMOUNTS),
-            updated_at=stamp,
-        ),
-        "production_batch": table(
-            "batch_id",
-            range(1, 50),
-            order_id=lambda: hot([*orders, 11]),
-            batch_date=lambda: pick(any_day),
-            product_id=lambda: hot([*products[:8], 12, 98, 99]),
-            quantity=lambda: pick(UNITS),
-            material_cost=lambda: pick([*AMOUNTS, "9999999999.99"]),
-            labour_cost=lambda: pick(AMOUNTS),
-            total_cost=lambda: maybe(AMOUNTS, 0.5),
-            unit_cost=lambda: maybe(["9.9950", "0.0049", "10.0050"], 0.5),
-            destination_id=lambda: hot(ids_of("destination")),
-        ),
-        "material_purchase": table(
-            "purchase_id",
-            range(1, 25),
-            supplier_id=lambda: maybe(ids_of("supplier")),
-            material_id=lambda: hot(ids_of("material")),
-            quantity=lambda: pick(AMOUNTS),
-            unit_price=lambda: pick(PRICES),
-            total=lambda: maybe(AMOUNTS, 0.5),
-            invoice_number=text,
-            user_id=lambda: maybe(ids_of("user")),
-        ),
-        "material_movement": table(
-            "movement_id",
-            range(1, 60),
-            movement_date=lambda: pick(any_day),
-            material_id=lambda: hot(ids_of("material")[1:]),
-            movement_type=lambda: pick(["in", "out", "in", "out", "adjustment", "IN", "in "]),
-            quantity=lambda: pick(AMOUNTS),
-            unit_price=lambda: maybe(PRICES),
-            total_value=lambda: maybe(AMOUNTS, 0.4),
-            ref_id=lambda: maybe(range(1, 28)),
-            ref_table=lambda: maybe(["purchase", "consumption", "Purchase"]),
-            notes=text,
-        ),
-        "expense": table(
-            "expense_id",
-            [*range(-4, 36), 2**45],
-            expense_date=lambda: pick(any_day),
-            category_id=lambda: hot(ids_of("expense_category")),
-            expense_year=lambda: maybe([2025, 2026, 0], 0.6),
-            expense_month=lambda: maybe([1, 3, 13], 0.6),
-            amount=lambda: pick(AMOUNTS),
-            detail=text,
-            voucher=text,
-            user_id=lambda: maybe(ids_of("user")),
-            created_at=stamp,
-        ),
+        "load_entry": dice.with_repeats([_entry(dice, number) for number in range(750)]),
+        "product": [_product(dice, key) for key in [*PRODUCT_IDS, 12, 13]],
+        "sale_header": [_sale(dice, key) for key in SALE_IDS],
+        "sale_detail": [_line(dice, key) for key in dice.line_ids],
+        "production_order": [_order(dice, key) for key in ORDER_IDS],
+        "production_batch": [_batch(dice, key) for key in range(1, 50)],
+        "material_purchase": [_purchase(dice, key) for key in range(1, 25)],
+        "material_movement": [_movement(dice, key) for key in range(1, 60)],
+        "expense": [_expense(dice, key) for key in [*range(-4, 36), 2**45]],
     }
+
+
+def _entry(dice: _Dice, number: int) -> dict:
+    kind = dice.choice([*ENTRY_FIELDS, "receipt", "cash_open", "cash_close", "return", "line_update", "Sale"])
+    values = {
+        "id_number": lambda: dice.maybe([*ID_NUMBERS, "new-1", "new-2"], 0.08),
+        "party_name": lambda: dice.maybe(ENTITIES["supplier"] + ["sawmill"], 0.08),
+        "type_name": lambda: dice.maybe(ENTITIES[TYPE_NAMES.get(kind, "expense_category")] + ["Oak"], 0.08),
+        "item_name": lambda: dice.maybe(ENTITIES["material"] if kind == "purchase" else PRODUCTS, 0.08),
+        "order_number": lambda: dice.maybe([*ORDER_NUMBERS, "OP-2026-002", "OP-2026-012", "OP-9"], 0.08),
+        "status": lambda: dice.maybe(STATUSES, 0.3),
+        "units": lambda: dice.maybe(UNITS),
+        "quantity": lambda: dice.maybe(AMOUNTS, 0.08),
+        "unit_price": lambda: dice.maybe(PRICES),
+        "amount": lambda: dice.maybe(AMOUNTS, 0.08),
+        "labour_cost": lambda: dice.maybe(AMOUNTS, 0.08),
+        "sale_date": lambda: dice.maybe(DAYS, 0.08),
+        "sale_id": lambda: dice.maybe([*dice.sample(SALE_IDS, 30), 90, 91, SALE_IDS[-1] + 2, SALE_IDS[-1] + 9]),
+        "line_id": lambda: dice.maybe([*dice.line_ids[:25], *range(399, 410)]),
+        "product_id": lambda: dice.maybe([*PRODUCT_IDS, 99], 0.4),
+        "session_id": lambda: dice.maybe(range(1, 40), 0.05),
+        "till": lambda: dice.maybe(["T1", "t1"], 0.3),
+        "doc_lines": lambda: dice.elements([*PRODUCTS, "Sofa"], UNITS),
+    }
+    return dict(
+        entry_id=number * 3,
+        load_period=PERIODS[number // 250],
+        kind=kind,
+        entry_date=dice.choice(DAYS),
+        **{name: values[name]() for name in ENTRY_FIELDS.get(kind, ())},
+        user_email=dice.maybe(EMAILS),
+        notes=dice.maybe(TEXTS[:-1]),
+    )
+
+
+def _master(dice: _Dice, master_id: int, entity: str, entry_name: str) -> dict:
+    return dict(
+        master_id=master_id,
+        entity=entity,
+        entry_name=entry_name,
+        abbreviation=dice.maybe(["sh", "tn"]),
+        expense_kind=dice.maybe(["fixed", "variable", "variable", "Fixed"]),
+        email=dice.maybe(EMAILS),
+        unit_id=dice.maybe(dice.ids_of("unit")),
+        min_stock=dice.maybe([100, 0, -5, 25]),
+        stock=dice.maybe([0, 100, -50]),
+        preferred_supplier_id=dice.maybe(dice.ids_of("supplier")),
+        active=dice.maybe([True, True, False]),
+    )
+
+
+def _customer_version(dice: _Dice, change_no: int) -> dict:
+    return dict(
+        change_no=change_no,
+        customer_id=dice.hot(CUSTOMER_IDS),
+        customer_type_id=dice.hot(dice.ids_of("customer_type")),
+        id_number=dice.maybe(ID_NUMBERS),
+        customer_name=dice.choice(TEXTS),
+        legal_name=dice.maybe(TEXTS),
+        address=dice.maybe(TEXTS),
+        credit_limit=dice.choice(AMOUNTS),
+        balance=dice.choice(AMOUNTS),
+        status=dice.choice(["active", "inactive", "delinquent"]),
+        updated_at=dice.maybe([dice.moment()]),
+    )
+
+
+def _cash_movement(dice: _Dice, cash_id: int) -> dict:
+    return dict(
+        cash_id=cash_id,
+        session_id=dice.hot([*range(1, 45), 2**30]),
+        moved_at=dice.moment(),
+        flow=dice.hot(["inflow", "outflow", "INFLOW"]),
+        concept=dice.choice([*TEXTS, "🪑" * 200]),
+        amount=dice.choice(AMOUNTS),
+        ref_id=dice.maybe([*SALE_IDS, 90]),
+        ref_table=dice.maybe(["receivable", "sale", "Receivable"]),
+    )
+
+
+def _product(dice: _Dice, product_id: int) -> dict:
+    return dict(
+        product_id=product_id,
+        product_name=dice.hot(PRODUCTS),
+        standard_cost=dice.choice(PRICES),
+        retail_price=dice.choice(PRICES),
+        wholesale_price=dice.choice(PRICES),
+        active=dice.hot([True, False]),
+        available=dice.maybe([10, 0, 5, -2, 9000], 0.3),
+        reserved=dice.maybe([0, 3], 0.3),
+        reorder_point=dice.maybe([10, 0], 0.3),
+    )
+
+
+def _sale(dice: _Dice, sale_id: int) -> dict:
+    return dict(
+        sale_id=sale_id,
+        sale_date=dice.hot(DAYS),
+        customer_id=dice.hot([*CUSTOMER_IDS, 99]),
+        sale_type_id=dice.hot(dice.ids_of("sale_type")),
+        total=dice.choice(AMOUNTS),
+        user_id=dice.maybe(dice.ids_of("user")),
+        notes=dice.maybe(TEXTS),
+    )
+
+
+def _line(dice: _Dice, line_id: int) -> dict:
+    return dict(
+        line_id=line_id,
+        sale_id=dice.hot([*SALE_IDS, 90, 91]),
+        product_id=dice.hot([*PRODUCT_IDS, 99]),
+        quantity=dice.choice(UNITS),
+        unit_price=dice.choice(PRICES),
+        subtotal=dice.maybe(AMOUNTS, 0.3),
+        created_at=dice.maybe([dice.moment()]),
+    )
+
+
+def _order(dice: _Dice, order_id: int) -> dict:
+    return dict(
+        order_id=order_id,
+        order_number=dice.choice(ORDER_NUMBERS),
+        start_date=dice.choice(DAYS),
+        actual_end=dice.maybe(DAYS),
+        product_id=dice.choice([*PRODUCT_IDS, 99]),
+        ordered_quantity=dice.choice(UNITS),
+        status=dice.choice(STATUSES),
+        owner_id=dice.maybe(dice.ids_of("user")),
+        material_list=dice.elements([*ENTITIES["material"], "Sawmill"], AMOUNTS),
+        updated_at=dice.maybe([dice.moment()]),
+    )
+
+
+def _batch(dice: _Dice, batch_id: int) -> dict:
+    return dict(
+        batch_id=batch_id,
+        order_id=dice.hot([*ORDER_IDS, 11]),
+        batch_date=dice.choice(ANY_DAY),
+        product_id=dice.hot([*PRODUCT_IDS[:8], 12, 98, 99]),
+        quantity=dice.choice(UNITS),
+        material_cost=dice.choice([*AMOUNTS, "9999999999.99"]),
+        labour_cost=dice.choice(AMOUNTS),
+        total_cost=dice.maybe(AMOUNTS, 0.5),
+        unit_cost=dice.maybe(["9.9950", "0.0049", "10.0050"], 0.5),
+        destination_id=dice.hot(dice.ids_of("destination")),
+    )
+
+
+def _purchase(dice: _Dice, purchase_id: int) -> dict:
+    return dict(
+        purchase_id=purchase_id,
+        supplier_id=dice.maybe(dice.ids_of("supplier")),
+        material_id=dice.hot(dice.ids_of("material")),
+        quantity=dice.choice(AMOUNTS),
+        unit_price=dice.choice(PRICES),
+        total=dice.maybe(AMOUNTS, 0.5),
+        invoice_number=dice.maybe(TEXTS),
+        user_id=dice.maybe(dice.ids_of("user")),
+    )
+
+
+def _movement(dice: _Dice, movement_id: int) -> dict:
+    return dict(
+        movement_id=movement_id,
+        movement_date=dice.choice(ANY_DAY),
+        material_id=dice.hot(dice.ids_of("material")[1:]),
+        movement_type=dice.choice(["in", "out", "in", "out", "adjustment", "IN", "in "]),
+        quantity=dice.choice(AMOUNTS),
+        unit_price=dice.maybe(PRICES),
+        total_value=dice.maybe(AMOUNTS, 0.4),
+        ref_id=dice.maybe(range(1, 28)),
+        ref_table=dice.maybe(["purchase", "consumption", "Purchase"]),
+        notes=dice.maybe(TEXTS),
+    )
+
+
+def _expense(dice: _Dice, expense_id: int) -> dict:
+    return dict(
+        expense_id=expense_id,
+        expense_date=dice.choice(ANY_DAY),
+        category_id=dice.hot(dice.ids_of("expense_category")),
+        expense_year=dice.maybe([2025, 2026, 0], 0.6),
+        expense_month=dice.maybe([1, 3, 13], 0.6),
+        amount=dice.choice(AMOUNTS),
+        detail=dice.maybe(TEXTS),
+        voucher=dice.maybe(TEXTS),
+        user_id=dice.maybe(dice.ids_of("user")),
+        created_at=dice.maybe([dice.moment()]),
+    )

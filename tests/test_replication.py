@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallywright.replication import database_land_and_extract, replicate_full_refresh, replicate_incremental_dedup
+from tallywright.session import small_table
+from tallywright.sources.database import Database
 from tallywright.sources.journal import Journal
 from tallywright.sources.tables import SchemaMismatch, Tables
 from tests.building import deliver
@@ -76,6 +78,14 @@ def test_landing_twice_leaves_one_exact_copy(spark, awkward):
     assert_same(extracted, Tables(spark, awkward).read("material_movement"))
 
 
+@pytest.mark.parametrize(("connections", "cuts"), [(1, ()), (4, ()), (4, (3, 3, -7, 10**15))])
+def test_however_an_extraction_is_cut_no_row_is_lost_or_doubled(spark, connections, cuts):
+    database = Database("jdbc:derby:memory:tests;create=true", connections=connections)
+    table = small_table(spark, [(key,) for key in (None, -7, 0, 3, 3, 4, 2**62)], "id long")
+    database.land(table, "ids")
+    assert_same(database.extract(spark, "ids", table.schema, cuts), table)
+
+
 def test_a_landing_that_doubled_rows_is_done_again(spark, business, monkeypatch):
     save = DataFrameWriter.save
 
