@@ -70,6 +70,15 @@ def join_lookup(
     return joined.select(*columns)
 
 
+def within_range_of(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The part of ``lookup`` between the least and the greatest ``key`` of ``rows``.
+
+    New rows refer to recent serial ids, so a scan with this filter skips nearly all of a long history.
+    """
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    return lookup.where(F.col(key).between(lowest, highest))
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Equal keys hash alike on both sides only when they are hashed as the same type.

@@ -9,7 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywright.operators.joins import is_small, join_lookup
+from tallywright.operators.joins import is_small, join_lookup, within_range_of
 from tallywright.session import cut_lineage, settings
 from tallywright.sources import files
 from tallywright.sources.journal import Journal
@@ -75,8 +75,7 @@ def first_deliveries(journal: Journal, name: str, batch: DataFrame, key: str) ->
     fresh = batch.distinct()
     if journal.holds(name):
         fresh = cut_lineage(fresh)
-        lowest, highest = fresh.agg(F.min(key), F.max(key)).first()
-        seen = journal.read(name).select(key).where(F.col(key).between(lowest, highest))
+        seen = within_range_of(fresh, journal.read(name).select(key), key)
         fresh = join_lookup(fresh, seen, key, "left_anti", skewed=False)
     fresh = cut_lineage(fresh)
     journal.append(name, fresh)

@@ -30,7 +30,8 @@ def stream_sales_margin(
 
     def add_lines(lines: DataFrame) -> None:
         # Opened anew for each batch, so that a stream that keeps running sees the headers that came since.
-        joined = join_sale_lines(fill_computed(lines, "stg_sale_lines"), Tables(spark, source_dir), "left")
+        tables = Tables(spark, source_dir)
+        joined = join_sale_lines(fill_computed(lines, "stg_sale_lines"), tables, "left", increment=True)
         joined = cut_lineage(joined).withColumn("reason", F.expr(REASON))
         fact = cost_sale_lines(joined.where("reason IS NULL"))
         journal.append("fact_sales", fact)

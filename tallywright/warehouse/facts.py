@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallywright.functions.dates import date_key
 from tallywright.functions.money import money, money_or_zero, percent
-from tallywright.operators.joins import join_lookup, union_all
+from tallywright.operators.joins import join_lookup, union_all, within_range_of
 from tallywright.sources.tables import Tables
 from tallywright.warehouse.staging import staged
 
@@ -25,10 +25,14 @@ def _headers(tables: Tables) -> DataFrame:
     return tables.read("sale_header").select("sale_id", "sale_date", "customer_id", "sale_type_id", "user_id")
 
 
-def join_sale_lines(lines: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
-    """Sale lines with their header's date and keys and their product's standard cost."""
+def join_sale_lines(lines: DataFrame, tables: Tables, how: str = "inner", increment: bool = False) -> DataFrame:
+    """Sale lines with their header's date and keys and their product's standard cost.
+
+    For an ``increment`` of lines, only the headers in its range of sale ids are read.
+    """
+    headers = within_range_of(lines, _headers(tables), "sale_id") if increment else _headers(tables)
     costs = tables.read("product").select("product_id", "standard_cost")
-    return join_lookup(join_lookup(lines, _headers(tables), "sale_id", how), costs, "product_id", how)
+    return join_lookup(join_lookup(lines, headers, "sale_id", how), costs, "product_id", how)
 
 
 def cost_sale_lines(joined: DataFrame) -> DataFrame:

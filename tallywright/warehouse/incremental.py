@@ -47,7 +47,8 @@ def fact_sales_incremental_refresh(
     if not star.folder.holds("fact_sales"):
         older = lines.where(~is_recent | F.col("created_at").isNull())
         star.replace("fact_sales", cost_sale_lines(join_sale_lines(older, tables)))
-    added = add_missing_sales(star, cost_sale_lines(join_sale_lines(lines.where(is_recent), tables)))
+    recent = cost_sale_lines(join_sale_lines(lines.where(is_recent), tables, increment=True))
+    added = add_missing_sales(star, recent)
 
     stored = star.mart("fact_sales").selectExpr(PARTITION, "subtotal", "gross_margin", "false AS added")
     return (

@@ -21,7 +21,7 @@ PERIODS = ["2026-01", "2026-02", "2026-05"]
 TEXTS = ["", " ", "Bo", "bo", "Bo ", "NÃºÃ±ez", "MÃ¼ller Ã\x91", "Ã", "é", "a,'b\"\t\n\\", "🪑" * 51, "x" * 40_000]
 ID_NUMBERS = ["007", "07", "7", "", " 7", "0042", "0043", "0044", "0045", "0046", "0047", "0048"]
 ORDER_NUMBERS = ["OP-2026-001", "OP-2026-101", "OP-2026-011", "op-2026-001", "OP-2026-00OP-2026-00", "N" * 51, ""]
-PRODUCTS = ["Chair", "chair", "Table", "Cómoda", "Stool", "Shelf", "Bed", "Desk"]
+PRODUCTS = ["Chair", "chair", "Table", "Sillón", "Stool", "Shelf", "Bed", "Desk"]
 ENTITIES = {
     "customer_type": ["Retail", "Wholesale", "Retail"],
     "sale_type": ["Credit", "Cash", "credit", "Credit"],

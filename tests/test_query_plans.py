@@ -8,8 +8,9 @@ import pytest
 from tallywright import dashboards, reports
 from tallywright.catalog import jobs
 from tallywright.semantic import summarize
-from tallywright.session import settings
+from tallywright.session import settings, small_table
 from tallywright.sources.tables import Tables
+from tallywright.warehouse.facts import join_sale_lines
 from tallywright.warehouse.star import LiveStar, StoredStar
 from tests.building import MASTERS, SHEET
 from tests.running import plan_of, rows
@@ -51,6 +52,13 @@ def test_a_year_filter_reaches_the_scan_of_the_headers(spark, source):
     assert "GreaterThanOrEqual(sale_date,2026-01-01)" in scan
 
 
+def test_an_increment_of_lines_reads_only_its_own_range_of_headers(spark, source):
+    tables = Tables(spark, source)
+    lines = small_table(spark, [(1, 700, 1), (2, 750, 1)], "line_id long, sale_id long, product_id long")
+    (scan,) = scans_of(plan_of(join_sale_lines(lines, tables, "left", increment=True)), "sale_header")
+    assert "GreaterThanOrEqual(sale_id,700), LessThanOrEqual(sale_id,750)" in scan
+
+
 def test_a_month_filter_prunes_partitions_of_a_stored_fact(spark, source, store):
     marts = StoredStar(spark, store)
     marts.replace("fact_sales", LiveStar(Tables(spark, source)).mart("fact_sales"))
