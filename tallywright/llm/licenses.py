@@ -5,7 +5,7 @@ diagonal. A word that is added or left out moves the rest of the passage to a ne
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,9 +74,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_wor
         raise ValueError(f"Templates may have {MAX_TEMPLATE_WORDS} words together; scan for a part of them at a time.")
 
     schema = "number int, label string, length int, min_similarity double, template_at int, words array<string>"
-    hashes = [F.when(F.size("words") == size, F.xxhash64(*[F.get("words", n) for n in range(size)])) for size in sizes]
     grams = small_table(spark, rows, schema).select(
-        F.coalesce(*hashes).alias("hash"),
+        _gram_hash(F.size("words"), [F.get("words", n) for n in range(gram_words)], sizes).alias("hash"),
         F.struct("number", "label", "length", "min_similarity").alias("template"),
         "template_at",
         F.concat_ws(" ", "words").alias("template_gram"),
@@ -98,8 +97,13 @@ def _rolling_grams(texts: DataFrame, sizes: list[int]) -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         F.arrays_zip(*shifted).alias("grams"),
     ).select(*_DOCUMENT, F.posexplode_outer("grams").alias("at", "gram"))
-    hashes = [F.when(F.col("size") == size, F.xxhash64(*[f"gram.word_{n}" for n in range(size)])) for size in sizes]
-    return grams.withColumn("size", F.explode(F.lit(sizes))).withColumn("hash", F.coalesce(*hashes))
+    gram_hash = _gram_hash(F.col("size"), [F.col(f"gram.word_{n}") for n in range(sizes[-1])], sizes)
+    return grams.withColumn("size", F.explode(F.lit(sizes))).withColumn("hash", gram_hash)
+
+
+def _gram_hash(size: Column, words: list[Column], sizes: Iterable[int]) -> Column:
+    """The hash of so many ``words``. It includes the size, or a gram cut off by a text's end would pass as shorter."""
+    return F.coalesce(*[F.when(size == k, F.xxhash64(F.lit(k), *words[:k])) for k in sizes])
 
 
 def _merged(diagonals: DataFrame, max_drift: int) -> DataFrame:
