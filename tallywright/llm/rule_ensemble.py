@@ -68,10 +68,10 @@ def fit_rule_ensemble(
     Without examples of both labels there are no rules, and the smoothed share of label 1 is the probability.
     """
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-    rules = _tree_paths(features, labels, prior, n_trees, depth, seed) if 0 < labels.sum() < len(labels) else []
-    # Of rules that divide the examples alike, the shortest is the most likely to hold beyond them.
+    margins = _tree_paths(features, labels, prior, n_trees, depth, seed) if 0 < labels.sum() < len(labels) else {}
+    # Of rules that divide the examples alike, a short one with wide margins is the most likely to hold beyond them.
     different: dict[bytes, tuple[Rule, np.ndarray]] = {}
-    for rule in sorted(rules, key=len):
+    for rule in sorted(margins, key=lambda rule: (len(rule), -margins[rule])):
         holds = _holds(rule, features)
         different.setdefault(np.packbits(holds ^ holds[0]).tobytes(), (rule, holds))
     if not different:
@@ -91,11 +91,11 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 def _tree_paths(
     features: dict[str, np.ndarray], labels: np.ndarray, prior: float, n_trees: int, depth: int, seed: int
-) -> list[Rule]:
-    """The path to every node of gradient-boosted trees. Trees see different features, from half of them to all."""
+) -> dict[Rule, float]:
+    """The path to every node of gradient-boosted trees, with its narrowest margin. Trees see half to all features."""
     random = np.random.default_rng(seed)
     ascending = {name: np.argsort(values, kind="stable") for name, values in features.items()}
-    log_odds, paths = np.full(len(labels), prior), []
+    log_odds, paths = np.full(len(labels), prior), {}
     for _ in range(n_trees):
         predicted = _sigmoid(log_odds)
         residual, curvature = labels - predicted, predicted * (1 - predicted)
@@ -108,25 +108,26 @@ def _tree_paths(
             for name in names if len(path) < depth else ():
                 rows = ascending[name][inside[ascending[name]]]
                 splits.append((*_best_split(features[name][rows], residual[rows], curvature[rows]), name))
-            gain, threshold, name = max(splits, default=(0.0, 0.0, ""))
-            if gain <= 1e-9:
+            gain, margin, threshold, name = max(splits, default=(0.0, 0.0, 0.0, ""))
+            if gain <= 0:
                 log_odds[inside] += _LEARNING_RATE * residual[inside].sum() / (curvature[inside].sum() + 1)
                 continue
             for condition in (Condition(name, above, threshold) for above in (True, False)):
-                paths.append((*path, condition))
-                nodes.append((paths[-1], inside & condition.of(features)))
+                paths[(*path, condition)] = min(margin, paths.get(path, 1.0))
+                nodes.append(((*path, condition), inside & condition.of(features)))
     return paths
 
 
-def _best_split(values: np.ndarray, residual: np.ndarray, curvature: np.ndarray) -> tuple[float, float]:
-    """The gain of the best split of ascending values, and a threshold in the middle of its gap."""
+def _best_split(values: np.ndarray, residual: np.ndarray, curvature: np.ndarray) -> tuple[float, float, float]:
+    """The gain of the best split of ascending values, its gap's share of their range, and the middle of that gap."""
     gaps = np.flatnonzero(np.diff(values))
     if not len(gaps):
-        return 0.0, 0.0
+        return 0.0, 0.0, 0.0
     slope, bend = np.cumsum(residual), np.cumsum(curvature)
     gains = slope[gaps] ** 2 / (bend[gaps] + 1) + (slope[-1] - slope[gaps]) ** 2 / (bend[-1] - bend[gaps] + 1)
-    best = gaps[gains.argmax()]
-    return float(gains.max() - slope[-1] ** 2 / (bend[-1] + 1)), float(values[best : best + 2].mean())
+    below, above = values[gaps[gains.argmax()] :][:2].tolist()
+    gain = round(float(gains.max() - slope[-1] ** 2 / (bend[-1] + 1)), 9)
+    return gain, (above - below) / float(values[-1] - values[0]), (below + above) / 2
 
 
 def _lasso_logistic(columns: Sequence[np.ndarray], labels: np.ndarray, penalty: float) -> np.ndarray:
