@@ -47,8 +47,8 @@ def find_contamination(
     """
     if window_words < 1:
         raise ValueError("A window has at least one word.")
-    items = benchmark.select(F.col(item_id_col).alias("item_id"), _windows(item_text_col, window_words).alias("windows"))
-    item_windows = cut_lineage(items.select("item_id", F.inline_outer("windows")).where("width IS NOT NULL").distinct())
+    items = benchmark.select(F.col(item_id_col).alias("item_id"), _windows(item_text_col, window_words).alias("own"))
+    item_windows = cut_lineage(items.select("item_id", F.inline_outer("own")).where("width IS NOT NULL").distinct())
     widths = sorted(row.width for row in item_windows.select("width").distinct().collect()) or [window_words]
     known = BloomFilter.of(item_windows, F.col("fingerprint"), bits_per_key=256)
 
@@ -56,7 +56,7 @@ def find_contamination(
     scanned = cut_lineage(scanned.select("doc_id", "scan.*", F.monotonically_increasing_id().alias("row")))
     seeds = scanned.select("row", F.inline("seeds"))
     found = _spans_and_items(_extended(join_spread(seeds, item_windows, ["fingerprint", "width"], "row", "inner")))
-    lists = [F.coalesce(name, F.array().cast(found.schema[name].dataType)).alias(name) for name in ("spans", "item_ids")]
+    lists = [F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")]
     return scanned.drop("seeds").join(found, "row", "left").select("doc_id", "n_words", *lists)
 
 

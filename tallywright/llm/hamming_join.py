@@ -40,7 +40,8 @@ def spanning_links(
         raise ValueError("The distance and the intact blocks must fit into 64 bits, and a task must take two rows.")
     node = F.col("fingerprint").bitwiseAND(F.col("mask"))
     masks = F.lit(_root_masks(max_distance, intact_blocks)).cast("array<long>")
-    members = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).withColumns({"low": node, "high": node})
+    roots = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
+    members = roots.withColumns({"low": node, "high": node})
 
     ready = []
     while True:
@@ -53,8 +54,8 @@ def spanning_links(
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, firsts in _whole_pairs(batches):
-            roots = keys[close_groups(keys.view(np.uint64), firsts, max_distance)]
-            yield pa.record_batch({"one": keys[keys != roots], "other": roots[keys != roots]})
+            leaders = keys[close_groups(keys.view(np.uint64), firsts, max_distance)]
+            yield pa.record_batch({"one": keys[keys != leaders], "other": leaders[keys != leaders]})
 
     dealt = union_all([*ready, members]).repartition(*_NODE_PAIR).sortWithinPartitions(*_NODE_PAIR, "fingerprint")
     return dealt.mapInArrow(walk, "one long, other long")
@@ -134,7 +135,8 @@ def _build_tries(keys: np.ndarray, firsts: np.ndarray) -> tuple[_Tries, list[np.
         branching.append(count + np.flatnonzero(inner))
         count += len(first)
         middle = by_gap[over(np.maximum, gap_rank, first[inner], last[inner])]
-        first, last = np.column_stack([first[inner], middle + 1]).ravel(), np.column_stack([middle, last[inner]]).ravel()
+        first = np.column_stack([first[inner], middle + 1]).ravel()
+        last = np.column_stack([middle, last[inner]]).ravel()
     return _Tries(*map(np.concatenate, zip(*levels))), branching
 
 

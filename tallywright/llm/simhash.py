@@ -56,7 +56,7 @@ def near_duplicates(
     ids each get their own result; a group with only null ids has a null ``component_id``. Other columns are ignored,
     and an empty table gives no rows.
     """
-    rows = cut_lineage(docs.select(F.col(id_col).alias("doc_id"), simhash(text_col, shingle_words).alias("fingerprint")))
+    rows = cut_lineage(docs.select(id_col, simhash(text_col, shingle_words)).toDF("doc_id", "fingerprint"))
     distinct = cut_lineage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
     roots = connected_components(spanning_links(distinct, max_distance, intact_blocks, max_task_rows))
 
