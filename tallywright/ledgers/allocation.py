@@ -1,43 +1,46 @@
 """Giving each receipt, whole, to its customer's oldest open debt.
 
 What a receipt pays beyond that debt is lost, not carried on. So where a receipt goes depends on every
-receipt before it, and running totals cannot say: each customer's rows have to be walked in order.
+receipt before it, and running totals alone cannot say: each customer's rows have to be taken in order.
 
-Customers are walked side by side. One with more rows than a page is walked a page at a time, with only its
-place in the queue of debts passed on, so no task ever has more than about two pages of one customer.
+All customers are taken side by side, a page of receipts at a time. A receipt touches one debt at most, so a page of
+receipts only needs a page of the oldest debts, and no task has more than that of one customer.
 """
 
-import heapq
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywright.functions.dates import month_index
 from tallywright.functions.money import money
+from tallywright.ledgers.debt_queue import PAID_SCHEMA, pay_queues
 from tallywright.operators.joins import join_lookup, union_all
 from tallywright.operators.ordered import slice_in_order, with_earlier
 from tallywright.session import cut_lineage
 from tallywright.sources.folder import TableFolder
 
-PAGE_ROWS = 250_000
+# A task needs about 400 MB for a full page of receipts and one of debts.
+PAGE_ROWS = 2_000_000
 
 
 def allocate(debts: DataFrame, receipts: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
     """Return (receipt_id, debt_id, applied, balance_after) for each receipt that finds an open debt.
 
     Both inputs are (id, customer_id, date, amount, turn), with amounts above 0. Turns are taken one after
-    the other; a debt can be paid from its own turn on. Within a turn, receipts go by date and id. A receipt
-    never pays a debt from a later month than its own.
+    the other; a debt can be paid from its own turn on, and up to its ``last_turn`` if it has one. Within a turn,
+    receipts go by date and id. A receipt never pays a debt from a later month than its own.
     """
-    rows = cut_lineage(union_all([_rows(debts, False), _rows(receipts, True)]))
-    busy = cut_lineage(rows.groupBy("customer_id").count().where(F.col("count") > page_rows))
-    if busy.isEmpty():
-        walked = [_walk(rows)]
-    else:
-        walked = [_walk(join_lookup(rows, busy, "customer_id", "left_anti"))]
-        walked += _walk_turn_by_turn(join_lookup(rows, busy, "customer_id", "left_semi"), page_rows)
-    return union_all(walked).select(
+    scratch = TableFolder(debts.sparkSession, None, "allocation")
+    rows, pages = cut_lineage(union_all([_rows(debts, False), _rows(receipts, True)])), []
+    while True:
+        placed = cut_lineage(_with_places(rows))
+        pages.append(_pay(placed.where(F.col("place") < page_rows).select(*rows.columns)))
+        later = placed.where(F.col("is_receipt") & (F.col("place") >= page_rows))
+        if later.isEmpty():
+            break
+        pages[-1] = cut_lineage(pages[-1])
+        left = union_all([later, _still_owed(placed, later, pages[-1])]).select(*rows.columns)
+        rows = scratch.replace(f"after_page_{len(pages)}", left)
+    return union_all(pages).select(
         "receipt_id", "debt_id", money("applied * 0.01").alias("applied"), money("owed * 0.01").alias("balance_after")
     )
 
@@ -47,85 +50,31 @@ def _rows(given: DataFrame, is_receipt: bool) -> DataFrame:
         "id",
         "customer_id",
         "turn",
+        (F.col("last_turn") if "last_turn" in given.columns else F.lit(None)).cast("string").alias("last_turn"),
         F.lit(is_receipt).alias("is_receipt"),
         F.unix_date("date").alias("day"),
         month_index("date").alias("month"),
         F.expr("CAST(amount * 100 AS BIGINT) AS cents"),
-        F.expr("0L AS place"),
     )
 
 
-def _walk(rows: DataFrame) -> DataFrame:
-    """Stream each customer's rows in order: debts join a queue, oldest first, and receipts pay its head."""
-    inputs = ["customer_id", "is_receipt", "day", "id", "month", "cents", "place"]
-    outputs = ["customer_id", "receipt_id", "debt_id", "place", "applied", "owed"]
-
-    # Nested, so that it is shipped by value and executors need not have this package.
-    def walk(batches):
-        customer, queue = None, []
-        for batch in batches:
-            paid = []
-            for customer_id, is_receipt, day, row_id, month, cents, place in zip(*batch.to_pydict().values()):
-                if customer_id != customer:
-                    customer, queue = customer_id, []
-                if not is_receipt:
-                    heapq.heappush(queue, (month, day, row_id, place, cents))
-                elif queue and queue[0][0] <= month:
-                    *_, debt_id, debt_place, owed = debt = heapq.heappop(queue)
-                    applied = min(cents, owed)
-                    paid.append((customer_id, row_id, debt_id, debt_place, applied, owed - applied))
-                    if owed > applied:
-                        heapq.heappush(queue, (*debt[:-1], owed - applied))
-            if paid:
-                yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*paid)], names=outputs)
-
-    ordered = rows.repartition("customer_id").sortWithinPartitions("customer_id", "turn", "is_receipt", "day", "id")
-    return ordered.select(*inputs).mapInArrow(walk, ", ".join(f"{name} long" for name in outputs))
-
-
-def _walk_turn_by_turn(rows: DataFrame, page_rows: int) -> list[DataFrame]:
-    """A debt that joins in a later turn may be older than others, so the queue is lined up anew each turn."""
-    rows = cut_lineage(rows)
-    debts, receipts = rows.where("NOT is_receipt"), rows.where("is_receipt")
-    walked: list[DataFrame] = []
-    for (turn,) in sorted(receipts.select("turn").distinct().collect()):
-        if walked:
-            left = walked[-1].groupBy(F.col("debt_id").alias("id")).agg(F.min("owed").alias("owed"))
-            debts = debts.join(left, "id", "left").withColumn("cents", F.coalesce("owed", "cents"))
-            debts = cut_lineage(debts.where("cents > 0").drop("owed"))
-        in_turn = union_all([debts.where(F.col("turn") <= turn), receipts.where(F.col("turn") == turn)])
-        walked.append(_walk_page_by_page(in_turn, page_rows))
-    return walked
-
-
-def _walk_page_by_page(rows: DataFrame, page_rows: int) -> DataFrame:
-    """A receipt touches one debt at most, so a page of receipts only needs the next page of debts."""
-    scratch = TableFolder(rows.sparkSession, None, "allocation")
-    keys, order = ["customer_id", "is_receipt"], ["day", "id"]
-    placed = with_earlier(slice_in_order(rows, keys, order), keys, order, sums={"place": F.lit(1)})
-    paged = placed.withColumn("page", F.expr(f"place DIV {page_rows}")).hint("rebalance", "page")
-    paged = scratch.replace("pages", paged, partition_by="page")
-    debts, receipts = paged.where("NOT is_receipt"), paged.where("is_receipt")
-
-    # Per customer: the place of the debt that was paid last, and what it still owes.
-    cursors = cut_lineage(
-        receipts.groupBy("customer_id")
-        .agg(F.max("page").alias("last_page"))
-        .selectExpr("*", "named_struct('place', -1L, 'owed', 0L) AS at")
-    )
-    for page in range(cursors.agg(F.max("last_page")).first()[0] + 1):
-        cursors = cursors.where(F.col("last_page") >= page)
-        ahead = cursors.selectExpr(f"explode(array(at.place, at.place + {page_rows})) AS place")
-        pages_ahead = [row[0] for row in ahead.selectExpr(f"place DIV {page_rows}").distinct().collect()]
-        queue = (
-            join_lookup(debts.where(F.col("page").isin(pages_ahead)), cursors, "customer_id", skewed=False)
-            .where(f"place BETWEEN at.place AND at.place + {page_rows}")
-            .withColumn("cents", F.expr("IF(place = at.place, at.owed, cents)"))
-            .where("cents > 0")
-        )
-        paid = cut_lineage(_walk(union_all([queue, receipts.where(F.col("page") == page)])))
-        scratch.append("paid", paid)
-        moved = paid.groupBy("customer_id").agg(F.expr("max_by((place, owed), (place, -owed)) AS reached"))
-        cursors = cursors.join(moved, "customer_id", "left")
-        cursors = cut_lineage(cursors.selectExpr("customer_id", "last_page", "coalesce(reached, at) AS at"))
-    return scratch.read("paid", paid.schema)
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Add the number of receipts before each receipt, and of debts that surely have to be paid before each debt.
+
+    Those are the older debts of the same turn that never lapse.
+    """
+    keys, order = ["customer_id", "is_receipt", "queue"], ["turn", "day", "id"]
+    queued = rows.withColumn("queue", F.expr("IF(is_receipt, '', turn)"))
+    return with_earlier(slice_in_order(queued, keys, order), keys, order, {"place": F.expr("int(last_turn IS NULL)")})
+
+
+def _pay(page: DataFrame) -> DataFrame:
+    ordered = page.repartition("customer_id").sortWithinPartitions("customer_id", "day", "id")
+    return ordered.drop("day").mapInArrow(pay_queues, PAID_SCHEMA)
+
+
+def _still_owed(rows: DataFrame, receipts: DataFrame, paid: DataFrame) -> DataFrame:
+    """What remains, after ``paid``, of the debts of customers who have more ``receipts``."""
+    debts = join_lookup(rows.where("NOT is_receipt"), receipts.select("customer_id").distinct(), "customer_id")
+    owed = paid.groupBy(F.col("debt_id").alias("id")).agg(F.min("owed").alias("owed"))
+    return debts.join(owed, "id", "left").withColumn("cents", F.coalesce("owed", "cents")).where("cents > 0")

@@ -11,6 +11,7 @@ from tallywright.operators.ordered import with_serial_ids
 from tallywright.sources.books import Books
 from tallywright.sources.entries import ACCEPTED, first_failure, resolve_master
 from tallywright.sources.folder import TableFolder
+from tallywright.sources.ids import CONSUMPTION_REFERENCE
 from tallywright.sources.tables import Tables
 
 ELEMENT_RULES = {
@@ -65,9 +66,7 @@ def post_pending_consumption(books: Books, posting_date: Day | None = None) -> D
     batches = books.read("production_batch")
     if books.holds("consumption"):
         batches = batches.join(books.read("consumption").select("batch_id").distinct(), "batch_id", "left_anti")
-    last_movement, last_consumption = books.greatest(
-        "material_movement", "movement_id", "IF(ref_table = 'consumption', ref_id, NULL)"
-    )
+    last_movement, last_consumption = books.greatest("material_movement", "movement_id", CONSUMPTION_REFERENCE)
     consumption = with_serial_ids(
         consumption_of(batches, books), "consumption_id", ["batch_id", "line_no"], after=last_consumption
     )

@@ -1,60 +1,16 @@
-"""The stock of finished goods, as its opening balance plus sums of events.
+"""Keeping the stock of finished goods in the books."""
 
-Sums do not care about order, so events may be posted in any number of runs and give the same stock.
-"""
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tallywright.defaults import REORDER_POINT
-from tallywright.operators.joins import union_all
+from tallywright.operators.stock import finished_stock, ledger_events
 from tallywright.sources.books import Books
 from tallywright.sources.tables import Tables
 
-COUNTERS = ("produced", "sold", "corrected", "returned")
-
-
-def stock_events(rows: DataFrame, counter: str) -> DataFrame:
-    """One event per row that adds its ``quantity`` to one of its product's ``COUNTERS``."""
-    counters = [f"CAST({'quantity' if name == counter else 'NULL'} AS BIGINT) AS {name}" for name in COUNTERS]
-    return rows.selectExpr("product_id", *counters)
-
 
 def stock_history(tables: Tables) -> DataFrame:
     """The events of all batches, all sale lines with or without a header, and all recorded returns."""
-    ledgers = {"production_batch": "produced", "sale_detail": "sold"}
-    if tables.holds("sale_return"):
-        ledgers["sale_return"] = "returned"
-    return union_all(stock_events(tables.read(name), counter) for name, counter in ledgers.items())
-
-
-def sum_events(events: DataFrame) -> DataFrame:
-    """One event per product that stands for all of its events."""
-    return events.groupBy("product_id").agg(*[F.expr(f"sum({name}) AS {name}") for name in COUNTERS])
-
-
-def finished_stock(products: DataFrame, events: DataFrame) -> DataFrame:
-    """Each product's stock after ``events``. It may be negative.
-
-    ``produced`` is null without a batch. ``available`` is null for a product whose stock is not tracked:
-    one that has neither an opening balance nor a batch.
-    """
-    return products.join(sum_events(events), "product_id", "left").selectExpr(
-        "product_id",
-        "product_name",
-        "available AS opening",
-        "produced",
-        *[f"zeroifnull({name}) AS {name}" for name in COUNTERS[1:]],
-        """coalesce(available + produced, available, produced)
-           - zeroifnull(sold) + zeroifnull(corrected) + zeroifnull(returned) AS available""",
-        "zeroifnull(reserved) AS reserved",
-        f"coalesce(reorder_point, {REORDER_POINT}) AS reorder_point",
-    )
-
-
-def stock_alert(stock: str, threshold: str) -> Column:
-    """'OUT' at exactly 0, otherwise 'LOW' at or below the threshold, which includes negative stock."""
-    return F.expr(f"CASE WHEN {stock} = 0 THEN 'OUT' WHEN {stock} <= {threshold} THEN 'LOW' ELSE 'OK' END")
+    names = ["production_batch", "sale_detail", *filter(tables.holds, ["sale_return"])]
+    return ledger_events({name: tables.read(name) for name in names})
 
 
 def keep_finished_stock(books: Books) -> None:
@@ -66,5 +22,5 @@ def keep_finished_stock(books: Books) -> None:
 def post_stock_events(books: Books, events: DataFrame) -> None:
     """Bring 'product_stock' up to date, if the books keep it."""
     if books.holds("product_stock"):
-        so_far = books.read("product_stock").select("product_id", *COUNTERS)
-        books.replace("product_stock", finished_stock(books.read("product"), union_all([so_far, events])))
+        so_far = ledger_events({}, books.read("product_stock"))
+        books.replace("product_stock", finished_stock(books.read("product"), so_far.unionByName(events)))

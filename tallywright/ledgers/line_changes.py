@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywright.ledgers.finished_stock import stock_events
 from tallywright.operators.joins import join_lookup
+from tallywright.operators.stock import stock_events
 from tallywright.operators.versions import last_given
 from tallywright.session import cut_lineage
 from tallywright.sources.books import Books
@@ -26,10 +26,10 @@ def _with_first(entries: DataFrame, key: str, condition: str, name: str) -> Data
     return join_lookup(entries, firsts, key, "left")
 
 
-def check_cancellations(books: Books, entries: DataFrame) -> DataFrame:
-    """Accept the first request to cancel a sale, unless the books have opened a receivable for it."""
+def check_cancellations(books: Books, entries: DataFrame, keep_billed_sales: bool = False) -> DataFrame:
+    """Accept the first request to cancel a sale. With ``keep_billed_sales``, not if it has a receivable."""
     sales = books.read("sale_header").select("sale_id", "load_period")
-    if books.holds("receivable"):
+    if keep_billed_sales:
         sales = sales.join(books.read("receivable").selectExpr("sale_id", "true AS billed"), "sale_id", "left")
     else:
         sales = sales.withColumn("billed", F.lit(False))

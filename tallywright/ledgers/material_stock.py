@@ -1,42 +1,10 @@
-"""The stock of materials, as its opening balance plus the ledger of movements."""
+"""Keeping the stock of materials in the books."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallywright.functions.money import money, money_or_zero
+from tallywright.operators.stock import material_flows, material_stock
 from tallywright.sources.books import Books
 
-FLOW_COLUMNS = ("material_id", "received", "consumed", "last_movement_date")
-
-
-def material_flows(movements: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
-    """What each material received and consumed, on top of the flows ``so_far``.
-
-    Only movements of type exactly 'in' or 'out' count; adjustments do not change the stock.
-    """
-    flows = movements.where("movement_type IN ('in', 'out')").selectExpr(
-        "material_id",
-        "IF(movement_type = 'in', quantity, NULL) AS received",
-        "IF(movement_type = 'out', quantity, NULL) AS consumed",
-        "movement_date AS last_movement_date",
-    )
-    if so_far is not None:
-        flows = flows.union(so_far.select(*FLOW_COLUMNS))
-    return flows.groupBy("material_id").agg(
-        F.expr("sum(received) AS received"),
-        F.expr("sum(consumed) AS consumed"),
-        F.expr("max(last_movement_date) AS last_movement_date"),
-    )
-
-
-def material_stock(materials: DataFrame, flows: DataFrame) -> DataFrame:
-    """``materials`` with their flows, and with ``stock`` moved on from its opening value. It may be negative."""
-    return (
-        materials.join(flows, "material_id", "left")
-        .withColumns({flow: money_or_zero(flow) for flow in ("received", "consumed")})
-        .withColumn("stock", money("zeroifnull(stock) + received - consumed"))
-    )
-
 
 def post_movements(books: Books, movements: DataFrame) -> None:
     """Append movements to the material ledger and bring 'material_stock' up to date."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywright.functions.money import money_or_zero
 from tallywright.ledgers.allocation import PAGE_ROWS, allocate
+from tallywright.ledgers.line_changes import cancelled_sales
 from tallywright.ledgers.receivables import all_payments, all_receivables, post_payments, settle
 from tallywright.operators.joins import join_lookup
 from tallywright.session import cut_lineage
@@ -25,20 +26,28 @@ RECEIPT_RULES = {
 
 
 def check_receipts(
-    books: Books, entries: DataFrame, receivables: DataFrame, monthly: bool = False, page_rows: int = PAGE_ROWS
+    books: Books,
+    entries: DataFrame,
+    receivables: DataFrame,
+    cancellations: DataFrame | None = None,
+    page_rows: int = PAGE_ROWS,
 ) -> DataFrame:
     """Find the receivable that each receipt pays.
 
-    With ``monthly``, receipts are taken load by load, and only see the receivables loaded by then.
+    With the checked ``cancellations`` of the same loads, receipts are taken load by load. They then only see the
+    receivables that were loaded by then and that no earlier load has cancelled.
     """
     receipts = cut_lineage(resolve_customer(entries, books))
     valid = receipts.where("amount > 0 AND customer_id IS NOT NULL")
     of_payers = join_lookup(receivables, valid.select("customer_id").distinct(), "customer_id", "left_semi")
     debts = settle(of_payers, all_payments(books)).where("balance > 0")
 
-    turn = "coalesce(load_period, '') AS turn" if monthly else "'' AS turn"
+    turn, last_turn = "'' AS turn", "string(NULL) AS last_turn"
+    if cancellations is not None:
+        debts = join_lookup(debts, cancelled_sales(cancellations), "sale_id", "left", skewed=False)
+        turn, last_turn = "coalesce(load_period, '') AS turn", "cancelled_in AS last_turn"
     allocated = allocate(
-        debts.selectExpr("sale_id AS id", "customer_id", "issue_date AS date", "balance AS amount", turn),
+        debts.selectExpr("sale_id AS id", "customer_id", "issue_date AS date", "balance AS amount", turn, last_turn),
         valid.selectExpr("entry_id AS id", "customer_id", "entry_date AS date", "amount", turn),
         page_rows,
     ).withColumnsRenamed({"receipt_id": "entry_id", "debt_id": "sale_id"})

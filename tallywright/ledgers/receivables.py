@@ -48,10 +48,13 @@ def all_receivables(tables: Tables) -> DataFrame:
 
 
 def all_payments(tables: Tables) -> DataFrame:
-    """The cash movements that pay a credit sale, each once and whatever its flow, and all allocated receipts."""
+    """The cash movements that pay a credit sale, each once and whatever its flow, and all allocated receipts.
+
+    The tills do not know the ids that loads give out, so a movement that names one does not mean that sale.
+    """
     at_tills = (
         tables.read("cash_movement")
-        .where(IS_PAYMENT)
+        .where(F.expr(IS_PAYMENT) & ~tables.was_given_out("sale_header", F.col("ref_id")))
         .select("cash_id", F.expr("ref_id AS sale_id"), "amount", utc_date("moved_at").alias("paid_on"))
         .distinct()
     )
@@ -115,15 +118,26 @@ def open_receivables(
     )
 
 
+def unmatched_payments(tables: Tables, receivables: DataFrame) -> DataFrame:
+    """The payments at the tills that pay none of ``receivables``, each once."""
+    known = receivables.where(~tables.was_given_out("sale_header", F.col("sale_id"))).selectExpr("sale_id AS ref_id")
+    return join_lookup(tables.read("cash_movement").where(IS_PAYMENT), known, "ref_id", "left_anti").distinct()
+
+
 def post_payments(books: Books) -> None:
     """Settle the receivables in the books, and set aside the payments that refer to none of them."""
     receivables = books.read("receivable")
-    known = receivables.selectExpr("sale_id AS ref_id")
-    unmatched = join_lookup(books.read("cash_movement").where(IS_PAYMENT), known, "ref_id", "left_anti")
-    books.replace("unmatched_payments", unmatched.distinct())
+    books.replace("unmatched_payments", unmatched_payments(books, receivables))
     books.replace("receivable", settle(receivables, all_payments(books)))
 
 
+def void_receivables(books: Books, cancelled: DataFrame) -> None:
+    """Void what was billed for some sales, and set aside what was paid on it so that it can be refunded."""
+    books.void("payment", cancelled.select("sale_id"))
+    if books.void("receivable", cancelled.select("sale_id")) is not None:
+        books.replace("unmatched_payments", unmatched_payments(books, books.read("receivable")))
+
+
 def apply_payments(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store each credit sale's receivable with what has been paid on it, its balance and its status.
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywright.ledgers.finished_stock import post_stock_events, stock_events
+from tallywright.ledgers.finished_stock import post_stock_events
 from tallywright.ledgers.line_changes import cancelled_sales
 from tallywright.operators.joins import join_lookup
+from tallywright.operators.stock import stock_events
 from tallywright.operators.versions import last_given
 from tallywright.session import cut_lineage
 from tallywright.sources.books import Books
@@ -90,6 +91,12 @@ def post_returns(books: Books, checked: DataFrame) -> None:
     record_outcomes(books, checked, "return")
 
 
+def reverse_returns(books: Books, deleted_lines: DataFrame) -> None:
+    """Void the returns of lines that are deleted. A deletion restocks the whole line, which they must not add to."""
+    if (voided := books.void("sale_return", deleted_lines.select("line_id"))) is not None:
+        post_stock_events(books, stock_events(voided.withColumn("quantity", -F.col("quantity")), "returned"))
+
+
 def match_returns(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find the sale line behind each pending return request, store the matches and quarantine the rest.
 

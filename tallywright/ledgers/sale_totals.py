@@ -10,36 +10,26 @@ from tallywright.sources.books import Books
 from tallywright.warehouse.staging import staged
 
 
-def stale_totals(sales: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``sales`` whose stored total is not the sum of their ``lines``, which is 0 without any."""
+def refresh_totals(books: Books, sales: DataFrame | None = None) -> DataFrame:
+    """Give some stored header rows, or all, the sum of their lines as their total, and return those that were stale."""
+    lines = staged(books, "stg_sale_lines")
+    if sales is None:
+        sales = books.read("sale_header")
+    else:
+        lines = join_lookup(lines, sales.select("sale_id"), "sale_id", "left_semi")
     sums = lines.groupBy("sale_id").agg(F.sum("subtotal").alias("amount"), F.count("*").alias("line_count"))
-    return (
-        sales.join(sums, "sale_id", "left")
-        .select(
-            "sale_id",
-            money("total").alias("old_total"),
-            money_or_zero("amount").alias("new_total"),
-            money("zeroifnull(amount) - total").alias("difference"),
-            F.zeroifnull("line_count").alias("line_count"),
-        )
-        .where("difference != 0")
+    summed = sales.join(sums, "sale_id", "left").withColumn("new_total", money_or_zero("amount"))
+    stale = cut_lineage(summed.where("new_total != total"))
+    books.revise("sale_header", stale, stale.withColumn("total", F.col("new_total")))
+    return stale.select(
+        "sale_id",
+        money("total").alias("old_total"),
+        "new_total",
+        money("new_total - total").alias("difference"),
+        F.zeroifnull("line_count").alias("line_count"),
     )
 
 
-def refresh_totals(books: Books, sale_ids: DataFrame | None = None) -> DataFrame:
-    """Recompute the totals of some or all sales in the books, and return those that were stale."""
-    sales, lines = books.read("sale_header"), staged(books, "stg_sale_lines")
-    if sale_ids is None:
-        stale = stale_totals(sales, lines)
-    else:
-        wanted = sale_ids.select("sale_id").distinct()
-        stale = stale_totals(*(join_lookup(rows, wanted, "sale_id", "left_semi") for rows in (sales, lines)))
-    stale = cut_lineage(stale)
-    patched = join_lookup(sales, stale.select("sale_id", "new_total"), "sale_id", "left", skewed=False)
-    books.replace("sale_header", patched.withColumn("total", F.coalesce("new_total", "total")))
-    return stale
-
-
 def recompute_sale_totals(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store every sale with the sum of its lines as its total, and list those whose total was stale."""
     books = Books(spark, source_dir, store_dir)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.defaults import REORDER_POINT
-from tallywright.ledgers.finished_stock import finished_stock, keep_finished_stock, stock_history
+from tallywright.ledgers.finished_stock import keep_finished_stock, stock_history
 from tallywright.ledgers.line_changes import CORRECTION_KINDS, check_corrections, correction_stock_events
 from tallywright.ledgers.returns import check_returns, post_returns
+from tallywright.operators.stock import finished_stock
 from tallywright.sources.books import Books
 from tallywright.sources.entries import pending_entries
 from tallywright.sources.folder import TableFolder

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.functions.money import line_amount
-from tallywright.ledgers.finished_stock import post_stock_events, stock_events
+from tallywright.ledgers.finished_stock import post_stock_events
 from tallywright.ledgers.line_changes import (
     CORRECTION_KINDS,
     cancelled_sales,
@@ -13,58 +13,87 @@ from tallywright.ledgers.line_changes import (
     correction_stock_events,
     net_corrections,
 )
+from tallywright.ledgers.receivables import void_receivables
+from tallywright.ledgers.returns import reverse_returns
+from tallywright.ledgers.sale_totals import refresh_totals
 from tallywright.operators.joins import join_lookup
+from tallywright.operators.stock import stock_events
+from tallywright.session import cut_lineage
 from tallywright.sources.books import Books
 from tallywright.sources.entries import pending_entries, record_outcomes
 
 
+def _changing_sales(books: Books, sale_ids: DataFrame) -> DataFrame:
+    """The headers of sales that are about to change. They are noted in 'changed_sale', for the marts to follow."""
+    wanted = sale_ids.select("sale_id").distinct()
+    sales = cut_lineage(join_lookup(books.read("sale_header"), wanted, "sale_id", "left_semi", skewed=False))
+    books.append("changed_sale", sales.selectExpr("*", "total AS old_total", f"{books.journal.run} AS changed_in_run"))
+    return sales
+
+
 def post_corrections(books: Books, checked: DataFrame) -> None:
-    """Rewrite the sale lines with the net effect of the accepted corrections, and keep the stock right."""
-    is_corrected = F.col("deleted").isNotNull()
-    merged = (
-        join_lookup(books.read("sale_detail"), net_corrections(checked), "line_id", "left", skewed=False)
-        .where("deleted IS NOT TRUE")
+    """Give the sale lines the net effect of the accepted corrections, and keep totals, returns and stock right."""
+    lines = cut_lineage(join_lookup(books.read("sale_detail"), net_corrections(checked), "line_id", skewed=False))
+    updated = (
+        lines.where("NOT deleted")
         .withColumns({name: F.coalesce(f"new_{name}", name) for name in ("product_id", "quantity", "unit_price")})
-        .withColumn("subtotal", F.when(is_corrected, line_amount()).otherwise(F.col("subtotal")))
-        .withColumn("corrected", is_corrected | F.expr("corrected IS TRUE"))
+        .withColumns({"subtotal": line_amount(), "corrected": F.lit(True)})
     )
-    books.reduce_to("sale_detail", merged)
+    books.revise("sale_detail", lines, updated)
+    refresh_totals(books, _changing_sales(books, lines))
     post_stock_events(books, correction_stock_events(checked))
+    reverse_returns(books, lines.where("deleted"))
     record_outcomes(books, checked, "line_update")
 
 
+def apply_pending_corrections(books: Books) -> None:
+    """Check and post the corrections that no run has dealt with. With none, nothing changes."""
+    entries = pending_entries(books, *CORRECTION_KINDS)
+    if not entries.isEmpty():
+        post_corrections(books, cut_lineage(check_corrections(books, entries)))
+
+
 def merge_line_corrections(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the pending updates and deletions into the stored sale lines, and return all remaining lines.
 
     Each field takes its last non-null update, an updated line gets a fresh subtotal, and a deleted line stays
-    deleted. Entries that find no line are quarantined. Headers follow with ``recompute_sale_totals``.
+    deleted. Their headers' totals follow in the same run. Entries that find no line are quarantined.
     """
     books = Books(spark, source_dir, store_dir)
-    post_corrections(books, check_corrections(books, pending_entries(books, *CORRECTION_KINDS)))
+    books.keep_copy("sale_detail")
+    apply_pending_corrections(books)
     books.commit()
-    return books.read("sale_detail").select(
-        "line_id", "sale_id", "product_id", "quantity", "unit_price", "subtotal", "corrected"
+    return books.read("sale_detail").selectExpr(
+        "line_id", "sale_id", "product_id", "quantity", "unit_price", "subtotal", "corrected IS TRUE AS corrected"
     )
 
 
 def post_cancellations(books: Books, checked: DataFrame) -> None:
-    """Remove the cancelled sales together with their lines, whose units go back to the stock."""
-    cancelled = cancelled_sales(checked)
-    sales, lines = books.read("sale_header"), books.read("sale_detail")
-    books.reduce_to("sale_header", join_lookup(sales, cancelled, "sale_id", "left_anti", skewed=False))
-    marked = join_lookup(lines, cancelled, "sale_id", "left")
-    books.reduce_to("sale_detail", marked.where("cancelled_in IS NULL"))
-    post_stock_events(books, stock_events(marked.where("cancelled_in IS NOT NULL"), "corrected"))
+    """Remove the cancelled sales with their lines, returns and receivables. Their units go back to the stock."""
+    sales = _changing_sales(books, cancelled_sales(checked))
+    lines = cut_lineage(join_lookup(books.read("sale_detail"), sales.select("sale_id"), "sale_id", "left_semi"))
+    books.revise("sale_header", sales)
+    books.revise("sale_detail", lines)
+    post_stock_events(books, stock_events(lines, "corrected"))
+    reverse_returns(books, lines)
+    void_receivables(books, sales)
     record_outcomes(books, checked, "sale_delete")
 
 
-def cancel_sales_cascade(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+def cancel_sales_cascade(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, keep_billed_sales: bool = False
+) -> DataFrame:
     """Delete the sales that pending entries cancel, together with their lines. Both tables change at once.
 
+    Their returns, receivables and allocated payments move to the 'voided_' ledgers, and what was paid for them at
+    the tills to 'unmatched_payments'. With ``keep_billed_sales``, a sale that has a receivable stays instead.
     Returns what is left per sale id in either table. Lines that never had a header are not touched.
     """
     books = Books(spark, source_dir, store_dir)
-    post_cancellations(books, check_cancellations(books, pending_entries(books, "sale_delete")))
+    books.keep_copy("sale_header", "sale_detail")
+    entries = pending_entries(books, "sale_delete")
+    if not entries.isEmpty():
+        post_cancellations(books, check_cancellations(books, entries, keep_billed_sales))
     books.commit()
     lines = books.read("sale_detail").groupBy("sale_id").agg(F.count("*").alias("n"), F.sum("quantity").alias("units"))
     return books.read("sale_header").join(lines, "sale_id", "full").selectExpr(

@@ -20,6 +20,7 @@ from tallywright.sources.entries import (
     resolve_user,
     with_new_ids,
 )
+from tallywright.sources.ids import PURCHASE_REFERENCE
 
 PURCHASE_RULES = {
     "unknown supplier": "supplier_id IS NOT NULL",
@@ -38,9 +39,7 @@ def check_purchases(books: Books, entries: DataFrame) -> DataFrame:
 
 def post_purchases(books: Books, checked: DataFrame) -> DataFrame:
     """Add the accepted purchases, each with an 'in' movement that refers back to it. Returns the movements."""
-    last_movement, last_referred_to = books.greatest(
-        "material_movement", "movement_id", "IF(ref_table = 'purchase', ref_id, NULL)"
-    )
+    last_movement, last_referred_to = books.greatest("material_movement", "movement_id", PURCHASE_REFERENCE)
     last_purchase = max(books.last_id("material_purchase"), last_referred_to)
     purchases = checked.where(ACCEPTED).withColumns(
         {"purchase_id": F.col("serial") + last_purchase, "purchase_date": F.col("entry_date"), "total": line_amount()}

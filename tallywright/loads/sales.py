@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallywright.defaults import RUN_TIME
 from tallywright.functions.money import line_amount, money_or_zero
-from tallywright.ledgers.finished_stock import post_stock_events, stock_events
+from tallywright.ledgers.finished_stock import post_stock_events
 from tallywright.ledgers.receivables import open_missing_receivables
 from tallywright.operators.ordered import with_serial_ids
+from tallywright.operators.stock import stock_events
 from tallywright.sources.books import Books
 from tallywright.sources.entries import (
     ACCEPTED,

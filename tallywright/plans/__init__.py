@@ -2,9 +2,12 @@
 
 from tallywright.plans.bootstrap import datamart_bootstrap
 from tallywright.plans.checkup import load_checkup
+from tallywright.plans.corrections import post_sale_corrections
 from tallywright.plans.history import history_year_reload
 from tallywright.plans.monthly_load import period_load
+from tallywright.plans.publishing import sql_catalog_publish
 from tallywright.plans.reporting import report_refresh
+from tallywright.plans.sync import warehouse_sync
 from tallywright.plans.warehouse import warehouse_build
 
 __all__ = [
@@ -12,6 +15,9 @@ __all__ = [
     "history_year_reload",
     "load_checkup",
     "period_load",
+    "post_sale_corrections",
     "report_refresh",
+    "sql_catalog_publish",
     "warehouse_build",
+    "warehouse_sync",
 ]

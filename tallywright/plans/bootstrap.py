@@ -1,6 +1,6 @@
 """Building the books and the marts from nothing but the delivered tables and the load entries."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,6 @@ from tallywright.ledgers.line_changes import CORRECTION_KINDS, check_cancellatio
 from tallywright.ledgers.receipts import check_receipts, post_receipts
 from tallywright.ledgers.receivables import open_missing_receivables, post_customer_balances
 from tallywright.ledgers.returns import check_returns, post_returns
-from tallywright.ledgers.sale_totals import refresh_totals
 from tallywright.loads.cleaning import remapped_order_number
 from tallywright.loads.corrections import post_cancellations, post_corrections
 from tallywright.loads.customers import check_customers, post_customers
@@ -30,7 +29,7 @@ from tallywright.plans.monthly_load import (
     TRANSACTION_TABLES,
     TRANSACTIONS,
     Step,
-    delivered_periods,
+    due_periods,
     in_runs,
     load_side_by_side,
 )
@@ -38,22 +37,23 @@ from tallywright.plans.warehouse import build_and_verify
 from tallywright.quality.audit import audit_books
 from tallywright.session import cut_lineage, side_by_side, store_root
 from tallywright.sources.books import Books
-from tallywright.sources.entries import ACCEPTED, pending_entries, record_outcomes
+from tallywright.sources.entries import pending_entries, record_outcomes
 from tallywright.sources.folder import TableFolder
+from tallywright.sources.journal import Journal
+from tallywright.sources.schemas import ENTRY_FIELDS
 
 MASTERS = {"customer": Step(check_customers, post_customers), "order": Step(check_orders, post_orders)}
 PATCHES = {"order_patch": Step(check_order_patches, post_order_patches)}
 
 
 def open_books(books: Books) -> None:
-    """Forget all earlier runs, and work out the balances that the delivered tables imply."""
-    books.journal.clear()
+    """Work out the balances that the delivered tables imply."""
     keep_finished_stock(books)
     open_missing_receivables(books, books.read("sale_header"))
-    books.commit(bootstrap="under way", applied_months=[])
+    books.commit(bootstrap="under way")
 
 
-def apply_months(books: Books, months: Sequence[str]) -> None:
+def apply_months(books: Books, months: Sequence[str], keep_billed_sales: bool = False) -> None:
     """Apply all entries of some consecutive months, with every ledger effect.
 
     Within a month, customers and orders come first, then the transactions, then whatever amends or settles
@@ -68,34 +68,33 @@ def apply_months(books: Books, months: Sequence[str]) -> None:
 
     load_side_by_side(books, MASTERS, entries)
     load_side_by_side(books, PATCHES | TRANSACTIONS, entries)
-    books.journal.flush()
+    books.flush()
 
     cash_entries = books.read("load_entry").where(F.col("kind").isin(*CASH_KINDS))
-    cash_entries = cash_entries.where(F.col("load_period") <= max(months, default=""))
-    (corrections, cancellations, returns), receipts, sessions = side_by_side(
+    cash_entries = cash_entries.where(F.col("load_period") <= books.journal.progress["last_month"])
+    cancellations = cut_lineage(check_cancellations(books, entries("sale_delete"), keep_billed_sales))
+
+    def check_amendments() -> tuple[DataFrame, DataFrame]:
+        checked = cut_lineage(check_corrections(books, entries(*CORRECTION_KINDS), cancellations))
+        return checked, check_returns(books, entries("return"), checked, cancellations)
+
+    (corrections, returns), receipts, sessions = side_by_side(
         books.spark,
-        lambda: _check_amendments(books, entries),
-        lambda: check_receipts(books, entries("receipt"), books.read("receivable"), monthly=True),
+        check_amendments,
+        lambda: check_receipts(books, entries("receipt"), books.read("receivable"), cancellations),
         lambda: carry_forward(with_flows(cash_sessions(cash_entries), books.read("cash_movement"))),
     )
     post_pending_consumption(books)
     post_receipts(books, receipts)
     post_sessions(books, sessions)
     record_outcomes(books, check_cash_entries(entries(*CASH_KINDS), cash_entries), "cash_open")
+    # Returns are posted before the deletions of later months, which reverse them.
+    post_returns(books, returns)
     post_corrections(books, corrections)
     post_cancellations(books, cancellations)
-    post_returns(books, returns)
-    books.journal.flush()
-
-    refresh_totals(books, corrections.where(ACCEPTED))
-    post_customer_balances(books, books.read("receivable"))
     books.keep_copy("customer_feed", *TRANSACTION_TABLES)
-
-
-def _check_amendments(books: Books, entries: Callable[..., DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    cancellations = cut_lineage(check_cancellations(books, entries("sale_delete")))
-    corrections = cut_lineage(check_corrections(books, entries(*CORRECTION_KINDS), cancellations))
-    return corrections, cancellations, check_returns(books, entries("return"), corrections, cancellations)
+    books.flush()
+    post_customer_balances(books, books.read("receivable"))
 
 
 def datamart_bootstrap(
@@ -104,30 +103,28 @@ def datamart_bootstrap(
     store_dir: str | None = None,
     months_per_run: int | None = None,
     run_time: datetime | str = RUN_TIME,
+    keep_billed_sales: bool = False,
 ) -> DataFrame:
     """Reset the books, apply every load entry month by month, rebuild the marts and verify the result.
 
     Progress is committed after every ``months_per_run`` months; by default all months share one run. A job
-    that was stopped goes on from its last commit, while one that follows a finished job starts over.
+    that was stopped goes on from its last commit, while one that follows a finished job starts over. With
+    ``keep_billed_sales``, entries that cancel a sale with a receivable are rejected.
 
     Returns the audit: one row per check, with the figure expected and the figure found. The job fails unless
     they all agree. The mart tests and the reconciliation also show faults of the delivered data, so they fail
     nothing and go to the store's 'quality' layer.
     """
     store_dir = store_root(spark, store_dir)
-    books = Books(spark, source_dir, store_dir, run_time)
-    if books.journal.progress.get("bootstrap") != "under way":
-        open_books(books)
-
-    applied = books.journal.progress["applied_months"]
-    runs = in_runs([month for month in delivered_periods(books) if month not in applied], months_per_run)
-    if not runs and not books.holds("entry_log"):
-        # Even without any entries, one run is needed to post what the delivered tables leave pending.
-        runs = [[]]
-    for months in runs:
-        apply_months(books, months)
-        applied = applied + months
-        books.commit(applied_months=applied)
+    resuming = Journal(spark, store_dir, "books").progress.get("bootstrap") == "under way"
+    books = Books(spark, source_dir, store_dir, run_time, reset=not resuming)
+    open_books(books)
+
+    # Even without any entries, one run is needed to post what the delivered tables leave pending.
+    for months in in_runs(due_periods(books, F.col("kind").isin(*ENTRY_FIELDS)), months_per_run) or [[]]:
+        books.journal.progress["last_month"] = max([books.journal.progress.get("last_month", ""), *months])
+        apply_months(books, months, keep_billed_sales)
+        books.commit()
 
     marts = build_and_verify(books, store_dir)
     audit = TableFolder(spark, store_dir, "quality").replace("audit", audit_books(books, marts))

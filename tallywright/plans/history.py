@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.operators.joins import join_lookup, union_all
-from tallywright.session import concurrently
+from tallywright.session import concurrently, cut_lineage
 from tallywright.sources.folder import TableFolder
+from tallywright.sources.journal import Journal
 from tallywright.sources.schemas import SOURCE_SCHEMAS, TEXT, extend
 from tallywright.sources.tables import Tables
 
@@ -57,13 +58,42 @@ def _filed_by_year(tables: Tables, name: str, year: int | None = None) -> DataFr
 
 
 def reload_year(history: TableFolder, tables: Tables, name: str, year: int) -> None:
-    """Replace the partitions of a stored table that belong to ``year``. No other partition is touched."""
+    """Replace the partitions of a stored table that belong to ``year``, and take its rows out of the others."""
     rows = _filed_by_year(tables, name, year)
     labels = {f"y{year:04d}", *history.partitions(name, YEARS, f"*y{year:04d}*")}
     if name == "cash_movement":
         labels |= {row[0] for row in _session_years(tables, year).select(YEARS).distinct().collect()}
     for label in labels:
         history.replace_partition(name, rows, YEARS, label)
+    _drop_refiled_rows(history, name, year)
+
+
+def _stored(history: TableFolder, name: str) -> DataFrame:
+    return history.read(name, extend(SOURCE_SCHEMAS[name], years=TEXT))
+
+
+def _drop_refiled_rows(history: TableFolder, name: str, year: int) -> None:
+    """Remove the old copy of rows that have come to belong to ``year``, such as lines whose header was late.
+
+    The rows that stay in those partitions exist nowhere else. So they are saved before a partition is overwritten,
+    and a run that finds them saved finishes that work first.
+    """
+    journal, key = Journal(history.spark, history.store, f"history_moves/{name}"), SOURCE_SCHEMAS[name][0].name
+
+    def write_back() -> None:
+        if labels := journal.progress.get("unwritten"):
+            for label in labels:
+                history.replace_partition(name, journal.read("staying"), YEARS, label)
+            journal.commit(unwritten=[])
+
+    write_back()
+    stored = _stored(history, name)
+    others, reloaded = stored.where(~_is_of(year)), stored.where(_is_of(year)).select(key)
+    refiled = cut_lineage(others.select(key, YEARS).join(reloaded, key, "left_semi"))
+    if labels := [row[0] for row in refiled.select(YEARS).distinct().collect()]:
+        journal.replace("staying", others.where(F.col(YEARS).isin(labels)).join(refiled, key, "left_anti"))
+        journal.commit(unwritten=labels)
+        write_back()
 
 
 def history_year_reload(
@@ -81,7 +111,7 @@ def history_year_reload(
         if not history.holds(name):
             history.replace(name, _filed_by_year(tables, name), partition_by=YEARS)
         reload_year(history, tables, name, year)
-        return history.read(name, extend(SOURCE_SCHEMAS[name], years=TEXT)).select(
+        return _stored(history, name).select(
             F.lit(name).alias("table_name"),
             F.count_if(~_is_of(year)).alias("kept"),
             F.count_if(_is_of(year)).alias("reloaded"),

@@ -5,7 +5,7 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.arguments import listed
@@ -17,7 +17,7 @@ from tallywright.loads.purchases import check_purchases, post_purchases
 from tallywright.loads.sales import check_sales, post_sales
 from tallywright.session import concurrently
 from tallywright.sources.books import Books
-from tallywright.sources.entries import pending_entries
+from tallywright.sources.entries import pending_entries, without_logged
 
 
 class Step(NamedTuple):
@@ -51,9 +51,10 @@ def load_side_by_side(books: Books, steps: Mapping[str, Step], entries: Callable
         step.post(books, checked[kind])
 
 
-def delivered_periods(books: Books) -> list[str]:
-    """The load periods that have entries, oldest first."""
-    return sorted(row[0] for row in books.read("load_entry").select("load_period").distinct().collect())
+def due_periods(books: Books, in_scope: Column) -> list[str]:
+    """The load periods with entries in scope that no run has dealt with, oldest first."""
+    entries = books.read("load_entry").select("entry_id", "load_period", "kind").distinct()
+    return sorted(row[0] for row in without_logged(books, entries, in_scope).select("load_period").distinct().collect())
 
 
 def in_runs(periods: Sequence[str], per_run: int | None) -> list[list[str]]:
@@ -74,22 +75,24 @@ def period_load(
 
     Valid entries are appended to stored copies of the operational tables, with their effects on stock, the
     material ledger and receivables; the others are quarantined. Each run takes ``periods_per_run`` periods,
-    by default all, and commits everything at once with the list of finished periods, which later runs skip.
-    Returns the entries loaded and rejected per period and kind.
+    by default all, and commits everything at once with the list of finished periods. Later runs skip those,
+    unless more entries have been delivered for them. Returns the entries loaded and rejected per period and kind.
     """
     books = Books(spark, source_dir, store_dir, run_time)
-    periods = delivered_periods(books) if periods is None else listed(periods)
+    in_scope = F.col("kind").isin(*TRANSACTIONS)
+    if periods is not None:
+        in_scope &= F.col("load_period").isin(listed(periods))
     finished = books.journal.progress.get("finished_periods", [])
-    for due in in_runs(sorted(set(periods) - set(finished)), periods_per_run):
+    for due in in_runs(due_periods(books, in_scope), periods_per_run):
         books.keep_copy(*TRANSACTION_TABLES)
         load_side_by_side(books, TRANSACTIONS, partial(pending_entries, books, periods=due))
         keep_finished_stock(books)
-        finished = sorted(finished + due)
+        finished = sorted({*finished, *due})
         books.commit(finished_periods=finished)
 
     return (
         books.read("entry_log")
-        .where(F.col("load_period").isin(periods) & F.col("kind").isin(*TRANSACTIONS))
+        .where(in_scope)
         .groupBy("load_period", "kind")
         .agg(
             F.expr("count(*) AS entries"),

@@ -1,5 +1,7 @@
 """Data tests, rule checks and reconciliation."""
 
+from tallywright.quality.ledger_links import check_ledgers
+from tallywright.quality.master_data import check_master_data
 from tallywright.quality.operational import (
     check_constraints,
     check_relationships,
@@ -12,6 +14,8 @@ from tallywright.quality.suites import mart_test_suite, staging_test_suite
 
 __all__ = [
     "check_constraints",
+    "check_ledgers",
+    "check_master_data",
     "check_oversell",
     "check_relationships",
     "check_required_fields",

@@ -31,6 +31,8 @@ def audit_books(books: Books, star: Star) -> DataFrame:
     def of_known(table: str, members: DataFrame) -> DataFrame:
         return join_lookup(read(table), members, members.columns[0], "left_semi")
 
+    sales, lines = read("sale_header").select("sale_id"), read("sale_detail").select("line_id")
+    active = "int(status = 'active')"
     net_movement = "CASE movement_type WHEN 'in' THEN quantity WHEN 'out' THEN -quantity END"
     paid = join_lookup(all_payments(books), read("receivable").select("sale_id"), "sale_id", "left_semi")
     checks = [
@@ -56,6 +58,9 @@ def audit_books(books: Books, star: Star) -> DataFrame:
         _compare("'movements in the marts'", (read("material_movement"), "1"), (star.mart("fact_inventory"), "1")),
         _compare("'expenses in the marts'", (read("expense"), "amount"), (star.mart("fact_expenses"), "amount")),
         _compare("'customers in the marts'", (read("customer"), "1"), (star.mart("dim_customer"), "1")),
+        _compare("'active customers in the marts'", (read("customer"), active), (star.mart("dim_customer"), active)),
+        _compare("'returns whose line exists'", (read("sale_return"), "1"), (of_known("sale_return", lines), "1")),
+        _compare("'receivables whose sale exists'", (read("receivable"), "1"), (of_known("receivable", sales), "1")),
     ]
     return (
         union_all(checks)

@@ -29,7 +29,7 @@ def reconcile(tables: Tables, star: Star) -> DataFrame:
     sums = []
     for subject, ((table, day, amount), (fact, fact_amount)) in SUBJECTS.items():
         sums.append(monthly(tables.read(table), subject, day, amount, "source_total"))
-        sums.append(monthly(star.rows_to_total(fact, ()), subject, "date", fact_amount, "mart_total"))
+        sums.append(monthly(star.mart(fact), subject, "date", fact_amount, "mart_total"))
     periods = union_all(sums).withColumn("period_key", F.explode(F.array(F.lit("all"), period_key())))
     even_if_empty = small_table(tables.spark, [(name, "all") for name in SUBJECTS], "subject string, period_key string")
     return (

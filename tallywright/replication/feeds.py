@@ -1,49 +1,48 @@
 """Syncing a change feed into a table that holds the latest version of each key."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.operators.versions import latest_per_key
 from tallywright.sources.journal import Journal
 from tallywright.sources.tables import Tables
 
-DELIVERED_AT = "unix_micros(_metadata.file_modification_time)"
-
 
 def merge_versions(journal: Journal, name: str, versions: DataFrame, key: str, cursor: str) -> None:
     """Upsert ``versions`` into a table. The greatest cursor wins, so order and repeats do not matter."""
     journal.upsert(name, versions, key, lambda rows: latest_per_key(rows, key, cursor))
 
 
-def sync_feed(journal: Journal, name: str, feed: DataFrame, key: str, cursor: str, runs: int) -> None:
-    """Merge what is new in a file ``feed`` in up to ``runs`` runs of about equal size, saving progress after each.
+def unsynced_files(journal: Journal, tables: Tables, feed: str) -> dict[str, list[int]]:
+    """The ``delivered_files`` of a feed that are new or have changed since the journal noted its ``files``."""
+    synced = journal.progress.get("files", {})
+    return {file: stamp for file, stamp in tables.delivered_files(feed).items() if synced.get(file) != stamp}
 
-    New are the rows beyond the saved cursor position. Since versions arrive out of order, so are the rows
-    behind it in files that were delivered after the last run.
-    """
 
-    def at(position: str | None) -> Column:
-        return F.lit(position).cast(feed.schema[cursor].dataType)
+def sync_feed(journal: Journal, name: str, tables: Tables, feed: str, key: str, cursor: str, runs: int) -> None:
+    """Merge the files of a ``feed`` that have not been read, in up to ``runs`` runs of about equal size.
+
+    Versions arrive out of order and files keep their old times when they are moved, so neither the cursor nor a time
+    says what is new. The cursor only cuts the backlog into runs, and marks how far a stopped job has got with it.
+    """
+    backlog = unsynced_files(journal, tables, feed)
+    if not backlog and journal.holds(name):
+        return
+    rows = tables.read_files(feed, backlog)
 
-    def unsynced() -> DataFrame:
-        rows = feed.selectExpr("*", f"{DELIVERED_AT} AS _delivered")
-        if journal.progress.get("position") is None:
-            return rows
-        is_beyond = F.col(cursor) > at(journal.progress["position"])
-        is_late = ~is_beyond & (F.col("_delivered") > journal.progress["delivered"])
-        # Two scans rather than one OR: the first skips row groups, and the second skips whole files.
-        return rows.where(is_beyond).union(rows.where(is_late))
+    def beyond(position: str | None) -> DataFrame:
+        return rows if position is None else rows.where(F.col(cursor) > F.lit(position).cast(cursor_type))
 
+    cursor_type = rows.schema[cursor].dataType
+    reached = journal.progress["position"] if journal.progress.get("backlog") == backlog else None
     ends = [*(F.percentile_approx(cursor, run / runs) for run in range(1, runs)), F.max(cursor)]
-    onward = [F.greatest(end, at(journal.progress.get("position"))).cast("string") for end in ends]
-    newest, *positions = unsynced().agg(F.max("_delivered"), *onward).first()
-    if newest is None and journal.holds(name):
-        return
-    delivered = max(newest or 0, journal.progress.get("delivered", 0))
-    for position in dict.fromkeys(positions):
-        share = unsynced().where(F.col(cursor) <= at(position)).drop("_delivered")
-        merge_versions(journal, name, share, key, cursor)
-        journal.commit(position=position, delivered=delivered)
+    *cuts, last = dict.fromkeys(beyond(reached).agg(*[end.cast("string") for end in ends]).first())
+    for cut in cuts:
+        merge_versions(journal, name, beyond(reached).where(F.col(cursor) <= F.lit(cut).cast(cursor_type)), key, cursor)
+        journal.commit(backlog=backlog, position=cut)
+        reached = cut
+    merge_versions(journal, name, beyond(reached), key, cursor)
+    journal.commit(backlog=None, position=last, files=journal.progress.get("files", {}) | backlog)
 
 
 def replicate_incremental_dedup(
@@ -58,8 +57,8 @@ def replicate_incremental_dedup(
     """Sync a change feed into a stored table with the latest version of each ``key``, and return that table.
 
     The backlog is worked off in ``runs`` runs. A job that was stopped goes on after its last finished run,
-    and a later job only takes what has arrived since.
+    and a later job only reads the files that have arrived since.
     """
     journal = Journal(spark, store_dir, f"{feed}_sync")
-    sync_feed(journal, "current", Tables(spark, source_dir).read(feed), key, cursor, runs)
+    sync_feed(journal, "current", Tables(spark, source_dir), feed, key, cursor, runs)
     return journal.read("current")

@@ -1,5 +1,6 @@
 """Day-to-day reports, read straight from the operational tables."""
 
+from tallywright.reports.production import production_order_variance
 from tallywright.reports.receivables import receivables_aging, receivables_month_end
 from tallywright.reports.sales import monthly_summary, sales_by_product, sales_detail_report
 from tallywright.reports.stock import (
@@ -15,6 +16,7 @@ __all__ = [
     "material_stock_alerts",
     "monthly_summary",
     "product_stock_alerts",
+    "production_order_variance",
     "receivables_aging",
     "receivables_month_end",
     "sales_by_product",

@@ -20,7 +20,7 @@ def sales_detail_report(spark: SparkSession, source: str | Tables) -> DataFrame:
         tables.members("customer_type", "entry_name AS customer_type"),
         "customer_type_id",
     )
-    sales = tables.read("sale_header").drop("notes", "created_at")
+    sales = tables.read("sale_header").select("sale_id", "sale_date", "customer_id", "sale_type_id", "total", "user_id")
     sales = join_lookup(sales, customers, "customer_id")
     lines = join_lookup(staged(tables, "stg_sale_lines"), sales, "sale_id")
     lines = join_lookup(lines, tables.read("product").select("product_id", "product_name"), "product_id")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.functions.money import money, money_or_zero
-from tallywright.ledgers.finished_stock import finished_stock, stock_alert, stock_history
-from tallywright.ledgers.material_stock import material_flows, material_stock
+from tallywright.ledgers.finished_stock import stock_history
 from tallywright.operators.joins import join_lookup
+from tallywright.operators.stock import finished_stock, material_flows, material_stock, stock_alert
 from tallywright.sources.folder import TableFolder
 from tallywright.sources.tables import Tables, open_tables
 from tallywright.warehouse.staging import staged

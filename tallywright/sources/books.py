@@ -1,11 +1,18 @@
 """The books: the delivered operational tables, with everything that jobs have loaded or posted since."""
 
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.defaults import RUN_TIME
+from tallywright.operators.joins import join_lookup, union_all
+from tallywright.operators.stock import STOCK_LEDGERS, finished_stock, ledger_events, material_flows, material_stock
+from tallywright.session import concurrently, cut_lineage, side_by_side, store_root
+from tallywright.sources import metastore
+from tallywright.sources.ids import ID_COLUMNS, DeliveryConflict, IdRegister
 from tallywright.sources.journal import Journal
 from tallywright.sources.schemas import (
     AMOUNT,
@@ -70,76 +77,208 @@ BOOK_SCHEMAS = SOURCE_SCHEMAS | {
     "sale_return": table(
         **ORIGIN, sale_id=ID, line_id=ID, product_id=ID, return_date=DATE, quantity=INT, refund=AMOUNT
     ),
+    "changed_sale": table(sale_id=ID, sale_date=DATE, old_total=MONEY, changed_in_run=INT),
 }
 
 
+class _Change(NamedTuple):
+    """The ids whose rows leave a table, and the rows that then join it."""
+
+    removed: DataFrame | None
+    added: DataFrame | None
+
+
 class Books(Tables):
     """Reads a table from the store once a job has changed it, and from the source until then.
 
-    The source is the opening state and is never written to. Changes show at once in ``read``, and become
-    visible to other jobs all together at ``commit``.
+    The source is never written to, and it may grow: the books know which of its files they have taken in, and
+    opening them takes in the others, with their effect on the stock. A delivery that cannot be reconciled with what
+    jobs have done since is refused with ``DeliveryConflict``. With ``reset``, all earlier runs are forgotten.
+
+    Changes show at once in ``read``, and become visible to other jobs all together at ``commit``. Copies of delivered
+    tables are stored in ranges of ids, and a change rewrites only the ranges that it touches.
     """
 
+    schemas = BOOK_SCHEMAS
+
     def __init__(
         self,
         spark: SparkSession,
         source_dir: str,
         store_dir: str | None = None,
         run_time: datetime | str = RUN_TIME,
+        reset: bool = False,
     ):
         super().__init__(spark, source_dir)
-        self.journal = Journal(spark, store_dir, "books")
+        self.store = store_root(spark, store_dir)
+        self.journal = Journal(spark, self.store, "books")
+        if reset:
+            self.journal.clear()
         self.now = F.lit(run_time).cast("timestamp")
+        self._ids = IdRegister(self.journal.progress.setdefault("ids", {}))
+        self._file_sizes: dict[str, dict[str, int]] = {}
+        self._changes: dict[str, list[_Change]] = {}
+        self._take_in_deliveries()
 
     def holds(self, name: str) -> bool:
         """Whether the store has the whole table."""
-        return self.journal.holds(name)
+        return self.journal.holds(name) or name in self._changes
+
+    def was_given_out(self, name: str, row_id: Column) -> Column:
+        """Whether a load has given this id to a row of a table."""
+        return self._ids.was_given_out(name, row_id)
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now. A ledger that nothing has been posted to is empty."""
-        if self.holds(name):
-            return self.journal.read(name)
+        if self.journal.holds(name):
+            return self._changed(name, self.journal.read(name))
         if name not in SOURCE_SCHEMAS:
             return self.spark.read.schema(BOOK_SCHEMAS[name]).parquet()
-        delivered = self._delivered(name, BOOK_SCHEMAS[name])
-        added = _additions(name)
-        return delivered.unionByName(self.journal.read(added)) if self.holds(added) else delivered
+        added = [self.journal.read(_additions(name))] if self.holds(_additions(name)) else []
+        return self._changed(name, union_all([self._delivered(name), *added]))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. Its delivered rows stay in the source unless ``keep_copy`` is called."""
-        if name in SOURCE_SCHEMAS:
-            stamped = rows.withColumns({"created_at": self.now, "updated_at": self.now})
-            self.journal.append(name if self.holds(name) else _additions(name), _conform(name, stamped))
-        else:
+        if name not in SOURCE_SCHEMAS:
             self.journal.append(name, _conform(name, rows))
+            return
+        loaded = _conform(name, rows.withColumns({"created_at": self.now, "updated_at": self.now}))
+        self._ids.note_loaded(name, loaded)
+        if self.holds(name):
+            self._changes.setdefault(name, []).append(_Change(None, loaded))
+        else:
+            self.journal.append(_additions(name), loaded)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Give a table new content."""
-        self.journal.replace(name, _conform(name, rows))
+        if name in SOURCE_SCHEMAS:
+            self.revise(name, self.read(name), rows)
+        else:
+            self.journal.replace(name, _conform(name, rows))
 
-    def reduce_to(self, name: str, remaining: DataFrame) -> None:
-        """Replace a table by what remains of it after deletions. The deleted ids are never given out again."""
-        self.journal.progress[f"last_{name}_id"] = self.last_id(name)
-        self.replace(name, remaining)
+    def revise(self, name: str, old: DataFrame, new: DataFrame | None = None) -> None:
+        """In a delivered table, put ``new`` rows, or none, in place of those with the ids of ``old``."""
+        if name in ID_COLUMNS:
+            # The greatest ids are noted while their rows are there, so that they are never given out again.
+            self.greatest(name)
+        change = _Change(old.select(_key_of(name)), None if new is None else _conform(name, new))
+        self._changes.setdefault(name, []).append(change)
+
+    def void(self, name: str, keys: DataFrame) -> DataFrame | None:
+        """Move a ledger's rows that have one of the distinct ``keys`` to 'voided_<name>'. Returns them, if any."""
+        if not self.holds(name):
+            return None
+        voided = cut_lineage(join_lookup(self.read(name), keys, keys.columns, "left_semi"))
+        if voided.isEmpty():
+            return None
+        self.append(f"voided_{name}", voided)
+        self.replace(name, join_lookup(self.read(name), keys, keys.columns, "left_anti"))
+        return voided
 
     def keep_copy(self, *names: str) -> None:
-        """Have the store hold these tables whole, so that they no longer depend on the source."""
+        """Have the store hold these tables whole."""
         for name in names:
             if not self.holds(name):
-                self.journal.replace(name, self.read(name))
+                self._changes[name] = []
 
     def greatest(self, name: str, *columns: str) -> list[int]:
-        """The greatest value of each of some id columns, or 0 where there is none."""
-        return list(self.read(name).agg(*[F.expr(f"zeroifnull(max({column}))") for column in columns]).first())
+        """The greatest value that each of some ``ID_COLUMNS`` has or has had, or 0 where there is none."""
+        found = self._ids.greatest(name, partial(self.read, name))
+        return [found[column] or 0 for column in columns]
 
     def last_id(self, name: str) -> int:
         """The greatest id that a table has or has had, or 0 if there is none."""
-        (present,) = self.greatest(name, BOOK_SCHEMAS[name][0].name)
-        return max(present, self.journal.progress.get(f"last_{name}_id", present))
+        return self.greatest(name, _key_of(name))[0]
+
+    def flush(self) -> None:
+        """Write the changes so far, so that later steps read them instead of computing them again."""
+        side_by_side(self.spark, self.journal.flush, *[partial(self._store, name) for name in self._changes])
+        self._changes = {}
 
     def commit(self, **progress) -> None:
         """Store all changes since the last commit, or none of them."""
-        self.journal.commit(**progress)
+        self.flush()
+        deliveries = {name: self._sizes_of(name) for name in self._scans if name != "load_entry"}
+        self.journal.commit(deliveries=deliveries, **progress)
+        if metastore.is_published(self.spark, self.store):
+            self.point_views()
+
+    def point_views(self) -> None:
+        """Have the SQL views of the books show the tables as they were last committed."""
+
+        def point(name: str) -> None:
+            if name in SOURCE_SCHEMAS and not self.journal.holds(name):
+                places = {self.root: [self.path(name)], self.journal.root: self.journal.folders(_additions(name))}
+            else:
+                places = {self.journal.root: self.journal.folders(name)}
+            metastore.point_view(self.spark, name, BOOK_SCHEMAS[name], places)
+
+        concurrently(self.spark, point, BOOK_SCHEMAS)
+
+    def _changed(self, name: str, rows: DataFrame) -> DataFrame:
+        for removed, added in self._changes.get(name, []):
+            if removed is not None:
+                rows = join_lookup(rows, removed, _key_of(name), "left_anti", skewed=False)
+            if added is not None:
+                rows = rows.unionByName(added)
+        return rows
+
+    def _store(self, name: str) -> None:
+        key = _key_of(name)
+        if not self.journal.holds(name):
+            self.journal.upsert(name, self.read(name), key, lambda rows: rows)
+            return
+        # The journal is only shown the ids that change, and hands back the stored rows of their ranges.
+        touched = union_all(rows.select(key) for change in self._changes[name] for rows in change if rows is not None)
+        self.journal.upsert(
+            name,
+            touched.withColumn("_touched", F.lit(True)),
+            key,
+            lambda rows: self._changed(name, rows.where("_touched IS NULL").drop("_touched")),
+        )
+
+    def _sizes_of(self, name: str) -> dict[str, int]:
+        # Times of change are left out, so that a source may be copied or restored.
+        if name not in self._file_sizes:
+            self._file_sizes[name] = {file: size for file, (size, _) in self.delivered_files(name).items()}
+        return self._file_sizes[name]
+
+    def _take_in_deliveries(self) -> None:
+        arrived, any_rewritten = {}, False
+        for name, taken in self.journal.progress.get("deliveries", {}).items():
+            present = self._sizes_of(name)
+            if present == taken:
+                continue
+            rewritten = not taken.items() <= present.items()
+            if rewritten and self.holds(name) and name in ID_COLUMNS:
+                raise DeliveryConflict(f"Files of {name} have changed or gone since the books copied them.")
+            arrived[name] = self.read_files(name, [file for file, _ in present.items() - taken.items()])
+            self._ids.admit_delivered(name, arrived[name])
+            if rewritten and self.holds(name):
+                self.replace(name, self._delivered(name))
+            elif self.holds(name):
+                self._changes[name] = [_Change(None, arrived[name])]
+            any_rewritten |= rewritten
+        self._move_stock(arrived, any_rewritten)
+
+    def _move_stock(self, arrived: dict[str, DataFrame], recount: bool) -> None:
+        """Add what has ``arrived`` to the stocks that the books keep. New items call for a count from the start."""
+        if self.holds("product_stock") and arrived.keys() & {"product", *STOCK_LEDGERS}:
+            if recount or "product" in arrived:
+                events = ledger_events({name: self.read(name) for name in STOCK_LEDGERS})
+            else:
+                events = ledger_events(arrived, self.read("product_stock"))
+            self.replace("product_stock", finished_stock(self.read("product"), events))
+        if self.holds("material_stock") and arrived.keys() & {"master_entry", "material_movement"}:
+            if recount or "master_entry" in arrived:
+                flows = material_flows(self.read("material_movement"))
+            else:
+                flows = material_flows(arrived["material_movement"], self.read("material_stock"))
+            self.replace("material_stock", material_stock(self.members("material", "stock"), flows))
+
+
+def _key_of(name: str) -> str:
+    return BOOK_SCHEMAS[name][0].name
 
 
 def _additions(name: str) -> str:

@@ -29,10 +29,14 @@ def pending_entries(books: Books, *kinds: str, periods: Sequence[str] | None = N
     scope = F.col("kind").isin(*kinds)
     if periods is not None:
         scope &= F.col("load_period").isin(list(periods))
-    entries = books.entries(*kinds).where(scope)
-    if books.holds("entry_log"):
-        entries = entries.join(books.read("entry_log").where(scope), "entry_id", "left_anti")
-    return cut_lineage(entries)
+    return cut_lineage(without_logged(books, books.entries(*kinds), scope))
+
+
+def without_logged(books: Books, entries: DataFrame, scope: Column) -> DataFrame:
+    """Those ``entries`` within a ``scope`` of kinds and periods that are not in the entry log."""
+    if not books.holds("entry_log"):
+        return entries.where(scope)
+    return entries.where(scope).join(books.read("entry_log").where(scope), "entry_id", "left_anti")
 
 
 def first_failure(rules: Mapping[str, str]) -> Column:

@@ -1,8 +1,11 @@
 """Small files and listings on whatever file system Spark is configured for."""
 
+import re
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _locate(spark: SparkSession, path: str):
@@ -40,6 +43,27 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
+def behind(rows: DataFrame) -> dict[str, list[int]]:
+    """The files that ``rows`` are read from, by their ``qualified`` paths, each with its size and time of change."""
+    spark, found = rows.sparkSession, {}
+    for uri in rows.inputFiles():
+        file_system, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
+        status = file_system.getFileStatus(location)
+        found[location.toString()] = [status.getLen(), status.getModificationTime()]
+    return found
+
+
+def read_parquet(spark: SparkSession, paths: Iterable[str], schema: StructType | None = None) -> DataFrame:
+    """Scan exactly these files, even if their names look like patterns."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*map(as_pattern, paths))
+
+
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches only ``path``."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

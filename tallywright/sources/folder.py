@@ -24,7 +24,8 @@ class TableFolder:
 
     def __init__(self, spark: SparkSession, store_dir: str | None, layer: str):
         self.spark = spark
-        self.root = f"{store_root(spark, store_dir)}/{layer}"
+        self.store = store_root(spark, store_dir)
+        self.root = f"{self.store}/{layer}"
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -63,6 +64,11 @@ class TableFolder:
         partition = rows.where(rows[column] == value).drop(column)
         partition.write.mode("overwrite").parquet(f"{self._own_path(name)}/{column}={value}")
 
+    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
+        """Replace the partitions that ``rows`` have a row for, and no others."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._own_path(name), partitionBy=column)
+
     def _own_path(self, name: str) -> str:
         marker = f"{self.root}/{MARKER}"
         if not files.exists(self.spark, marker):

@@ -43,6 +43,8 @@ MOVEMENT_TYPES = ("in", "out", "adjustment")
 ORDER_STATUSES = ("planned", "in_progress", "completed", "cancelled")
 CASH_FLOWS = ("inflow", "outflow")
 EXPENSE_KINDS = ("fixed", "variable")
+CUSTOMER_STATUSES = ("active", "inactive", "delinquent")
+USER_ROLES = ("admin", "seller", "production", "accountant")
 
 # The master tables stacked in master_entry, and what other tables call their ids.
 ENTITY_KEYS = {

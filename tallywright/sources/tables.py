@@ -1,8 +1,9 @@
 """The operational tables of the business, as they are delivered."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallywright.operators.versions import latest_per_key
 from tallywright.sources import files
@@ -16,6 +17,8 @@ class SchemaMismatch(ValueError):
 class Tables:
     """A folder with one Parquet file or folder per table, named ``<table>.parquet``."""
 
+    schemas = SOURCE_SCHEMAS
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
@@ -29,15 +32,28 @@ class Tables:
         """Whether jobs have stored a table of this name. Delivered tables have nothing stored on top."""
         return False
 
+    def was_given_out(self, name: str, row_id: Column) -> Column:
+        """Whether a load has given this id to a row of a table. No load has touched delivered tables."""
+        return F.lit(False)
+
     def read(self, name: str) -> DataFrame:
         """Scan a table with its declared schema. Every read sees the files that the first one saw."""
-        return self._delivered(name, SOURCE_SCHEMAS[name])
+        return self._delivered(name)
 
-    def _delivered(self, name: str, schema: StructType) -> DataFrame:
+    def _delivered(self, name: str) -> DataFrame:
         if name not in self._scans:
-            self._scans[name] = self.spark.read.schema(schema).parquet(self.path(name))
+            self._scans.setdefault(name, self.spark.read.schema(self.schemas[name]).parquet(self.path(name)))
         return self._scans[name]
 
+    def delivered_files(self, name: str) -> dict[str, list[int]]:
+        """A table's files, by what their paths add to the table's, each with its size and time of change."""
+        table = files.qualified(self.spark, self.path(name))
+        return {path.removeprefix(table): stamp for path, stamp in files.behind(self._delivered(name)).items()}
+
+    def read_files(self, name: str, delivered: Iterable[str]) -> DataFrame:
+        """Scan some of the ``delivered_files`` of a table with its declared schema."""
+        return files.read_parquet(self.spark, [self.path(name) + file for file in delivered], self.schemas[name])
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """Follow a table's files as they arrive. Its folder may still be empty, but has to exist."""
         if not files.exists(self.spark, self.path(name)):
@@ -46,16 +62,16 @@ class Tables:
         # A file stream refuses the path of a single file, but follows a pattern that matches only that file.
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{self.root}/{{{name}}}.parquet")
 
-    def verify(self, name: str) -> None:
-        """Refuse a table with missing, extra or retyped columns, which ``read`` would pass over."""
+    def verify(self, name: str, file: str = "") -> None:
+        """Refuse a table, or a file of it, with missing, extra or retyped columns, which ``read`` would pass over."""
         # Times that are delivered without a zone are read as UTC, so they fit.
         declared, found = (
             {f"{field.name} {field.dataType.simpleString().removesuffix('_ntz')}" for field in schema}
-            for schema in (SOURCE_SCHEMAS[name], self.spark.read.parquet(self.path(name)).schema)
+            for schema in (SOURCE_SCHEMAS[name], files.read_parquet(self.spark, [self.path(name) + file]).schema)
         )
         if declared != found:
             raise SchemaMismatch(
-                f"{name} lacks {sorted(declared - found)} and has undeclared {sorted(found - declared)}."
+                f"{name}{file} lacks {sorted(declared - found)} and has undeclared {sorted(found - declared)}."
             )
 
     def members(self, entity: str, *columns: str) -> DataFrame:

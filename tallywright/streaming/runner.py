@@ -4,13 +4,12 @@ No stream here has a watermark: a ledger must take in a row however late it is.
 """
 
 from collections.abc import Callable
-from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.operators.joins import is_small, join_lookup, within_range_of
-from tallywright.session import cut_lineage, settings
+from tallywright.session import cut_lineage
 from tallywright.sources import files
 from tallywright.sources.journal import Journal
 
@@ -19,8 +18,14 @@ FILES_PER_BATCH = 1000
 # State is one row per product or material, so it must not be cut as finely as the facts are.
 STATE_PARTITIONS = 4
 
-# A stream takes its number of state partitions from the session at the moment it starts.
-_starting = Lock()
+
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session for a stream with state, which takes its number of state partitions from its session."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    return own
 
 
 def run_stream(
@@ -50,9 +55,7 @@ def run_stream(
 
     writer = stream.writeStream.outputMode("complete" if is_aggregate else "append").foreachBatch(commit_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _starting, settings(journal.spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS} if is_aggregate else {}):
-        query = writer.option("checkpointLocation", checkpoint).start()
-    query.awaitTermination()
+    writer.option("checkpointLocation", checkpoint).start().awaitTermination()
 
     if journal.run == 1:
         # No file has arrived yet, but readers should find the tables in their opening state.
@@ -61,9 +64,13 @@ def run_stream(
 
 
 def only_known(events: DataFrame, members: DataFrame) -> DataFrame:
-    """The events of known ``members``, whose first column is their id. Stray ids then cannot grow the state."""
+    """The events of known ``members``, whose first column is their id. Stray ids then cannot grow the state.
+
+    If the members are too many to broadcast, all events pass: a join would shuffle a hot id's events to one task,
+    whereas their sums can be matched afterwards.
+    """
     ids = members.select(members.columns[0])
-    return events.join(F.broadcast(ids) if is_small(ids) else ids, ids.columns, "left_semi")
+    return events.join(F.broadcast(ids), ids.columns, "left_semi") if is_small(ids) else events
 
 
 def first_deliveries(journal: Journal, name: str, batch: DataFrame, key: str) -> DataFrame:

@@ -2,11 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywright.ledgers.finished_stock import finished_stock, stock_alert, stock_events, sum_events
-from tallywright.ledgers.material_stock import material_flows, material_stock
+from tallywright.operators.stock import (
+    finished_stock,
+    material_flows,
+    material_stock,
+    stock_alert,
+    stock_events,
+    sum_events,
+)
 from tallywright.sources.journal import Journal
 from tallywright.sources.tables import Tables
-from tallywright.streaming.runner import FILES_PER_BATCH, only_known, run_stream
+from tallywright.streaming.runner import FILES_PER_BATCH, only_known, run_stream, stateful_session
 
 
 def stream_product_stock(
@@ -20,7 +26,7 @@ def stream_product_stock(
 
     A product is listed once it has an opening stock or a batch; lines that came before that still count.
     """
-    tables, journal = Tables(spark, source_dir), Journal(spark, store_dir, "product_stock_stream")
+    tables, journal = Tables(stateful_session(spark), source_dir), Journal(spark, store_dir, "product_stock_stream")
     products = tables.read("product")
     made = stock_events(tables.stream("production_batch", files_per_batch), "produced")
     sold = stock_events(tables.stream("sale_detail", files_per_batch), "sold")
@@ -42,7 +48,7 @@ def stream_material_stock(
     every: str | None = None,
 ) -> DataFrame:
     """Keep a stored table of every material's inflow, outflow and stock current from arriving movements."""
-    tables, journal = Tables(spark, source_dir), Journal(spark, store_dir, "material_stock_stream")
+    tables, journal = Tables(stateful_session(spark), source_dir), Journal(spark, store_dir, "material_stock_stream")
     materials = tables.members("material", "stock")
     movements = only_known(tables.stream("material_movement", files_per_batch), materials)
 

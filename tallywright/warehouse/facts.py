@@ -84,7 +84,7 @@ def sales_per_ticket(tables: Tables) -> DataFrame:
 
 def production(tables: Tables) -> DataFrame:
     """One row per batch, with its order's number and owner where the order exists."""
-    orders = tables.read("production_order").selectExpr("order_id", "order_number", "owner_id AS user_id")
+    orders = staged(tables, "stg_production_orders").select("order_id", "order_number", "user_id")
     return join_lookup(staged(tables, "stg_batches"), orders, "order_id", "left").select(
         "batch_id",
         date_key("batch_date").alias("date_key"),

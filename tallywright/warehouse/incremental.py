@@ -1,19 +1,23 @@
 """Keeping the stored sales fact current without rebuilding it."""
 
-from datetime import datetime, timezone
+from collections.abc import Sequence
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.functions.money import money_sum
-from tallywright.operators.joins import union_all
+from tallywright.operators.joins import join_lookup, union_all, within_range_of
 from tallywright.session import cut_lineage
+from tallywright.sources import files
 from tallywright.sources.books import Books
+from tallywright.sources.journal import Journal
+from tallywright.sources.tables import Tables
 from tallywright.warehouse.facts import PARTITION, cost_sale_lines, join_sale_lines
-from tallywright.warehouse.staging import staged
+from tallywright.warehouse.staging import fill_computed, staged
 from tallywright.warehouse.star import StoredStar
 
-LAST_FULL_BUILD = datetime(2026, 5, 1, tzinfo=timezone.utc)
+FIRST_BUILD_BEFORE = datetime(2026, 5, 1, tzinfo=timezone.utc)
 
 
 def add_missing_sales(star: StoredStar, offered: DataFrame) -> DataFrame:
@@ -22,7 +26,6 @@ def add_missing_sales(star: StoredStar, offered: DataFrame) -> DataFrame:
     Only the months and the id range of the offered rows are read. As the stored fact itself says what is
     missing, a run that stopped halfway through its write is completed by the next.
     """
-    offered = cut_lineage(offered)
     months, lowest_id = offered.agg(F.collect_set(PARTITION), F.min("sale_line_id")).first()
     if not months:
         return offered
@@ -32,23 +35,51 @@ def add_missing_sales(star: StoredStar, offered: DataFrame) -> DataFrame:
     return missing
 
 
+def rebuild_sales_months(star: StoredStar, tables: Tables, months: Sequence[date]) -> None:
+    """Build some months of the sales fact again, reading only the lines in their range of sale ids."""
+    sales = tables.read("sale_header").where(F.trunc("sale_date", "month").isin(list(months)))
+    lines = within_range_of(sales, staged(tables, "stg_sale_lines"), "sale_id")
+    rebuilt = cost_sale_lines(join_sale_lines(lines, tables)).where(F.col(PARTITION).isin(list(months)))
+    star.replace_months("fact_sales", rebuilt, months)
+
+
+def _unseen_lines(journal: Journal, lines: DataFrame, present: dict[str, list[int]]) -> DataFrame:
+    """The lines of files that no refresh has read, and those that were still waiting for their header or product."""
+    seen = journal.progress.get("files")
+    if seen is None or any(present.get(file) != stamp for file, stamp in seen.items()):
+        return lines
+    arrived = files.read_parquet(journal.spark, present.keys() - seen.keys(), Books.schemas["sale_detail"])
+    return fill_computed(arrived, "stg_sale_lines").unionByName(journal.read("waiting"))
+
+
 def fact_sales_incremental_refresh(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, since: datetime | str = LAST_FULL_BUILD
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, since: datetime | str = FIRST_BUILD_BEFORE
 ) -> DataFrame:
-    """Add the sale lines keyed in from ``since`` on to the stored sales fact, each under its sale's month.
+    """Add the sale lines that the stored sales fact lacks, each under its sale's month, whenever they were keyed in.
 
-    A store without the fact first gets a build of the older lines. Lines are only ever added, so corrections
-    and cancellations call for a rebuild. Returns the fact's lines, revenue and margin per month afterwards,
-    with the number of lines that this refresh added.
+    Only files that are new since the last refresh are read, unless others have been rewritten. A line without its
+    header or product waits for them. A store without the fact first gets a build of the lines that were not keyed in
+    from ``since`` on. Lines are only added here; ``post_sale_corrections`` follows corrections and cancellations.
+    Returns the fact's lines, revenue and margin per month afterwards, with the number of lines that this refresh added.
     """
-    tables, star = Books(spark, source_dir, store_dir), StoredStar(spark, store_dir)
+    tables = Books(spark, source_dir, store_dir)
+    star, journal = StoredStar(spark, tables.store), Journal(spark, tables.store, "fact_sales_refresh")
     lines = staged(tables, "stg_sale_lines")
-    is_recent = F.col("created_at") >= F.lit(since).cast("timestamp")
-    if not star.folder.holds("fact_sales"):
-        older = lines.where(~is_recent | F.col("created_at").isNull())
-        star.replace("fact_sales", cost_sale_lines(join_sale_lines(older, tables)))
-    recent = cost_sale_lines(join_sale_lines(lines.where(is_recent), tables, increment=True))
-    added = add_missing_sales(star, recent)
+    present = files.behind(lines)
+    if star.folder.holds("fact_sales"):
+        offered = _unseen_lines(journal, lines, present)
+    else:
+        is_recent = F.col("created_at") >= F.lit(since).cast("timestamp")
+        star.replace("fact_sales", cost_sale_lines(join_sale_lines(lines.where(~is_recent.eqNullSafe(True)), tables)))
+        built = star.mart("fact_sales").selectExpr("sale_line_id AS line_id")
+        offered = cut_lineage(join_lookup(lines, built, "line_id", "left_anti", skewed=False))
+
+    joined = cut_lineage(join_sale_lines(offered, tables, "left", increment=True))
+    is_complete = F.expr("sale_date IS NOT NULL AND standard_cost IS NOT NULL")
+    added = add_missing_sales(star, cost_sale_lines(joined.where(is_complete)))
+    if present != journal.progress.get("files") or not added.isEmpty():
+        journal.replace("waiting", joined.where(~is_complete).select(*lines.columns))
+        journal.commit(files=present)
 
     stored = star.mart("fact_sales").selectExpr(PARTITION, "subtotal", "gross_margin", "false AS added")
     return (

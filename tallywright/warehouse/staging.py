@@ -49,7 +49,18 @@ def source_rows(tables: Tables, view: str) -> DataFrame:
     if view in MASTER_VIEWS:
         entity, *columns = MASTER_VIEWS[view]
         return tables.members(entity, "entry_name AS name", *columns, "active")
-    return tables.customers() if view == "stg_customers" else tables.read(TABLE_VIEWS[view])
+    rows = _posted_customers(tables) if view == "stg_customers" else tables.read(TABLE_VIEWS[view])
+    return rows.drop("updated_at").withColumnRenamed("owner_id", "user_id") if "updated_at" in rows.columns else rows
+
+
+def _posted_customers(tables: Tables) -> DataFrame:
+    """The current customers, with the balance and status that payments have left on their current version."""
+    if not tables.holds("customer"):
+        return tables.customers()
+    version, fields = ["customer_id", "change_no"], ("balance", "status")
+    posted = tables.read("customer").select(*version, F.struct(*fields).alias("posted"))
+    joined = tables.customers().join(posted, version, "left")
+    return joined.withColumns({name: F.coalesce(f"posted.{name}", name) for name in fields}).drop("posted")
 
 
 def fill_computed(rows: DataFrame, view: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """The star schema, either computed from the operational tables or read from storage."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.session import concurrently, cut_lineage
+from tallywright.sources import metastore
 from tallywright.sources.folder import TableFolder
 from tallywright.sources.tables import Tables, open_tables
 from tallywright.warehouse import dimensions, facts
@@ -89,21 +92,40 @@ class StoredStar(Star):
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Store a mart in place of any earlier build."""
-        self._opened.pop(name, None)
         if facts.PARTITION in rows.columns:
             self.folder.replace(name, _by_month(rows), facts.PARTITION)
         else:
             self.folder.replace(name, rows)
+        self._reopen(name)
+
+    def replace_months(self, name: str, rows: DataFrame, months: Iterable[date]) -> None:
+        """Give some months of a fact new ``rows``, which may be none. Other months are not touched."""
+        rows = cut_lineage(rows)
+        self.folder.replace_partitions(name, _by_month(rows), facts.PARTITION)
+        for month in set(months) - {row[0] for row in rows.select(facts.PARTITION).distinct().collect()}:
+            self.folder.replace_partition(name, rows, facts.PARTITION, month.isoformat())
+        self._reopen(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a fact. Months that get none are not touched."""
-        self._opened.pop(name, None)
         self.folder.append(name, _by_month(rows), facts.PARTITION)
+        self._reopen(name)
 
     def rebuild(self, tables: Tables) -> None:
         """Build and store all thirteen marts. None of them reads another, so they run side by side."""
         concurrently(tables.spark, lambda name: self.replace(name, BUILDERS[name](tables)), BUILDERS)
 
+    def publish(self, name: str) -> None:
+        """Have a mart's SQL table show the files that it has now."""
+        schema = MART_SCHEMAS[name]
+        partition = facts.PARTITION if facts.PARTITION in schema.names else None
+        metastore.point_table(self.folder.spark, name, schema, self.folder.path(name), partition)
+
+    def _reopen(self, name: str) -> None:
+        self._opened.pop(name, None)
+        if metastore.is_published(self.folder.spark, self.folder.store):
+            self.publish(name)
+
 
 class SummarizedStar(Star):
     """A star whose sales are summed by day once, so that many questions can share one pass over the lines."""

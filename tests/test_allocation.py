@@ -9,7 +9,7 @@ import pytest
 from tallywright.catalog import sql_definition
 from tallywright.ledgers import allocate_receipts, apply_payments
 from tallywright.ledgers.allocation import PAGE_ROWS, allocate
-from tallywright.session import small_table
+from tallywright.session import settings, small_table
 from tallywright.sources.books import Books
 from tallywright.warehouse import dim_customer
 from tests.building import CREDIT
@@ -59,6 +59,16 @@ def test_allocation_equals_taking_receipts_one_at_a_time(spark, as_if_large, pag
     assert rows(result) == one_at_a_time(debts, receipts)
 
 
+@pytest.mark.parametrize("page_rows", [PAGE_ROWS, 1])
+def test_debts_that_lapse_make_way_for_younger_ones(spark, page_rows):
+    day, five = date(2026, 1, 1), Decimal(5)
+    debts = [(n, 1, day, 2 * five, "a", last_turn) for n, last_turn in enumerate(["a", "a", None, None])]
+    receipts = [(n, 1, day, five, turn) for n, turn in enumerate("ab")]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        tables = small_table(spark, debts, f"{SCHEMA}, last_turn string"), small_table(spark, receipts, SCHEMA)
+        assert rows(allocate(*tables, page_rows)) == [(0, 0, 5, 5), (1, 2, 5, 5)]
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_job_allocates_like_a_clerk(spark, samples, awkward, tables):
     source = awkward if tables == "awkward" else str(samples / "sf0.01")

@@ -126,3 +126,16 @@ def test_a_day_that_ends_in_stock_can_still_oversell(spark, business):
     lines = [dict(quantity=quantity) for quantity in (12, 1, -5, 4)]
     source = business(sale_header=[{}], sale_detail=lines, production_batch=[dict(quantity=2)])
     assert rows(quality.check_oversell(spark, source), "line_id", "stock_after") == [(2, -1)]
+
+
+def test_only_a_customer_who_has_paid_off_becomes_active(spark, business):
+    source = business(
+        customer_feed=[dict(balance=owed, status="delinquent") for owed in (50, 50, 0)],
+        sale_header=[dict(customer_id=customer, sale_type_id=CREDIT, total=70) for customer in (1, 2)],
+        cash_movement=[payment(60, sale_id=1), payment(20, sale_id=2)],
+    )
+    assert rows(ledgers.customer_balances(spark, source)) == [
+        (1, 50, 60, 0, "active"),
+        (2, 50, 20, 30, "delinquent"),
+        (3, 0, 0, 0, "delinquent"),
+    ]

@@ -121,11 +121,11 @@ def test_the_ids_of_a_cancelled_sale_are_not_given_out_again(spark, business, st
     assert rows(Books(spark, source, store).read("sale_detail"), "line_id", "sale_id") == [(2, 2)]
 
 
-def test_a_sale_with_a_receivable_cannot_be_cancelled(spark, business, store):
+def test_a_sale_with_a_receivable_can_be_kept_from_cancellation(spark, business, store):
     on_credit = dict(sale_type_id=CREDIT, total=9)
     source = business(sale_header=[on_credit], load_entry=[dict(kind="sale_delete", sale_id=1)])
     ledgers.open_receivables(spark, source, store)
-    assert rows(loads.cancel_sales_cascade(spark, source, store), "sale_id") == [(1,)]
+    assert rows(loads.cancel_sales_cascade(spark, source, store, keep_billed_sales=True), "sale_id") == [(1,)]
     assert rows(Books(spark, source, store).read("quarantine"), "reason") == [("sale has a receivable",)]
 
 
@@ -138,3 +138,15 @@ def test_patching_again_changes_nothing_and_keeps_all_columns(spark, business, s
     books = Books(spark, source, store)
     assert rows(books.read("production_order"), "produced_quantity", "array_size(material_list)") == [(0, None), (4, 1)]
     assert rows(books.read("quarantine"), "entry_id", "reason") == [(2, "unknown order")]
+
+
+def test_an_order_number_is_loaded_once_and_only_by_a_valid_entry(spark, business):
+    order = dict(kind="order", order_number="OP-2", item_name="Chair", units=3)
+    entries = [order | dict(units=0), order, order, order | dict(order_number="OP-1")]
+    source = business(production_order=[{}], production_batch=[dict(order_id=4)], load_entry=entries)
+    assert rows(loads.load_production_orders(spark, source), "entry_id", "outcome", "order_id") == [
+        (1, "rejected", None),
+        (2, "loaded", 5),
+        (3, "skipped", None),
+        (4, "skipped", None),
+    ]

@@ -16,7 +16,7 @@ LOADED_TABLES = (
 ).split()
 SETTLED_TABLES = (
     "customer_feed customer production_order consumption payment sale_return cash_session "
-    "unmatched_payments stray_cash_movements"
+    "unmatched_payments stray_cash_movements voided_receivable"
 ).split()
 
 
@@ -56,7 +56,7 @@ def test_the_checkup_shows_what_a_load_has_done(spark, business, store):
 
 def test_bootstrap_month_by_month_with_a_stop_equals_one_pass(spark, awkward, store):
     audit = plans.datamart_bootstrap(spark, awkward, f"{store}-together")
-    assert audit.count() == 25 and audit.where("NOT passed").isEmpty()
+    assert audit.count() == 28 and audit.where("NOT passed").isEmpty()
     with stopping_at_commit(2, after=True):
         plans.datamart_bootstrap(spark, awkward, store, months_per_run=1)
     assert_same(plans.datamart_bootstrap(spark, awkward, store, months_per_run=1), audit)

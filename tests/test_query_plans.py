@@ -2,13 +2,15 @@
 
 import inspect
 import re
+from typing import get_args
 
 import pytest
 
-from tallywright import dashboards, reports
+from tallywright import dashboards, quality, reports
 from tallywright.catalog import jobs
 from tallywright.semantic import summarize
 from tallywright.session import settings, small_table
+from tallywright.sources.books import Books
 from tallywright.sources.tables import Tables
 from tallywright.warehouse.facts import join_sale_lines
 from tallywright.warehouse.star import LiveStar, StoredStar
@@ -35,6 +37,13 @@ def test_no_pairing_of_all_rows_no_python_and_no_window_in_one_task(spark, sourc
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
 
+def test_every_report_and_check_can_be_planned_on_the_books(spark, source):
+    books = Books(spark, source)
+    for name in (*reports.__all__, *quality.__all__):
+        if Tables in get_args(jobs()[name].__annotations__.get("source")):
+            assert jobs()[name](spark, books).columns, name
+
+
 @pytest.mark.parametrize("name", ["executive_kpis", "sales_vs_goal", "customer_drilldown", "products_below_reorder"])
 def test_lines_are_scanned_once_for_all_periods_and_subtotals(spark, source, name):
     assert len(scans_of(plan_of(getattr(dashboards, name)(spark, source)), "sale_detail")) == 1

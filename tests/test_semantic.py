@@ -162,3 +162,24 @@ def test_either_part_of_a_selection_can_be_left_open(spark, star):
 def test_questions_without_an_answer_are_refused(star, arguments, complaint):
     with pytest.raises(ValueError, match=complaint):
         summarize(star, **arguments)
+
+
+def test_the_arrow_follows_the_change_on_the_year(star):
+    arrows = summarize(star, ["kpi_arrow"], ["month"], {"year": [2026]})
+    assert rows(arrows) == [(1, "▲"), (3, "▼")]
+
+
+def test_the_pivot_has_totals_down_and_across(spark, star):
+    assert rows(dashboards.sales_pivot(spark, star, years=[2025, 2026])) == [
+        (0, "Total", 750, 330, 1080),
+        (1, "January", 100, 300, 400),
+        (3, "March", 250, 30, 280),
+        (12, "December", 400, None, 400),
+    ]
+
+
+def test_customers_come_by_descending_name_and_materials_by_purchase_value(spark, star):
+    customers = dashboards.customer_sales(spark, star).collect()
+    assert [(row.customer_name, row.revenue, row.units) for row in customers] == [("Cy", 420, 2), ("Bo", 660, 5)]
+    materials = dashboards.inventory_by_material(spark, star).collect()
+    assert [(row.name, *row[-3:]) for row in materials] == [("Oak", 60, 15, 120), ("Glue", 6, None, None)]

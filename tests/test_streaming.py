@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from tallywright import streaming
+from tallywright.session import settings
 from tallywright.sources.journal import Journal
 from tallywright.sources.tables import Tables
+from tallywright.streaming.runner import STATE_PARTITIONS, stateful_session
 from tallywright.warehouse.star import LiveStar
 from tests.awkward import awkward_tables
 from tests.building import CREDIT, MASTERS, deliver, write_tables
@@ -71,3 +73,11 @@ def test_before_the_first_file_the_stock_is_the_opening_stock(spark, tmp_path):
         streaming.stream_material_stock(spark, str(tmp_path))
     Path(tmp_path, "material_movement.parquet").mkdir()
     assert rows(streaming.stream_material_stock(spark, str(tmp_path)), "stock") == [(0,), (10,)]
+
+
+def test_a_stream_with_state_leaves_the_shared_session_as_it_is(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        own = stateful_session(spark)
+    assert own.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    partitions = [int(session.conf.get("spark.sql.shuffle.partitions")) for session in (own, spark)]
+    assert partitions == [STATE_PARTITIONS, 8]

@@ -9,6 +9,7 @@ from tallywright.sources.tables import Tables
 from tallywright.warehouse.schemas import MART_SCHEMAS
 from tallywright.warehouse.staging import VIEW_NAMES
 from tallywright.warehouse.star import LiveStar, StoredStar
+from tests.building import ANN, SAWMILL
 from tests.comparing import assert_same
 from tests.running import data_files, rows
 
@@ -22,6 +23,25 @@ def test_staging_views_answer_sql_and_prefer_stored_values(spark, business):
     warehouse.staging_publish(spark, business(sale_detail=[dict(quantity=3), dict(quantity=3, subtotal=1)]))
     assert len(VIEW_NAMES) == 12 and all(spark.catalog.tableExists(view) for view in VIEW_NAMES)
     assert rows(spark.sql("SELECT line_id, subtotal FROM stg_sale_lines")) == [(1, 30), (2, 1)]
+    assert "user_id" in spark.table("stg_production_orders").columns
+    assert not any("updated_at" in spark.table(view).columns for view in VIEW_NAMES)
+
+
+def test_suppliers_keep_their_tax_number_and_users_their_role(spark, business):
+    masters = [
+        dict(master_id=SAWMILL, entity="supplier", entry_name="Sawmill", tax_number="0042"),
+        dict(master_id=ANN, entity="user", entry_name="Ann", user_role="seller"),
+    ]
+    marts = LiveStar(Tables(spark, business(master_entry=masters)))
+    assert rows(marts.mart("dim_supplier"), "supplier_id", "name", "tax_number") == [(SAWMILL, "Sawmill", "0042")]
+    assert rows(marts.mart("dim_user"), "user_id", "name", "role") == [(ANN, "Ann", "seller")]
+
+
+def test_only_a_movement_that_refers_to_a_purchase_has_a_supplier(spark, business):
+    movements = [dict(ref_table=table, ref_id=n) for table, n in (("purchase", 1), ("consumption", 1), ("purchase", 2))]
+    source = business(material_purchase=[dict(supplier_id=SAWMILL)], material_movement=movements)
+    found = rows(warehouse.fact_inventory(spark, source), "movement_id", "supplier_id")
+    assert found == [(1, SAWMILL), (2, None), (3, None)]
 
 
 def test_iso_week_may_belong_to_the_next_year_and_sunday_is_zero(spark, business):
@@ -36,14 +56,14 @@ def test_a_refresh_adds_late_lines_once_and_touches_only_their_months(spark, bus
     sales = [dict(sale_date="2026-01-05"), dict(sale_date="2026-02-05")]
     old = [dict(sale_id=1, created_at="2026-04-30 23:59:59.999999"), dict(sale_id=2)]
     warehouse.fact_sales_incremental_refresh(spark, business("before", sale_header=sales, sale_detail=old), store)
-    first_build = data_files(store)
+    first_build = data_files(f"{store}/marts")
 
     source = business(sale_header=sales, sale_detail=[*old, dict(sale_id=1, created_at="2026-05-01 00:00:00")])
     for added in (1, 0):
         months = warehouse.fact_sales_incremental_refresh(spark, source, store)
         assert rows(months, "month", "line_count", "new_lines") == [(1, 2, added), (2, 1, 0)]
-    assert first_build < data_files(store)
-    assert all("month_start=2026-01-01" in path for path in data_files(store) - first_build)
+    assert first_build < data_files(f"{store}/marts")
+    assert all("month_start=2026-01-01" in path for path in data_files(f"{store}/marts") - first_build)
     assert_same(StoredStar(spark, store).mart("fact_sales"), LiveStar(Tables(spark, source)).mart("fact_sales"))
 
 
