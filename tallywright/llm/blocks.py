@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2**19
@@ -22,6 +22,8 @@ def in_blocks(values: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.A
     firsts = np.flatnonzero(np.diff(before // block_bytes, prepend=-1)).tolist()
     for first, stop in zip(firsts, [*firsts[1:], len(values)]):
         yield values[first:stop]
+    # Python workers outlive their tasks, and Arrow would keep the most memory that any of them has used.
+    pa.default_memory_pool().release_unused()
 
 
 def blockwise(
@@ -35,6 +37,21 @@ def blockwise(
     return F.arrow_udf(per_batch, result_type)(values)
 
 
+def map_blocks(
+    compute: Callable[[pa.Array], pa.Array], rows: DataFrame, column: str, result_type: str, block_bytes: int
+) -> DataFrame:
+    """Replace a column as ``blockwise`` would. Large results then leave the task block by block, not all at once."""
+    place = rows.columns.index(column)
+
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in in_blocks(batch[column], block_bytes):
+                yield batch[: len(block)].set_column(place, column, compute(block))
+                batch = batch[len(block) :]
+
+    return rows.mapInArrow(per_partition, rows.withColumn(column, F.lit(None).cast(result_type)).schema)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where runs of the given sizes start when laid end to end, and where the last one stops."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

@@ -10,14 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywright.llm.blocks import Coded, as_binary, blockwise, coded, from_binary
-from tallywright.llm.columns import text_or_empty
+from tallywright.llm.blocks import Coded, as_binary, coded, from_binary, map_blocks
+from tallywright.llm.columns import ids_and_texts, text_or_empty
 from tallywright.llm.tallies import MAX_BROADCAST_KEYS, partial_counts, sum_weights
 from tallywright.llm.tokenizer import TOKENIZER_BLOCK_BYTES, Tokenizer
 from tallywright.session import cut_lineage
 
 _MODELS = ("target", "background")
-_ID_BLOCK_BYTES = 2**24
+_ID_BLOCK_BYTES = 2**22
 
 # Losses are summed as integers, so that a score does not depend on the order in which tasks finish.
 _UNITS_PER_BIT = 2**24
@@ -54,12 +54,15 @@ def cross_entropy_difference(
     def grams(block: pa.Array) -> Coded:
         return _grams(*from_binary(block), order, base)
 
+    def tokenize(texts: DataFrame) -> DataFrame:
+        return map_blocks(ids, texts, "text", "binary", TOKENIZER_BLOCK_BYTES).withColumnRenamed("text", "ids")
+
     def counted(rows: DataFrame, model: str) -> DataFrame:
         return partial_counts(rows, "ids", grams, "long", _ID_BLOCK_BYTES).withColumnRenamed("occurrences", model)
 
-    tokens = blockwise(ids, text_or_empty(text_col), "binary", TOKENIZER_BLOCK_BYTES).alias("ids")
-    tokenized = cut_lineage(docs.select(F.col(id_col).alias("doc_id"), tokens))
-    both = counted(tokenized, "background").unionByName(counted(target.select(tokens), "target"), True)
+    tokenized = cut_lineage(tokenize(ids_and_texts(docs, id_col, text_col)))
+    examples = tokenize(target.select(text_or_empty(text_col).alias("text")))
+    both = counted(tokenized, "background").unionByName(counted(examples, "target"), allowMissingColumns=True)
     counts = cut_lineage(both.groupBy("key").agg(*[F.zeroifnull(F.sum(model)).alias(model) for model in _MODELS]))
 
     losses = [F.round(-F.log2(f"p_{model}") * _UNITS_PER_BIT).cast("long").alias(model) for model in _MODELS]

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywright.llm.blocks import as_binary, blockwise, lists_of, owners_of, ranges, struct_of
-from tallywright.llm.columns import text_or_empty
+from tallywright.llm.blocks import as_binary, lists_of, map_blocks, owners_of, ranges, struct_of
+from tallywright.llm.columns import ids_and_texts
 from tallywright.llm.cutting_stock import plan_bins
 from tallywright.llm.shuffles import written
 from tallywright.llm.tokenizer import TOKENIZER_BLOCK_BYTES, Tokenizer
@@ -61,8 +61,8 @@ def cut_documents(
         return lists_of(pieces, owners, len(texts))
 
     result_type = "array<struct<start long, length long, doc_tokens long, ids binary>>"
-    pieces = blockwise(pieces_of, text_or_empty(text_col), result_type, TOKENIZER_BLOCK_BYTES)
-    return docs.select(F.col(id_col).alias("doc_id"), pieces.alias("pieces")).select("doc_id", F.inline_outer("pieces"))
+    cut = map_blocks(pieces_of, ids_and_texts(docs, id_col, text_col), "text", result_type, TOKENIZER_BLOCK_BYTES)
+    return cut.select("doc_id", F.inline("text"))
 
 
 def place_pieces(pieces: DataFrame, *, sequence_length: int, length_classes: int = 512) -> DataFrame:
@@ -115,7 +115,7 @@ def build_sequences(placed: DataFrame, *, sequence_length: int, pad_id: int) ->
 
 
 def _slots(histogram: Mapping[int, int], capacity: int) -> list[tuple[int, ...]]:
-    """For each size in each pattern: the ranks of the pieces that fill it, its first sequence, and how many go in one."""
+    """For each size in each pattern: the ranks of its pieces, its first sequence, and how many go into one."""
     sizes = sorted(histogram)
     next_rank = dict(zip(sizes, accumulate((histogram[size] for size in sizes), initial=0)))
     slots, next_sequence = [], 0

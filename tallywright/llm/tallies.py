@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywright.llm.blocks import Coded, blockwise, in_blocks, lists_of, offsets_of, owners_of, struct_of
+from tallywright.llm.blocks import Coded, in_blocks, lists_of, map_blocks, offsets_of, owners_of, struct_of
 from tallywright.session import cut_lineage
 
 KeyFinder = Callable[[pa.Array], Coded]
@@ -18,13 +18,17 @@ MAX_BROADCAST_KEY_BYTES = 32
 
 
 def partial_counts(rows: DataFrame, column: str, find_keys: KeyFinder, key_type: str, block_bytes: int) -> DataFrame:
-    """How often (``occurrences``) each ``key`` is found in each block of a column; the counts are still to be summed."""
+    """How often (``occurrences``) each ``key`` is found in each batch of a column; they are still to be summed."""
+
+    def of_block(block: pa.Array) -> pa.Table:
+        codes, keys = find_keys(block)
+        return pa.table({"key": keys, "times": np.bincount(codes.values, minlength=len(keys))})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in in_blocks(batch[0], block_bytes):
-                codes, keys = find_keys(block)
-                yield pa.record_batch({"key": keys, "occurrences": np.bincount(codes.values, minlength=len(keys))})
+            blocks = pa.concat_tables([of_block(block) for block in in_blocks(batch[0], block_bytes)])
+            summed = blocks.group_by("key", use_threads=False).aggregate([("times", "sum")])
+            yield from summed.rename_columns(["key", "occurrences"]).to_batches()
 
     return rows.select(column).mapInArrow(count, f"key {key_type}, occurrences long")
 
@@ -57,8 +61,8 @@ def sum_weights(
     fields = [f"{name} long" for name in names]
     fields.append(f"rare array<struct<key {weights.schema['key'].dataType.simpleString()}, times long>>")
     kept = [name for name in rows.columns if name != column]
-    tallied = rows.select(*kept, blockwise(tally, F.col(column), f"struct<{', '.join(fields)}>", block_bytes).alias("sums"))
-    tallied = cut_lineage(tallied.select(*kept, "sums.*", F.monotonically_increasing_id().alias("row")))
+    tallied = map_blocks(tally, rows, column, f"struct<{', '.join(fields)}>", block_bytes)
+    tallied = cut_lineage(tallied.select(*kept, f"{column}.*", F.monotonically_increasing_id().alias("row")))
 
     rare_sums = (
         tallied.select("row", F.inline("rare"))
