@@ -38,7 +38,8 @@ def test_losses_are_those_of_plain_models(spark, as_if_large, tokenizer, encode,
 
     models = [plain_model([text for _, text in table], encode, tokenizer.size, order) for table in (target, rows)]
     expected = [(n, len(encode(text)) + 1, *[loss(text) for loss in models]) for n, text in rows]
-    for row, wanted in zip(*[sorted(side, key=lambda row: (str(row[0]), *row[1:])) for side in (found, expected)], strict=True):
+    in_order = [sorted(side, key=lambda row: (str(row[0]), *row[1:])) for side in (found, expected)]
+    for row, wanted in zip(*in_order, strict=True):
         assert tuple(row) == pytest.approx((*wanted, wanted[2] - wanted[3]), abs=1e-6)
     scores = {row.doc_id: row.score for row in found}
     assert max(scores[n] for n in range(1, 20, 2)) < min(scores[n] for n in range(0, 20, 2))

@@ -37,7 +37,8 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, as_if_large,
     pieces = placed.collect()
     assert assert_gapless(pieces, 128) <= sum(piece.length for piece in pieces) / 128 + 2
 
-    sequences = {row.sequence_id: ids_of(row.ids) for row in build_sequences(placed, sequence_length=128, pad_id=PAD).collect()}
+    built = build_sequences(placed, sequence_length=128, pad_id=PAD).collect()
+    sequences = {row.sequence_id: ids_of(row.ids) for row in built}
     read_back = [(p.doc_id, p.start, p.doc_tokens, sequences[p.sequence_id][p.offset :][: p.length]) for p in pieces]
     assert bag(read_back) == bag(
         (doc_id, start, len(ids), ids[start : start + 128])
@@ -83,5 +84,6 @@ def test_a_plan_gives_every_piece_one_place(histogram):
 
 def test_column_generation_reaches_known_optima_that_first_fit_misses():
     # From Chvátal's "Linear Programming", and Johnson's worst case for first-fit decreasing, which takes 11 to 9.
-    assert solve_relaxation(np.array([45, 36, 31, 14]), np.array([97, 610, 395, 211]), 100, 0)[1].sum() == pytest.approx(452.25)
+    _, bins = solve_relaxation(np.array([45, 36, 31, 14]), np.array([97, 610, 395, 211]), capacity=100, gap=0)
+    assert bins.sum() == pytest.approx(452.25)
     assert sum(plan_bins({51: 6000, 27: 6000, 26: 6000, 23: 12_000}, 100).values()) == 9000

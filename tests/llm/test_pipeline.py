@@ -32,7 +32,11 @@ def test_only_clean_documents_are_packed(spark, source):
 @pytest.mark.parametrize(
     ("stage", "staying", "going"),
     [
-        (corpus_pipeline.drop_exact_copies, [(1, None), (2, ARTICLE)], [(9001, None), (9002, ""), (None, None), (3, ARTICLE)]),
+        (
+            corpus_pipeline.drop_exact_copies,
+            [(1, None), (2, ARTICLE)],
+            [(9001, None), (9002, ""), (None, None), (3, ARTICLE)],
+        ),
         (
             corpus_pipeline.drop_near_copies,
             [(2, ARTICLE)],
@@ -46,7 +50,8 @@ def test_each_row_is_judged_by_its_own_text_and_keeps_its_columns(spark, as_if_l
     docs = documents(spark, ODD_ROWS + staying + going).select("*", F.create_map(F.lit(1), F.lit(2)).alias("tags"))
     kept = stage(spark, docs, source)
     assert kept.dtypes == docs.dtypes
-    assert bag(kept.select("doc_id", "text", "kept")) == bag((*row, "other") for row in {*ODD_ROWS, *staying} - {*going})
+    expected = {*ODD_ROWS, *staying} - {*going}
+    assert bag(kept.select("doc_id", "text", "kept")) == bag((*row, "other") for row in expected)
 
 
 def test_the_quality_stage_judges_rows_without_ids_and_keeps_their_columns(spark, source):

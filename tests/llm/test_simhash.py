@@ -3,7 +3,6 @@ import re
 from itertools import combinations
 
 import numpy as np
-import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st

@@ -40,7 +40,8 @@ def test_every_simple_character_is_cut_as_the_library_cuts_it(tokenizer, encode)
 
 
 @pytest.mark.parametrize(
-    ("name", "max_broadcast_keys"), [("word_bpe_49k.json", 100), ("byte_bpe_50k.json", 0), ("piece_bpe_32k.model", 10**9)]
+    ("name", "max_broadcast_keys"),
+    [("word_bpe_49k.json", 100), ("byte_bpe_50k.json", 0), ("piece_bpe_32k.model", 10**9)],
 )
 def test_counts_are_the_librarys_whichever_keys_are_broadcast(spark, as_if_large, name, max_broadcast_keys):
     rows = [*ODD_ROWS, (1, "x" * 5000), *[(n, prose(n, n, "east")) for n in range(2, 30)]]

@@ -14,7 +14,8 @@ PAGE, RULE = "page_id long, url string", "verdict string, host string, path stri
 
 
 def test_the_longest_rule_that_fits_decides(spark):
-    rules = [*URL_RULES, ("allow", "a.test", ""), ("block", "A.test", None), ("block", "test", "/x"), (None, "net", "/")]
+    rules = [*URL_RULES, ("allow", "a.test", ""), ("block", "A.test", None), ("block", "test", "/x")]
+    rules += [(None, "net", "/"), ("block", None, None)]
     cases = [
         (1, "https://WWW.Example.org/es/Page?x=/en/1#top", "www.example.org", "/es/Page", "example.org/es/", "block"),
         (2, "http://example.org/en/123", "example.org", "/en/123", "example.org/en/1", "block"),
