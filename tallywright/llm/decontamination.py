@@ -13,7 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywright.llm.blocks import blockwise, lists_of, struct_of, windows
+from tallywright.llm.blocks import blockwise, lists_of, rolling_hashes, struct_of, windows
 from tallywright.llm.bloom import BloomFilter
 from tallywright.llm.columns import text_or_empty
 from tallywright.llm.segments import PLAIN_WORD, Words
@@ -60,17 +60,16 @@ def find_contamination(
     return scanned.drop("seeds").join(found, "row", "left").select("doc_id", "n_words", *lists)
 
 
-def _winnow(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _winnow(word_hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """For every window of ``width`` words: its text, its first word, and the first word and hash of its least k-gram.
 
     A k-gram is just over half a window, which keeps about a third of the k-grams of ten-word windows.
     """
     gram_words = width // 2 + 1
-    owners, firsts = windows(words.offsets, width)
+    owners, firsts = windows(offsets, width)
     if not len(firsts):
         return owners, firsts, firsts, np.empty(0, np.uint64)
-    grams = np.arange(len(words) - gram_words + 1)
-    hashes = words.hashes(grams, grams + gram_words)
+    hashes = rolling_hashes(word_hashes, gram_words)
     chosen = firsts + sliding_window_view(hashes, width - gram_words + 1).argmin(axis=1)[firsts]
     return owners, firsts, chosen, hashes[chosen]
 
@@ -88,9 +87,9 @@ def _windows(text_col: str, window_words: int) -> Column:
     def of_block(texts: pa.Array) -> pa.Array:
         words = Words(texts, PLAIN_WORD)
         widths = np.clip(np.diff(words.offsets), 1, window_words)
-        parts = []
+        word_hashes, parts = words.word_hashes(), []
         for width in np.unique(widths).tolist():
-            winnowed = _winnow(words, width)
+            winnowed = _winnow(word_hashes, words.offsets, width)
             owners, firsts, chosen, hashes = (values[widths[winnowed[0]] == width] for values in winnowed)
             found = struct_of(
                 fingerprint=hashes.view(np.int64),
@@ -110,9 +109,9 @@ def _seeds(text_col: str, widths: Sequence[int], known: BloomFilter) -> Column:
 
     def of_block(texts: pa.Array) -> pa.Array:
         words = Words(texts, PLAIN_WORD)
-        parts = []
+        word_hashes, parts = words.word_hashes(), []
         for width in widths:
-            owners, firsts, chosen, hashes = _winnow(words, width)
+            owners, firsts, chosen, hashes = _winnow(word_hashes, words.offsets, width)
             # The windows that choose one k-gram are consecutive, and its context is their words.
             earliest = np.flatnonzero(np.diff(chosen, prepend=-1))
             earliest = earliest[known.passes(hashes[earliest])]

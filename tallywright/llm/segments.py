@@ -48,6 +48,10 @@ class Words:
         joined, digest, seed = self._joined, xxh64_intdigest, HASH_SEED
         return np.array([digest(joined[start:end], seed) for start, end in self._bounds(firsts, stops)], np.uint64)
 
+    def word_hashes(self) -> np.ndarray:
+        """The XXH64 of every word."""
+        return self.hashes(np.arange(len(self)), np.arange(len(self)) + 1)
+
     def _bounds(self, firsts: np.ndarray, stops: np.ndarray) -> zip:
         return zip(memoryview(self._starts[firsts]), memoryview(self._starts[stops] - 1))
 

@@ -44,8 +44,7 @@ def _statistics(texts: pa.Array) -> pa.Array:
     kinds = np.bincount(cells, minlength=n_texts * len(_KINDS)).reshape(n_texts, -1).T
     visible, letters = kinds.sum(axis=0) - kinds[_SPACE], kinds[_SMALL] + kinds[_CAPITAL]
 
-    n_words, each_word = np.diff(words.offsets), np.arange(len(words))
-    hashes = words.hashes(each_word, each_word + 1)
+    n_words, hashes = np.diff(words.offsets), words.word_hashes()
     distinct_words, top_word = _variety(hashes, owners_of(n_words), n_texts)
     pair_owners, pairs = windows(words.offsets, 2)
     doubled_words = np.bincount(pair_owners[hashes[pairs] == hashes[pairs + 1]], minlength=n_texts)
