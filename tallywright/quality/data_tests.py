@@ -46,55 +46,73 @@ def key_tests(model: str, column: str = KEY) -> list[DataTest]:
 def count_failures(spark: SparkSession, models: Models, tests: Sequence[DataTest]) -> list[int | None]:
     """The failures of each test; None for a test whose model is missing or lacks a tested column.
 
-    Each model is scanned once and emits a (test, value) pair for whatever a test has to count. One
-    aggregate over these pairs settles all tests, relationships included, with no join and no hot key.
+    Each model is scanned once and emits, per tested column, the values that its tests have to count. One
+    aggregate over these settles all tests, relationships included, with no join and no hot key.
     """
+    columns: dict[tuple[str, str], list[DataTest]] = defaultdict(list)
+    for test in tests:
+        columns[test.model, test.column].append(test)
+    groups = list(columns.values())
     probes = defaultdict(list)
-    for number, test in enumerate(tests):
-        probes[test.model].append((number, False))
-        if test.parent:
-            probes[test.parent].append((number, True))
+    for number, group in enumerate(groups):
+        probes[group[0].model].append((number, None))
+        for parent in dict.fromkeys(test.parent for test in group if test.parent):
+            probes[parent].append((number, parent))
 
     def scan(model: str) -> DataFrame | None:
         try:
             rows = models(model)
-            emitted = F.array(*[_pair(rows, number, tests[number], is_parent) for number, is_parent in probes[model]])
+            emitted = F.array(*[_value(rows, number, groups[number], parent) for number, parent in probes[model]])
             return rows.select(F.inline(emitted)).where("counts")
         except (AnalysisException, FileNotFoundError, KeyError) as error:
             log.error("Cannot test %s: %s", model, error)
             return None
 
     scans = concurrently(spark, scan, probes)
-    pairs = [rows for rows in scans.values() if rows is not None]
-    unrunnable = {number for model, rows in scans.items() if rows is None for number, _ in probes[model]}
-    failures = _settle(union_all(pairs), tests) if pairs else {}
-    return [None if number in unrunnable else failures.get(number, 0) for number in range(len(tests))]
+    values = [rows for rows in scans.values() if rows is not None]
+    failures = _settle(union_all(values), groups) if values else {}
+    unrunnable = {model for model, rows in scans.items() if rows is None}
+    return [None if {test.model, test.parent} & unrunnable else failures.get(test, 0) for test in tests]
 
 
-def _pair(rows: DataFrame, number: int, test: DataTest, is_parent: bool) -> Column:
-    column = rows.columns[0] if is_parent or test.column == KEY else test.column
+def _value(rows: DataFrame, number: int, tests: Sequence[DataTest], parent: str | None) -> Column:
+    """A value of the column that ``tests`` are about, or a key of a ``parent`` of theirs.
+
+    Bit n of ``marks`` speaks for the nth test: that its parent has the value, or that it does not accept it.
+    """
+    column = rows.columns[0] if parent or tests[0].column == KEY else tests[0].column
     is_number = isinstance(rows.schema[column].dataType, IntegralType)
-    pair = F.expr(
-        f"""struct({number} AS test, {is_parent} AS is_parent,
-                   CAST({column if is_number else 'NULL'} AS BIGINT) AS number,
-                   CAST({'NULL' if is_number else column} AS STRING) AS text,
-                   {column} IS {'NULL' if test.kind == 'not_null' else 'NOT NULL'} AS counts)"""
+    marks = F.lit(sum(1 << n for n, test in enumerate(tests) if parent and test.parent == parent))
+    for n, test in enumerate(tests):
+        if test.kind == "accepted_values" and not parent:
+            marks += F.when(~F.col(column).isin(*test.accepted), 1 << n).otherwise(0)
+    all_count = any(test.kind in ("unique", "relationships") for test in tests)
+    return F.struct(
+        F.expr(f"{number} AS tested"),
+        F.expr(f"CAST({column if is_number else 'NULL'} AS BIGINT) AS number"),
+        F.expr(f"CAST({'NULL' if is_number else column} AS STRING) AS text"),
+        F.expr(f"{0 if parent else 1} AS n"),
+        marks.alias("marks"),
+        (F.expr(f"{all_count} OR {column} IS NULL") | (marks > 0)).alias("counts"),
     )
-    if test.kind == "accepted_values":
-        return pair.withField("counts", ~F.col(column).isin(*test.accepted))
-    return pair
 
 
-def _settle(pairs: DataFrame, tests: Sequence[DataTest]) -> dict[int, int]:
-    values = pairs.groupBy("test", "number", "text").agg(
-        F.expr("count_if(NOT is_parent) AS n"), F.expr("bool_or(is_parent) AS has_parent")
-    )
-    kinds = ", ".join(repr(test.kind) for test in tests)
-    failures = f"""CASE array({kinds})[test]
-                       WHEN 'unique' THEN IF(n > 1, 1, 0)
-                       WHEN 'accepted_values' THEN 1
-                       ELSE IF(has_parent, 0, n) END"""
-    return dict(values.groupBy("test").agg(F.expr(f"sum({failures})")).collect())
+def _settle(values: DataFrame, groups: Sequence[Sequence[DataTest]]) -> dict[DataTest, int]:
+    counted = values.groupBy("tested", "number", "text").agg(F.expr("sum(n) AS n"), F.expr("bit_or(marks) AS marks"))
+    is_null = "number IS NULL AND text IS NULL"
+    failures = {
+        "not_null": f"IF({is_null}, n, 0)",
+        "unique": f"IF({is_null} OR n <= 1, 0, 1)",
+        "accepted_values": "bit_get(marks, {place})",
+        "relationships": f"IF({is_null} OR bit_get(marks, {{place}}) = 1, 0, n)",
+    }
+    wanted = sorted({(test.kind, place) for group in groups for place, test in enumerate(group)})
+    sums = [F.expr(f"sum({failures[kind].format(place=place)}) AS {kind}_{place}") for kind, place in wanted]
+    return {
+        test: row[f"{test.kind}_{place}"]
+        for row in counted.groupBy("tested").agg(*sums).collect()
+        for place, test in enumerate(groups[row.tested])
+    }
 
 
 def run_suite(
