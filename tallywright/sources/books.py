@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.defaults import RUN_TIME
-from tallywright.operators.joins import join_lookup, union_all
+from tallywright.operators.joins import join_lookup, union_all, within_range_of
 from tallywright.operators.stock import STOCK_LEDGERS, finished_stock, ledger_events, material_flows, material_stock
 from tallywright.session import concurrently, cut_lineage, side_by_side, store_root
-from tallywright.sources import metastore
+from tallywright.sources import files, metastore
 from tallywright.sources.ids import ID_COLUMNS, DeliveryConflict, IdRegister
 from tallywright.sources.journal import Journal
 from tallywright.sources.schemas import (
@@ -199,7 +199,7 @@ class Books(Tables):
         """Store all changes since the last commit, or none of them."""
         self.flush()
         deliveries = {name: self._sizes_of(name) for name in self._scans if name != "load_entry"}
-        self.journal.commit(deliveries=deliveries, **progress)
+        self.journal.commit(deliveries=self.journal.progress.get("deliveries", {}) | deliveries, **progress)
         if metastore.is_published(self.spark, self.store):
             self.point_views()
 
@@ -246,14 +246,18 @@ class Books(Tables):
     def _take_in_deliveries(self) -> None:
         arrived, any_rewritten = {}, False
         for name, taken in self.journal.progress.get("deliveries", {}).items():
+            if self.holds(name) and not files.exists(self.spark, self.path(name)):
+                continue
             present = self._sizes_of(name)
             if present == taken:
                 continue
-            rewritten = not taken.items() <= present.items()
-            if rewritten and self.holds(name) and name in ID_COLUMNS:
-                raise DeliveryConflict(f"Files of {name} have changed or gone since the books copied them.")
             arrived[name] = self.read_files(name, [file for file, _ in present.items() - taken.items()])
             self._ids.admit_delivered(name, arrived[name])
+            # A table that loads change cannot be copied anew, so its copy keeps the rows of files that have gone.
+            is_loaded_into = self.holds(name) and name in ID_COLUMNS
+            rewritten = not is_loaded_into and not taken.items() <= present.items()
+            if is_loaded_into and name != "customer_feed":
+                self._refuse_repeats(name, arrived[name])
             if rewritten and self.holds(name):
                 self.replace(name, self._delivered(name))
             elif self.holds(name):
@@ -261,6 +265,12 @@ class Books(Tables):
             any_rewritten |= rewritten
         self._move_stock(arrived, any_rewritten)
 
+    def _refuse_repeats(self, name: str, arrived: DataFrame) -> None:
+        key = _key_of(name)
+        stored = within_range_of(arrived, self.read(name), key).select(key)
+        if repeat := arrived.select(key).join(stored, key, "left_semi").first():
+            raise DeliveryConflict(f"A delivery of {name} repeats the id {repeat[0]}, which the books have copied.")
+
     def _move_stock(self, arrived: dict[str, DataFrame], recount: bool) -> None:
         """Add what has ``arrived`` to the stocks that the books keep. New items call for a count from the start."""
         if self.holds("product_stock") and arrived.keys() & {"product", *STOCK_LEDGERS}:

@@ -58,8 +58,10 @@ def test_a_new_snapshot_is_counted_again_unless_the_books_have_copied_the_old(sp
     source = business("new", sale_detail=[{}, {}], expense=[{}])
     assert rows(ledgers.stock_after_returns(spark, source, store), "available") == [(8,)]
     loads.load_expenses(spark, source, store)
-    with pytest.raises(DeliveryConflict, match="expense have changed"):
+    with pytest.raises(DeliveryConflict, match="expense repeats the id 1"):
         Books(spark, business("newer", expense=[{}]), store)
+    archived = Books(spark, business("archived", expense=[dict(expense_id=2)]), store)
+    assert rows(archived.read("expense"), "expense_id") == [(1,), (2,)]
 
 
 def test_a_stray_payment_does_not_pay_the_loaded_sale_that_gets_its_id(spark, business, store):
