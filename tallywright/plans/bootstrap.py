@@ -118,7 +118,8 @@ def datamart_bootstrap(
     store_dir = store_root(spark, store_dir)
     resuming = Journal(spark, store_dir, "books").progress.get("bootstrap") == "under way"
     books = Books(spark, source_dir, store_dir, run_time, reset=not resuming)
-    open_books(books)
+    if not resuming:
+        open_books(books)
 
     # Even without any entries, one run is needed to post what the delivered tables leave pending.
     for months in in_runs(due_periods(books, F.col("kind").isin(*ENTRY_FIELDS)), months_per_run) or [[]]:
