@@ -21,6 +21,8 @@ from tallywright.sources.folder import TableFolder
 # A task needs about 400 MB for a full page of receipts and one of debts.
 PAGE_ROWS = 2_000_000
 
+_COLUMNS = ("id", "customer_id", "turn", "last_turn", "is_receipt", "day", "month", "cents")
+
 
 def allocate(debts: DataFrame, receipts: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
     """Return (receipt_id, debt_id, applied, balance_after) for each receipt that finds an open debt.
@@ -30,16 +32,16 @@ def allocate(debts: DataFrame, receipts: DataFrame, page_rows: int = PAGE_ROWS)
     receipts go by date and id. A receipt never pays a debt from a later month than its own.
     """
     scratch = TableFolder(debts.sparkSession, None, "allocation")
-    rows, pages = cut_lineage(union_all([_rows(debts, False), _rows(receipts, True)])), []
-    while True:
-        placed = cut_lineage(_with_places(rows))
-        pages.append(_pay(placed.where(F.col("place") < page_rows).select(*rows.columns)))
-        later = placed.where(F.col("is_receipt") & (F.col("place") >= page_rows))
-        if later.isEmpty():
-            break
-        pages[-1] = cut_lineage(pages[-1])
-        left = union_all([later, _still_owed(placed, later, pages[-1])]).select(*rows.columns)
-        rows = scratch.replace(f"after_page_{len(pages)}", left)
+    (most_receipts,) = receipts.groupBy("customer_id").count().agg(F.zeroifnull(F.max("count"))).first()
+    placed, pages = _with_places(union_all([_rows(debts, False), _rows(receipts, True)])), []
+    on_page = F.col("place") < page_rows
+    for taken in range(page_rows, most_receipts, page_rows):
+        placed = cut_lineage(placed)
+        pages.append(cut_lineage(_pay(placed.where(on_page))))
+        later = placed.where(F.col("is_receipt") & ~on_page)
+        left = union_all([later, _still_owed(placed, later, pages[-1])]).select(*_COLUMNS)
+        placed = _with_places(scratch.replace(f"after_{taken}", left))
+    pages.append(_pay(placed.where(on_page)))
     return union_all(pages).select(
         "receipt_id", "debt_id", money("applied * 0.01").alias("applied"), money("owed * 0.01").alias("balance_after")
     )
@@ -69,7 +71,7 @@ def _with_places(rows: DataFrame) -> DataFrame:
 
 
 def _pay(page: DataFrame) -> DataFrame:
-    ordered = page.repartition("customer_id").sortWithinPartitions("customer_id", "day", "id")
+    ordered = page.select(*_COLUMNS).repartition("customer_id").sortWithinPartitions("customer_id", "day", "id")
     return ordered.drop("day").mapInArrow(pay_queues, PAID_SCHEMA)
 
 
