@@ -19,13 +19,9 @@ def follow_changed_sales(books: Books, star: StoredStar) -> None:
     The books are committed first and this progress last, so a stop in between only leaves the same months to do.
     """
     changed = books.read("changed_sale").where(F.col("changed_in_run") > books.journal.progress.get("fact_run", 0))
-    if not star.folder.holds("fact_sales"):
-        star.replace("fact_sales", facts.sales(books))
-    elif months := [row[0] for row in changed.select(F.trunc("sale_date", "month")).distinct().collect()]:
+    if months := [row[0] for row in changed.select(F.trunc("sale_date", "month")).distinct().collect()]:
         rebuild_sales_months(star, books, months)
-    else:
-        return
-    books.commit(fact_run=books.journal.run)
+        books.commit(fact_run=books.journal.run)
 
 
 def post_sale_corrections(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -39,6 +35,8 @@ def post_sale_corrections(spark: SparkSession, source_dir: str, store_dir: str |
     """
     books = Books(spark, source_dir, store_dir)
     star = StoredStar(spark, books.store)
+    if not star.folder.holds("fact_sales"):
+        star.replace("fact_sales", facts.sales(books))
     books.keep_copy("sale_header", "sale_detail")
     keep_finished_stock(books)
     apply_pending_corrections(books)

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywright.operators.joins import join_lookup, union_all
-from tallywright.session import concurrently, cut_lineage
+from tallywright.operators.joins import join_lookup, union_all, within_range_of
+from tallywright.session import concurrently
 from tallywright.sources.folder import TableFolder
 from tallywright.sources.journal import Journal
 from tallywright.sources.schemas import SOURCE_SCHEMAS, TEXT, extend
@@ -89,7 +89,7 @@ def _drop_refiled_rows(history: TableFolder, name: str, year: int) -> None:
     write_back()
     stored = _stored(history, name)
     others, reloaded = stored.where(~_is_of(year)), stored.where(_is_of(year)).select(key)
-    refiled = cut_lineage(others.select(key, YEARS).join(reloaded, key, "left_semi"))
+    refiled = within_range_of(reloaded, others, key).select(key, YEARS).join(reloaded, key, "left_semi")
     if labels := [row[0] for row in refiled.select(YEARS).distinct().collect()]:
         journal.replace("staying", others.where(F.col(YEARS).isin(labels)).join(refiled, key, "left_anti"))
         journal.commit(unwritten=labels)

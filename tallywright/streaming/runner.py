@@ -21,9 +21,7 @@ STATE_PARTITIONS = 4
 
 def stateful_session(spark: SparkSession) -> SparkSession:
     """A copy of the session for a stream with state, which takes its number of state partitions from its session."""
-    own = spark.newSession()
-    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     own.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
     return own
 

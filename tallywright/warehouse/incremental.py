@@ -46,10 +46,16 @@ def rebuild_sales_months(star: StoredStar, tables: Tables, months: Sequence[date
 def _unseen_lines(journal: Journal, lines: DataFrame, present: dict[str, list[int]]) -> DataFrame:
     """The lines of files that no refresh has read, and those that were still waiting for their header or product."""
     seen = journal.progress.get("files")
-    if seen is None or any(present.get(file) != stamp for file, stamp in seen.items()):
+    if seen is None:
         return lines
-    arrived = files.read_parquet(journal.spark, present.keys() - seen.keys(), Books.schemas["sale_detail"])
-    return fill_computed(arrived, "stg_sale_lines").unionByName(journal.read("waiting"))
+    unseen = [file for file, stamp in present.items() if seen.get(file) != stamp]
+    arrived = fill_computed(files.read_parquet(journal.spark, unseen, Books.schemas["sale_detail"]), "stg_sale_lines")
+    waiting = journal.read("waiting")
+    if all(present.get(file) == stamp for file, stamp in seen.items()):
+        return arrived.unionByName(waiting)
+    # Files have been rewritten, so waiting lines may have been corrected or deleted, or be in the new files too.
+    still_there = join_lookup(lines, waiting.select("line_id"), "line_id", "left_semi", skewed=False)
+    return arrived.unionByName(still_there).distinct()
 
 
 def fact_sales_incremental_refresh(
@@ -57,9 +63,9 @@ def fact_sales_incremental_refresh(
 ) -> DataFrame:
     """Add the sale lines that the stored sales fact lacks, each under its sale's month, whenever they were keyed in.
 
-    Only files that are new since the last refresh are read, unless others have been rewritten. A line without its
-    header or product waits for them. A store without the fact first gets a build of the lines that were not keyed in
-    from ``since`` on. Lines are only added here; ``post_sale_corrections`` follows corrections and cancellations.
+    Only the lines of files that are new since the last refresh are offered, and a line without its header or product
+    waits for them. A store without the fact first gets a build of the lines that were not keyed in from ``since`` on.
+    Lines are only added here; ``post_sale_corrections`` follows corrections and cancellations.
     Returns the fact's lines, revenue and margin per month afterwards, with the number of lines that this refresh added.
     """
     tables = Books(spark, source_dir, store_dir)
@@ -69,6 +75,7 @@ def fact_sales_incremental_refresh(
     if star.folder.holds("fact_sales"):
         offered = _unseen_lines(journal, lines, present)
     else:
+        journal.commit(files=None)
         is_recent = F.col("created_at") >= F.lit(since).cast("timestamp")
         star.replace("fact_sales", cost_sale_lines(join_sale_lines(lines.where(~is_recent.eqNullSafe(True)), tables)))
         built = star.mart("fact_sales").selectExpr("sale_line_id AS line_id")

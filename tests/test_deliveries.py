@@ -92,6 +92,14 @@ def test_a_refresh_takes_lines_of_any_age_and_those_whose_header_comes_later(spa
     assert_same(StoredStar(spark, store).mart("fact_sales"), LiveStar(Tables(spark, source)).mart("fact_sales"))
 
 
+def test_a_line_that_is_corrected_while_it_waits_for_its_header_is_added_as_corrected(spark, business, store):
+    source = business(sale_detail=[{}], load_entry=[dict(kind="line_update", line_id=1, units=3)])
+    warehouse.fact_sales_incremental_refresh(spark, source, store)
+    loads.merge_line_corrections(spark, source, store)
+    deliver(source, "sale_header", [{}])
+    assert rows(warehouse.fact_sales_incremental_refresh(spark, source, store), "line_count", "revenue") == [(1, 30)]
+
+
 def test_a_feed_file_with_an_old_time_and_an_old_cursor_is_synced(spark, business, store):
     source = business(customer_feed=[dict(change_no=9)])
     replication.replicate_incremental_dedup(spark, source, store)
