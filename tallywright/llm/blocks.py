@@ -4,16 +4,30 @@ Items that belong to texts, such as their words, lie in one flat array. ``offset
 are texts: the items of text ``n`` are those from ``offsets[n]`` up to ``offsets[n + 1]``.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywright.session import settings
+
 BLOCK_BYTES = 2**19
+BATCH_BYTES = 2**22
+
+_COUNTS_IN_MEMORY = 2**19
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Have jobs that start within this context hand Python ``BATCH_BYTES`` at a time.
+
+    Spark's default of 64 MB is held twice outside the heap by each task, and gains nothing with rows this large.
+    """
+    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES})
 
 
 def in_blocks(values: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
@@ -52,6 +66,25 @@ def map_blocks(
     return rows.mapInArrow(per_partition, rows.withColumn(column, F.lit(None).cast(result_type)).schema)
 
 
+def summed_counts(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Sum the last column of tables by their others, as far as bounded memory allows, before they are shuffled."""
+
+    def summed(parts: list[pa.Table]) -> pa.Table:
+        *keys, count = names = parts[0].column_names
+        sums = pa.concat_tables(parts).group_by(keys, use_threads=False).aggregate([(count, "sum")])
+        return sums.rename_columns(names)
+
+    held: list[pa.Table] = []
+    for table in tables:
+        held.append(table)
+        if sum(map(len, held)) > _COUNTS_IN_MEMORY or len(held) > 64:
+            held = [summed(held)]
+            if len(held[0]) > _COUNTS_IN_MEMORY // 2:
+                yield from held.pop().to_batches()
+    if held:
+        yield from summed(held).to_batches()
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where runs of the given sizes start when laid end to end, and where the last one stops."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

@@ -13,7 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywright.llm.blocks import blockwise, lists_of, rolling_hashes, struct_of, windows
+from tallywright.llm.blocks import blockwise, lists_of, rolling_hashes, small_batches, struct_of, windows
 from tallywright.llm.bloom import BloomFilter
 from tallywright.llm.columns import text_or_empty
 from tallywright.llm.segments import PLAIN_WORD, Words
@@ -53,7 +53,8 @@ def find_contamination(
     known = BloomFilter.of(item_windows, F.col("fingerprint"), bits_per_key=256)
 
     scanned = docs.select(F.col(id_col).alias("doc_id"), _seeds(text_col, widths, known).alias("scan"))
-    scanned = cut_lineage(scanned.select("doc_id", "scan.*", F.monotonically_increasing_id().alias("row")))
+    with small_batches(docs.sparkSession):
+        scanned = cut_lineage(scanned.select("doc_id", "scan.*", F.monotonically_increasing_id().alias("row")))
     seeds = scanned.select("row", F.inline("seeds"))
     found = _spans_and_items(_extended(join_spread(seeds, item_windows, ["fingerprint", "width"], "row", "inner")))
     lists = [F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")]

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywright.llm.blocks import bit_counts, blockwise, in_blocks, rolling_hashes, struct_of, windows
+from tallywright.llm.blocks import bit_counts, blockwise, in_blocks, rolling_hashes, struct_of, summed_counts, windows
 from tallywright.llm.columns import text_or_empty
 from tallywright.llm.segments import Characters
 from tallywright.session import cut_lineage, small_table
@@ -116,20 +116,18 @@ def identify_languages(
 
 
 def _gram_counts(labelled: DataFrame, gram_sizes: tuple[int, ...]) -> DataFrame:
-    """The ``count`` of every ``gram`` in every ``lang``. Each batch is summed up before it leaves Python."""
+    """The ``count`` of every ``gram`` in every ``lang``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
             languages = batch["lang"].dictionary_encode()
             for number, language in enumerate(languages.dictionary):
-                blocks = in_blocks(batch["text"].filter(languages.indices.to_numpy() == number))
-                found = [np.unique(_grams(Characters(block), gram_sizes)[1], return_counts=True) for block in blocks]
-                table = pa.table([np.concatenate(column) for column in zip(*found)], ["gram", "count"])
-                summed = table.group_by("gram", use_threads=False).aggregate([("count", "sum")])
-                yield from summed.append_column("lang", pa.repeat(language, len(summed))).to_batches()
-
-    partial = labelled.mapInArrow(count, "gram long, count_sum long, lang string")
-    return partial.groupBy("lang", "gram").agg(F.sum("count_sum").alias("count"))
+                for block in in_blocks(batch["text"].filter(languages.indices.to_numpy() == number)):
+                    grams, counts = np.unique(_grams(Characters(block), gram_sizes)[1], return_counts=True)
+                    yield pa.table({"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
+
+    partial = labelled.mapInArrow(lambda rows: summed_counts(per_block(rows)), "lang string, gram long, count long")
+    return partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
 
 def _grams(characters: Characters, sizes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:

@@ -10,14 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywright.llm.blocks import Coded, as_binary, coded, from_binary, map_blocks
+from tallywright.llm.blocks import BATCH_BYTES, Coded, as_binary, coded, from_binary, map_blocks, small_batches
 from tallywright.llm.columns import ids_and_texts, text_or_empty
 from tallywright.llm.tallies import MAX_BROADCAST_KEYS, partial_counts, sum_weights
-from tallywright.llm.tokenizer import TOKENIZER_BLOCK_BYTES, Tokenizer
+from tallywright.llm.tokenizer import Tokenizer
 from tallywright.session import cut_lineage
 
 _MODELS = ("target", "background")
-_ID_BLOCK_BYTES = 2**22
 
 # Losses are summed as integers, so that a score does not depend on the order in which tasks finish.
 _UNITS_PER_BIT = 2**24
@@ -54,22 +53,23 @@ def cross_entropy_difference(
     def grams(block: pa.Array) -> Coded:
         return _grams(*from_binary(block), order, base)
 
-    def tokenize(texts: DataFrame) -> DataFrame:
-        return map_blocks(ids, texts, "text", "binary", TOKENIZER_BLOCK_BYTES).withColumnRenamed("text", "ids")
+    def grams_of_texts(texts: pa.Array) -> Coded:
+        return _grams(*tokenizer.ids(texts, end_id=base - 1), order, base)
 
-    def counted(rows: DataFrame, model: str) -> DataFrame:
-        return partial_counts(rows, "ids", grams, "long", _ID_BLOCK_BYTES).withColumnRenamed("occurrences", model)
-
-    tokenized = cut_lineage(tokenize(ids_and_texts(docs, id_col, text_col)))
-    examples = tokenize(target.select(text_or_empty(text_col).alias("text")))
-    both = counted(tokenized, "background").unionByName(counted(examples, "target"), allowMissingColumns=True)
-    counts = cut_lineage(both.groupBy("key").agg(*[F.zeroifnull(F.sum(model)).alias(model) for model in _MODELS]))
+    tokenized = map_blocks(ids, ids_and_texts(docs, id_col, text_col), "text", "binary", BATCH_BYTES)
+    examples = target.select(text_or_empty(text_col).alias("text"))
+    with small_batches(docs.sparkSession):
+        tokenized = cut_lineage(tokenized.withColumnRenamed("text", "ids"))
+        in_target = partial_counts(examples, "text", grams_of_texts, "long").toDF("key", "target")
+        in_background = partial_counts(tokenized, "ids", grams, "long").toDF("key", "background")
+        both = in_target.unionByName(in_background, allowMissingColumns=True)
+        counts = cut_lineage(both.groupBy("key").agg(*[F.zeroifnull(F.sum(model)).alias(model) for model in _MODELS]))
 
     losses = [F.round(-F.log2(f"p_{model}") * _UNITS_PER_BIT).cast("long").alias(model) for model in _MODELS]
     weights = _probabilities(counts, order, base, discount).where("background > 0")
     weights = cut_lineage(weights.select("key", F.col("background").alias("occurrences"), *losses))
     sized = tokenized.withColumn("n_tokens", F.expr("length(ids) div 4"))
-    summed = sum_weights(sized, "ids", grams, weights, _ID_BLOCK_BYTES, max_broadcast_keys)
+    summed = sum_weights(sized, "ids", grams, weights, max_broadcast_keys)
 
     def per_token(units: Column) -> Column:
         return units / _UNITS_PER_BIT / F.col("n_tokens")

@@ -8,11 +8,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywright.llm.blocks import as_binary, lists_of, map_blocks, owners_of, ranges, struct_of
+from tallywright.llm.blocks import (
+    BATCH_BYTES,
+    as_binary,
+    lists_of,
+    map_blocks,
+    owners_of,
+    ranges,
+    small_batches,
+    struct_of,
+)
 from tallywright.llm.columns import ids_and_texts
 from tallywright.llm.cutting_stock import plan_bins
 from tallywright.llm.shuffles import written
-from tallywright.llm.tokenizer import TOKENIZER_BLOCK_BYTES, Tokenizer
+from tallywright.llm.tokenizer import Tokenizer
 from tallywright.operators.ordered import with_serial_ids
 from tallywright.session import small_table
 
@@ -61,7 +70,7 @@ def cut_documents(
         return lists_of(pieces, owners, len(texts))
 
     result_type = "array<struct<start long, length long, doc_tokens long, ids binary>>"
-    cut = map_blocks(pieces_of, ids_and_texts(docs, id_col, text_col), "text", result_type, TOKENIZER_BLOCK_BYTES)
+    cut = map_blocks(pieces_of, ids_and_texts(docs, id_col, text_col), "text", result_type, BATCH_BYTES)
     return cut.select("doc_id", F.inline("text"))
 
 
@@ -77,7 +86,8 @@ def place_pieces(pieces: DataFrame, *, sequence_length: int, length_classes: int
     capacity = sequence_length // unit
     size = F.least(F.expr(f"(length + {unit - 1}) div {unit}"), F.lit(capacity))
     whole = F.struct(*pieces.drop("sequence_id", "offset").columns)
-    stored = written(pieces.select(F.monotonically_increasing_id().alias("piece"), whole.alias("whole")), "pieces")
+    with small_batches(pieces.sparkSession):
+        stored = written(pieces.select(F.monotonically_increasing_id().alias("piece"), whole.alias("whole")), "pieces")
     sized = stored.select("piece", "whole.doc_id", "whole.start", "whole.length").withColumn(
         "size", F.when(F.col("length").between(1, sequence_length), size)
     )

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywright.llm.blocks import bit_counts, blockwise, owners_of, ranges
+from tallywright.llm.blocks import bit_counts, blockwise, owners_of, ranges, small_batches
 from tallywright.llm.columns import text_or_empty
 from tallywright.llm.components import connected_components
 from tallywright.llm.hamming_join import spanning_links
@@ -56,7 +56,8 @@ def near_duplicates(
     ids each get their own result; a group with only null ids has a null ``component_id``. Other columns are ignored,
     and an empty table gives no rows.
     """
-    rows = cut_lineage(docs.select(id_col, simhash(text_col, shingle_words)).toDF("doc_id", "fingerprint"))
+    with small_batches(docs.sparkSession):
+        rows = cut_lineage(docs.select(id_col, simhash(text_col, shingle_words)).toDF("doc_id", "fingerprint"))
     distinct = cut_lineage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
     roots = connected_components(spanning_links(distinct, max_distance, intact_blocks, max_task_rows))
 

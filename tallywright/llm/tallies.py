@@ -8,7 +8,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywright.llm.blocks import Coded, in_blocks, lists_of, map_blocks, offsets_of, owners_of, struct_of
+from tallywright.llm.blocks import (
+    BATCH_BYTES,
+    Coded,
+    in_blocks,
+    lists_of,
+    map_blocks,
+    offsets_of,
+    owners_of,
+    small_batches,
+    struct_of,
+    summed_counts,
+)
 from tallywright.session import cut_lineage
 
 KeyFinder = Callable[[pa.Array], Coded]
@@ -17,24 +28,21 @@ MAX_BROADCAST_KEYS = 2**21
 MAX_BROADCAST_KEY_BYTES = 32
 
 
-def partial_counts(rows: DataFrame, column: str, find_keys: KeyFinder, key_type: str, block_bytes: int) -> DataFrame:
-    """How often (``occurrences``) each ``key`` is found in each batch of a column; they are still to be summed."""
+def partial_counts(rows: DataFrame, column: str, find_keys: KeyFinder, key_type: str) -> DataFrame:
+    """How often (``occurrences``) each ``key`` is found in parts of a column; the parts are still to be summed."""
 
     def of_block(block: pa.Array) -> pa.Table:
         codes, keys = find_keys(block)
-        return pa.table({"key": keys, "times": np.bincount(codes.values, minlength=len(keys))})
+        return pa.table({"key": keys, "occurrences": np.bincount(codes.values, minlength=len(keys))})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = pa.concat_tables([of_block(block) for block in in_blocks(batch[0], block_bytes)])
-            summed = blocks.group_by("key", use_threads=False).aggregate([("times", "sum")])
-            yield from summed.rename_columns(["key", "occurrences"]).to_batches()
+        return summed_counts(of_block(block) for batch in batches for block in in_blocks(batch[0], BATCH_BYTES))
 
     return rows.select(column).mapInArrow(count, f"key {key_type}, occurrences long")
 
 
 def sum_weights(
-    rows: DataFrame, column: str, find_keys: KeyFinder, weights: DataFrame, block_bytes: int, max_broadcast_keys: int
+    rows: DataFrame, column: str, find_keys: KeyFinder, weights: DataFrame, max_broadcast_keys: int
 ) -> DataFrame:
     """Replace ``column`` by the sum of each weight over the keys found in it.
 
@@ -61,8 +69,9 @@ def sum_weights(
     fields = [f"{name} long" for name in names]
     fields.append(f"rare array<struct<key {weights.schema['key'].dataType.simpleString()}, times long>>")
     kept = [name for name in rows.columns if name != column]
-    tallied = map_blocks(tally, rows, column, f"struct<{', '.join(fields)}>", block_bytes)
-    tallied = cut_lineage(tallied.select(*kept, f"{column}.*", F.monotonically_increasing_id().alias("row")))
+    tallied = map_blocks(tally, rows, column, f"struct<{', '.join(fields)}>", BATCH_BYTES)
+    with small_batches(rows.sparkSession):
+        tallied = cut_lineage(tallied.select(*kept, f"{column}.*", F.monotonically_increasing_id().alias("row")))
 
     rare_sums = (
         tallied.select("row", F.inline("rare"))

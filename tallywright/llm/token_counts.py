@@ -5,10 +5,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywright.llm.blocks import blockwise
+from tallywright.llm.blocks import blockwise, small_batches
 from tallywright.llm.columns import ids_and_texts
 from tallywright.llm.tallies import MAX_BROADCAST_KEYS, partial_counts, sum_weights
-from tallywright.llm.tokenizer import TOKENIZER_BLOCK_BYTES, Tokenizer
+from tallywright.llm.tokenizer import Tokenizer
 from tallywright.session import cut_lineage
 
 
@@ -33,10 +33,12 @@ def count_tokens(
     def pieces(pre_tokens: pa.Array) -> pa.Array:
         return pc.list_value_length(tokenizer.encode(pre_tokens)).cast(pa.int64())
 
-    vocabulary = cut_lineage(
-        partial_counts(texts, "text", tokenizer.pre_tokens, "string", TOKENIZER_BLOCK_BYTES)
+    vocabulary = (
+        partial_counts(texts, "text", tokenizer.pre_tokens, "string")
         .groupBy("key")
         .agg(F.sum("occurrences").alias("occurrences"))
         .withColumn("n_tokens", blockwise(pieces, F.col("key"), "long"))
     )
-    return sum_weights(texts, "text", tokenizer.pre_tokens, vocabulary, TOKENIZER_BLOCK_BYTES, max_broadcast_keys)
+    with small_batches(docs.sparkSession):
+        vocabulary = cut_lineage(vocabulary)
+    return sum_weights(texts, "text", tokenizer.pre_tokens, vocabulary, max_broadcast_keys)

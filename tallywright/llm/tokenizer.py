@@ -18,9 +18,6 @@ import tokenizers
 
 from tallywright.llm.blocks import Coded, coded, substituted
 
-# Larger blocks than elsewhere, because more of their words repeat. A task needs about 20 times a block's size.
-TOKENIZER_BLOCK_BYTES = 2**22
-
 # The settings of word-level BPE tokenizers that drop white space and case.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_NORMALIZERS = [
@@ -38,7 +35,7 @@ SIMPLE_CHARACTERS = "!-~¡-įı-ɏΑ-ΡΣ-ώЀ-џ‐-‧一-龥"
 
 
 class Tokenizer(ABC):
-    """A tokenizer whose ids run from 0 to ``size - 1``."""
+    """A tokenizer whose ids run from 0 to ``size - 1``. The larger a block of texts, the more of its words repeat."""
 
     size: int
 
