@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from tallywright.llm import queries
+from tallywright.llm.__main__ import main
 from tests.comparing import assert_same
 from tests.llm.corpus import plain_words
 from tests.llm.test_simhash import all_pairs_groups, fingerprint
@@ -95,3 +96,8 @@ def test_lengths_and_pieces_agree_with_the_tokenizer(answer, encode):
         ids = np.array([*encode(piece.text), 1], "<u4")
         assert (piece.doc_tokens, piece.ids_crc32) == (len(ids), zlib.crc32(ids[piece.start :][: piece.length]))
     assert pieces.length.sum() == (lengths.n_tokens + 1).sum() > 0.99 * 2048 * pieces.sequence_id.nunique()
+
+
+def test_the_command_line_writes_a_report(spark, source, tmp_path):
+    main(["url_verdicts", source, "--output", str(tmp_path / "verdicts")])
+    assert set(pd.read_parquet(tmp_path / "verdicts").verdict) == {"allow", "block"}
