@@ -20,7 +20,7 @@ from tallywright.llm.blocks import (
     struct_of,
     summed_counts,
 )
-from tallywright.session import cut_lineage
+from tallywright.llm.shuffles import written
 
 KeyFinder = Callable[[pa.Array], Coded]
 
@@ -71,7 +71,7 @@ def sum_weights(
     kept = [name for name in rows.columns if name != column]
     tallied = map_blocks(tally, rows, column, f"struct<{', '.join(fields)}>", BATCH_BYTES)
     with small_batches(rows.sparkSession):
-        tallied = cut_lineage(tallied.select(*kept, f"{column}.*", F.monotonically_increasing_id().alias("row")))
+        tallied = written(tallied.select(*kept, f"{column}.*", F.monotonically_increasing_id().alias("row")), "tallies")
 
     rare_sums = (
         tallied.select("row", F.inline("rare"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallywright.llm.blocks import blockwise, small_batches
 from tallywright.llm.columns import ids_and_texts
+from tallywright.llm.shuffles import written
 from tallywright.llm.tallies import MAX_BROADCAST_KEYS, partial_counts, sum_weights
 from tallywright.llm.tokenizer import Tokenizer
-from tallywright.session import cut_lineage
 
 
 def count_tokens(
@@ -40,5 +40,5 @@ def count_tokens(
         .withColumn("n_tokens", blockwise(pieces, F.col("key"), "long"))
     )
     with small_batches(docs.sparkSession):
-        vocabulary = cut_lineage(vocabulary)
+        vocabulary = written(vocabulary, "vocabulary")
     return sum_weights(texts, "text", tokenizer.pre_tokens, vocabulary, max_broadcast_keys)
