@@ -50,7 +50,10 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap:
     pivots can only cost padding.
     """
     patterns, bins = _first_fit(sizes, demand, capacity)
-    inverse = np.linalg.inv(patterns.T)
+    # NumPy's own inversion can deadlock in a process that has forked, as one that started Spark has.
+    inverse = np.eye(len(sizes))
+    for place, pattern in enumerate(patterns):
+        _pivot(inverse, _direction(inverse, pattern), place)
     bound, pivots = demand @ sizes / capacity, 0
     while pivots < _PIVOTS_PER_SIZE * len(sizes):
         prices = inverse.sum(axis=0)
@@ -62,20 +65,31 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap:
         enough = 1 + (worth.max() - 1) / 4
         while worth.max() > enough and pivots < _PIVOTS_PER_SIZE * len(sizes):
             offer = offers[worth.argmax()]
-            direction = inverse[:, offer > 0] @ offer[offer > 0]
+            direction = _direction(inverse, offer)
             shrinking = np.flatnonzero(direction > _TOLERANCE)
             # Among rows that run out together, the tolerance prefers the one that is safest to divide by.
             leaving = shrinking[((bins[shrinking] + _TOLERANCE) / direction[shrinking]).argmin()]
-            step, row = bins[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            touched = np.abs(direction) > 1e-12
-            inverse[touched] -= np.outer(direction[touched], row)
+            step = bins[leaving] / direction[leaving]
+            _pivot(inverse, direction, leaving)
             bins = np.maximum(bins - step * direction, 0)
-            patterns[leaving], inverse[leaving], bins[leaving] = offer, row, step
-            worth -= (direction.sum() - 1) * (offers @ row)
+            patterns[leaving], bins[leaving] = offer, step
+            worth -= (direction.sum() - 1) * (offers @ inverse[leaving])
             pivots += 1
     return patterns, bins
 
 
+def _direction(inverse: np.ndarray, pattern: np.ndarray) -> np.ndarray:
+    """How many bins of each pattern in use hold the same pieces as one bin of ``pattern``."""
+    return inverse[:, pattern > 0] @ pattern[pattern > 0]
+
+
+def _pivot(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    """Update the ``inverse`` of the patterns in use for one with that ``direction`` taking the place ``leaving``."""
+    row, touched = inverse[leaving] / direction[leaving], np.abs(direction) > 1e-12
+    inverse[touched] -= np.outer(direction[touched], row)
+    inverse[leaving] = row
+
+
 def _first_fit(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """A plan to start from, for descending sizes. Each size has the pattern with which it runs out."""
     patterns, bins = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))

@@ -1,5 +1,8 @@
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -87,3 +90,13 @@ def test_column_generation_reaches_known_optima_that_first_fit_misses():
     _, bins = solve_relaxation(np.array([45, 36, 31, 14]), np.array([97, 610, 395, 211]), capacity=100, gap=0)
     assert bins.sum() == pytest.approx(452.25)
     assert sum(plan_bins({51: 6000, 27: 6000, 26: 6000, 23: 12_000}, 100).values()) == 9000
+
+
+def test_planning_finishes_in_a_process_that_has_forked():
+    script = (
+        "from tallywright.llm.cutting_stock import plan_bins\n"
+        "import os\n"
+        "os.wait() if os.fork() else os._exit(0)\n"
+        "plan_bins(dict.fromkeys(range(1, 129), 5), 128)"
+    )
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True, timeout=60)
