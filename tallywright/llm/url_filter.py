@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywright.llm.cascade import build_cascade, is_listed
+from tallywright.llm.cascade import MAX_CASCADE_BYTES, build_cascade, is_listed
 from tallywright.llm.columns import lower_ascii, text_or_empty
+from tallywright.llm.shuffles import written
 from tallywright.session import cut_lineage
 
 VERDICTS = ("allow", "block")
@@ -22,6 +23,7 @@ def filter_urls(
     *,
     default: str = "allow",
     bits_per_key: int = 16,
+    max_cascade_bytes: int = MAX_CASCADE_BYTES,
     id_col: str = "page_id",
     url_col: str = "url",
 ) -> DataFrame:
@@ -37,32 +39,48 @@ def filter_urls(
     ignored, and an empty table gives no rows.
 
     One pass over the URLs builds a cascade that is exact for every host suffix and path prefix among them. A second
-    pass, which must see the same URLs, judges each where it is read, with no join and no shuffle.
+    pass, which must see the same URLs, judges each where it is read, with no join and no shuffle. More rules than a
+    cascade of ``max_cascade_bytes`` has room for are split by hash, and each part gets its own two passes.
     """
     if default not in VERDICTS:
         raise ValueError(f"default is one of {VERDICTS}, not {default!r}.")
-    spark, url = pages.sparkSession, text_or_empty(url_col)
-    listed = _listed_keys(rules)
-    parsed = pages.select(
+    url, listed = text_or_empty(url_col), _listed_keys(rules)
+    judged = pages.select(
         F.col(id_col).alias("page_id"),
         lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-        listed.agg(F.collect_set("shape")).scalar().alias("shapes"),
-    ).select("page_id", "host", "path", _lookup_keys(F.col("host"), F.col("path"), F.col("shapes")).alias("keys"))
-
-    ruled = build_cascade(listed, parsed.select(F.explode("keys").alias("key")), bits_per_key)
-    blocked = build_cascade(listed.where("verdict = 'block'"), listed, bits_per_key)
+        F.lit(None).cast("string").alias("rule"),
+        F.lit(default).alias("verdict"),
+    )
+    # A first level gets half of the room, which leaves plenty for the later ones.
+    parts = listed.count() * bits_per_key // (4 * max_cascade_bytes) + 1
+    for part in range(parts):
+        own = listed.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part)
+        judged = _improved(written(judged, "urls") if part else judged, own, bits_per_key, max_cascade_bytes)
+    return judged
+
+
+def _improved(judged: DataFrame, listed: DataFrame, bits_per_key: int, max_bytes: int) -> DataFrame:
+    """Replace a URL's ``rule`` and ``verdict`` where one of the ``listed`` rules fits it better."""
+    spark = judged.sparkSession
+    keyed = judged.withColumn("shapes", listed.agg(F.collect_set("shape")).scalar()).select(
+        *judged.columns, _lookup_keys(F.col("host"), F.col("path"), F.col("shapes")).alias("keys")
+    )
+    ruled = build_cascade(listed, keyed.select(F.explode("keys").alias("key")), bits_per_key, max_bytes)
+    blocked = build_cascade(listed.where("verdict = 'block'"), listed, bits_per_key, max_bytes)
 
     # A function over an array cannot hold a subquery, so the levels reach it as columns, which Catalyst inlines.
     levels = {f"level_{depth}": level.column(spark) for depth, level in enumerate(ruled)}
     fitting = F.filter("keys", lambda key: is_listed(ruled, [F.col(name) for name in levels], key))
     ranked = F.transform(
-        fitting, lambda key: F.struct(F.length(key), F.length(F.substring_index(key, "/", 1)), key.alias("key"))
+        F.concat(fitting, F.array("rule")),
+        lambda key: F.struct(F.length(key), F.length(F.substring_index(key, "/", 1)), key.alias("key")),
     )
-    matched = parsed.withColumns(levels).select("page_id", "host", "path", F.array_max(ranked)["key"].alias("rule"))
-    is_blocked = is_listed(blocked, [level.column(spark) for level in blocked], F.col("rule"))
-    verdict = F.when(F.col("rule").isNull(), default).when(is_blocked, "block").otherwise("allow")
-    return matched.withColumn("verdict", verdict)
+    matched = keyed.withColumns(levels).select(*judged.columns, F.array_max(ranked)["key"].alias("best"))
+    best = F.col("best")
+    is_blocked = is_listed(blocked, [level.column(spark) for level in blocked], best)
+    verdict = F.when(best.eqNullSafe(F.col("rule")), F.col("verdict")).when(is_blocked, "block").otherwise("allow")
+    return matched.withColumns({"rule": best, "verdict": verdict}).drop("best")
 
 
 def _listed_keys(rules: DataFrame) -> DataFrame:

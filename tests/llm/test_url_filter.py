@@ -4,7 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallywright.llm.cascade import build_cascade, is_listed
+from tallywright.llm.cascade import MAX_CASCADE_BYTES, build_cascade, is_listed
 from tallywright.llm.queries import URL_RULES
 from tallywright.llm.url_filter import filter_urls
 from tests.llm.corpus import bag, documents
@@ -34,7 +34,8 @@ def test_the_longest_rule_that_fits_decides(spark):
     assert bag(judged) == bag((case[0], *case[2:]) for case in cases)
 
 
-def test_weak_filters_still_give_exact_verdicts_without_a_join(spark):
+@pytest.mark.parametrize("bits_per_key, max_bytes", [(5, MAX_CASCADE_BYTES), (16, 200)])
+def test_weak_or_small_filters_still_give_exact_verdicts_without_a_join(spark, bits_per_key, max_bytes):
     dice = random.Random(1)
 
     def address(labels: int, characters: int) -> tuple[str, str]:
@@ -52,7 +53,8 @@ def test_weak_filters_still_give_exact_verdicts_without_a_join(spark):
         documents(spark, [(n, f"http://{host}{path}") for n, (host, path) in enumerate(pages)], PAGE),
         spark.createDataFrame([(decision, *rule) for rule, decision in rules.items()], RULE),
         default="block",
-        bits_per_key=5,
+        bits_per_key=bits_per_key,
+        max_cascade_bytes=max_bytes,
     )
     assert not re.search("Join|Python|Pandas|Arrow|AS level_", plan_of(judged))
     assert bag(judged) == bag((n, *page, *verdict(*page)) for n, page in enumerate(pages))
