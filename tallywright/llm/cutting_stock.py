@@ -11,6 +11,9 @@ import numpy as np
 # How many pieces of each size share one bin, as (size, pieces) from the largest size down.
 Pattern = tuple[tuple[int, int], ...]
 
+# The sizes of the parts into which a piece is cut.
+Cut = tuple[int, ...]
+
 _TOLERANCE = 1e-7
 _PIVOTS_PER_SIZE = 4
 
@@ -42,6 +45,48 @@ def plan_bins(histogram: Mapping[int, int], capacity: int, gap: float = 1e-4) ->
     return dict(plan)
 
 
+def plan_cuts(
+    histogram: Mapping[int, int], capacity: int, max_waste: float
+) -> tuple[dict[Cut, int], dict[Pattern, int]]:
+    """How many pieces to cut in each way so that few bins are wasted, and the plan for the pieces after that.
+
+    No plan can fill bins with pieces that are all just over half a bin. So while the bins beyond the least that could
+    hold everything are more than ``max_waste`` of all, and more than one, pieces are cut to the gaps that are left.
+    """
+    ways = Counter({(size,): pieces for size, pieces in histogram.items()})
+    least = -(-sum(size * pieces for size, pieces in histogram.items()) // capacity)
+    plan = plan_bins(histogram, capacity)
+    while (bins := sum(plan.values())) - least > max(max_waste * bins, 1):
+        finer = _cut_to_gaps(ways, plan, capacity, max_waste)
+        parts: Counter[int] = Counter()
+        for cut, pieces in finer.items():
+            for size in cut:
+                parts[size] += pieces
+        tighter = plan_bins(parts, capacity)
+        if sum(tighter.values()) >= bins:
+            break
+        ways, plan = finer, tighter
+    return {cut: pieces for cut, pieces in ways.items() if len(cut) > 1}, plan
+
+
+def _cut_to_gaps(ways: Counter[Cut], plan: Mapping[Pattern, int], capacity: int, max_waste: float) -> Counter[Cut]:
+    """For each wasteful pattern, cut the largest part of some of its bins so that it fills the gaps of the others."""
+    ways = ways.copy()
+    for pattern, bins in plan.items():
+        largest, gap = pattern[0][0], capacity - sum(size * pieces for size, pieces in pattern)
+        if not max_waste * capacity < gap < largest:
+            continue
+        fillers, rest = divmod(largest, gap)
+        parts, due = (gap,) * fillers + ((rest,) if rest else ()), bins // (fillers + 1)
+        # Pieces that are cut already go first, so that more stay whole.
+        for cut in sorted((cut for cut in ways if largest in cut), key=len, reverse=True):
+            taken, at = min(due, ways[cut]), cut.index(largest)
+            ways.update({cut: -taken, cut[:at] + parts + cut[at + 1 :]: taken})
+            due -= taken
+        ways = +ways
+    return ways
+
+
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (rows of pieces per size) and fractional numbers of bins that meet ``demand`` with the fewest bins.
 

@@ -1,11 +1,11 @@
 """Packing documents into training sequences of one length, with little padding and few cuts."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywright.llm.blocks import (
@@ -19,12 +19,14 @@ from tallywright.llm.blocks import (
     struct_of,
 )
 from tallywright.llm.columns import ids_and_texts
-from tallywright.llm.cutting_stock import plan_bins
+from tallywright.llm.cutting_stock import Cut, Pattern, plan_bins, plan_cuts
 from tallywright.llm.shuffles import written
 from tallywright.llm.tokenizer import Tokenizer
 from tallywright.operators.ordered import with_serial_ids
 from tallywright.session import small_table
 
+LENGTH_CLASSES = 512
+
 
 def pack_documents(
     docs: DataFrame,
@@ -32,14 +34,33 @@ def pack_documents(
     *,
     sequence_length: int,
     end_id: int,
+    max_waste: float = 0.01,
+    length_classes: int = LENGTH_CLASSES,
+    digest: Callable[[Column], Column] | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Tokenize, cut and place documents; see ``cut_documents`` and ``place_pieces``."""
+    """Tokenize, cut and place documents; see ``cut_documents`` and ``place_pieces``.
+
+    Some lengths do not go together, such as those of many copies of a text just over half a sequence. Where more than
+    ``max_waste`` of the sequences would be lost to that, some pieces are cut further to fill the gaps of the others.
+
+    ``digest``, such as a checksum, replaces ``ids`` before they are stored or shuffled. Further cuts then cost a second
+    pass over the texts, which must be the same.
+    """
     pieces = cut_documents(
         docs, tokenizer, sequence_length=sequence_length, end_id=end_id, id_col=id_col, text_col=text_col
     )
-    return place_pieces(pieces, sequence_length=sequence_length)
+
+    def stocked(rows: DataFrame) -> _Stock:
+        return _Stock(rows.withColumn("ids", digest(F.col("ids"))) if digest else rows, sequence_length, length_classes)
+
+    stock = stocked(pieces)
+    cuts, plan = plan_cuts(stock.histogram, stock.capacity, max_waste)
+    if cuts:
+        with_ids = _Stock(pieces, sequence_length, length_classes) if digest else stock
+        stock = stocked(with_ids.cut(cuts))
+    return stock.placed(plan)
 
 
 def cut_documents(
@@ -74,7 +95,7 @@ def cut_documents(
     return cut.select("doc_id", F.inline("text"))
 
 
-def place_pieces(pieces: DataFrame, *, sequence_length: int, length_classes: int = 512) -> DataFrame:
+def place_pieces(pieces: DataFrame, *, sequence_length: int, length_classes: int = LENGTH_CLASSES) -> DataFrame:
     """Give every piece a ``sequence_id``, counted from 0, and its ``offset`` there, without gaps.
 
     ``pieces`` has ``doc_id``, ``start`` and a ``length`` from 1 to ``sequence_length``. Its other columns are kept,
@@ -82,31 +103,8 @@ def place_pieces(pieces: DataFrame, *, sequence_length: int, length_classes: int
     is all that the cutting-stock plan needs; more classes mean less padding and a slower plan. The pieces of each size
     are then ranked by ``doc_id`` and ``start`` and dealt to the plan's places in that order; ties are interchangeable.
     """
-    unit = -(-sequence_length // length_classes)
-    capacity = sequence_length // unit
-    size = F.least(F.expr(f"(length + {unit - 1}) div {unit}"), F.lit(capacity))
-    whole = F.struct(*pieces.drop("sequence_id", "offset").columns)
-    with small_batches(pieces.sparkSession):
-        stored = written(pieces.select(F.monotonically_increasing_id().alias("piece"), whole.alias("whole")), "pieces")
-    sized = stored.select("piece", "whole.doc_id", "whole.start", "whole.length").withColumn(
-        "size", F.when(F.col("length").between(1, sequence_length), size)
-    )
-    histogram = dict(sized.groupBy("size").count().collect())
-    if None in histogram:
-        raise ValueError(f"Pieces must have a length from 1 to {sequence_length}.")
-
-    # A plan has a few patterns for each size, however many pieces there are.
-    schema = "slot_size long, first_rank long, ranks long, first_sequence long, per_sequence long"
-    slots = F.broadcast(small_table(pieces.sparkSession, _slots(histogram, capacity), schema))
-    ranked = with_serial_ids(sized, "rank", ["size", "doc_id", "start", "length"], after=-1)
-    in_slot = (F.col("rank") - F.col("first_rank")).between(0, F.col("ranks") - 1)
-    earlier = Window.partitionBy("sequence_id").orderBy(F.desc("rank")).rowsBetween(Window.unboundedPreceding, -1)
-    places = (
-        ranked.join(slots, (F.col("size") == F.col("slot_size")) & in_slot)
-        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
-        .select("piece", "sequence_id", F.zeroifnull(F.sum("length").over(earlier)).alias("offset"))
-    )
-    return stored.join(places, "piece").select("whole.*", "sequence_id", "offset")
+    stock = _Stock(pieces, sequence_length, length_classes)
+    return stock.placed(plan_bins(stock.histogram, stock.capacity))
 
 
 def build_sequences(placed: DataFrame, *, sequence_length: int, pad_id: int) -> DataFrame:
@@ -124,14 +122,63 @@ def build_sequences(placed: DataFrame, *, sequence_length: int, pad_id: int) ->
     return grouped.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
 
 
-def _slots(histogram: Mapping[int, int], capacity: int) -> list[tuple[int, ...]]:
-    """For each size in each pattern: the ranks of its pieces, its first sequence, and how many go into one."""
-    sizes = sorted(histogram)
-    next_rank = dict(zip(sizes, accumulate((histogram[size] for size in sizes), initial=0)))
-    slots, next_sequence = [], 0
-    for pattern, sequences in plan_bins(histogram, capacity).items():
-        for size, pieces in pattern:
-            slots.append((size, next_rank[size], pieces * sequences, next_sequence, pieces))
-            next_rank[size] += pieces * sequences
-        next_sequence += sequences
-    return slots
+class _Stock:
+    """Pieces in shared storage, with the histogram of their sizes. A size and the capacity count units of tokens."""
+
+    def __init__(self, pieces: DataFrame, sequence_length: int, length_classes: int):
+        self._unit = -(-sequence_length // length_classes)
+        self.capacity = sequence_length // self._unit
+        size = F.least(F.expr(f"(length + {self._unit - 1}) div {self._unit}"), F.lit(self.capacity))
+        whole = F.struct(*pieces.drop("sequence_id", "offset").columns).alias("whole")
+        with small_batches(pieces.sparkSession):
+            self._stored = written(pieces.select(F.monotonically_increasing_id().alias("piece"), whole), "pieces")
+        self._sized = self._stored.select("piece", "whole.doc_id", "whole.start", "whole.length").withColumn(
+            "size", F.when(F.col("length").between(1, sequence_length), size)
+        )
+        self.histogram = dict(self._sized.groupBy("size").count().collect())
+        if None in self.histogram:
+            raise ValueError(f"Pieces must have a length from 1 to {sequence_length}.")
+
+    def placed(self, plan: Mapping[Pattern, int]) -> DataFrame:
+        """The pieces with their places in the sequences of ``plan``."""
+        shares = [
+            (size, pieces * sequences, first_sequence, pieces)
+            for (pattern, sequences), first_sequence in zip(plan.items(), accumulate(plan.values(), initial=0))
+            for size, pieces in pattern
+        ]
+        earlier = Window.partitionBy("sequence_id").orderBy(F.desc("rank")).rowsBetween(Window.unboundedPreceding, -1)
+        places = (
+            self._dealt(shares, "first_sequence long, per_sequence long")
+            .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
+            .select("piece", "sequence_id", F.zeroifnull(F.sum("length").over(earlier)).alias("offset"))
+        )
+        return self._stored.join(places, "piece").select("whole.*", "sequence_id", "offset")
+
+    def cut(self, cuts: Mapping[Cut, int]) -> DataFrame:
+        """The pieces, which are those of ``cut_documents``, with some replaced by their parts as ``cuts`` asks."""
+        shares = [
+            (sum(cut), pieces, [(at * self._unit, size * self._unit) for at, size in zip(accumulate((0, *cut)), cut)])
+            for cut, pieces in cuts.items()
+        ]
+        chosen = self._dealt(shares, "parts array<struct<skipped long, room long>>").select("piece", "parts")
+        parts = self._stored.join(chosen, "piece", "left").select("whole.*", F.inline_outer("parts"))
+        skipped = F.zeroifnull("skipped")
+        length = F.least("room", F.col("length") - skipped)
+        ids = F.col("ids").substr((4 * skipped + 1).cast("int"), (4 * length).cast("int"))
+        changed = {"start": F.col("start") + skipped, "length": length, "ids": ids}
+        return parts.withColumns(changed).drop("skipped", "room")
+
+    def _dealt(self, shares: Sequence[tuple], fields: str) -> DataFrame:
+        """Deal the pieces, by ``rank``, to ``shares``: a size, how many pieces of it, and the values of ``fields``."""
+        sizes = sorted(self.histogram)
+        next_rank = dict(zip(sizes, accumulate((self.histogram[size] for size in sizes), initial=0)))
+        rows = []
+        for size, pieces, *values in shares:
+            rows.append((size, next_rank[size], pieces, *values))
+            next_rank[size] += pieces
+        # A plan has a few shares for each size, however many pieces there are.
+        schema = f"share_size long, first_rank long, ranks long, {fields}"
+        table = F.broadcast(small_table(self._stored.sparkSession, rows, schema))
+        ranked = with_serial_ids(self._sized, "rank", ["size", "doc_id", "start", "length"], after=-1)
+        in_share = (F.col("rank") - F.col("first_rank")).between(0, F.col("ranks") - 1)
+        return ranked.join(table, (F.col("size") == F.col("share_size")) & in_share)

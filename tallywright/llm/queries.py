@@ -18,7 +18,7 @@ from tallywright.llm.language_id import identify_languages, train_language_model
 from tallywright.llm.license_templates import LICENSE_NAMES, TEMPLATES
 from tallywright.llm.licenses import scan_licenses
 from tallywright.llm.lm_scoring import cross_entropy_difference
-from tallywright.llm.packing import cut_documents, place_pieces
+from tallywright.llm.packing import pack_documents
 from tallywright.llm.quality import score_quality, train_quality_model
 from tallywright.llm.rule_ensemble import RuleEnsemble
 from tallywright.llm.shuffles import rows_among
@@ -118,9 +118,9 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame, tokenizer_file: str = TOKENIZER_FILE) -> DataFrame:
     """Where each piece of ``docs`` lies in the training sequences, with a CRC-32 in place of its ids."""
-    pieces = cut_documents(docs, load_tokenizer(tokenizer_file), sequence_length=SEQUENCE_LENGTH, end_id=END_ID)
-    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return place_pieces(digested, sequence_length=SEQUENCE_LENGTH)
+    tokenizer = load_tokenizer(tokenizer_file)
+    pieces = pack_documents(docs, tokenizer, sequence_length=SEQUENCE_LENGTH, end_id=END_ID, digest=F.crc32)
+    return pieces.withColumnRenamed("ids", "ids_crc32")
 
 
 def packed_pieces(spark: SparkSession, source_dir: str, tokenizer_file: str = TOKENIZER_FILE) -> DataFrame:

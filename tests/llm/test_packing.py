@@ -1,5 +1,6 @@
 import subprocess
 import sys
+import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
@@ -8,8 +9,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tallywright.llm.cutting_stock import plan_bins, solve_relaxation
+from tallywright.llm.cutting_stock import plan_bins, plan_cuts, solve_relaxation
 from tallywright.llm.packing import build_sequences, pack_documents, place_pieces
 from tallywright.session import small_table
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
@@ -51,6 +53,24 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, as_if_large,
     )
 
 
+@pytest.mark.parametrize("digest, expected", [(None, bytes), (F.crc32, zlib.crc32)])
+def test_copies_just_over_half_a_sequence_are_cut_to_fill_the_gaps(spark, tokenizer, encode, digest, expected):
+    hot = " ".join(str(n * n % 7) for n in range(1029))
+    texts = {n: hot if n % 3 == 0 else prose(n, n % 40) for n in range(600)}
+    docs = documents(spark, list(texts.items()))
+    pieces = pack_documents(docs, tokenizer, sequence_length=2048, end_id=END, digest=digest).collect()
+    assert assert_gapless(pieces, 2048) * 2048 < 1.03 * sum(piece.length for piece in pieces)
+    assert 600 < len(pieces) <= 700
+
+    covered = Counter()
+    for piece in sorted(pieces):
+        ids = np.array([*encode(texts[piece.doc_id]), END], "<u4")
+        assert piece.start == covered[piece.doc_id] and piece.length > 0 and piece.doc_tokens == len(ids)
+        assert piece.ids == expected(ids[piece.start :][: piece.length].tobytes())
+        covered[piece.doc_id] += piece.length
+    assert covered == {doc_id: len(encode(text)) + 1 for doc_id, text in texts.items()}
+
+
 def test_rounded_lengths_never_overfill_a_sequence(spark):
     rows = [(n, 0, 1 + n * 37 % 1001, -1, "kept") for n in range(1001)]
     pieces = small_table(spark, rows, "doc_id long, start long, length long, offset long, size string")
@@ -85,6 +105,29 @@ def test_a_plan_gives_every_piece_one_place(histogram):
     assert placed == +Counter(histogram)
 
 
+@settings(deadline=None, database=None)
+@given(st.dictionaries(st.integers(1, 40), st.integers(0, 30) | st.integers(0, 10**11)))
+def test_a_plan_with_cuts_gives_every_part_one_place(histogram):
+    cuts, plan = plan_cuts(histogram, 40, max_waste=0.01)
+    whole, parts, placed = Counter(histogram), Counter(), Counter()
+    for cut, pieces in cuts.items():
+        whole[sum(cut)] -= pieces
+        parts.update({size: times * pieces for size, times in Counter(cut).items()})
+    for pattern, bins in plan.items():
+        placed.update({size: pieces * bins for size, pieces in pattern})
+    assert min(whole.values(), default=0) >= 0 and placed == whole + parts
+
+
+@pytest.mark.parametrize("size", [103, 129, 171, 257, 300, 400, 490])
+def test_no_single_size_wastes_bins(size):
+    _, plan = plan_cuts({size: 10**9}, 512, max_waste=0.01)
+    assert 0.99 * sum(plan.values()) * 512 <= size * 10**9
+
+
+def test_pieces_that_go_together_stay_whole():
+    assert plan_cuts({300: 1000, 212: 1000}, 512, max_waste=0.01) == ({}, {((300, 1), (212, 1)): 1000})
+
+
 def test_column_generation_reaches_known_optima_that_first_fit_misses():
     # From Chvátal's "Linear Programming", and Johnson's worst case for first-fit decreasing, which takes 11 to 9.
     _, bins = solve_relaxation(np.array([45, 36, 31, 14]), np.array([97, 610, 395, 211]), capacity=100, gap=0)
