@@ -53,8 +53,10 @@ def _lines_asked_about(books: Books, entries: DataFrame) -> DataFrame:
     """The lines of the sales that requests point at, once for each load period with such a request."""
     asked = entries.groupBy("id_number", "sale_date").agg(F.collect_set("load_period").alias("periods"))
     sales = books.read("sale_header").selectExpr("sale_id", "customer_id", "sale_date", "load_period AS loaded_in")
-    sales = join_lookup(sales, books.customers("id_number"), "customer_id")
-    sales = join_lookup(sales, asked, ["id_number", "sale_date"])
+    # Only the sales of customers with a request go on, so the later lookups do not join all sales again.
+    askers = join_lookup(books.customers("id_number"), asked.select("id_number").distinct(), "id_number", "left_semi")
+    sales = join_lookup(sales, askers, "customer_id")
+    sales = join_lookup(cut_lineage(sales), asked, ["id_number", "sale_date"])
     lines = join_lookup(books.read("sale_detail").select("line_id", "sale_id", "product_id"), sales, "sale_id")
     return lines.withColumn("load_period", F.explode("periods")).where(existed_by_then("loaded_in"))
 

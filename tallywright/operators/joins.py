@@ -43,14 +43,21 @@ def _stored_bytes(spark: SparkSession, scan) -> int:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", skewed: bool = True
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    skewed: bool = True,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key, keeping the order of their columns.
 
     A lookup that passes the size check is broadcast. If only the rows pass it, as in a small daily load, their
     keys pick out the part of the lookup that is needed. Otherwise both sides are shuffled, and the rows of hot
     keys are spread over as many tasks as their number calls for. Finding hot keys costs a pass over the key
-    column; ``skewed=False`` saves it for rows that are unique in the key or aggregated by it.
+    column; ``skewed=False`` saves it for rows that are unique in the key or aggregated by it. After earlier
+    lookups that keep nearly all rows, ``keys_from`` names the rows before them, so that this pass repeats no join.
+    It changes only how evenly the work is spread.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
@@ -66,7 +73,7 @@ def join_lookup(
     elif not skewed:
         joined = rows.join(lookup, keys, how)
     else:
-        joined = _salted_join(rows, lookup, keys, how)
+        joined = _salted_join(rows, lookup, keys, how, rows if keys_from is None else keys_from)
     return joined.select(*columns)
 
 
@@ -79,12 +86,12 @@ def within_range_of(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return lookup.where(F.col(key).between(lowest, highest))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, counted: DataFrame) -> DataFrame:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Equal keys hash alike on both sides only when they are hashed as the same type.
     typed_keys = [F.col(key.name).cast(key.dataType) for key in rows.select(*keys).union(lookup.select(*keys)).schema]
     bucket = F.pmod(F.xxhash64(*typed_keys), tasks * BUCKETS_PER_TASK)
-    hot = _hot_buckets(rows, bucket, tasks * PIECES_PER_TASK)
+    hot = _hot_buckets(counted, bucket, tasks * PIECES_PER_TASK)
     if not hot:
         return rows.join(lookup, keys, how)
 

@@ -32,7 +32,7 @@ def join_sale_lines(lines: DataFrame, tables: Tables, how: str = "inner", increm
     """
     headers = within_range_of(lines, _headers(tables), "sale_id") if increment else _headers(tables)
     costs = tables.read("product").select("product_id", "standard_cost")
-    return join_lookup(join_lookup(lines, headers, "sale_id", how), costs, "product_id", how)
+    return join_lookup(join_lookup(lines, headers, "sale_id", how), costs, "product_id", how, keys_from=lines)
 
 
 def cost_sale_lines(joined: DataFrame) -> DataFrame:

@@ -45,6 +45,14 @@ def test_hot_key_is_spread_over_tasks(spark, as_if_large, facts, lookup):
         assert largest_task_share(join_lookup(facts, lookup, "key")) < 0.1
 
 
+def test_hot_keys_can_be_counted_without_running_earlier_steps(spark, as_if_large, facts, lookup):
+    never_run = facts.where(F.raise_error(F.col("id").cast("string")).isNull())
+    assert "_salt" in plan_of(join_lookup(never_run, lookup, "key", keys_from=facts))
+    fewer = facts.where("id % 5 > 0")
+    unmatched = join_lookup(fewer, lookup, "key", "left_anti", keys_from=facts)
+    assert_same(unmatched, fewer.where("key IS NULL OR key >= 900"))
+
+
 def test_exact_copies_are_spread_too(spark, as_if_large, facts, lookup):
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         assert largest_task_share(join_lookup(facts.select("key"), lookup, "key")) < 0.2
