@@ -127,7 +127,7 @@ def datamart_bootstrap(
         apply_months(books, months, keep_billed_sales)
         books.commit()
 
-    marts = build_and_verify(books, store_dir)
+    marts, _ = build_and_verify(books, store_dir)
     audit = TableFolder(spark, store_dir, "quality").replace("audit", audit_books(books, marts))
     if failed := [check.subject for check in audit.where("NOT passed").collect()]:
         raise RuntimeError(f"The books in {store_dir} fail their audit: {', '.join(failed)}.")

@@ -1,49 +1,49 @@
 """From operational tables to tested marts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywright.functions.money import MONEY
 from tallywright.operators.joins import union_all
-from tallywright.quality.reconciliation import reconcile
+from tallywright.quality.reconciliation import CONTROL_AMOUNTS, fact_months, reconcile
 from tallywright.quality.suites import mart_test_suite
-from tallywright.session import side_by_side, store_root
+from tallywright.session import cut_lineage, side_by_side, small_table, store_root
 from tallywright.sources.books import Books
 from tallywright.sources.folder import TableFolder
 from tallywright.sources.tables import Tables
 from tallywright.warehouse.schemas import MART_SCHEMAS
 from tallywright.warehouse.star import Star, StoredStar
 
-CONTROL_AMOUNTS = {
-    "fact_sales": "subtotal",
-    "fact_production": "total_cost",
-    "fact_inventory": "total_value",
-    "fact_expenses": "amount",
-}
-
-
-def mart_totals(star: Star) -> DataFrame:
-    """The number of rows of each mart, and a control amount for each fact."""
-    return union_all(
-        star.mart(name).selectExpr(
-            f"'{name}' AS table_name",
-            "count(*) AS row_count",
-            f"CAST(sum({CONTROL_AMOUNTS.get(name, 'NULL')}) AS {MONEY}) AS amount",
-        )
+
+def mart_totals(star: Star, months: DataFrame | None = None) -> DataFrame:
+    """The number of rows of each mart, and a control amount for each fact. Given ``fact_months``, no fact is read."""
+    dimensions = [
+        star.mart(name).selectExpr(f"'{name}' AS table_name", "1L AS row_count")
         for name in MART_SCHEMAS
-    )
+        if name not in CONTROL_AMOUNTS
+    ]
+    months = fact_months(star) if months is None else months
+    zeros = small_table(months.sparkSession, [(name, 0) for name in MART_SCHEMAS], "table_name string, row_count long")
+    sums = F.sum("row_count").alias("row_count"), F.sum("amount").cast(MONEY).alias("amount")
+    return union_all([months, *dimensions, zeros]).groupBy("table_name").agg(*sums)
+
 
+def build_and_verify(tables: Tables, store_dir: str) -> tuple[StoredStar, DataFrame]:
+    """Rebuild the marts, and store their test results and their reconciliation with ``tables``.
 
-def build_and_verify(tables: Tables, store_dir: str) -> StoredStar:
-    """Rebuild the marts, and store their test results and their reconciliation with ``tables``."""
+    Returns the marts and their ``fact_months`` as read back.
+    """
     spark = tables.spark
     marts = StoredStar(spark, store_dir)
     marts.rebuild(tables)
-    side_by_side(
-        spark,
-        lambda: mart_test_suite(spark, marts, store_dir),
-        lambda: TableFolder(spark, store_dir, "quality").replace("reconciliation", reconcile(tables, marts)),
-    )
-    return marts
+
+    def reconciled_months() -> DataFrame:
+        months = cut_lineage(fact_months(marts))
+        TableFolder(spark, store_dir, "quality").replace("reconciliation", reconcile(tables, months))
+        return months
+
+    months, _ = side_by_side(spark, reconciled_months, lambda: mart_test_suite(spark, marts, store_dir))
+    return marts, months
 
 
 def warehouse_build(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -53,4 +53,4 @@ def warehouse_build(spark: SparkSession, source_dir: str, store_dir: str | None
     to the store's 'quality' layer. Returns each mart's rows and control amount as read back.
     """
     store_dir = store_root(spark, store_dir)
-    return mart_totals(build_and_verify(Books(spark, source_dir, store_dir), store_dir))
+    return mart_totals(*build_and_verify(Books(spark, source_dir, store_dir), store_dir))

@@ -1,5 +1,7 @@
 """Checks that the marts say what their sources say."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,24 +14,41 @@ from tallywright.sources.tables import Tables
 from tallywright.warehouse import facts
 from tallywright.warehouse.star import LiveStar, Star
 
-# Per subject: the source table with its date and amount, and the fact with its amount.
+CONTROL_AMOUNTS = {
+    "fact_sales": "subtotal",
+    "fact_production": "total_cost",
+    "fact_inventory": "total_value",
+    "fact_expenses": "amount",
+}
+
+# Per subject: the source table with its date and amount, and the fact.
 SUBJECTS = {
-    "sales": (("sale_header", "sale_date", "total"), ("fact_sales", "subtotal")),
-    "expenses": (("expense", "expense_date", "amount"), ("fact_expenses", "amount")),
+    "sales": ("sale_header", "sale_date", "total", "fact_sales"),
+    "expenses": ("expense", "expense_date", "amount", "fact_expenses"),
 }
 
 
-def reconcile(tables: Tables, star: Star) -> DataFrame:
-    """Each subject's total in ``tables`` beside its total in ``star``, overall and per month."""
+def fact_months(star: Star, names: Iterable[str] = CONTROL_AMOUNTS) -> DataFrame:
+    """The ``row_count`` and the control ``amount`` of each of the named facts, per ``month_start``."""
+    return union_all(
+        star.mart(name)
+        .groupBy(F.lit(name).alias("table_name"), F.trunc("date", "month").alias("month_start"))
+        .agg(F.count("*").alias("row_count"), F.sum(CONTROL_AMOUNTS[name]).alias("amount"))
+        for name in names
+    )
+
+
+def reconcile(tables: Tables, months: DataFrame) -> DataFrame:
+    """Each subject's total in ``tables`` beside its total in the rows of ``fact_months``, overall and per month."""
 
     def monthly(rows: DataFrame, subject: str, day: str, amount: str, side: str) -> DataFrame:
         keys = F.expr(f"'{subject}' AS subject"), F.expr(f"year({day}) AS year"), F.expr(f"month({day}) AS month")
         return rows.groupBy(*keys).agg(F.sum(amount).alias(side))
 
     sums = []
-    for subject, ((table, day, amount), (fact, fact_amount)) in SUBJECTS.items():
+    for subject, (table, day, amount, fact) in SUBJECTS.items():
         sums.append(monthly(tables.read(table), subject, day, amount, "source_total"))
-        sums.append(monthly(star.mart(fact), subject, "date", fact_amount, "mart_total"))
+        sums.append(monthly(months.where(F.col("table_name") == fact), subject, "month_start", "amount", "mart_total"))
     periods = union_all(sums).withColumn("period_key", F.explode(F.array(F.lit("all"), period_key())))
     even_if_empty = small_table(tables.spark, [(name, "all") for name in SUBJECTS], "subject string, period_key string")
     return (
@@ -48,7 +67,7 @@ def reconcile_totals(spark: SparkSession, source_dir: str, marts: Star | None =
     total is stale or a line's product is unknown.
     """
     tables = Tables(spark, source_dir)
-    return reconcile(tables, marts or LiveStar(tables))
+    return reconcile(tables, fact_months(marts or LiveStar(tables), [fact for *_, fact in SUBJECTS.values()]))
 
 
 def mart_builds_match(spark: SparkSession, source_dir: str) -> DataFrame:
