@@ -10,13 +10,13 @@ from tallywright.llm.bloom import may_be_among
 from tallywright.session import cut_lineage, shared_folder
 
 
-def written(rows: DataFrame, name: str) -> DataFrame:
+def written(rows: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table in the shared folder, and read them back.
 
     Loops use this rather than a checkpoint, which would hand its size estimate on to be multiplied in every turn.
     """
     path = f"{shared_folder(rows.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
