@@ -17,6 +17,9 @@ REPORTS = (
     queries.target_likeness,
     queries.document_lengths,
     queries.packed_pieces,
+    queries.repeated_passages,
+    queries.conversation_repairs,
+    queries.source_divergences,
 )
 
 

@@ -1,8 +1,10 @@
 """Each corpus operator applied, with its production settings, to a folder of tables.
 
-The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text) and
-``pages`` (page_id, url), each as ``<table>.parquet``. The results are reports: they give digests and counts in place
-of the texts, spans and token ids that the operators return.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text),
+``pages`` (page_id, url) and ``conversations`` (conv_id, turn, role, text), each as ``<table>.parquet``. The results are
+reports: they give digests and counts in place of the texts, spans and token ids that the operators return.
+
+A document with a null id is in no fold: its ``held_out`` is null, and nothing is learned from its label or language.
 """
 
 from collections.abc import Callable
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.llm.columns import fold_of, text_or_empty
+from tallywright.llm.conversation_repair import repair_conversations, repair_report
 from tallywright.llm.decontamination import find_contamination
 from tallywright.llm.exact_dedup import exact_duplicates
 from tallywright.llm.language_id import identify_languages, train_language_model
@@ -23,6 +26,8 @@ from tallywright.llm.quality import score_quality, train_quality_model
 from tallywright.llm.rule_ensemble import RuleEnsemble
 from tallywright.llm.shuffles import rows_among
 from tallywright.llm.simhash import near_duplicates
+from tallywright.llm.source_divergence import source_divergence
+from tallywright.llm.suffix_dedup import remove_repeats
 from tallywright.llm.token_counts import count_tokens
 from tallywright.llm.tokenizer import load_tokenizer
 from tallywright.llm.url_filter import filter_urls
@@ -35,6 +40,7 @@ WINDOW_WORDS = 10
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 END_ID = 1
+REPEAT_BYTES = 200
 
 URL_RULES = (
     ("allow", "org", "/"),
@@ -104,12 +110,11 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count each document's words that lie in benchmark passages, and count and digest the items they are from."""
     docs, benchmark = (read_table(spark, source_dir, name) for name in ("documents", "benchmark"))
-    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda words, span: words + span["stop"] - span["start"])
     items = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(docs, benchmark, window_words=WINDOW_WORDS).select(
         "doc_id",
         "n_words",
-        n_hit.alias("n_hit"),
+        _length_of_spans().alias("n_hit"),
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
@@ -158,11 +163,36 @@ def document_lengths(spark: SparkSession, source_dir: str, tokenizer_file: str =
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_LENGTH)
 
 
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the bytes that each document loses with its repeated passages, and digest those that it keeps."""
+    return remove_repeats(read_table(spark, source_dir, "documents"), min_bytes=REPEAT_BYTES).select(
+        "doc_id",
+        "n_bytes",
+        _length_of_spans().alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def conversation_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count each conversation's faults, and give the cheapest edits that repair it and a digest of the outcome."""
+    return repair_report(repair_conversations(read_table(spark, source_dir, "conversations")))
+
+
+def source_divergences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank, for each source of each language, the sources that it differs from and the terms that it overuses."""
+    return source_divergence(read_table(spark, source_dir, "documents"))
+
+
 def sql_definition(query: Callable[..., DataFrame]) -> str | None:
     """DuckDB SQL for the result of one of these queries, if SQL can state it. The tests compare the two."""
     definition = files(__package__) / "sql" / f"{query.__name__}.sql"
     return definition.read_text(encoding="utf-8") if definition.is_file() else None
 
 
+def _length_of_spans() -> Column:
+    return F.aggregate("spans", F.lit(0).cast("long"), lambda length, span: length + span["stop"] - span["start"])
+
+
 def _held_out_of_quality() -> Column:
     return fold_of("doc_id", 5) == 0

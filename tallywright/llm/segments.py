@@ -38,6 +38,12 @@ class Words:
     def __len__(self) -> int:
         return len(self._starts) - 1
 
+    def each(self) -> pa.Array:
+        """All words, one by one."""
+        offsets, letters = self._starts - np.arange(len(self._starts)), self._joined.replace(b" ", b"")
+        words = pa.Array.from_buffers(pa.large_binary(), len(self), [None, *map(pa.py_buffer, (offsets, letters))])
+        return words.cast(pa.binary()).view(pa.string())
+
     def phrases(self, firsts: np.ndarray, stops: np.ndarray) -> pa.Array:
         """The words from each of ``firsts`` up to each of ``stops``, joined by spaces."""
         phrases = [self._joined[start:end] for start, end in self._bounds(firsts, stops)]

@@ -1,6 +1,7 @@
 """The production queries on the sample corpus, against their SQL, the libraries and held-out labels."""
 
 import zlib
+from hashlib import sha256
 from pathlib import Path
 
 import duckdb
@@ -11,8 +12,10 @@ import pytest
 from tallywright.llm import queries
 from tallywright.llm.__main__ import main
 from tests.comparing import assert_same
-from tests.llm.corpus import plain_words
+from tests.llm.corpus import bag, plain_words
+from tests.llm.test_conversation_repair import expected_report
 from tests.llm.test_simhash import all_pairs_groups, fingerprint
+from tests.llm.test_suffix_dedup import without_repeats
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +40,9 @@ def folds(doc_ids: pd.Series, count: int) -> pd.Series:
     return doc_ids.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % count)
 
 
-@pytest.mark.parametrize("query", [queries.exact_copies, queries.benchmark_overlap, queries.url_verdicts])
+@pytest.mark.parametrize(
+    "query", [queries.exact_copies, queries.benchmark_overlap, queries.url_verdicts, queries.source_divergences]
+)
 def test_query_matches_its_definition(spark, source, query):
     with duckdb.connect() as database:
         for name in ("documents", "benchmark", "pages"):
@@ -98,6 +103,20 @@ def test_lengths_and_pieces_agree_with_the_tokenizer(answer, encode):
     assert pieces.length.sum() == (lengths.n_tokens + 1).sum() > 0.99 * 2048 * pieces.sequence_id.nunique()
 
 
+def test_repeated_passages_are_counted_and_the_rest_digested(spark, samples):
+    docs = pd.read_parquet(samples / "sf0.001" / "documents.parquet")
+    expected = [
+        (doc_id, n_bytes, n_bytes - len(kept), len(spans), sha256(kept).hexdigest())
+        for doc_id, n_bytes, spans, kept in without_repeats(list(zip(docs.doc_id, docs.text)), 200)
+    ]
+    assert bag(queries.repeated_passages(spark, str(samples / "sf0.001"))) == bag(expected)
+
+
+def test_every_conversation_is_reported_with_its_best_repair(spark, source):
+    turns = pd.read_parquet(f"{source}/conversations.parquet").itertuples(index=False)
+    assert bag(queries.conversation_repairs(spark, source)) == bag(expected_report(list(turns)))
+
+
 def test_the_command_line_writes_a_report(spark, source, tmp_path):
     main(["url_verdicts", source, "--output", str(tmp_path / "verdicts")])
     assert set(pd.read_parquet(tmp_path / "verdicts").verdict) == {"allow", "block"}
