@@ -43,7 +43,8 @@ def find_contamination(
     an empty benchmark hits nothing, and no documents give no rows.
 
     The texts are read once and never shuffled. A Bloom filter of bounded size drops nearly all fingerprints that the
-    benchmark lacks, and the rest are joined to it, so the benchmark may be of any size.
+    benchmark lacks, and the rest are joined to it, so the benchmark may be of any size. A document meets each
+    different window once, however many items share it or its fingerprint.
     """
     if window_words < 1:
         raise ValueError("A window has at least one word.")
@@ -55,8 +56,7 @@ def find_contamination(
     scanned = docs.select(F.col(id_col).alias("doc_id"), _seeds(text_col, widths, known).alias("scan"))
     with small_batches(docs.sparkSession):
         scanned = cut_lineage(scanned.select("doc_id", "scan.*", F.monotonically_increasing_id().alias("row")))
-    seeds = scanned.select("row", F.inline("seeds"))
-    found = _spans_and_items(_extended(join_spread(seeds, item_windows, ["fingerprint", "width"], "row", "inner")))
+    found = _spans_and_items(_hits(scanned.select("row", F.inline("seeds")), item_windows))
     lists = [F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")]
     return scanned.drop("seeds").join(found, "row", "left").select("doc_id", "n_words", *lists)
 
@@ -131,23 +131,25 @@ def _seeds(text_col: str, widths: Sequence[int], known: BloomFilter) -> Column:
     return blockwise(of_block, text_or_empty(text_col), f"struct<n_words long, seeds array<{seed_type}>>")
 
 
-def _extended(matches: DataFrame) -> DataFrame:
-    """The matches of fingerprints around which the whole of the item's window agrees, with where it lies."""
+def _hits(seeds: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Extend each seed to the windows that it may be the fingerprint of, and keep those that items have."""
+    leads = item_windows.select("fingerprint", "width", "window_lead").distinct()
     skipped = F.col("context_lead") - F.col("window_lead")
-    opposite = F.slice(F.split("context", " "), (skipped + 1).cast("int"), F.col("width").cast("int"))
-    start = F.col("context_start") + skipped
-    return matches.where(F.when(skipped >= 0, F.array_join(opposite, " ") == F.col("window"))).select(
-        "row", "item_id", start.alias("start"), (start + F.col("width")).alias("stop")
-    )
+    words = F.slice(F.split("context", " "), (skipped + 1).cast("int"), F.col("width").cast("int"))
+    start, window = F.col("context_start") + skipped, F.array_join(words, " ")
+    extended = join_spread(seeds, leads, ["fingerprint", "width"], "row", "inner").where(skipped >= 0)
+    candidates = cut_lineage(extended.select("row", "width", start.alias("start"), window.alias("window")))
+    known = item_windows.groupBy("width", "window").agg(F.collect_set("item_id").alias("item_ids"))
+    hits = join_spread(candidates, known, ["width", "window"], "row", "inner")
+    return hits.selectExpr("row", "item_ids", "start", "start + width AS stop")
 
 
 def _spans_and_items(hits: DataFrame) -> DataFrame:
     """Unite each document's windows that overlap or touch."""
-    places = hits.groupBy("row", "start", "stop").agg(F.collect_set("item_id").alias("item_ids"))
     in_order = Window.partitionBy("row").orderBy("start", "stop")
     reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = (
-        places.withColumn("opens_span", F.when(F.col("start") <= reach, 0).otherwise(1))
+        hits.withColumn("opens_span", F.when(F.col("start") <= reach, 0).otherwise(1))
         .withColumn("span_no", F.sum("opens_span").over(in_order))
         .groupBy("row", "span_no")
         .agg(

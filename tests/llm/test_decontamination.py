@@ -3,6 +3,7 @@ from itertools import groupby
 
 import pytest
 
+from tallywright.llm import decontamination
 from tallywright.llm.decontamination import find_contamination
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, bag, documents, plain_words, prose
 
@@ -65,3 +66,18 @@ def test_no_window_is_missed_among_tied_hashes(spark, window_words):
 def test_either_table_may_be_empty(spark):
     assert_finds_every_window(spark, [(1, "some words")], [])
     assert_finds_every_window(spark, [], [(1, "some words")])
+
+
+def test_a_stem_that_all_items_and_documents_share_does_not_pair_them(spark, monkeypatch):
+    stem, join, joined = "which of the following statements is true about the", decontamination.join_spread, []
+
+    def counted(*arguments):
+        rows = join(*arguments)
+        joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(decontamination, "join_spread", counted)
+    docs = documents(spark, [(n, f"a{n} {stem} b{n}") for n in range(500)])
+    items = documents(spark, [(n, f"c{n} {stem} d{n}") for n in range(500)], ITEM)
+    assert find_contamination(docs, items).where("size(spans) > 0").isEmpty()
+    assert 0 < max(joined) <= 5 * 500
