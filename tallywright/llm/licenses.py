@@ -42,8 +42,8 @@ def scan_licenses(
     """
     grams, sizes = _template_grams(docs.sparkSession, templates, gram_words)
     rolling = _rolling_grams(ids_and_texts(docs, id_col, text_col), sizes)
-    # Besides the votes, one row of each document goes on, so that documents without a span are reported too.
-    opening = (F.coalesce("at", F.lit(0)) == 0) & (F.col("size") == sizes[0])
+    # Besides the votes, each document's marker goes on, so that documents without a span are reported too.
+    opening = F.col("size") == 0
     votes = rolling.join(F.broadcast(grams), "hash", "left").where(F.col("template").isNotNull() | opening)
 
     is_genuine = F.concat_ws(" ", F.slice(F.array("gram.*"), 1, F.col("size"))) == F.col("template_gram")
@@ -84,7 +84,7 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_wor
 
 
 def _rolling_grams(texts: DataFrame, sizes: list[int]) -> DataFrame:
-    """A row for every word and size of gram. A text without words has such rows too, with a null ``at``."""
+    """A row for every word and size of gram, and for every text one marker of size 0, which has no hash to match."""
     words = texts.select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
@@ -98,7 +98,8 @@ def _rolling_grams(texts: DataFrame, sizes: list[int]) -> DataFrame:
         F.arrays_zip(*shifted).alias("grams"),
     ).select(*_DOCUMENT, F.posexplode_outer("grams").alias("at", "gram"))
     gram_hash = _gram_hash(F.col("size"), [F.col(f"gram.word_{n}") for n in range(sizes[-1])], sizes)
-    return grams.withColumn("size", F.explode(F.lit(sizes))).withColumn("hash", gram_hash)
+    own_sizes = F.when(F.col("at") > 0, F.lit(sizes)).otherwise(F.lit([0, *sizes]))
+    return grams.withColumn("size", F.explode(own_sizes)).withColumn("hash", gram_hash)
 
 
 def _gram_hash(size: Column, words: list[Column], sizes: Iterable[int]) -> Column:

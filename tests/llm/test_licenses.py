@@ -66,3 +66,10 @@ def test_no_rows_give_no_rows_and_no_templates_no_spans(spark):
 def test_a_template_without_words_is_refused(spark):
     with pytest.raises(ValueError, match="no words"):
         scan_licenses(documents(spark, []), [Template("none", "--")])
+
+
+def test_a_text_whose_first_words_stand_in_several_templates_is_returned_once(spark):
+    templates = [Template("two", "free software version two"), Template("three", "free software version three")]
+    rows = [(1, "Free software version two"), *[(2, "free software version")] * 2]
+    found = scan_licenses(documents(spark, rows), templates).selectExpr("doc_id", "spans.label")
+    assert bag(found) == bag([(1, ["two"]), (2, []), (2, [])])
