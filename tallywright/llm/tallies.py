@@ -20,12 +20,12 @@ from tallywright.llm.blocks import (
     struct_of,
     summed_counts,
 )
-from tallywright.llm.shuffles import written
+from tallywright.llm.shuffles import join_spread, written
 
 KeyFinder = Callable[[pa.Array], Coded]
 
 MAX_BROADCAST_KEYS = 2**21
-MAX_BROADCAST_KEY_BYTES = 32
+SHORT_KEY_BYTES = 32
 
 
 def partial_counts(rows: DataFrame, column: str, find_keys: KeyFinder, key_type: str) -> DataFrame:
@@ -47,14 +47,15 @@ def sum_weights(
     """Replace ``column`` by the sum of each weight over the keys found in it.
 
     ``weights`` is a stored table of every ``key`` with its ``occurrences`` in ``rows``, and integer columns to sum.
-    It is joined to each row's key frequencies in two parts. Short keys with at least one in ``max_broadcast_keys`` of
-    all occurrences, of which there cannot be more than that, are broadcast. The others are shuffled, and are too rare
-    to overload a task. The sums are exact wherever that line is drawn.
+    It is joined to each row's key frequencies in parts. Keys with at least one in ``max_broadcast_keys`` of all
+    occurrences are broadcast, and a long key counts as several, so that bounds their number and their bytes. Other
+    short keys are too rare to overload a task, and other long ones are salted. The sums are exact whatever the bound.
     """
     names = [name for name in weights.columns if name not in ("key", "occurrences")]
-    is_frequent = F.col("occurrences") * float(max_broadcast_keys) >= weights.agg(F.sum("occurrences")).scalar()
-    is_short = F.octet_length(F.col("key").cast("string")) <= MAX_BROADCAST_KEY_BYTES
-    common = weights.where(is_frequent & is_short).drop("occurrences").toArrow().combine_chunks()
+    key_type = weights.schema["key"].dataType.simpleString()
+    room = F.greatest(F.octet_length("key") / SHORT_KEY_BYTES, F.lit(1.0)) if key_type == "string" else F.lit(1.0)
+    is_frequent = F.col("occurrences") / room * max_broadcast_keys >= weights.agg(F.sum("occurrences")).scalar()
+    common = weights.where(is_frequent).drop("occurrences").toArrow().combine_chunks()
 
     def tally(block: pa.Array) -> pa.Array:
         codes, keys = find_keys(block)
@@ -67,15 +68,17 @@ def sum_weights(
         return struct_of(**sums, rare=lists_of(left_over, owners[rare], len(block)))
 
     fields = [f"{name} long" for name in names]
-    fields.append(f"rare array<struct<key {weights.schema['key'].dataType.simpleString()}, times long>>")
+    fields.append(f"rare array<struct<key {key_type}, times long>>")
     kept = [name for name in rows.columns if name != column]
     tallied = map_blocks(tally, rows, column, f"struct<{', '.join(fields)}>", BATCH_BYTES)
     with small_batches(rows.sparkSession):
         tallied = written(tallied.select(*kept, f"{column}.*", F.monotonically_increasing_id().alias("row")), "tallies")
 
+    rare = tallied.select("row", F.inline("rare"))
     rare_sums = (
-        tallied.select("row", F.inline("rare"))
+        rare.where(room == 1)
         .join(weights, "key")
+        .unionByName(join_spread(rare.where(room > 1), weights, ["key"], "row", "inner"))
         .groupBy("row")
         .agg(*[F.sum(F.col("times") * F.col(name)).alias(f"rare_{name}") for name in names])
     )

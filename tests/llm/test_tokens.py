@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallywright.llm import tallies
 from tallywright.llm.token_counts import count_tokens
 from tallywright.llm.tokenizer import SIMPLE_CHARACTERS, load_tokenizer
 from tests.llm.conftest import library_encoder
@@ -52,3 +53,14 @@ def test_counts_are_the_librarys_whichever_keys_are_broadcast(spark, as_if_large
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_table_may_have_no_tokens(spark, tokenizer, rows):
     assert bag(count_tokens(documents(spark, rows), tokenizer)) == bag((n, 0, 0) for n, _ in rows)
+
+
+@pytest.mark.parametrize(("max_broadcast_keys", "salted_rows"), [(100, 0), (0, 300)])
+def test_a_long_pre_token_in_every_text_is_broadcast_or_salted(
+    spark, tokenizer, encode, monkeypatch, max_broadcast_keys, salted_rows
+):
+    join, salted = tallies.join_spread, []
+    monkeypatch.setattr(tallies, "join_spread", lambda rows, *rest: salted.append(rows.count()) or join(rows, *rest))
+    rows = [(n, f"{n} {'-' * 40}") for n in range(300)]
+    counts = count_tokens(documents(spark, rows), tokenizer, max_broadcast_keys=max_broadcast_keys)
+    assert bag(counts.drop("n_bytes")) == bag((n, len(encode(text))) for n, text in rows) and salted == [salted_rows]
