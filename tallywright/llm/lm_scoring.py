@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tallywright.llm.blocks import BATCH_BYTES, Coded, as_binary, coded, from_binary, map_blocks, small_batches
 from tallywright.llm.columns import ids_and_texts, text_or_empty
+from tallywright.llm.shuffles import written
 from tallywright.llm.tallies import MAX_BROADCAST_KEYS, partial_counts, sum_weights
 from tallywright.llm.tokenizer import Tokenizer
-from tallywright.session import cut_lineage
 
 _MODELS = ("target", "background")
 
@@ -29,6 +29,7 @@ def cross_entropy_difference(
     *,
     order: int = 2,
     discount: float = 0.75,
+    folds: int = 2,
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -39,35 +40,38 @@ def cross_entropy_difference(
     token, and their difference ``score``: the lower, the more like the target. Both models interpolate n-grams up to
     ``order`` by absolute discounting, down to the uniform distribution. No count is sampled or pruned.
 
+    A model finds its own training texts easy. So the texts of both tables are dealt into ``folds`` by the sum of their
+    ids, which keeps copies together, and each fold is scored with the counts of the others. One fold scores itself.
+
     A null or empty text is just its end mark. An empty target gives the uniform model. Repeated rows count each time
     and, like null ids, each get their own result. Other columns are ignored, and no documents give no rows.
     """
     # An n-gram is a number whose digits are its ids, the last one lowest. One more digit marks a text's two ends.
     base = tokenizer.size + 1
-    if order < 1 or base**order >= 2**63 or not 0 < discount <= 1:
-        raise ValueError("An n-gram must fit into 63 bits, and the discount must be above 0 and at most 1.")
+    if min(order, folds) < 1 or base**order * folds >= 2**63 or not 0 < discount <= 1:
+        raise ValueError("An n-gram and its fold must fit into 63 bits, and the discount be above 0 and at most 1.")
 
     def ids(texts: pa.Array) -> pa.Array:
         return as_binary(*tokenizer.ids(texts, end_id=base - 1))
 
     def grams(block: pa.Array) -> Coded:
-        return _grams(*from_binary(block), order, base)
+        return _grams(*from_binary(block), order, base, folds)
 
     def grams_of_texts(texts: pa.Array) -> Coded:
-        return _grams(*tokenizer.ids(texts, end_id=base - 1), order, base)
+        return _grams(*tokenizer.ids(texts, end_id=base - 1), order, base, folds)
 
     tokenized = map_blocks(ids, ids_and_texts(docs, id_col, text_col), "text", "binary", BATCH_BYTES)
     examples = target.select(text_or_empty(text_col).alias("text"))
     with small_batches(docs.sparkSession):
-        tokenized = cut_lineage(tokenized.withColumnRenamed("text", "ids"))
+        tokenized = written(tokenized.withColumnRenamed("text", "ids"), "token-ids", compression="zstd")
         in_target = partial_counts(examples, "text", grams_of_texts, "long").toDF("key", "target")
         in_background = partial_counts(tokenized, "ids", grams, "long").toDF("key", "background")
         both = in_target.unionByName(in_background, allowMissingColumns=True)
-        counts = cut_lineage(both.groupBy("key").agg(*[F.zeroifnull(F.sum(model)).alias(model) for model in _MODELS]))
+        counts = written(_counts_for_folds(both, folds), "gram-counts")
 
     losses = [F.round(-F.log2(f"p_{model}") * _UNITS_PER_BIT).cast("long").alias(model) for model in _MODELS]
-    weights = _probabilities(counts, order, base, discount).where("background > 0")
-    weights = cut_lineage(weights.select("key", F.col("background").alias("occurrences"), *losses))
+    weights = _probabilities(counts, order, base, discount).where("occurrences > 0")
+    weights = written(weights.select(F.expr(f"key * {folds} + fold AS key"), "occurrences", *losses), "gram-losses")
     sized = tokenized.withColumn("n_tokens", F.expr("length(ids) div 4"))
     summed = sum_weights(sized, "ids", grams, weights, max_broadcast_keys)
 
@@ -82,16 +86,30 @@ def cross_entropy_difference(
     )
 
 
-def _grams(ids: np.ndarray, offsets: np.ndarray, order: int, base: int) -> Coded:
-    """The n-gram that ends with each id. Before its first id, a text has marks."""
+def _grams(ids: np.ndarray, offsets: np.ndarray, order: int, base: int, folds: int) -> Coded:
+    """The n-gram that ends with each id, with its text's fold as a last digit. Before its first id, a text has marks."""
     grams, earlier = ids.astype(np.int64), ids
     for back in range(1, order):
         earlier = np.roll(earlier, 1)
         earlier[offsets[:-1]] = base - 1
         grams += earlier * np.int64(base**back)
+    grams *= folds
+    grams += np.repeat(np.add.reduceat(ids, offsets[:-1], dtype=np.int64) % folds, np.diff(offsets))
     return coded(pa.ListArray.from_arrays(offsets, grams))
 
 
+def _counts_for_folds(parts: DataFrame, folds: int) -> DataFrame:
+    """For every n-gram and fold: its ``occurrences`` in the fold, and its counts in the models that score the fold."""
+
+    def counted(fold: int) -> Column:
+        inside = F.col("key") % folds == fold
+        sums = [F.zeroifnull(F.sum(F.when(~inside | (folds == 1), F.col(model)))).alias(model) for model in _MODELS]
+        return F.struct(F.lit(fold).alias("fold"), F.sum(F.when(inside, F.col("background"))).alias("occurrences"), *sums)
+
+    per_gram = parts.groupBy(F.expr(f"key DIV {folds} AS gram")).agg(F.array(*map(counted, range(folds))).alias("folds"))
+    return per_gram.select(F.col("gram").alias("key"), F.inline("folds"))
+
+
 def _probabilities(counts: DataFrame, order: int, base: int, discount: float) -> DataFrame:
     """Add each model's probability of an n-gram's last token after its others.
 
@@ -101,12 +119,12 @@ def _probabilities(counts: DataFrame, order: int, base: int, discount: float) ->
         backed = counts.withColumns({f"shorter_{model}": F.lit(1 / base) for model in _MODELS})
     else:
         suffix = F.col("key") % base ** (order - 1)
-        shorter = counts.groupBy(suffix.alias("key")).agg(*[F.sum(model).alias(model) for model in _MODELS])
+        shorter = counts.groupBy("fold", suffix.alias("key")).agg(*[F.sum(model).alias(model) for model in _MODELS])
         shorter = _probabilities(shorter, order - 1, base, discount).select(
-            F.col("key").alias("suffix"), *[F.col(f"p_{model}").alias(f"shorter_{model}") for model in _MODELS]
+            "fold", F.col("key").alias("suffix"), *[F.col(f"p_{model}").alias(f"shorter_{model}") for model in _MODELS]
         )
-        backed = counts.withColumn("suffix", suffix).join(shorter, "suffix")
-    same_context = Window.partitionBy("context")
+        backed = counts.withColumn("suffix", suffix).join(shorter, ["fold", "suffix"])
+    same_context = Window.partitionBy("fold", "context")
 
     def probability(model: str) -> Column:
         count, fallback = F.col(model), F.col(f"shorter_{model}")
@@ -115,5 +133,5 @@ def _probabilities(counts: DataFrame, order: int, base: int, discount: float) ->
         return F.coalesce(F.try_divide(smoothed, F.sum(count).over(same_context)), fallback)
 
     return backed.withColumn("context", F.expr(f"key div {base}")).select(
-        "key", *_MODELS, *[probability(model).alias(f"p_{model}") for model in _MODELS]
+        *counts.columns, *[probability(model).alias(f"p_{model}") for model in _MODELS]
     )

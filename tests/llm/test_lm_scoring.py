@@ -28,16 +28,22 @@ def plain_model(texts: list, encode, size: int, order: int):
     return lambda text: -sum(math.log2(probability(gram)) for gram in grams(text)) / len(grams(text))
 
 
-@pytest.mark.parametrize(("order", "max_broadcast_keys"), [(1, 10**9), (2, 300), (3, 0)])
-def test_losses_are_those_of_plain_models(spark, as_if_large, tokenizer, encode, order, max_broadcast_keys):
+@pytest.mark.parametrize(("order", "max_broadcast_keys", "folds"), [(1, 10**9, 3), (2, 300, 2), (2, 300, 1), (3, 0, 2)])
+def test_losses_are_those_of_plain_models(spark, as_if_large, tokenizer, encode, order, max_broadcast_keys, folds):
     rows = [*ODD_ROWS, *[(n, prose(n, 60, "north" if n % 2 else "south")) for n in range(20)]]
     target = [(None, None), *[(n, prose(n, 200, "north")) for n in range(100, 110)]]
-    found = cross_entropy_difference(
-        documents(spark, rows), documents(spark, target), tokenizer, order=order, max_broadcast_keys=max_broadcast_keys
-    ).collect()
+    options = dict(order=order, folds=folds, max_broadcast_keys=max_broadcast_keys)
+    found = cross_entropy_difference(documents(spark, rows), documents(spark, target), tokenizer, **options).collect()
 
-    models = [plain_model([text for _, text in table], encode, tokenizer.size, order) for table in (target, rows)]
-    expected = [(n, len(encode(text)) + 1, *[loss(text) for loss in models]) for n, text in rows]
+    def fold_of(text: str | None) -> int:
+        return (sum(encode(text)) + tokenizer.size) % folds
+
+    @cache
+    def models(fold: int) -> list:
+        others = [[text for _, text in table if folds == 1 or fold_of(text) != fold] for table in (target, rows)]
+        return [plain_model(texts, encode, tokenizer.size, order) for texts in others]
+
+    expected = [(n, len(encode(text)) + 1, *[loss(text) for loss in models(fold_of(text))]) for n, text in rows]
     in_order = [sorted(side, key=lambda row: (str(row[0]), *row[1:])) for side in (found, expected)]
     for row, wanted in zip(*in_order, strict=True):
         assert tuple(row) == pytest.approx((*wanted, wanted[2] - wanted[3]), abs=1e-6)

@@ -63,10 +63,22 @@ def test_languages_are_predicted_for_held_out_documents(answer):
     assert (found.lang_pred == found.lang)[found.held_out].mean() > 0.98
 
 
-def test_held_out_junk_is_less_like_the_target(answer):
-    found = answer(queries.target_likeness).query("held_out")
-    good, bad = (found.score[found.quality == label].to_numpy() for label in (1, 0))
+@pytest.mark.parametrize("query", [queries.quality_scores, queries.document_languages])
+def test_held_out_labels_and_languages_change_no_result(spark, samples, tmp_path, query):
+    docs, labels = (pd.read_parquet(samples / "sf0.001" / f"{name}.parquet") for name in ("documents", "labels"))
+    docs.loc[folds(docs.doc_id, 3) == 1, "lang"] = "other"
+    labels.loc[folds(labels.doc_id, 5) == 0, "quality"] ^= 1
+    docs.to_parquet(tmp_path / "documents.parquet")
+    labels.to_parquet(tmp_path / "labels.parquet")
+    assert_same(query(spark, str(tmp_path)), query(spark, str(samples / "sf0.001")))
+
+
+def test_held_out_junk_is_less_like_the_target_and_held_out_good_documents_are_as_like_it(answer):
+    found = answer(queries.target_likeness)
+    good, bad = (found.score[found.held_out & (found.quality == label)].to_numpy() for label in (1, 0))
     assert (good[:, None] < bad).mean() > 0.9
+    in_target = found.score[~found.held_out & (found.quality == 1)].to_numpy()
+    assert 0.4 < (good[:, None] < in_target).mean() < 0.6
 
 
 def test_license_names_are_counted_and_further_labels_added(answer):
