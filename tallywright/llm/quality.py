@@ -27,7 +27,7 @@ def train_quality_model(
     0.5, and with examples of one label it scores their smoothed share.
     """
     texts = ids_and_texts(docs, id_col, text_col)
-    label = F.col(label_col).cast("int")
+    label = F.col(label_col).try_cast("double")
     agreed = (
         labels.where(label.isin(0, 1))
         .groupBy(F.col(id_col).alias("doc_id"))

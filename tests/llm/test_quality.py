@@ -72,6 +72,8 @@ def test_a_bounded_sample_does_not_depend_on_the_order_of_rows(spark):
 
 def test_without_examples_every_text_scores_a_half(spark, model):
     untrained = train_quality_model(documents(spark, []), documents(spark, [], LABEL))
+    halfway = documents(spark, [(1, 0.7), (2, 1.5)], "doc_id long, quality double")
+    assert train_quality_model(documents(spark, mixed(range(3))), halfway) == untrained
     assert score_quality(documents(spark, [(1, "text")]), untrained).first().score == 0.5
     assert score_quality(documents(spark, []), model).isEmpty()
 
