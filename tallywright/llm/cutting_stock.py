@@ -15,7 +15,6 @@ Pattern = tuple[tuple[int, int], ...]
 Cut = tuple[int, ...]
 
 _TOLERANCE = 1e-7
-_PIVOTS_PER_SIZE = 4
 
 
 def plan_bins(histogram: Mapping[int, int], capacity: int, gap: float = 1e-4) -> dict[Pattern, int]:
@@ -91,24 +90,24 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap:
     """Patterns (rows of pieces per size) and fractional numbers of bins that meet ``demand`` with the fewest bins.
 
     This is the simplex method over patterns that are made as they are needed: a size's dual value is its price, and a
-    pattern worth more than one bin improves the plan. Every plan on the way meets the demand, so the limit on
-    pivots can only cost padding.
+    pattern worth more than one bin improves the plan. It ends when none does, or when the prices prove that the plan
+    is within ``gap`` of the best.
     """
     patterns, bins = _first_fit(sizes, demand, capacity)
     # NumPy's own inversion can deadlock in a process that has forked, as one that started Spark has.
     inverse = np.eye(len(sizes))
     for place, pattern in enumerate(patterns):
         _pivot(inverse, _direction(inverse, pattern), place)
-    bound, pivots = demand @ sizes / capacity, 0
-    while pivots < _PIVOTS_PER_SIZE * len(sizes):
+    bound = demand @ sizes / capacity
+    while True:
         prices = inverse.sum(axis=0)
         offers = _best_patterns(sizes, prices, capacity)
         worth = offers @ prices
         bound = max(bound, bins.sum() / worth.max())
         if bins.sum() <= bound * (1 + max(gap, 2 * _TOLERANCE)):
-            break
+            return patterns, bins
         enough = 1 + (worth.max() - 1) / 4
-        while worth.max() > enough and pivots < _PIVOTS_PER_SIZE * len(sizes):
+        while worth.max() > enough:
             offer = offers[worth.argmax()]
             direction = _direction(inverse, offer)
             shrinking = np.flatnonzero(direction > _TOLERANCE)
@@ -119,8 +118,6 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap:
             bins = np.maximum(bins - step * direction, 0)
             patterns[leaving], bins[leaving] = offer, step
             worth -= (direction.sum() - 1) * (offers @ inverse[leaving])
-            pivots += 1
-    return patterns, bins
 
 
 def _direction(inverse: np.ndarray, pattern: np.ndarray) -> np.ndarray:
