@@ -1,6 +1,7 @@
 """Packing documents into training sequences of one length, with little padding and few cuts."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -20,10 +21,10 @@ from tallywright.llm.blocks import (
 )
 from tallywright.llm.columns import ids_and_texts
 from tallywright.llm.cutting_stock import Cut, Pattern, plan_bins, plan_cuts
-from tallywright.llm.shuffles import written
+from tallywright.llm.shuffles import join_spread, rows_among, written
 from tallywright.llm.tokenizer import Tokenizer
 from tallywright.operators.ordered import with_serial_ids
-from tallywright.session import small_table
+from tallywright.session import cut_lineage, small_table
 
 LENGTH_CLASSES = 512
 
@@ -45,21 +46,29 @@ def pack_documents(
     Some lengths do not go together, such as those of many copies of a text just over half a sequence. Where more than
     ``max_waste`` of the sequences would be lost to that, some pieces are cut further to fill the gaps of the others.
 
-    ``digest``, such as a checksum, replaces ``ids`` before they are stored or shuffled. Further cuts then cost a second
-    pass over the texts, which must be the same.
+    ``digest``, such as a checksum, replaces ``ids`` before they are stored or shuffled. The documents that are cut
+    further are then tokenized again, and must still be the same.
     """
-    pieces = cut_documents(
-        docs, tokenizer, sequence_length=sequence_length, end_id=end_id, id_col=id_col, text_col=text_col
-    )
+    texts = ids_and_texts(docs, id_col, text_col)
+    pieces_of = partial(cut_documents, tokenizer=tokenizer, sequence_length=sequence_length, end_id=end_id)
+
+    def digested(pieces: DataFrame) -> DataFrame:
+        return pieces.withColumn("ids", digest(F.col("ids"))) if digest else pieces
 
-    def stocked(rows: DataFrame) -> _Stock:
-        return _Stock(rows.withColumn("ids", digest(F.col("ids"))) if digest else rows, sequence_length, length_classes)
+    def with_ids(chosen: DataFrame) -> DataFrame:
+        # Structs are equal even where their ids are null.
+        named, wanted = texts.withColumn("name", F.struct("doc_id")), chosen.select(F.struct("whole.doc_id").alias("name"))
+        again = pieces_of(rows_among(named, wanted, "name"))
+        pairs = digested(again.withColumn("plain", F.struct("*"))).select(F.struct(*again.columns).alias("whole"), "plain")
+        found = join_spread(cut_lineage(chosen), pairs.dropDuplicates(["whole"]), ["whole"], "piece", "inner")
+        return found.withColumn("whole", F.col("plain"))
 
-    stock = stocked(pieces)
+    stock = _Stock(digested(pieces_of(texts)), sequence_length, length_classes)
     cuts, plan = plan_cuts(stock.histogram, stock.capacity, max_waste)
     if cuts:
-        with_ids = _Stock(pieces, sequence_length, length_classes) if digest else stock
-        stock = stocked(with_ids.cut(cuts))
+        uncut, chosen = stock.chosen_for(cuts)
+        parts = _parts(with_ids(chosen) if digest else chosen)
+        stock = _Stock(uncut.unionByName(digested(parts)), sequence_length, length_classes)
     return stock.placed(plan)
 
 
@@ -107,19 +116,37 @@ def place_pieces(pieces: DataFrame, *, sequence_length: int, length_classes: int
     return stock.placed(plan_bins(stock.histogram, stock.capacity))
 
 
-def build_sequences(placed: DataFrame, *, sequence_length: int, pad_id: int) -> DataFrame:
+def build_sequences(placed: DataFrame, *, sequence_length: int, pad_id: int, carry: Sequence[str] = ()) -> DataFrame:
     """Join placed pieces into what a trainer reads.
 
     Returns per sequence ``sequence_id``, ``n_tokens`` (without padding), ``offsets`` (where its pieces start, for the
-    attention mask) and ``ids``, padded to ``sequence_length`` unless their number is a power of two.
+    attention mask) and ``ids``, padded to ``sequence_length`` unless their number is a power of two. For each column
+    in ``carry``, such as ``doc_id``, it also lists the pieces' values, under that name with an s.
+
+    A piece that is given twice counts once, and one whose place or ids are null not at all. Other columns are ignored,
+    and an empty table gives no rows.
     """
-    grouped = placed.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
+    pieces = F.array_distinct(F.sort_array(F.collect_list(F.struct("offset", *carry, "length", "ids"))))
+    grouped = (
+        placed.dropna(subset=["sequence_id", "offset", "length", "ids"])
+        .groupBy("sequence_id")
+        .agg(pieces.alias("pieces"))
+        .withColumn("n_tokens", F.expr("aggregate(pieces.length, 0L, (total, length) -> total + length)"))
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda some, more: F.concat(some, more))
     length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(sequence_length)
     padded = F.rpad(ids, (4 * length).cast("int"), F.lit(pad_id.to_bytes(4, "little")))
-    return grouped.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
+    lists = [F.col("pieces")[name].alias(f"{name}s") for name in ("offset", *carry)]
+    return grouped.select("sequence_id", "n_tokens", *lists, padded.alias("ids"))
+
+
+def _parts(chosen: DataFrame) -> DataFrame:
+    """A piece for each of the ``parts`` of some ``whole`` pieces."""
+    skipped = F.col("skipped")
+    length = F.least("room", F.col("length") - skipped)
+    ids = F.col("ids").substr((4 * skipped + 1).cast("int"), (4 * length).cast("int"))
+    changed = {"start": F.col("start") + skipped, "length": length, "ids": ids}
+    return chosen.select("whole.*", F.inline("parts")).withColumns(changed).drop("skipped", "room")
 
 
 class _Stock:
@@ -131,7 +158,7 @@ class _Stock:
         size = F.least(F.expr(f"(length + {self._unit - 1}) div {self._unit}"), F.lit(self.capacity))
         whole = F.struct(*pieces.drop("sequence_id", "offset").columns).alias("whole")
         with small_batches(pieces.sparkSession):
-            self._stored = written(pieces.select(F.monotonically_increasing_id().alias("piece"), whole), "pieces")
+            self._stored = written(pieces.select(F.monotonically_increasing_id().alias("piece"), whole), "pieces", "zstd")
         self._sized = self._stored.select("piece", "whole.doc_id", "whole.start", "whole.length").withColumn(
             "size", F.when(F.col("length").between(1, sequence_length), size)
         )
@@ -154,19 +181,14 @@ class _Stock:
         )
         return self._stored.join(places, "piece").select("whole.*", "sequence_id", "offset")
 
-    def cut(self, cuts: Mapping[Cut, int]) -> DataFrame:
-        """The pieces, which are those of ``cut_documents``, with some replaced by their parts as ``cuts`` asks."""
+    def chosen_for(self, cuts: Mapping[Cut, int]) -> tuple[DataFrame, DataFrame]:
+        """The pieces that stay as they are, and those that ``cuts`` are for, each ``whole`` with its ``parts``."""
         shares = [
             (sum(cut), pieces, [(at * self._unit, size * self._unit) for at, size in zip(accumulate((0, *cut)), cut)])
             for cut, pieces in cuts.items()
         ]
         chosen = self._dealt(shares, "parts array<struct<skipped long, room long>>").select("piece", "parts")
-        parts = self._stored.join(chosen, "piece", "left").select("whole.*", F.inline_outer("parts"))
-        skipped = F.zeroifnull("skipped")
-        length = F.least("room", F.col("length") - skipped)
-        ids = F.col("ids").substr((4 * skipped + 1).cast("int"), (4 * length).cast("int"))
-        changed = {"start": F.col("start") + skipped, "length": length, "ids": ids}
-        return parts.withColumns(changed).drop("skipped", "room")
+        return self._stored.join(chosen, "piece", "left_anti").select("whole.*"), self._stored.join(chosen, "piece")
 
     def _dealt(self, shares: Sequence[tuple], fields: str) -> DataFrame:
         """Deal the pieces, by ``rank``, to ``shares``: a size, how many pieces of it, and the values of ``fields``."""

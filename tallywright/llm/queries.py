@@ -21,7 +21,7 @@ from tallywright.llm.language_id import identify_languages, train_language_model
 from tallywright.llm.license_templates import LICENSE_NAMES, TEMPLATES
 from tallywright.llm.licenses import scan_licenses
 from tallywright.llm.lm_scoring import cross_entropy_difference
-from tallywright.llm.packing import pack_documents
+from tallywright.llm.packing import build_sequences, pack_documents
 from tallywright.llm.quality import score_quality, train_quality_model
 from tallywright.llm.rule_ensemble import RuleEnsemble
 from tallywright.llm.shuffles import rows_among
@@ -40,6 +40,7 @@ WINDOW_WORDS = 10
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 END_ID = 1
+PAD_ID = 0
 REPEAT_BYTES = 200
 
 URL_RULES = (
@@ -121,16 +122,17 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame, tokenizer_file: str = TOKENIZER_FILE) -> DataFrame:
-    """Where each piece of ``docs`` lies in the training sequences, with a CRC-32 in place of its ids."""
-    tokenizer = load_tokenizer(tokenizer_file)
-    pieces = pack_documents(docs, tokenizer, sequence_length=SEQUENCE_LENGTH, end_id=END_ID, digest=F.crc32)
-    return pieces.withColumnRenamed("ids", "ids_crc32")
+def training_sequences(docs: DataFrame, tokenizer_file: str = TOKENIZER_FILE) -> DataFrame:
+    """The sequences that a trainer reads for ``docs``, with their token ids; see ``build_sequences``."""
+    pieces = pack_documents(docs, load_tokenizer(tokenizer_file), sequence_length=SEQUENCE_LENGTH, end_id=END_ID)
+    return build_sequences(pieces, sequence_length=SEQUENCE_LENGTH, pad_id=PAD_ID, carry=["doc_id", "start"])
 
 
 def packed_pieces(spark: SparkSession, source_dir: str, tokenizer_file: str = TOKENIZER_FILE) -> DataFrame:
-    """Pack all documents into training sequences; see ``packing_layout``."""
-    return packing_layout(read_table(spark, source_dir, "documents"), tokenizer_file)
+    """Say where each piece of every document lies in the training sequences, with a CRC-32 in place of its ids."""
+    docs, tokenizer = read_table(spark, source_dir, "documents"), load_tokenizer(tokenizer_file)
+    pieces = pack_documents(docs, tokenizer, sequence_length=SEQUENCE_LENGTH, end_id=END_ID, digest=F.crc32)
+    return pieces.withColumnRenamed("ids", "ids_crc32")
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,7 +151,8 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def target_likeness(spark: SparkSession, source_dir: str, tokenizer_file: str = TOKENIZER_FILE) -> DataFrame:
     """Score how much each document is like those labelled as good; a lower ``score`` is more alike.
 
-    The target is the good documents whose labels are not ``held_out``, and the background is all documents.
+    The target is the good documents whose labels are not ``held_out``, and the background is all documents. No
+    document is scored with counts of its own text.
     """
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     good = read_table(spark, source_dir, "labels").where((F.col("quality") == 1) & ~_held_out_of_quality())

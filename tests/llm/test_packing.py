@@ -80,7 +80,7 @@ def test_rounded_lengths_never_overfill_a_sequence(spark):
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
-    rows = [(0, 0, 4, bytes(16)), (1, 0, 5, bytes(20))]
+    rows = [(0, 0, 4, bytes(16)), (1, 0, 5, bytes(20)), (1, 0, 5, bytes(20)), (None, 0, 1, bytes(4)), (1, 5, 1, None)]
     placed = small_table(spark, rows, "sequence_id long, offset long, length long, ids binary")
     built = sorted(build_sequences(placed, sequence_length=8, pad_id=PAD).collect())
     assert [ids_of(row.ids) for row in built] == [[0] * 4, [0] * 5 + [PAD] * 3]

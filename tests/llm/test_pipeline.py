@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallywright.session import small_table
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, bag, documents, prose
+from tests.llm.test_packing import END, ids_of
 from tests.llm.test_quality import LABEL, junk, labels_of, mixed
 
 QUESTION = prose(1, 25, "north")
@@ -13,6 +14,7 @@ ARTICLE = prose(2, 120)
 @pytest.fixture(scope="module")
 def source(spark, tmp_path_factory) -> str:
     planted = [(500, ARTICLE), (501, ARTICLE), (502, ARTICLE.replace(" ", "  ")), (503, f"{prose(3, 90)} {QUESTION}")]
+    planted += [(500, ARTICLE), (None, ARTICLE), (504, f"{LONG_TEXT} {QUESTION}")]
     tables = {
         "documents": (mixed(range(200)) + planted, "doc_id long, text string"),
         "labels": (labels_of(range(160)), LABEL),
@@ -24,9 +26,33 @@ def source(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_only_clean_documents_are_packed(spark, source):
-    pieces = corpus_pipeline.run(spark, source)
-    assert {piece.doc_id for piece in pieces.collect()} == {500, *[n for n in range(200) if n % 4]}
+def read_back(sequences) -> list[tuple]:
+    """The (doc_id, place, token id) of every token in some training sequences."""
+    tokens = []
+    for row in sequences.collect():
+        ids = ids_of(row.ids)
+        for doc_id, start, offset, stop in zip(row.doc_ids, row.starts, row.offsets, [*row.offsets[1:], row.n_tokens]):
+            tokens += [(doc_id, place, token) for place, token in enumerate(ids[offset:stop], start)]
+    return tokens
+
+
+def tokens_of(rows, encode) -> list[tuple]:
+    return [(doc_id, place, token) for doc_id, text in rows for place, token in enumerate([*encode(text), END])]
+
+
+def test_the_sequences_hold_the_clean_documents_and_no_others(spark, source, encode):
+    clean = [(500, ARTICLE), *[(n, text) for n, text in mixed(range(200)) if n % 4]]
+    assert bag(read_back(corpus_pipeline.run(spark, source))) == bag(tokens_of(clean, encode))
+
+
+def test_odd_rows_are_each_packed_whole(spark, source, encode):
+    sequences = corpus_pipeline.pack(spark, documents(spark, ODD_ROWS), source)
+    assert bag(read_back(sequences)) == bag(tokens_of(ODD_ROWS, encode))
+
+
+def test_a_shard_without_labels_is_filtered_as_it_is_within_the_whole_table(spark, source):
+    kept = corpus_pipeline.drop_low_quality(spark, documents(spark, mixed(range(160, 200))), source)
+    assert {row.doc_id for row in kept.collect()} == {n for n in range(160, 200) if n % 4}
 
 
 @pytest.mark.parametrize(
