@@ -3,9 +3,9 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents``, ``labels`` and
 ``benchmark`` tables. All but the last return the rows of ``docs`` that stay, with all their columns unchanged.
 
-A null text counts as empty, and a table without rows gives none. A document is known by its ``doc_id`` together with
-its text, so rows whose ids are null or equal are each judged by their own text. Rows that agree in both are one
-document: the stages that compare documents let one of them through.
+A null text counts as empty, a long one is read whole, and a table without rows gives none. A document is known by its
+``doc_id`` together with its text, so rows whose ids are null or equal are each judged by their own text. Rows that
+agree in both are one document: the stages that compare documents let one of them through.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +21,8 @@ from tallywright.llm.simhash import near_duplicates
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier accepts. If none of them is labelled, that is all of them."""
-    model = queries.quality_model(docs, queries.read_table(spark, sf_dir, "labels"))
+    """Keep the documents that the quality classifier accepts. It learns from the folder, whatever ``docs`` are."""
+    model = queries.quality_model(*[queries.read_table(spark, sf_dir, name) for name in ("documents", "labels")])
     return docs.where(quality_score(model) >= queries.QUALITY_THRESHOLD)
 
 
@@ -47,8 +47,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a training sequence."""
-    return queries.packing_layout(docs)
+    """Turn all rows, repeated ones too, into training sequences that list the ``doc_ids`` of their pieces."""
+    return queries.training_sequences(docs)
 
 
 STAGES = [
