@@ -20,6 +20,18 @@ def latest_per_key(rows: DataFrame, key: str | Sequence[str], cursor: str) -> Da
     return rows.groupBy(*keys).agg(*latest).select(*rows.columns)
 
 
+def last_in_order(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
+    """Keep each key's last row by some ``order`` columns, in each of which nulls come first."""
+    ranked = rows.select(key, F.struct(*rows.columns).alias("_row"), F.struct(*order).alias("_order"))
+    return ranked.groupBy(key).agg(F.max_by("_row", "_order").alias("_row")).select("_row.*")
+
+
+def last_delivered(scan: DataFrame, key: str, cursor: str | None = None) -> DataFrame:
+    """Of rows that are read from files, keep each key's with the greatest ``cursor``, and of those the last to come."""
+    arrival = ("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    return last_in_order(scan, key, *filter(None, [cursor]), *arrival)
+
+
 def last_given(column: str, order: str) -> Column:
     """Aggregate: the last value of ``column`` that is not null, as successive patches would leave it."""
     return F.expr(f"max_by({column}, IF({column} IS NULL, NULL, {order}))")

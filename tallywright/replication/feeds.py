@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywright.operators.versions import latest_per_key
+from tallywright.operators.changes import row_digest
+from tallywright.operators.versions import last_in_order
 from tallywright.sources.journal import Journal
 from tallywright.sources.tables import Tables
 
 
 def merge_versions(journal: Journal, name: str, versions: DataFrame, key: str, cursor: str) -> None:
-    """Upsert ``versions`` into a table. The greatest cursor wins, so order and repeats do not matter."""
-    journal.upsert(name, versions, key, lambda rows: latest_per_key(rows, key, cursor))
+    """Upsert ``versions`` into a table. Neither their order nor repeats matter.
+
+    The greatest cursor wins and a null is the least. Among versions that tie, a hash of their content decides.
+    """
+    journal.upsert(name, versions, key, lambda rows: last_in_order(rows, key, cursor, row_digest(rows)))
 
 
 def unsynced_files(journal: Journal, tables: Tables, feed: str) -> dict[str, list[int]]:
@@ -24,6 +28,7 @@ def sync_feed(journal: Journal, name: str, tables: Tables, feed: str, key: str,
 
     Versions arrive out of order and files keep their old times when they are moved, so neither the cursor nor a time
     says what is new. The cursor only cuts the backlog into runs, and marks how far a stopped job has got with it.
+    Rows without a cursor are in the first run.
     """
     backlog = unsynced_files(journal, tables, feed)
     if not backlog and journal.holds(name):
@@ -38,7 +43,8 @@ def sync_feed(journal: Journal, name: str, tables: Tables, feed: str, key: str,
     ends = [*(F.percentile_approx(cursor, run / runs) for run in range(1, runs)), F.max(cursor)]
     *cuts, last = dict.fromkeys(beyond(reached).agg(*[end.cast("string") for end in ends]).first())
     for cut in cuts:
-        merge_versions(journal, name, beyond(reached).where(F.col(cursor) <= F.lit(cut).cast(cursor_type)), key, cursor)
+        up_to_cut = F.col(cursor).isNull() | (F.col(cursor) <= F.lit(cut).cast(cursor_type))
+        merge_versions(journal, name, beyond(reached).where(up_to_cut), key, cursor)
         journal.commit(backlog=backlog, position=cut)
         reached = cut
     merge_versions(journal, name, beyond(reached), key, cursor)
