@@ -1,5 +1,6 @@
-"""Giving SQL users the marts, the books and the operational reports by name."""
+"""Giving SQL users the operational tables, the staging views, the marts and the reports by name."""
 
+from collections.abc import Sequence
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywright import defaults
 from tallywright.functions.dates import Day
 from tallywright.plans.monthly_load import period_load
-from tallywright.replication.snapshots import WAREHOUSE_SOURCES
+from tallywright.replication.raw_layer import RawLayer
 from tallywright.session import concurrently, small_table
 from tallywright.sources import metastore
 from tallywright.sources.books import Books
+from tallywright.warehouse import staging
 from tallywright.warehouse.schemas import MART_SCHEMAS
 from tallywright.warehouse.star import StoredStar
 
@@ -25,36 +27,59 @@ REPORT_VIEWS = (
     "monthly_summary",
     "material_ledger",
 )
+# Without the till feed, every receivable would look unpaid.
+REPORTS_WITHOUT_TILLS = tuple(name for name in REPORT_VIEWS if name != "receivables_aging")
 
 
-def publish_store(books: Books, as_of: Day = defaults.REPORTING_DATE) -> None:
+def publish_store(books: Books, as_of: Day = defaults.REPORTING_DATE) -> Sequence[str]:
     """Publish a store in the session's catalog, which may be a new one. Doing so twice changes nothing.
 
     The schema 'marts' gets the 13 marts as tables, which are built if they are missing. 'books' gets the operational
-    tables and ledgers as views, and 'reports' the operational reports, with receivables aged to ``as_of``. From then
-    on the views show whatever jobs commit to the books, and the tables whatever they build.
+    tables and ledgers as views, 'staging' the staging views, and 'reports' the operational reports, with receivables
+    aged to ``as_of``. From then on the views show whatever jobs commit to the books, and the tables whatever they
+    build. Nothing is copied: a table that no job has changed is read from the source. Returns the reports' names.
     """
     spark, marts = books.spark, StoredStar(books.spark, books.store)
-    books.keep_copy(*WAREHOUSE_SOURCES, "cash_movement")
-    books.commit()
     if not all(map(marts.folder.holds, MART_SCHEMAS)):
         marts.rebuild(books)
+    books.commit()
 
-    metastore.claim_schemas(spark, books.store)
+    metastore.claim_schemas(spark, books.store, metastore.BOOKS)
     books.point_views()
     concurrently(spark, marts.publish, MART_SCHEMAS)
+    reports = REPORT_VIEWS if books.is_delivered("cash_movement") else REPORTS_WITHOUT_TILLS
+    _define_views(spark, metastore.BOOKS, reports, as_of)
+    return reports
+
+
+def publish_raw_layer(raw: RawLayer) -> None:
+    """Publish a raw layer as the schema 'raw', with 'staging' and 'reports' on it. Views that are there stay.
+
+    From then on the views follow every sync, and each mart that is built appears in 'marts'.
+    """
+    metastore.claim_schemas(raw.spark, raw.store, metastore.RAW)
+    raw.point_views()
+    _define_views(raw.spark, metastore.RAW, REPORTS_WITHOUT_TILLS)
+
+
+def _define_views(spark: SparkSession, layer: str, reports: Sequence[str], as_of: Day | None = None) -> None:
     rules = dict(
+        layer=layer,
+        # Returns are only ever posted to the books.
+        returns=f"{layer}.sale_return" if layer == metastore.BOOKS else f"(TABLE {layer}.sale_detail LIMIT 0)",
         as_of=as_of,
         credit_sale_type=defaults.CREDIT_SALE_TYPE,
         terms_days=defaults.CREDIT_TERMS_DAYS,
         reorder_point=defaults.REORDER_POINT,
     )
-
-    def define(name: str) -> None:
-        query = (files("tallywright.reports") / "views" / f"{name}.sql").read_text(encoding="utf-8")
-        spark.sql(f"CREATE OR REPLACE VIEW {metastore.REPORTS}.{name} AS {query.format(**rules)}")
-
-    concurrently(spark, define, REPORT_VIEWS)
+    queries = {f"{metastore.STAGING}.{view}": staging.view_query(view, layer) for view in staging.VIEW_NAMES}
+    for name in REPORT_VIEWS:
+        if name in reports:
+            template = (files("tallywright.reports") / "views" / f"{name}.sql").read_text(encoding="utf-8")
+            queries[f"{metastore.REPORTS}.{name}"] = template.format(**rules)
+        else:
+            spark.sql(f"DROP VIEW IF EXISTS {metastore.REPORTS}.{name}")
+    concurrently(spark, lambda view: metastore.define_view(spark, view, queries[view]), queries)
 
 
 def sql_catalog_publish(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -65,14 +90,14 @@ def sql_catalog_publish(spark: SparkSession, source_dir: str, store_dir: str | N
     """
     books = Books(spark, source_dir, store_dir)
     objects = {f"{metastore.MARTS}.{name}": (name, "table") for name in MART_SCHEMAS}
-    objects |= {f"{metastore.REPORTS}.{name}": (name, "view") for name in REPORT_VIEWS}
+    objects |= {f"{metastore.REPORTS}.{name}": (name, "view") for name in publish_store(books)}
 
     def count_all() -> dict[str, int]:
         return concurrently(spark, lambda name: spark.sql(f"SELECT count(*) FROM {name}").first()[0], objects)
 
-    publish_store(books)
     published = count_all()
-    period_load(spark, source_dir, books.store)
+    if books.is_delivered("load_entry"):
+        period_load(spark, source_dir, books.store)
     loaded = count_all()
     StoredStar(spark, books.store).rebuild(Books(spark, source_dir, books.store))
     rebuilt = count_all()

@@ -7,7 +7,7 @@ from tallywright.functions.money import MONEY
 from tallywright.operators.joins import union_all
 from tallywright.quality.reconciliation import CONTROL_AMOUNTS, fact_months, reconcile
 from tallywright.quality.suites import mart_test_suite
-from tallywright.session import cut_lineage, side_by_side, small_table, store_root
+from tallywright.session import cut_lineage, side_by_side, small_table
 from tallywright.sources.books import Books
 from tallywright.sources.folder import TableFolder
 from tallywright.sources.tables import Tables
@@ -49,8 +49,11 @@ def build_and_verify(tables: Tables, store_dir: str) -> tuple[StoredStar, DataFr
 def warehouse_build(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild all nine dimensions and four facts, test them and reconcile them with their sources.
 
-    Whatever has been loaded into the books of the same store is included. Test results and reconciliation go
-    to the store's 'quality' layer. Returns each mart's rows and control amount as read back.
+    The source may have grown or been replaced since the last build, and whatever has been loaded into the books of
+    the same store is included. Test results and reconciliation go to the store's 'quality' layer.
+    Returns each mart's rows and control amount as read back.
     """
-    store_dir = store_root(spark, store_dir)
-    return mart_totals(*build_and_verify(Books(spark, source_dir, store_dir), store_dir))
+    books = Books(spark, source_dir, store_dir)
+    marts, months = build_and_verify(books, books.store)
+    books.commit_deliveries()
+    return mart_totals(marts, months)

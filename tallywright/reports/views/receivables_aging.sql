@@ -1,22 +1,21 @@
 WITH receivables AS (
-    SELECT sale_id, customer_id, issue_date, due_date, amount, load_period FROM books.receivable
-    UNION ALL
-    SELECT h.sale_id, h.customer_id, h.sale_date, date_add(h.sale_date, {terms_days}), h.total, h.load_period
-    FROM books.sale_header h
-    JOIN books.master_entry t
+    SELECT h.sale_id, h.customer_id, h.sale_date AS issue_date, h.total AS amount, h.load_period,
+           date_add(h.sale_date, coalesce(datediff(r.due_date, r.issue_date), {terms_days})) AS due_date
+    FROM {layer}.sale_header h
+    JOIN {layer}.master_entry t
         ON t.entity = 'sale_type' AND t.entry_name = '{credit_sale_type}' AND t.master_id = h.sale_type_id
-    LEFT ANTI JOIN books.receivable r ON r.sale_id = h.sale_id
+    LEFT JOIN {layer}.receivable r ON r.sale_id = h.sale_id
     WHERE h.total > 0
 ),
 at_tills AS (
     SELECT ref_id AS sale_id, sum(amount) AS paid
-    FROM (SELECT DISTINCT cash_id, ref_id, amount FROM books.cash_movement WHERE ref_table = 'receivable')
+    FROM (SELECT DISTINCT cash_id, ref_id, amount FROM {layer}.cash_movement WHERE ref_table = 'receivable')
     WHERE amount > 0
     GROUP BY ref_id
 ),
-allocated AS (SELECT sale_id, sum(amount) AS paid FROM books.payment GROUP BY sale_id),
+allocated AS (SELECT sale_id, sum(amount) AS paid FROM {layer}.payment GROUP BY sale_id),
 customers AS (
-    SELECT customer_id, max_by(customer_name, change_no) AS customer_name FROM books.customer_feed GROUP BY customer_id
+    SELECT customer_id, max_by(customer_name, change_no) AS customer_name FROM {layer}.customer_feed GROUP BY customer_id
 ),
 -- The tills do not know the ids of loaded sales.
 settled AS (

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.defaults import RUN_TIME
-from tallywright.operators.joins import join_lookup, union_all, within_range_of
+from tallywright.operators.changes import with_keys_of
+from tallywright.operators.joins import join_lookup, union_all
 from tallywright.operators.stock import STOCK_LEDGERS, finished_stock, ledger_events, material_flows, material_stock
 from tallywright.session import concurrently, cut_lineage, side_by_side, store_root
-from tallywright.sources import files, metastore
-from tallywright.sources.ids import ID_COLUMNS, DeliveryConflict, IdRegister
+from tallywright.sources import metastore
+from tallywright.sources.ids import ID_COLUMNS, IdRegister
+from tallywright.sources.intake import Arrival, Intake, quarantine_of
 from tallywright.sources.journal import Journal
 from tallywright.sources.schemas import (
     AMOUNT,
@@ -47,6 +49,7 @@ BOOK_SCHEMAS = SOURCE_SCHEMAS | {
     "material_purchase": extend(SOURCE_SCHEMAS["material_purchase"], total=MONEY, **ORIGIN),
     "material_movement": extend(SOURCE_SCHEMAS["material_movement"], total_value=MONEY),
     "expense": extend(SOURCE_SCHEMAS["expense"], **ORIGIN),
+    "customer": extend(SOURCE_SCHEMAS["customer_feed"], **ORIGIN, balance=MONEY, paid=MONEY, opening_balance=MONEY),
     "consumption": table(
         consumption_id=ID,
         batch_id=ID,
@@ -71,6 +74,7 @@ BOOK_SCHEMAS = SOURCE_SCHEMAS | {
         opened_in_run=INT,
         load_period=TEXT,
     ),
+    "receivable_adjustment": table(sale_id=ID, old_amount=MONEY, new_amount=MONEY, adjusted_in_run=INT),
     "entry_log": table(**ORIGIN, kind=TEXT, outcome=TEXT),
     "quarantine": table(**ORIGIN, kind=TEXT, line_no=INT, reason=TEXT, content=TEXT),
     "payment": table(**ORIGIN, sale_id=ID, paid_on=DATE, amount=AMOUNT, applied=MONEY, pay_method=TEXT),
@@ -91,9 +95,10 @@ class _Change(NamedTuple):
 class Books(Tables):
     """Reads a table from the store once a job has changed it, and from the source until then.
 
-    The source is never written to, and it may grow: the books know which of its files they have taken in, and
-    opening them takes in the others, with their effect on the stock. A delivery that cannot be reconciled with what
-    jobs have done since is refused with ``DeliveryConflict``. With ``reset``, all earlier runs are forgotten.
+    The source is never written to. It may grow or be replaced, and opening the books takes in the rows that it has
+    inserted, updated and deleted since, with their effect on the stock. What jobs have done stays, unless the source
+    changes the same row: its version then replaces a corrected one, but does not bring back a deleted one. Delivered
+    rows that use the id of a loaded row go into quarantine. With ``reset``, all earlier runs are forgotten.
 
     Changes show at once in ``read``, and become visible to other jobs all together at ``commit``. Copies of delivered
     tables are stored in ranges of ids, and a change rewrites only the ranges that it touches.
@@ -116,7 +121,7 @@ class Books(Tables):
             self.journal.clear()
         self.now = F.lit(run_time).cast("timestamp")
         self._ids = IdRegister(self.journal.progress.setdefault("ids", {}))
-        self._file_sizes: dict[str, dict[str, int]] = {}
+        self._source = Intake(spark, source_dir, BOOK_SCHEMAS, self.journal, self._ids)
         self._changes: dict[str, list[_Change]] = {}
         self._take_in_deliveries()
 
@@ -130,12 +135,19 @@ class Books(Tables):
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now. A ledger that nothing has been posted to is empty."""
+        if self.journal.holds(_voided(name)):
+            voided = self.journal.read(_voided(name)).select(_key_of(name))
+            return join_lookup(self.journal.read(name), voided, _key_of(name), "left_anti", skewed=False)
         if self.journal.holds(name):
             return self._changed(name, self.journal.read(name))
         if name not in SOURCE_SCHEMAS:
             return self.spark.read.schema(BOOK_SCHEMAS[name]).parquet()
         added = [self.journal.read(_additions(name))] if self.holds(_additions(name)) else []
-        return self._changed(name, union_all([self._delivered(name), *added]))
+        return self._changed(name, union_all([self._source.read(name), *added]))
+
+    def last_revision(self, *names: str) -> int:
+        """The last run in which the source did more to one of these tables than add rows, or 0."""
+        return max(self.journal.progress.get("revisions", {}).get(name, 0) for name in names)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. Its delivered rows stay in the source unless ``keep_copy`` is called."""
@@ -165,14 +177,16 @@ class Books(Tables):
         self._changes.setdefault(name, []).append(change)
 
     def void(self, name: str, keys: DataFrame) -> DataFrame | None:
-        """Move a ledger's rows that have one of the distinct ``keys`` to 'voided_<name>'. Returns them, if any."""
+        """Move a ledger's rows that have one of the distinct ``keys`` to 'voided_<name>'. Returns them, if any.
+
+        The ledger is not rewritten: its readers pass over what has been voided.
+        """
         if not self.holds(name):
             return None
         voided = cut_lineage(join_lookup(self.read(name), keys, keys.columns, "left_semi"))
         if voided.isEmpty():
             return None
-        self.append(f"voided_{name}", voided)
-        self.replace(name, join_lookup(self.read(name), keys, keys.columns, "left_anti"))
+        self.append(_voided(name), voided)
         return voided
 
     def keep_copy(self, *names: str) -> None:
@@ -192,29 +206,49 @@ class Books(Tables):
 
     def flush(self) -> None:
         """Write the changes so far, so that later steps read them instead of computing them again."""
-        side_by_side(self.spark, self.journal.flush, *[partial(self._store, name) for name in self._changes])
+        writes = [partial(store, name) for store in (self._store, self._source.store_digests) for name in self._changes]
+        side_by_side(self.spark, self.journal.flush, *writes)
         self._changes = {}
 
     def commit(self, **progress) -> None:
         """Store all changes since the last commit, or none of them."""
         self.flush()
-        deliveries = {name: self._sizes_of(name) for name in self._scans if name != "load_entry"}
-        self.journal.commit(deliveries=self.journal.progress.get("deliveries", {}) | deliveries, **progress)
-        if metastore.is_published(self.spark, self.store):
+        self.journal.commit(deliveries=self._source.files_taken_in(), **progress)
+        if metastore.is_published(self.spark, self.store, metastore.BOOKS):
             self.point_views()
 
+    def commit_deliveries(self, *names: str) -> None:
+        """For jobs that only read the books: commit if the tables read so far, or these, have files not yet noted."""
+        for name in names:
+            self._source.read(name)
+        if self._source.files_taken_in() != self.journal.progress.get("deliveries", {}):
+            self.commit()
+
     def point_views(self) -> None:
         """Have the SQL views of the books show the tables as they were last committed."""
 
         def point(name: str) -> None:
-            if name in SOURCE_SCHEMAS and not self.journal.holds(name):
-                places = {self.root: [self.path(name)], self.journal.root: self.journal.folders(_additions(name))}
-            else:
-                places = {self.journal.root: self.journal.folders(name)}
-            metastore.point_view(self.spark, name, BOOK_SCHEMAS[name], places)
+            metastore.define_view(self.spark, f"{metastore.BOOKS}.{name}", self._view_query(name))
 
         concurrently(self.spark, point, BOOK_SCHEMAS)
 
+    def _view_query(self, name: str) -> str:
+        """What ``read`` gives after a commit, in SQL."""
+        scan = partial(metastore.scan_query, self.spark, BOOK_SCHEMAS[name])
+
+        def stored(part: str) -> str:
+            return scan(self.journal.root, self.journal.folders(part))
+
+        def without(query: str, hidden: str) -> str:
+            if not self.journal.holds(hidden):
+                return query
+            return f"SELECT * FROM ({query}) LEFT ANTI JOIN ({stored(hidden)}) USING ({_key_of(name)})"
+
+        if name not in SOURCE_SCHEMAS or self.journal.holds(name):
+            return without(stored(name), _voided(name))
+        delivered = scan(self.root, [self.path(name)] if self.is_delivered(name) else [])
+        return f"{without(delivered, quarantine_of(name))} UNION ALL {stored(_additions(name))}"
+
     def _changed(self, name: str, rows: DataFrame) -> DataFrame:
         for removed, added in self._changes.get(name, []):
             if removed is not None:
@@ -237,53 +271,33 @@ class Books(Tables):
             lambda rows: self._changed(name, rows.where("_touched IS NULL").drop("_touched")),
         )
 
-    def _sizes_of(self, name: str) -> dict[str, int]:
-        # Times of change are left out, so that a source may be copied or restored.
-        if name not in self._file_sizes:
-            self._file_sizes[name] = {file: size for file, (size, _) in self.delivered_files(name).items()}
-        return self._file_sizes[name]
-
     def _take_in_deliveries(self) -> None:
-        arrived, any_rewritten = {}, False
-        for name, taken in self.journal.progress.get("deliveries", {}).items():
-            if not files.exists(self.spark, self.path(name)):
-                continue
-            present = self._sizes_of(name)
-            if present == taken:
-                continue
-            arrived[name] = self.read_files(name, [file for file, _ in present.items() - taken.items()])
-            self._ids.admit_delivered(name, arrived[name])
-            # A table that loads change cannot be copied anew, so its copy keeps the rows of files that have gone.
-            is_loaded_into = self.holds(name) and name in ID_COLUMNS
-            rewritten = not is_loaded_into and not taken.items() <= present.items()
-            if is_loaded_into and name != "customer_feed":
-                self._refuse_repeats(name, arrived[name])
-            if rewritten and self.holds(name):
-                self.replace(name, self._delivered(name))
-            elif self.holds(name):
-                self._changes[name] = [_Change(None, arrived[name])]
-            any_rewritten |= rewritten
-        self._move_stock(arrived, any_rewritten)
-
-    def _refuse_repeats(self, name: str, arrived: DataFrame) -> None:
-        key = _key_of(name)
-        stored = within_range_of(arrived, self.read(name), key).select(key)
-        if repeat := arrived.select(key).join(stored, key, "left_semi").first():
-            raise DeliveryConflict(f"A delivery of {name} repeats the id {repeat[0]}, which the books have copied.")
-
-    def _move_stock(self, arrived: dict[str, DataFrame], recount: bool) -> None:
-        """Add what has ``arrived`` to the stocks that the books keep. New items call for a count from the start."""
-        if self.holds("product_stock") and arrived.keys() & {"product", *STOCK_LEDGERS}:
-            if recount or "product" in arrived:
+        arrivals = self._source.arrivals()
+        for name, (revises, inserted, updated, outdated) in arrivals.items():
+            if revises:
+                self.journal.progress.setdefault("revisions", {})[name] = self.journal.run
+            if updated is not None:
+                not_deleted = with_keys_of(self.read(name), updated, _key_of(name)).select(_key_of(name)).distinct()
+                inserted = inserted.union(updated.join(not_deleted, _key_of(name), "left_semi"))
+            if outdated is not None:
+                self._changes[name] = [_Change(outdated, _conform(name, inserted))]
+        self._move_stock(arrivals)
+
+    def _move_stock(self, arrivals: dict[str, Arrival]) -> None:
+        """Add new events to the stocks that the books keep. Revised events or items call for a count from the start."""
+        added = {name: arrival.inserted for name, arrival in arrivals.items() if not arrival.revises}
+        revised = arrivals.keys() - added.keys()
+        if self.holds("product_stock") and arrivals.keys() & {"product", *STOCK_LEDGERS}:
+            if "product" in arrivals or revised & STOCK_LEDGERS.keys():
                 events = ledger_events({name: self.read(name) for name in STOCK_LEDGERS})
             else:
-                events = ledger_events(arrived, self.read("product_stock"))
+                events = ledger_events(added, self.read("product_stock"))
             self.replace("product_stock", finished_stock(self.read("product"), events))
-        if self.holds("material_stock") and arrived.keys() & {"master_entry", "material_movement"}:
-            if recount or "master_entry" in arrived:
+        if self.holds("material_stock") and arrivals.keys() & {"master_entry", "material_movement"}:
+            if "master_entry" in arrivals or "material_movement" in revised:
                 flows = material_flows(self.read("material_movement"))
             else:
-                flows = material_flows(arrived["material_movement"], self.read("material_stock"))
+                flows = material_flows(added["material_movement"], self.read("material_stock"))
             self.replace("material_stock", material_stock(self.members("material", "stock"), flows))
 
 
@@ -295,6 +309,10 @@ def _additions(name: str) -> str:
     return f"{name}_added"
 
 
+def _voided(name: str) -> str:
+    return f"voided_{name}"
+
+
 def _conform(name: str, rows: DataFrame) -> DataFrame:
     """Give rows the columns and types of a declared table; columns that they lack are null."""
     if name not in BOOK_SCHEMAS:

@@ -26,13 +26,6 @@ ID_COLUMNS = {
 }
 
 
-class DeliveryConflict(ValueError):
-    """The source has changed in a way that the books cannot take in."""
-
-    def __init__(self, problem: str):
-        super().__init__(f"{problem} Withdraw the delivery, or build the books anew with datamart_bootstrap.")
-
-
 class IdRegister:
     """Keeps its figures in ``record``, a part of the books' progress."""
 
@@ -62,20 +55,21 @@ class IdRegister:
         ranges.append([first, maxima[0]])
         self._raise_greatest(name, maxima)
 
-    def admit_delivered(self, name: str, rows: DataFrame) -> None:
-        """Note the ids of newly delivered rows, and refuse them if they use an id that a load has given out.
+    def note_delivered(self, name: str, rows: DataFrame) -> None:
+        """Note the ids of newly delivered rows, so that no load gives them out."""
+        if name in self._greatest:
+            self._raise_greatest(name, rows.agg(*_maxima(name)).first())
+
+    def collisions(self, name: str) -> list[Column]:
+        """For each way in which a delivered row can use an id that a load has given out: the reason, if it does.
 
         The source does not know such an id, so it means another row by it.
         """
-        if name not in ID_COLUMNS:
-            return
-        named = {column: table for column, table in ID_COLUMNS[name].items() if table}
-        clashes = [F.min(F.when(self.was_given_out(t, F.expr(column)), F.expr(column))) for column, t in named.items()]
-        found = rows.agg(*clashes, *_maxima(name)).first()
-        for table, clash in zip(named.values(), found):
-            if clash is not None:
-                raise DeliveryConflict(f"A delivery of {name} uses the id {clash}, which a load has given to {table}.")
-        self._raise_greatest(name, found[len(clashes) :])
+        return [
+            F.when(self.was_given_out(table, F.expr(column)), f"uses the id of a loaded {table}")
+            for column, table in ID_COLUMNS.get(name, {}).items()
+            if table in self._given
+        ]
 
     def _raise_greatest(self, name: str, maxima: list[int | None]) -> None:
         known = self._greatest.get(name, {})

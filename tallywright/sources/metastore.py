@@ -4,53 +4,60 @@ They only point at the store's files and own none. Once a store is published, ev
 at the new files, provided that its session uses the same catalog.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tallywright.sources import files
 
-BOOKS, MARTS, REPORTS = SCHEMAS = ("books", "marts", "reports")
+# The layers of operational tables, and the schemas that stand on one of them.
+BOOKS, RAW = "books", "raw"
+STAGING, MARTS, REPORTS = SCHEMAS = ("staging", "marts", "reports")
 
 _FOLDER = "_published"
 _DESCRIPTION = "Tallywright store "
 
 
-def claim_schemas(spark: SparkSession, store: str) -> None:
-    """Create the three schemas for a store, or take them over from another. Anyone else's schemas are refused."""
-    for schema in SCHEMAS:
+def claim_schemas(spark: SparkSession, store: str, layer: str = BOOKS) -> None:
+    """Create the schemas for a store, or take them over from another. Anyone else's schemas are refused."""
+    for schema in (layer, *SCHEMAS):
         if spark.catalog.databaseExists(schema) and not _description_of(spark, schema).startswith(_DESCRIPTION):
             raise FileExistsError(f"The schema {schema} is in use, and not for a store.")
     files.make_folder(spark, f"{store}/{_FOLDER}")
-    description = _quoted(_DESCRIPTION + files.qualified(spark, store))
-    for schema in SCHEMAS:
-        location = _quoted(files.qualified(spark, f"{store}/{_FOLDER}/{schema}"))
+    description = quoted(_DESCRIPTION + files.qualified(spark, store))
+    for schema in (layer, *SCHEMAS):
+        location = quoted(files.qualified(spark, f"{store}/{_FOLDER}/{schema}"))
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} COMMENT {description} LOCATION {location}")
         spark.sql(f"COMMENT ON SCHEMA {schema} IS {description}")
 
 
-def is_published(spark: SparkSession, store: str) -> bool:
-    """Whether the schemas stand for this store. The catalog is not asked about a store that was never published."""
+def is_published(spark: SparkSession, store: str, schema: str) -> bool:
+    """Whether a schema stands for this store. The catalog is not asked about a store that was never published."""
     return (
         files.exists(spark, f"{store}/{_FOLDER}")
-        and spark.catalog.databaseExists(BOOKS)
-        and _description_of(spark, BOOKS) == _DESCRIPTION + files.qualified(spark, store)
+        and spark.catalog.databaseExists(schema)
+        and _description_of(spark, schema) == _DESCRIPTION + files.qualified(spark, store)
     )
 
 
-def point_view(spark: SparkSession, name: str, schema: StructType, places: Mapping[str, Sequence[str]]) -> None:
-    """Define a view of the books over Parquet folders, which are listed under a folder that they share."""
-    typed = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    parts = [f"SELECT {typed} WHERE false"]
-    for root, folders in places.items():
-        if folders:
-            choices = ",".join(folder.removeprefix(f"{root}/") for folder in folders)
-            pattern = f"{files.as_pattern(files.qualified(spark, root))}/{{{choices}}}"
-            present = spark.read.parquet(pattern).columns
-            values = [f"CAST({f.name if f.name in present else 'NULL'} AS {f.dataType.simpleString()})" for f in schema]
-            parts.append(f"SELECT {', '.join(values)} FROM parquet.`{pattern.replace('`', '``')}`")
-    spark.sql(f"CREATE OR REPLACE VIEW {BOOKS}.{name} AS {' UNION ALL '.join(parts)}")
+def scan_query(spark: SparkSession, schema: StructType, root: str, folders: Sequence[str]) -> str:
+    """SQL that reads Parquet ``folders`` under one ``root``, or none, with a declared schema."""
+    present, source = [], "WHERE false"
+    if folders:
+        choices = ",".join(folder.removeprefix(f"{root}/") for folder in folders)
+        pattern = f"{files.as_pattern(files.qualified(spark, root))}/{{{choices}}}"
+        present, source = spark.read.parquet(pattern).columns, f"FROM parquet.`{pattern.replace('`', '``')}`"
+    values = [f"CAST({f.name if f.name in present else 'NULL'} AS {f.dataType.simpleString()}) {f.name}" for f in schema]
+    return f"SELECT {', '.join(values)} {source}"
+
+
+def define_view(spark: SparkSession, view: str, query: str) -> None:
+    """Give a view that outlives the session this ``query``. One that has it already is left alone."""
+    version = f"Definition {sha256(query.encode()).hexdigest()[:32]}"
+    if not (spark.catalog.tableExists(view) and spark.catalog.getTable(view).description == version):
+        spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{version}' AS {query}")
 
 
 def point_table(spark: SparkSession, name: str, schema: StructType, path: str, partition: str | None) -> None:
@@ -62,15 +69,16 @@ def point_table(spark: SparkSession, name: str, schema: StructType, path: str, p
             raise FileExistsError(f"{table} is in use, and not for a mart.")
         spark.sql(f"DROP TABLE {table}")
     layout = f"PARTITIONED BY ({partition})" if partition else ""
-    columns, location = schema.toNullable().toDDL(), _quoted(files.qualified(spark, path))
+    columns, location = schema.toNullable().toDDL(), quoted(files.qualified(spark, path))
     spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {location}")
     if partition:
         spark.catalog.recoverPartitions(table)
 
 
-def _description_of(spark: SparkSession, schema: str) -> str:
-    return spark.catalog.getDatabase(schema).description or ""
+def quoted(text: str) -> str:
+    """``text`` as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _description_of(spark: SparkSession, schema: str) -> str:
+    return spark.catalog.getDatabase(schema).description or ""

@@ -77,6 +77,11 @@ ENTRY_FIELDS = {
     "cash_close": ("session_id",),
 }
 
+MATERIAL_LIST = ArrayType(table(material_name=TEXT, quantity=QUANTITY, unit_cost=PRICE))
+
+# The tables that hold what is still to be loaded, rather than a state of the business.
+ENTRY_TABLES = ("load_entry", "order_material", "followup_entry")
+
 SOURCE_SCHEMAS = {
     "master_entry": table(
         master_id=ID,
@@ -157,7 +162,7 @@ SOURCE_SCHEMAS = {
         owner_id=ID,
         est_material_cost=AMOUNT,
         est_labour_cost=AMOUNT,
-        material_list=ArrayType(table(material_name=TEXT, quantity=QUANTITY, unit_cost=PRICE)),
+        material_list=MATERIAL_LIST,
         notes=TEXT,
         created_at=TIME,
         updated_at=TIME,
@@ -253,4 +258,25 @@ SOURCE_SCHEMAS = {
         doc_lines=ArrayType(table(product_name=TEXT, quantity=INT, unit_price=PRICE)),
         notes=TEXT,
     ),
+    "order_material": table(entry_id=ID, material_list=MATERIAL_LIST),
+    "followup_entry": table(
+        entry_id=ID,
+        load_period=TEXT,
+        kind=TEXT,
+        entry_date=DATE,
+        user_email=TEXT,
+        type_name=TEXT,
+        item_name=TEXT,
+        order_number=TEXT,
+        status=TEXT,
+        units=INT,
+        amount=AMOUNT,
+        labour_cost=AMOUNT,
+        notes=TEXT,
+    ),
 }
+
+
+def id_of(name: str) -> str:
+    """The id column of a source table."""
+    return SOURCE_SCHEMAS[name][0].name

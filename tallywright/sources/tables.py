@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywright.operators.joins import join_lookup
 from tallywright.operators.versions import latest_per_key
 from tallywright.sources import files
 from tallywright.sources.schemas import ENTITY_KEYS, ENTRY_COLUMNS, ENTRY_FIELDS, SOURCE_SCHEMAS
@@ -28,6 +29,10 @@ class Tables:
         """Where a table is delivered."""
         return f"{self.root}/{name}.parquet"
 
+    def is_delivered(self, name: str) -> bool:
+        """Whether the folder has a table. A source need only have those that its jobs read."""
+        return files.exists(self.spark, self.path(name))
+
     def holds(self, name: str) -> bool:
         """Whether jobs have stored a table of this name. Delivered tables have nothing stored on top."""
         return False
@@ -87,6 +92,17 @@ class Tables:
         versions = feed.select("customer_id", "change_no", *columns)
         return latest_per_key(versions, "customer_id", "change_no").drop("change_no")
 
+    def sold_lines(self, *columns: str, customers: DataFrame | None = None) -> DataFrame:
+        """Each sale line that has a header, with these ``columns`` of it.
+
+        ``customers`` is a lookup by ``customer_id`` that the headers have to match. It is joined to them rather than to
+        the lines, which are more.
+        """
+        headers = self.read("sale_header").select("sale_id", *columns)
+        if customers is not None:
+            headers = join_lookup(headers, customers, "customer_id")
+        return join_lookup(self.read("sale_detail"), headers, "sale_id")
+
     def entries(self, *kinds: str) -> DataFrame:
         """The load entries of some kinds, each once, with the columns that those kinds use."""
         fields = dict.fromkeys(field for kind in kinds for field in ENTRY_FIELDS[kind])

@@ -3,11 +3,13 @@
 Staging never filters, and a stored value always wins over a recomputed one, even where they disagree.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywright.functions.money import MONEY, cost_per_unit, line_amount, money, money_sum
+from tallywright.functions.money import MONEY, UNIT_COST, money_sum
 from tallywright.operators.joins import union_all
+from tallywright.sources.metastore import BOOKS
+from tallywright.sources.schemas import ENTITY_KEYS, SOURCE_SCHEMAS
 from tallywright.sources.tables import Tables
 
 TABLE_VIEWS = {
@@ -29,19 +31,26 @@ VIEW_NAMES = (*TABLE_VIEWS, *MASTER_VIEWS, "stg_customers")
 
 CONTROL_AMOUNTS = {"stg_sale_lines": "subtotal", "stg_purchases": "total", "stg_batches": "total_cost"}
 
+_LINE_AMOUNT = f"CAST(quantity * unit_price AS {MONEY})"
+_BATCH_COST = f"CAST(material_cost + labour_cost AS {MONEY})"
+
+# The columns of a view that follow from its other columns.
+COMPUTED_COLUMNS = {
+    "stg_sale_lines": {"subtotal": _LINE_AMOUNT},
+    "stg_purchases": {"total": _LINE_AMOUNT},
+    "stg_batches": {
+        "total_cost": _BATCH_COST,
+        "unit_cost": f"CAST(IF(quantity > 0, {_BATCH_COST} / quantity, 0) AS {UNIT_COST})",
+    },
+    "stg_expenses": {"expense_year": "year(expense_date)", "expense_month": "month(expense_date)"},
+}
+
+# What payments change about a customer.
+POSTED_FIELDS = ("balance", "status")
 
-def computed_columns(view: str) -> dict[str, Column]:
-    """The columns of a view that follow from its other columns."""
-    if view == "stg_sale_lines":
-        return {"subtotal": line_amount()}
-    if view == "stg_purchases":
-        return {"total": line_amount()}
-    if view == "stg_batches":
-        total_cost = money("material_cost + labour_cost")
-        return {"total_cost": total_cost, "unit_cost": cost_per_unit(total_cost, "quantity")}
-    if view == "stg_expenses":
-        return {"expense_year": F.year("expense_date"), "expense_month": F.month("expense_date")}
-    return {}
+
+def _filled_values(view: str) -> dict[str, str]:
+    return {name: f"coalesce({name}, {value})" for name, value in COMPUTED_COLUMNS.get(view, {}).items()}
 
 
 def source_rows(tables: Tables, view: str) -> DataFrame:
@@ -57,15 +66,15 @@ def _posted_customers(tables: Tables) -> DataFrame:
     """The current customers, with the balance and status that payments have left on their current version."""
     if not tables.holds("customer"):
         return tables.customers()
-    version, fields = ["customer_id", "change_no"], ("balance", "status")
-    posted = tables.read("customer").select(*version, F.struct(*fields).alias("posted"))
+    version = ["customer_id", "change_no"]
+    posted = tables.read("customer").select(*version, F.struct(*POSTED_FIELDS).alias("posted"))
     joined = tables.customers().join(posted, version, "left")
-    return joined.withColumns({name: F.coalesce(f"posted.{name}", name) for name in fields}).drop("posted")
+    return joined.withColumns({name: F.coalesce(f"posted.{name}", name) for name in POSTED_FIELDS}).drop("posted")
 
 
 def fill_computed(rows: DataFrame, view: str) -> DataFrame:
     """Fill in the computed values that ``rows`` of a view's source lack."""
-    filled = {name: F.coalesce(name, value) for name, value in computed_columns(view).items()}
+    filled = {name: F.expr(value) for name, value in _filled_values(view).items()}
     return rows.withColumns(filled) if filled else rows
 
 
@@ -74,21 +83,41 @@ def staged(tables: Tables, view: str) -> DataFrame:
     return fill_computed(source_rows(tables, view), view)
 
 
+def view_query(view: str, layer: str) -> str:
+    """A staging view in SQL, over the published schema ``layer``. It has the columns of the delivered tables."""
+    if view in MASTER_VIEWS:
+        entity, *columns = MASTER_VIEWS[view]
+        selected = ", ".join([f"master_id AS {ENTITY_KEYS[entity]}", "entry_name AS name", *columns, "active"])
+        return f"SELECT {selected} FROM {layer}.master_entry WHERE entity = '{entity}'"
+
+    table = TABLE_VIEWS.get(view, "customer_feed")
+    names = [name for name in SOURCE_SCHEMAS[table].names if name != "updated_at"]
+    values = {"user_id" if name == "owner_id" else name: f"given.{name}" for name in names} | _filled_values(view)
+    source = f"{layer}.{table} given"
+    if view == "stg_customers":
+        latest = ", ".join(f"max_by({name}, change_no) AS {name}" for name in names[1:])
+        source = f"(SELECT customer_id, {latest} FROM {layer}.{table} GROUP BY customer_id) given"
+        if layer == BOOKS:
+            source += f" LEFT JOIN {layer}.customer posted USING (customer_id, change_no)"
+            values |= {name: f"coalesce(posted.{name}, given.{name})" for name in POSTED_FIELDS}
+    return f"SELECT {', '.join(f'{value} AS {name}' for name, value in values.items())} FROM {source}"
+
+
 def staging_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expose the twelve staging views to the session's SQL users, and account for what they fill in.
 
     Returns one row per view: its rows, how many of them lacked a computed value, and a control amount for
-    the views that compute money.
+    the views that compute money. ``publish_store`` and ``warehouse_refresh`` make views that outlive the session.
     """
     tables = Tables(spark, source_dir)
     accounts = []
     for view in VIEW_NAMES:
-        rows, computed = source_rows(tables, view), computed_columns(view)
+        rows, computed = source_rows(tables, view), _filled_values(view)
         fill_computed(rows, view).createOrReplaceTempView(view)
 
         incomplete = " OR ".join(f"{name} IS NULL" for name in computed) or "false"
         control = CONTROL_AMOUNTS.get(view)
-        amount = money_sum(F.coalesce(control, computed[control])) if control else F.lit(None).cast(MONEY)
+        amount = money_sum(computed[control]) if control else F.lit(None).cast(MONEY)
         accounts.append(
             rows.agg(
                 F.lit(view).alias("view_name"),

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,10 @@ class StoredStar(Star):
             self._opened[name] = self.folder.read(name, MART_SCHEMAS[name])
         return self._opened[name]
 
+    def version(self, name: str) -> str:
+        """A text that changes whenever a job writes to the mart, since every write names its files anew."""
+        return sha256(" ".join(sorted(self.mart(name).inputFiles())).encode()).hexdigest()
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Store a mart in place of any earlier build."""
         if facts.PARTITION in rows.columns:
@@ -99,8 +104,7 @@ class StoredStar(Star):
         self._reopen(name)
 
     def replace_months(self, name: str, rows: DataFrame, months: Iterable[date]) -> None:
-        """Give some months of a fact new ``rows``, which may be none. Other months are not touched."""
-        rows = cut_lineage(rows)
+        """Give some months of a fact new ``rows``, which are stored elsewhere and may be none. Other months stay."""
         self.folder.replace_partitions(name, _by_month(rows), facts.PARTITION)
         for month in set(months) - {row[0] for row in rows.select(facts.PARTITION).distinct().collect()}:
             self.folder.replace_partition(name, rows, facts.PARTITION, month.isoformat())
@@ -123,7 +127,7 @@ class StoredStar(Star):
 
     def _reopen(self, name: str) -> None:
         self._opened.pop(name, None)
-        if metastore.is_published(self.folder.spark, self.folder.store):
+        if metastore.is_published(self.folder.spark, self.folder.store, metastore.MARTS):
             self.publish(name)
 
 

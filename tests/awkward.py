@@ -6,7 +6,7 @@ kind has a third of the rows. The garbled accents are put in on purpose.
 
 import random
 
-from tallywright.sources.schemas import ENTRY_FIELDS
+from tallywright.sources.schemas import ENTRY_FIELDS, SOURCE_SCHEMAS
 
 # Year ends, a leap day, neighbouring days and days 30 apart, with whole months and a whole year missing.
 DAYS = (
@@ -79,7 +79,7 @@ class _Dice(random.Random):
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all twelve tables."""
+    """The rows of all tables."""
     dice = _Dice(seed)
     masters = [_master(dice, key, *name) for key, name in zip(dice.master_ids, MASTER_NAMES)]
     versions = [_customer_version(dice, change_no) for change_no in dice.sample(range(-5, 200), 40)]
@@ -97,11 +97,24 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "material_purchase": [_purchase(dice, key) for key in range(1, 25)],
         "material_movement": [_movement(dice, key) for key in range(1, 60)],
         "expense": [_expense(dice, key) for key in [*range(-4, 36), 2**45]],
+        "followup_entry": dice.with_repeats([_followup(dice, number) for number in range(0, 750, 5)]),
+        "order_material": [
+            dict(entry_id=number * 3, material_list=dice.elements([*ENTITIES["material"], "Sawmill"], AMOUNTS))
+            for number in dice.sample(range(750), 700)
+        ],
     }
 
 
-def _entry(dice: _Dice, number: int) -> dict:
-    kind = dice.choice([*ENTRY_FIELDS, "receipt", "cash_open", "cash_close", "return", "line_update", "Sale"])
+def _followup(dice: _Dice, number: int) -> dict:
+    """It has the id of another entry, and its id says nothing about its period."""
+    entry = _entry(dice, number, dice.choice(["order_patch", "batch", "batch", "order"]))
+    entry["load_period"] = dice.choice(PERIODS)
+    entry["order_number"] = dice.choice([entry["order_number"], "OP-2026-102", "OP-2026-201", "OP-2026-501"])
+    return {name: entry.get(name) for name in SOURCE_SCHEMAS["followup_entry"].names}
+
+
+def _entry(dice: _Dice, number: int, kind: str | None = None) -> dict:
+    kind = kind or dice.choice([*ENTRY_FIELDS, "receipt", "cash_open", "cash_close", "return", "line_update", "Sale"])
     values = {
         "id_number": lambda: dice.maybe([*ID_NUMBERS, "new-1", "new-2"], 0.08),
         "party_name": lambda: dice.maybe(ENTITIES["supplier"] + ["sawmill"], 0.08),

@@ -47,6 +47,7 @@ DEFAULTS = {
     "expense": dict(expense_date=DAY, category_id=RENT, amount=1),
     "cash_movement": dict(session_id=1, moved_at=f"{DAY} 12:00", flow="inflow", concept="Till", amount=1),
     "load_entry": dict(load_period=DAY[:7], entry_date=DAY),
+    "followup_entry": dict(load_period=DAY[:7], entry_date=DAY),
 }
 
 
@@ -66,8 +67,8 @@ def _typed(value, arrow_type: pa.DataType):
     return value
 
 
-def deliver(folder: Path | str, name: str, rows: list[dict]) -> None:
-    """Add one file to a table. Dates and times are ISO text, and elements of nested lists are tuples."""
+def deliver(folder: Path | str, name: str, rows: list[dict], file: str | None = None) -> None:
+    """Add a file to a table, or rewrite the named one. Dates and times are ISO text, and list elements are tuples."""
     schema = to_arrow_schema(SOURCE_SCHEMAS[name])
     records = []
     for number, row in enumerate(rows, start=1):
@@ -76,11 +77,11 @@ def deliver(folder: Path | str, name: str, rows: list[dict]) -> None:
         records.append({field.name: _typed(full.get(field.name), field.type) for field in schema})
     table_folder = Path(folder, f"{name}.parquet")
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), table_folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema), table_folder / f"{file or uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, files: int = 1, **tables: list[dict]) -> str:
-    """Write all twelve tables, each in so many ``files``; those that are not given are empty."""
+    """Write all tables, each in so many ``files``; those that are not given are empty."""
     for name in SOURCE_SCHEMAS:
         for part in range(files):
             deliver(folder, name, tables.get(name, [])[part::files])

@@ -7,9 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallywright import ledgers, loads, plans, replication, warehouse
-from tallywright.replication.raw_layer import RawLayer
+from tallywright.replication.raw_layer import Feed, RawLayer
 from tallywright.sources.books import Books
-from tallywright.sources.ids import DeliveryConflict
 from tallywright.sources.tables import SchemaMismatch, Tables
 from tallywright.warehouse.star import LiveStar, StoredStar
 from tests.building import OAK, deliver
@@ -41,29 +40,6 @@ def test_the_books_and_their_stock_follow_later_deliveries(spark, business, stor
     assert (OAK, 114) in rows(books.read("material_stock"), "material_id", "stock")
 
 
-@pytest.mark.parametrize(
-    ("table", "row"), [("sale_header", dict(sale_id=2)), ("sale_detail", dict(line_id=9, sale_id=2))]
-)
-def test_a_delivery_that_uses_a_loaded_id_is_refused(spark, business, store, table, row):
-    source = business(sale_header=[{}], sale_detail=[{}], load_entry=[SALE])
-    loads.load_sale_documents(spark, source, store)
-    deliver(source, table, [row])
-    with pytest.raises(DeliveryConflict, match=f"{table} uses the id 2"):
-        warehouse.fact_sales(spark, source, store)
-    assert Books(spark, source, store, reset=True).read(table).count() == 2
-
-
-def test_a_new_snapshot_is_counted_again_unless_the_books_have_copied_the_old(spark, business, store):
-    ledgers.stock_after_returns(spark, business("old", sale_detail=[{}]), store)
-    source = business("new", sale_detail=[{}, {}], expense=[{}])
-    assert rows(ledgers.stock_after_returns(spark, source, store), "available") == [(8,)]
-    loads.load_expenses(spark, source, store)
-    with pytest.raises(DeliveryConflict, match="expense repeats the id 1"):
-        Books(spark, business("newer", expense=[{}]), store)
-    archived = Books(spark, business("archived", expense=[dict(expense_id=2)]), store)
-    assert rows(archived.read("expense"), "expense_id") == [(1,), (2,)]
-
-
 def test_a_stray_payment_does_not_pay_the_loaded_sale_that_gets_its_id(spark, business, store):
     source = business(cash_movement=[dict(ref_table="receivable", ref_id=1, amount=14)], load_entry=[SALE])
     loads.load_sale_documents(spark, source, store)
@@ -86,7 +62,7 @@ def test_a_refresh_takes_lines_of_any_age_and_those_whose_header_comes_later(spa
     deliver(source, "sale_detail", late)
     assert rows(warehouse.fact_sales_incremental_refresh(spark, source, store), "line_count", "new_lines") == [(3, 2)]
     deliver(source, "sale_header", [dict(sale_id=2)])
-    with stopping_at_commit(1):
+    with stopping_at_commit(2):
         warehouse.fact_sales_incremental_refresh(spark, source, store)
     warehouse.fact_sales_incremental_refresh(spark, source, store)
     assert_same(StoredStar(spark, store).mart("fact_sales"), LiveStar(Tables(spark, source)).mart("fact_sales"))
@@ -109,6 +85,31 @@ def test_a_feed_file_with_an_old_time_and_an_old_cursor_is_synced(spark, busines
     assert rows(replication.replicate_incremental_dedup(spark, source, store), "change_no") == [(5,), (9,)]
 
 
+def test_a_feed_with_null_and_tied_cursors_gives_one_table_however_it_is_cut(spark, business):
+    times = [None, "2026-01-01", "2026-01-01", None, "2026-02-01", "2026-03-01", None]
+    versions = [dict(customer_id=n % 5, customer_name=f"v{n}", updated_at=times[n % 7]) for n in range(20)]
+    source = business(customer_feed=[*versions, dict(customer_id=7), dict(customer_id=7, customer_name="Al")])
+    whole, *in_parts = (
+        replication.replicate_incremental_dedup(spark, source, cursor="updated_at", runs=runs) for runs in (1, 2, 5)
+    )
+    assert rows(whole, "customer_id", "month(updated_at)") == [(0, 3), (1, 2), (2, 3), (3, 2), (4, 3), (7, None)]
+    assert whole.where("customer_name IS NULL").isEmpty()
+    for table in in_parts:
+        assert_same(table, whole)
+
+
+def test_a_sync_replaces_rows_whose_cursor_is_null_or_equal_as_one_sync_of_all_files_does(spark, business, store):
+    times = [(None, "2026-01-01"), (None, None), ("2026-01-01", "2026-01-01"), ("2026-01-01", None)]
+    source = business(customer_feed=[dict(customer_name="old", updated_at=old) for old, _ in times])
+    feeds = {"customer_feed": Feed("customer_id", "updated_at")}
+    RawLayer(spark, store).sync(Tables(spark, source), feeds)
+    deliver(source, "customer_feed", [dict(customer_name="new", updated_at=new) for _, new in times])
+    for raw in (RawLayer(spark, store), RawLayer(spark, None)):
+        raw.sync(Tables(spark, source), feeds)
+        names = rows(raw.read("customer_feed"), "customer_id", "customer_name")
+        assert names == [(1, "new"), (2, "new"), (3, "new"), (4, "old")]
+
+
 @pytest.mark.parametrize("stopped", [False, True])
 def test_a_line_whose_header_comes_late_is_stored_once(spark, business, store, stopped):
     source = business(sale_detail=[dict(sale_id=1), dict(sale_id=2)])

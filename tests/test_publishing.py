@@ -2,25 +2,71 @@
 
 import pytest
 
-from tallywright import ledgers, loads, plans, reports, warehouse
-from tallywright.plans.publishing import REPORT_VIEWS, publish_store
+from tallywright import ledgers, loads, plans, replication, reports, warehouse
+from tallywright.plans.publishing import REPORT_VIEWS, REPORTS_WITHOUT_TILLS, publish_store
+from tallywright.session import concurrently
 from tallywright.sources import metastore
 from tallywright.sources.books import Books
+from tallywright.sources.tables import Tables
+from tallywright.warehouse.staging import VIEW_NAMES, staged
 from tallywright.warehouse.star import StoredStar
 from tests.comparing import assert_same
-from tests.running import rows
+from tests.running import data_files, rows
 
 
 def test_the_views_give_what_the_reports_give_after_loads_returns_and_receipts(spark, awkward, store):
     publish_store(Books(spark, awkward, store))
-    for job in (plans.period_load, ledgers.match_returns, ledgers.allocate_receipts):
+    for job in (plans.period_load, ledgers.match_returns, ledgers.allocate_receipts, ledgers.customer_balances):
         job(spark, awkward, store)
     books, analyst = Books(spark, awkward, store), spark.newSession()
     for name in REPORT_VIEWS:
         assert_same(analyst.sql(f"SELECT * FROM reports.{name}"), getattr(reports, name)(spark, books))
+    for view in VIEW_NAMES:
+        published = analyst.table(f"staging.{view}")
+        assert_same(published, staged(books, view).select(*published.columns))
     assert_same(analyst.table("marts.fact_sales"), StoredStar(spark, store).mart("fact_sales"))
 
 
+def test_a_published_store_follows_one_full_refresh_after_another(spark, business, store):
+    raw = f"{store}/raw"
+    replication.replicate_full_refresh(spark, business("old", sale_header=[{}], sale_detail=[{}, {}]), store)
+    assert publish_store(Books(spark, raw, store)) == REPORTS_WITHOUT_TILLS
+    assert not data_files(f"{store}/books")
+
+    source = business("new", sale_header=[{}], sale_detail=[dict(quantity=7), dict(line_id=3)])
+    for _ in range(2):
+        replication.replicate_full_refresh(spark, source, store)
+        built = plans.warehouse_build(spark, raw, store)
+    assert_same(built, plans.warehouse_build(spark, source))
+    for name in ("staging.stg_sale_lines", "marts.fact_sales", "reports.sales_detail_report"):
+        assert rows(spark.table(name), "quantity") == [(1,), (7,)]
+
+
+def test_views_are_defined_once_and_follow_full_and_incremental_deliveries(spark, business, awkward, store):
+    def expenses_after(source: str, full: bool) -> list[tuple]:
+        plans.warehouse_refresh(spark, source, store, full)
+        staged_rows = rows(spark.newSession().table("staging.stg_expenses"), "expense_id", "amount")
+        assert rows(spark.newSession().table("marts.fact_expenses"), "expense_id", "amount") == staged_rows
+        return staged_rows
+
+    def definition() -> list[tuple]:
+        return rows(spark.sql("DESCRIBE EXTENDED reports.monthly_summary"))
+
+    assert expenses_after(business("first", expense=[{}, {}]), full=True) == [(1, 1), (2, 1)]
+    as_first_published = definition()
+    later = [dict(expense_id=key, amount=5) for key in (2, 3, 3)]
+    assert expenses_after(business("second", expense=later), full=False) == [(1, 1), (2, 5), (3, 5)]
+
+    plans.warehouse_refresh(spark, awkward, store, full=True)
+    written = data_files(f"{store}/raw_sync")
+    log = plans.warehouse_refresh(spark, awkward, store, full=True)
+    assert data_files(f"{store}/raw_sync") == written and definition() == as_first_published
+    assert_same(*[log.where(f"run_no = {run}").drop("run_no") for run in (3, 4)])
+    expected = {f"staging.{view}": staged(Tables(spark, awkward), view) for view in VIEW_NAMES}
+    expected |= {f"reports.{name}": getattr(reports, name)(spark, awkward) for name in REPORTS_WITHOUT_TILLS}
+    concurrently(spark, lambda name: assert_same(spark.table(name), expected[name]), expected)
+
+
 def test_a_table_changes_only_when_its_own_store_rebuilds_it(spark, business, tmp_path):
     rent = dict(kind="expense", type_name="Rent", amount=5, entry_date="2026-04-01")
     source = business(expense=[{}], load_entry=[rent])
