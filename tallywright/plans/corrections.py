@@ -9,21 +9,10 @@ from tallywright.loads.corrections import apply_pending_corrections
 from tallywright.operators.joins import join_lookup, union_all
 from tallywright.sources.books import Books
 from tallywright.warehouse import facts
-from tallywright.warehouse.incremental import rebuild_sales_months
+from tallywright.warehouse.incremental import follow_changed_sales
 from tallywright.warehouse.star import StoredStar
 
 
-def follow_changed_sales(books: Books, star: StoredStar) -> None:
-    """Rebuild the months of the sales fact that hold sales which have been corrected or cancelled since last time.
-
-    The books are committed first and this progress last, so a stop in between only leaves the same months to do.
-    """
-    changed = books.read("changed_sale").where(F.col("changed_in_run") > books.journal.progress.get("fact_run", 0))
-    if months := [row[0] for row in changed.select(F.trunc("sale_date", "month")).distinct().collect()]:
-        rebuild_sales_months(star, books, months)
-        books.commit(fact_run=books.journal.run)
-
-
 def post_sale_corrections(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the pending corrections to the stored sale lines, their headers' totals, the stock and the sales fact.
 

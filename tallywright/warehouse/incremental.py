@@ -13,6 +13,7 @@ from tallywright.sources import files
 from tallywright.sources.books import Books
 from tallywright.sources.journal import Journal
 from tallywright.sources.tables import Tables
+from tallywright.warehouse.capture import changed_months, mart_changes, sources_of
 from tallywright.warehouse.facts import PARTITION, cost_sale_lines, join_sale_lines
 from tallywright.warehouse.staging import fill_computed, staged
 from tallywright.warehouse.star import StoredStar
@@ -40,14 +41,31 @@ def rebuild_sales_months(star: StoredStar, tables: Tables, months: Sequence[date
     sales = tables.read("sale_header").where(F.trunc("sale_date", "month").isin(list(months)))
     lines = within_range_of(sales, staged(tables, "stg_sale_lines"), "sale_id")
     rebuilt = cost_sale_lines(join_sale_lines(lines, tables)).where(F.col(PARTITION).isin(list(months)))
-    star.replace_months("fact_sales", rebuilt, months)
+    star.replace_months("fact_sales", cut_lineage(rebuilt), months)
+
+
+def follow_changed_sales(books: Books, star: StoredStar) -> None:
+    """Rebuild the months of the sales fact that hold sales which have been corrected or cancelled since last time.
+
+    The books are committed first and this progress last, so a stop in between only leaves the same months to do.
+    """
+    changed = books.read("changed_sale").where(F.col("changed_in_run") > books.journal.progress.get("fact_run", 0))
+    if months := [row[0] for row in changed.select(F.trunc("sale_date", "month")).distinct().collect()]:
+        rebuild_sales_months(star, books, months)
+        books.commit(fact_run=books.journal.run)
+
+
+def _revise_stored_sales(star: StoredStar, tables: Tables) -> None:
+    """Update or remove the stored rows of the sales fact that a rebuild would not give."""
+    changes = mart_changes(star, "fact_sales", tables).where("old IS NOT NULL")
+    rows, months = changed_months(star.mart("fact_sales"), changes)
+    if months:
+        star.replace_months("fact_sales", cut_lineage(rows), months)
 
 
 def _unseen_lines(journal: Journal, lines: DataFrame, present: dict[str, list[int]]) -> DataFrame:
     """The lines of files that no refresh has read, and those that were still waiting for their header or product."""
-    seen = journal.progress.get("files")
-    if seen is None:
-        return lines
+    seen = journal.progress["files"]
     unseen = [file for file, stamp in present.items() if seen.get(file) != stamp]
     arrived = fill_computed(files.read_parquet(journal.spark, unseen, Books.schemas["sale_detail"]), "stg_sale_lines")
     waiting = journal.read("waiting")
@@ -61,32 +79,40 @@ def _unseen_lines(journal: Journal, lines: DataFrame, present: dict[str, list[in
 def fact_sales_incremental_refresh(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, since: datetime | str = FIRST_BUILD_BEFORE
 ) -> DataFrame:
-    """Add the sale lines that the stored sales fact lacks, each under its sale's month, whenever they were keyed in.
+    """Add the sale lines that the stored sales fact lacks, and follow all other changes, so that it equals a rebuild.
 
-    Only the lines of files that are new since the last refresh are offered, and a line without its header or product
-    waits for them. A store without the fact first gets a build of the lines that were not keyed in from ``since`` on.
-    Lines are only added here; ``post_sale_corrections`` follows corrections and cancellations.
+    Only the lines of files that are new since the last refresh are offered, each under its sale's month, and a line
+    without its header or product waits for them. Corrections and cancellations rebuild their months. Only if the source
+    has changed or removed earlier rows is the whole fact compared. A store without the fact first gets a build of the
+    lines that were not keyed in from ``since`` on.
     Returns the fact's lines, revenue and margin per month afterwards, with the number of lines that this refresh added.
     """
     tables = Books(spark, source_dir, store_dir)
     star, journal = StoredStar(spark, tables.store), Journal(spark, tables.store, "fact_sales_refresh")
-    lines = staged(tables, "stg_sale_lines")
+    tables.commit_deliveries(*sources_of("fact_sales"))
+    lines, revision = staged(tables, "stg_sale_lines"), tables.last_revision(*sources_of("fact_sales"))
     present = files.behind(lines)
-    if star.folder.holds("fact_sales"):
+    is_stored = star.folder.holds("fact_sales")
+    has_only_grown = is_stored and journal.progress.get("revision") == revision
+    if has_only_grown:
         offered = _unseen_lines(journal, lines, present)
     else:
-        journal.commit(files=None)
-        is_recent = F.col("created_at") >= F.lit(since).cast("timestamp")
-        star.replace("fact_sales", cost_sale_lines(join_sale_lines(lines.where(~is_recent.eqNullSafe(True)), tables)))
+        if is_stored:
+            _revise_stored_sales(star, tables)
+        else:
+            journal.commit(revision=None)
+            earlier = lines.where(~(F.col("created_at") >= F.lit(since).cast("timestamp")).eqNullSafe(True))
+            star.replace("fact_sales", cost_sale_lines(join_sale_lines(earlier, tables)))
         built = star.mart("fact_sales").selectExpr("sale_line_id AS line_id")
         offered = cut_lineage(join_lookup(lines, built, "line_id", "left_anti", skewed=False))
 
     joined = cut_lineage(join_sale_lines(offered, tables, "left", increment=True))
     is_complete = F.expr("sale_date IS NOT NULL AND standard_cost IS NOT NULL")
     added = add_missing_sales(star, cost_sale_lines(joined.where(is_complete)))
-    if present != journal.progress.get("files") or not added.isEmpty():
+    if not has_only_grown or present != journal.progress["files"] or not added.isEmpty():
         journal.replace("waiting", joined.where(~is_complete).select(*lines.columns))
-        journal.commit(files=present)
+        journal.commit(files=present, revision=revision)
+    follow_changed_sales(tables, star)
 
     stored = star.mart("fact_sales").selectExpr(PARTITION, "subtotal", "gross_margin", "false AS added")
     return (
