@@ -7,7 +7,8 @@ from tallywright.functions.money import money_sum
 from tallywright.ledgers.receivables import IS_PAYMENT, receivables_for, settle, with_balance
 from tallywright.sources.journal import Journal
 from tallywright.sources.tables import Tables
-from tallywright.streaming.runner import FILES_PER_BATCH, first_deliveries, run_stream
+from tallywright.streaming.runner import FILES_PER_BATCH, run_stream
+from tallywright.streaming.seen_ids import SeenIds
 
 RECEIVABLE_COLUMNS = ("sale_id", "customer_id", "amount", "paid")
 
@@ -24,7 +25,7 @@ def stream_cash_totals(
     feed = Tables(spark, source_dir).stream("cash_movement", files_per_batch)
 
     def add_movements(batch: DataFrame) -> None:
-        changes = first_deliveries(journal, "movement", batch, "cash_id").selectExpr(
+        changes = SeenIds(journal, "cash_id").first_deliveries(batch).selectExpr(
             "session_id",
             "1L AS movements",
             "IF(flow = 'inflow', amount, 0) AS inflow",
@@ -64,8 +65,9 @@ def stream_receivable_balances(
     journal.upsert("receivable", new, "sale_id", _add_up_receivables)
 
     def add_payments(batch: DataFrame) -> None:
-        changes = first_deliveries(journal, "payment", batch, "cash_id").selectExpr("sale_id", "amount AS paid")
-        journal.upsert("receivable", changes, "sale_id", _add_up_receivables)
+        payments = SeenIds(journal, "cash_id").first_deliveries(batch)
+        journal.append("payment", payments)
+        journal.upsert("receivable", payments.selectExpr("sale_id", "amount AS paid"), "sale_id", _add_up_receivables)
 
     feed = tables.stream("cash_movement", files_per_batch).where(IS_PAYMENT)
     run_stream(feed.selectExpr("cash_id", "ref_id AS sale_id", "amount"), journal, add_payments, every)

@@ -6,23 +6,30 @@ No stream here has a watermark: a ledger must take in a row however late it is.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallywright.operators.joins import is_small, join_lookup, within_range_of
 from tallywright.session import cut_lineage
 from tallywright.sources import files
 from tallywright.sources.journal import Journal
 
 FILES_PER_BATCH = 1000
 
-# State is one row per product or material, so it must not be cut as finely as the facts are.
+# State is one row per product or material, so by default it is not cut as finely as the facts are.
 STATE_PARTITIONS = 4
 
+# RocksDB keeps the state on the executors' disks rather than in their heaps. A batch saves only what it has changed
+# to the checkpoint, from which another executor restores it.
+STATE_ON_DISK = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def stateful_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session for a stream with state, which takes its number of state partitions from its session."""
+
+def stateful_session(spark: SparkSession, partitions: int = STATE_PARTITIONS) -> SparkSession:
+    """A copy of the session for a stream with state. A stream keeps the ``partitions`` of its first run."""
     own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    own.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    own.conf.set("spark.sql.shuffle.partitions", partitions)
+    for name, value in STATE_ON_DISK.items():
+        own.conf.set(f"spark.sql.streaming.stateStore.{name}", value)
     return own
 
 
@@ -36,7 +43,7 @@ def run_stream(
     """Apply and commit each micro-batch, until the files that are there now are used up.
 
     With ``every``, such as '1 minute', the stream keeps looking for new files until it is stopped. A batch of
-    an aggregate is its complete result so far.
+    an aggregate holds the groups that its rows have changed, each with its result so far.
     """
     checkpoint = f"{journal.root}/_stream"
     if "batch_id" in journal.progress and not files.exists(journal.spark, checkpoint):
@@ -51,7 +58,7 @@ def run_stream(
             apply_batch(batch)
             journal.commit(batch_id=batch_id)
 
-    writer = stream.writeStream.outputMode("complete" if is_aggregate else "append").foreachBatch(commit_batch)
+    writer = stream.writeStream.outputMode("update" if is_aggregate else "append").foreachBatch(commit_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer.option("checkpointLocation", checkpoint).start().awaitTermination()
 
@@ -59,29 +66,3 @@ def run_stream(
         # No file has arrived yet, but readers should find the tables in their opening state.
         apply_batch(journal.spark.read.schema(stream.schema).parquet())
         journal.commit()
-
-
-def only_known(events: DataFrame, members: DataFrame) -> DataFrame:
-    """The events of known ``members``, whose first column is their id. Stray ids then cannot grow the state.
-
-    If the members are too many to broadcast, all events pass: a join would shuffle a hot id's events to one task,
-    whereas their sums can be matched afterwards.
-    """
-    ids = members.select(members.columns[0])
-    return events.join(F.broadcast(ids), ids.columns, "left_semi") if is_small(ids) else events
-
-
-def first_deliveries(journal: Journal, name: str, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``batch`` whose ``key`` has never been seen, each once. They are added to the table ``name``.
-
-    A repeat can come at any distance, so the keys seen grow without bound. They are kept in Parquet rather
-    than in Spark's streaming state, and only the batch's own range of them is read.
-    """
-    fresh = batch.distinct()
-    if journal.holds(name):
-        fresh = cut_lineage(fresh)
-        seen = within_range_of(fresh, journal.read(name).select(key), key)
-        fresh = join_lookup(fresh, seen, key, "left_anti", skewed=False)
-    fresh = cut_lineage(fresh)
-    journal.append(name, fresh)
-    return fresh

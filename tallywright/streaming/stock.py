@@ -1,7 +1,15 @@
-"""Stock that stays current as events arrive. Spark's state holds one running sum per known item."""
+"""Stock that stays current as events arrive.
+
+Spark's state holds one running sum per id, on disk. A batch emits and stores only the items that it has events for,
+under one plan for any number of items. Events are summed before they are shuffled, so no item is hot. Ids that are
+not listed have a sum too, so an item that is listed later finds its earlier events.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywright.operators.joins import join_lookup
 from tallywright.operators.stock import (
     finished_stock,
     material_flows,
@@ -12,7 +20,8 @@ from tallywright.operators.stock import (
 )
 from tallywright.sources.journal import Journal
 from tallywright.sources.tables import Tables
-from tallywright.streaming.runner import FILES_PER_BATCH, only_known, run_stream, stateful_session
+from tallywright.streaming.change_log import ChangeLog
+from tallywright.streaming.runner import FILES_PER_BATCH, STATE_PARTITIONS, run_stream, stateful_session
 
 
 def stream_product_stock(
@@ -21,23 +30,23 @@ def stream_product_stock(
     store_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep a stored table of finished stock and its alerts current from arriving batches and sale lines.
 
     A product is listed once it has an opening stock or a batch; lines that came before that still count.
     """
-    tables, journal = Tables(stateful_session(spark), source_dir), Journal(spark, store_dir, "product_stock_stream")
-    products = tables.read("product")
-    made = stock_events(tables.stream("production_batch", files_per_batch), "produced")
-    sold = stock_events(tables.stream("sale_detail", files_per_batch), "sold")
+    feeds = Tables(stateful_session(spark, state_partitions), source_dir)
+    made = stock_events(feeds.stream("production_batch", files_per_batch), "produced")
+    sold = stock_events(feeds.stream("sale_detail", files_per_batch), "sold")
 
-    def store_stock(sums: DataFrame) -> None:
-        tracked = finished_stock(products, sums).where("available IS NOT NULL").fillna({"produced": 0})
+    def stock_of(tables: Tables, sums: DataFrame) -> DataFrame:
+        tracked = finished_stock(tables.read("product"), sums).where("available IS NOT NULL").fillna({"produced": 0})
         alert = stock_alert("available", "reorder_point").alias("alert")
-        journal.replace("stock", tracked.select("product_id", "produced", "sold", "available", alert))
+        return tracked.select("product_id", "produced", "sold", "available", alert)
 
-    run_stream(sum_events(only_known(made.union(sold), products)), journal, store_stock, every, is_aggregate=True)
-    return journal.read("stock")
+    journal = Journal(spark, store_dir, "product_stock_stream")
+    return _keep_stock(sum_events(made.union(sold)), journal, source_dir, "product", stock_of, every)
 
 
 def stream_material_stock(
@@ -46,15 +55,48 @@ def stream_material_stock(
     store_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep a stored table of every material's inflow, outflow and stock current from arriving movements."""
-    tables, journal = Tables(stateful_session(spark), source_dir), Journal(spark, store_dir, "material_stock_stream")
-    materials = tables.members("material", "stock")
-    movements = only_known(tables.stream("material_movement", files_per_batch), materials)
+    feeds = Tables(stateful_session(spark, state_partitions), source_dir)
+    flows = material_flows(feeds.stream("material_movement", files_per_batch))
+
+    def stock_of(tables: Tables, sums: DataFrame) -> DataFrame:
+        stock = material_stock(tables.members("material", "stock"), sums)
+        return stock.select("material_id", "received", "consumed", "stock", "last_movement_date")
+
+    journal = Journal(spark, store_dir, "material_stock_stream")
+    return _keep_stock(flows, journal, source_dir, "master_entry", stock_of, every)
+
+
+def _keep_stock(
+    running_sums: DataFrame,
+    journal: Journal,
+    source_dir: str,
+    item_table: str,
+    stock_of: Callable[[Tables, DataFrame], DataFrame],
+    every: str | None,
+) -> DataFrame:
+    """Store the sums that change and their items' stock. Only a new ``item_table`` has all items stored again."""
+    key = running_sums.columns[0]
+    sums, stock = ChangeLog(journal, "sums", key), ChangeLog(journal, "stock", key)
+
+    def relist(tables: Tables) -> bool:
+        items = tables.delivered_files(item_table)
+        if journal.progress.get("items") == items:
+            return False
+        stock.replace(stock_of(tables, sums.read()))
+        journal.progress["items"] = items
+        return True
 
-    def store_stock(flows: DataFrame) -> None:
-        stock = material_stock(materials, flows)
-        journal.replace("stock", stock.select("material_id", "received", "consumed", "stock", "last_movement_date"))
+    def store(changed: DataFrame) -> None:
+        # Opened anew for each batch, so that a stream that keeps running sees the items that came since.
+        tables = Tables(journal.spark, source_dir)
+        sums.update(changed)
+        if not relist(tables):
+            stock.update(join_lookup(stock_of(tables, changed), changed.select(key), key, "left_semi", skewed=False))
 
-    run_stream(material_flows(movements), journal, store_stock, every, is_aggregate=True)
-    return journal.read("stock")
+    run_stream(running_sums, journal, store, every, is_aggregate=True)
+    if relist(Tables(journal.spark, source_dir)):
+        journal.commit()
+    return stock.read()

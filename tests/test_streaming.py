@@ -9,7 +9,9 @@ from tallywright import streaming
 from tallywright.session import settings
 from tallywright.sources.journal import Journal
 from tallywright.sources.tables import Tables
+from tallywright.streaming import change_log
 from tallywright.streaming.runner import STATE_PARTITIONS, stateful_session
+from tallywright.streaming.seen_ids import IDS_PER_RANGE, SeenIds
 from tallywright.warehouse.star import LiveStar
 from tests.awkward import awkward_tables
 from tests.building import CREDIT, MASTERS, deliver, write_tables
@@ -81,3 +83,48 @@ def test_a_stream_with_state_leaves_the_shared_session_as_it_is(spark):
     assert own.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
     partitions = [int(session.conf.get("spark.sql.shuffle.partitions")) for session in (own, spark)]
     assert partitions == [STATE_PARTITIONS, 8]
+
+
+def test_a_batch_stores_only_the_items_that_it_changes(spark, business, store, as_if_large):
+    source = business(product=[dict(available=9)] * 50, sale_detail=[dict(product_id=n) for n in range(1, 51)])
+    streaming.stream_product_stock(spark, source, store, state_partitions=2)
+    before = data_files(store)
+    deliver(source, "sale_detail", [dict(line_id=n, product_id=7) for n in (51, 52)])
+    stock = streaming.stream_product_stock(spark, source, store)
+    assert stock.count() == 50 and rows(stock.where("available != 8"), "product_id", "available") == [(7, 6)]
+
+    written = spark.read.schema("product_id long").parquet(*[f"{store}/{path}" for path in data_files(store) - before])
+    assert rows(written) == [(7,), (7,)]
+    assert {path.parent.name for path in Path(store).rglob("*.changelog")} == {"0", "1"}
+
+
+def test_a_product_that_is_listed_later_finds_its_earlier_events(spark, business, store):
+    source = business(sale_detail=[dict(product_id=2, quantity=3)])
+    assert rows(streaming.stream_product_stock(spark, source, store), "product_id") == [(1,)]
+    deliver(source, "product", [dict(product_id=2, available=3)])
+    assert rows(streaming.stream_product_stock(spark, source, store), "product_id", "alert") == [(1, "OK"), (2, "OUT")]
+
+
+def test_updates_are_folded_once_they_outweigh_their_table(spark, store, monkeypatch):
+    monkeypatch.setattr(change_log, "MIN_RUNS_TO_FOLD", 3)
+    journal = Journal(spark, store, "log")
+    table = change_log.ChangeLog(journal, "values", "id")
+    for run in range(5):
+        table.update(spark.range(run, run + 2, numPartitions=1).selectExpr("id", f"{run} AS value"))
+        journal.commit()
+    assert rows(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
+    assert len(journal.folders("values")) == 2
+
+
+def test_an_old_repeat_reads_its_own_range_of_ids_and_not_those_in_between(spark, business, store):
+    source = business(cash_movement=[dict(cash_id=number * IDS_PER_RANGE) for number in range(10)])
+    streaming.stream_cash_totals(spark, source, store)
+    batch = [0, 9 * IDS_PER_RANGE + 1]
+    seen = SeenIds(Journal(spark, store, "cash_stream"), "cash_id")
+    read = seen.near(spark.createDataFrame([(key,) for key in batch], "cash_id long")).inputFiles()
+    assert {Path(path).parent.name for path in read} == {"id_range=0", "id_range=9"}
+
+    deliver(source, "cash_movement", [dict(cash_id=key) for key in batch])
+    with stopping_at_commit(1):
+        streaming.stream_cash_totals(spark, source, store)
+    assert rows(streaming.stream_cash_totals(spark, source, store), "movements") == [(11,)]
