@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywright.functions.money import money, money_or_zero, money_sum, percent
 from tallywright.operators.joins import join_lookup
 from tallywright.sources.tables import Tables, open_tables
-from tallywright.warehouse.staging import staged
+from tallywright.warehouse.staging import fill_computed, staged
 
 
 def sales_detail_report(spark: SparkSession, source: str | Tables) -> DataFrame:
@@ -20,9 +20,8 @@ def sales_detail_report(spark: SparkSession, source: str | Tables) -> DataFrame:
         tables.members("customer_type", "entry_name AS customer_type"),
         "customer_type_id",
     )
-    sales = tables.read("sale_header").select("sale_id", "sale_date", "customer_id", "sale_type_id", "total", "user_id")
-    sales = join_lookup(sales, customers, "customer_id")
-    lines = join_lookup(staged(tables, "stg_sale_lines"), sales, "sale_id")
+    lines = tables.sold_lines("sale_date", "customer_id", "sale_type_id", "total", "user_id", customers=customers)
+    lines = fill_computed(lines, "stg_sale_lines")
     lines = join_lookup(lines, tables.read("product").select("product_id", "product_name"), "product_id")
     lines = join_lookup(lines, tables.members("sale_type", "entry_name AS sale_type"), "sale_type_id")
     lines = join_lookup(lines, tables.members("user", "entry_name AS seller"), "user_id", "left")
@@ -48,9 +47,8 @@ def sales_by_product(spark: SparkSession, source: str | Tables) -> DataFrame:
     The mean price is over lines, not units. ``margin_pct`` is null for a product without revenue.
     """
     tables = open_tables(spark, source)
-    sale_ids = tables.read("sale_header").select("sale_id")
     sold = (
-        join_lookup(staged(tables, "stg_sale_lines"), sale_ids, "sale_id", "left_semi")
+        fill_computed(tables.sold_lines(), "stg_sale_lines")
         .groupBy("product_id")
         .agg(
             F.sum("quantity").alias("units"),

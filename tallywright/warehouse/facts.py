@@ -11,10 +11,11 @@ from tallywright.functions.dates import date_key
 from tallywright.functions.money import money, money_or_zero, percent
 from tallywright.operators.joins import join_lookup, union_all, within_range_of
 from tallywright.sources.tables import Tables
-from tallywright.warehouse.staging import staged
+from tallywright.warehouse.staging import fill_computed, staged
 
 PARTITION = "month_start"
 TIME_COLUMNS = ("date", PARTITION)
+HEADER_COLUMNS = ("sale_date", "customer_id", "sale_type_id", "user_id")
 
 
 def _time_columns(day: str) -> list[Column]:
@@ -22,7 +23,12 @@ def _time_columns(day: str) -> list[Column]:
 
 
 def _headers(tables: Tables) -> DataFrame:
-    return tables.read("sale_header").select("sale_id", "sale_date", "customer_id", "sale_type_id", "user_id")
+    return tables.read("sale_header").select("sale_id", *HEADER_COLUMNS)
+
+
+def _with_costs(joined: DataFrame, lines: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
+    costs = tables.read("product").select("product_id", "standard_cost")
+    return join_lookup(joined, costs, "product_id", how, keys_from=lines)
 
 
 def join_sale_lines(lines: DataFrame, tables: Tables, how: str = "inner", increment: bool = False) -> DataFrame:
@@ -31,8 +37,7 @@ def join_sale_lines(lines: DataFrame, tables: Tables, how: str = "inner", increm
     For an ``increment`` of lines, only the headers in its range of sale ids are read.
     """
     headers = within_range_of(lines, _headers(tables), "sale_id") if increment else _headers(tables)
-    costs = tables.read("product").select("product_id", "standard_cost")
-    return join_lookup(join_lookup(lines, headers, "sale_id", how), costs, "product_id", how, keys_from=lines)
+    return _with_costs(join_lookup(lines, headers, "sale_id", how), lines, tables, how)
 
 
 def cost_sale_lines(joined: DataFrame) -> DataFrame:
@@ -59,7 +64,8 @@ def cost_sale_lines(joined: DataFrame) -> DataFrame:
 
 def sales(tables: Tables) -> DataFrame:
     """One row per sale line that has a header and a product, costed at today's standard cost."""
-    return cost_sale_lines(join_sale_lines(staged(tables, "stg_sale_lines"), tables))
+    lines = fill_computed(tables.sold_lines(*HEADER_COLUMNS), "stg_sale_lines")
+    return cost_sale_lines(_with_costs(lines, tables.read("sale_detail"), tables))
 
 
 def sales_per_ticket(tables: Tables) -> DataFrame:
