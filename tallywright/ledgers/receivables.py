@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tallywright.defaults import CREDIT_SALE_TYPE, CREDIT_TERMS_DAYS
 from tallywright.functions.dates import Day, day_literal, utc_date
 from tallywright.functions.money import money, money_or_zero
+from tallywright.operators.changes import changed_rows
 from tallywright.operators.joins import join_lookup, union_all
+from tallywright.session import cut_lineage
 from tallywright.sources.books import Books
 from tallywright.sources.tables import Tables
 
@@ -39,12 +41,13 @@ def receivables_for(
 
 
 def all_receivables(tables: Tables) -> DataFrame:
-    """A receivable for every credit sale. One that is stored keeps the amount and terms it was opened with."""
+    """An unpaid receivable for every credit sale, over its total as it is now. One that is stored keeps its terms."""
     derived = receivables_for(tables)
     if not tables.holds("receivable"):
         return derived
-    stored = tables.read("receivable")
-    return union_all([stored, derived.join(stored, "sale_id", "left_anti")])
+    terms = tables.read("receivable").selectExpr("sale_id", "datediff(due_date, issue_date) AS days", "opened_in_run")
+    due_date = F.expr("coalesce(date_add(issue_date, days), due_date)")
+    return derived.join(terms, "sale_id", "left").withColumn("due_date", due_date).drop("days")
 
 
 def all_payments(tables: Tables) -> DataFrame:
@@ -93,7 +96,7 @@ def open_receivables(
 ) -> DataFrame:
     """Open the missing receivables in one run per period of sale dates, and return all that are stored.
 
-    Stored receivables are never changed, so periods may overlap and runs may be repeated.
+    This job changes no stored receivable, so periods may overlap and runs may be repeated.
     """
     books = Books(spark, source_dir, store_dir)
     for first, last in periods:
@@ -120,8 +123,12 @@ def open_receivables(
 
 def unmatched_payments(tables: Tables, receivables: DataFrame) -> DataFrame:
     """The payments at the tills that pay none of ``receivables``, each once."""
+    return _till_payments(tables, receivables, "left_anti")
+
+
+def _till_payments(tables: Tables, receivables: DataFrame, how: str) -> DataFrame:
     known = receivables.where(~tables.was_given_out("sale_header", F.col("sale_id"))).selectExpr("sale_id AS ref_id")
-    return join_lookup(tables.read("cash_movement").where(IS_PAYMENT), known, "ref_id", "left_anti").distinct()
+    return join_lookup(tables.read("cash_movement").where(IS_PAYMENT), known, "ref_id", how).distinct()
 
 
 def post_payments(books: Books) -> None:
@@ -134,17 +141,38 @@ def post_payments(books: Books) -> None:
 def void_receivables(books: Books, cancelled: DataFrame) -> None:
     """Void what was billed for some sales, and set aside what was paid on it so that it can be refunded."""
     books.void("payment", cancelled.select("sale_id"))
-    if books.void("receivable", cancelled.select("sale_id")) is not None:
-        books.replace("unmatched_payments", unmatched_payments(books, books.read("receivable")))
+    if (voided := books.void("receivable", cancelled.select("sale_id"))) is not None:
+        books.append("unmatched_payments", _till_payments(books, voided, "left_semi"))
+
+
+def adjust_receivables(books: Books) -> None:
+    """Have the stored receivables follow their sales' totals, and note each step in 'receivable_adjustment'.
+
+    A receivable lapses if its sale is gone, no longer on credit or no longer above 0, and the receipts that were
+    allocated to it are voided. What is paid on the others is worked out anew by ``post_payments``.
+    """
+    stored, billed = books.read("receivable"), ("sale_id", "customer_id", "issue_date", "amount")
+    current = all_receivables(books).join(stored, "sale_id", "left_semi")
+    changes = cut_lineage(changed_rows(stored, current.select(*billed), "sale_id"))
+    if changes.isEmpty():
+        return
+    amounts = "old.amount AS old_amount", "zeroifnull(new.amount) AS new_amount"
+    adjustments = changes.selectExpr("sale_id", *amounts, f"{books.journal.run} AS adjusted_in_run")
+    books.append("receivable_adjustment", adjustments.where("old_amount != new_amount"))
+    books.void("payment", changes.where("new IS NULL").select("sale_id"))
+    books.replace("receivable", current)
 
 
 def apply_payments(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store each credit sale's receivable with what has been paid on it, its balance and its status.
 
     Payments that refer to no receivable go to 'unmatched_payments'. Balances are worked out from all
-    payments so far, so it does not matter how often the job runs or in what order payments came.
+    payments so far and from each sale's present total. So it does not matter how often the job runs, in what order
+    payments came, or whether a sale was corrected before or after it was billed.
     """
     books = Books(spark, source_dir, store_dir)
+    if books.holds("receivable"):
+        adjust_receivables(books)
     open_missing_receivables(books, books.read("sale_header"))
     post_payments(books)
     books.commit()

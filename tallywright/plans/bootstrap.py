@@ -19,7 +19,12 @@ from tallywright.ledgers.consumption import post_pending_consumption
 from tallywright.ledgers.finished_stock import keep_finished_stock
 from tallywright.ledgers.line_changes import CORRECTION_KINDS, check_cancellations, check_corrections
 from tallywright.ledgers.receipts import check_receipts, post_receipts
-from tallywright.ledgers.receivables import open_missing_receivables, post_customer_balances
+from tallywright.ledgers.receivables import (
+    adjust_receivables,
+    open_missing_receivables,
+    post_customer_balances,
+    post_payments,
+)
 from tallywright.ledgers.returns import check_returns, post_returns
 from tallywright.loads.cleaning import remapped_order_number
 from tallywright.loads.corrections import post_cancellations, post_corrections
@@ -93,8 +98,16 @@ def apply_months(books: Books, months: Sequence[str], keep_billed_sales: bool =
     post_corrections(books, corrections)
     post_cancellations(books, cancellations)
     books.keep_copy("customer_feed", *TRANSACTION_TABLES)
+
+
+def close_books(books: Books) -> None:
+    """Bill the sales as the corrections have left them, and work out what each customer owes."""
+    adjust_receivables(books)
+    open_missing_receivables(books, books.read("sale_header"))
+    post_payments(books)
     books.flush()
     post_customer_balances(books, books.read("receivable"))
+    books.flush()
 
 
 def datamart_bootstrap(
@@ -127,6 +140,7 @@ def datamart_bootstrap(
         apply_months(books, months, keep_billed_sales)
         books.commit()
 
+    close_books(books)
     marts, _ = build_and_verify(books, store_dir)
     audit = TableFolder(spark, store_dir, "quality").replace("audit", audit_books(books, marts))
     if failed := [check.subject for check in audit.where("NOT passed").collect()]:

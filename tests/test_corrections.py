@@ -3,6 +3,7 @@
 import pytest
 
 from tallywright import ledgers, loads, plans, quality
+from tallywright.plans.publishing import publish_store
 from tallywright.quality.audit import audit_books
 from tallywright.sources.books import Books
 from tallywright.sources.journal import KEYS_PER_RANGE
@@ -73,13 +74,39 @@ def test_a_cancelled_credit_sale_leaves_no_receivable_and_its_payments_are_set_a
     )
     ledgers.apply_payments(spark, source, store)
     ledgers.allocate_receipts(spark, source, store)
+    before = Books(spark, source, store).journal
     assert loads.cancel_sales_cascade(spark, source, store).isEmpty()
-    read = Books(spark, source, store).read
+    books = Books(spark, source, store)
+    for ledger in ("receivable", "payment", "unmatched_payments"):
+        assert set(before.folders(ledger)) <= set(books.journal.folders(ledger))
+    publish_store(books)
+    assert spark.table("books.receivable").isEmpty() and spark.table("books.payment").isEmpty()
+    read = books.read
     assert read("receivable").isEmpty() and read("payment").isEmpty()
     set_aside = [rows(read(name), "amount") for name in ("voided_receivable", "voided_payment", "unmatched_payments")]
     assert set_aside == [[(9,)], [(3,)], [(2,)]]
 
 
+@pytest.mark.parametrize("billed_first", [False, True])
+def test_a_receivable_follows_its_sale_whenever_that_is_corrected(spark, business, store, billed_first):
+    source = business(
+        sale_header=[dict(sale_type_id=CREDIT, total=10)] * 2,
+        sale_detail=[{}, dict(sale_id=2)],
+        cash_movement=[dict(ref_table="receivable", ref_id=sale, amount=10) for sale in (1, 2)],
+        load_entry=[dict(kind="line_update", line_id=1, units=3), dict(kind="line_delete", line_id=2)],
+    )
+    if billed_first:
+        ledgers.open_receivables(spark, source, store, terms_days=5)
+        ledgers.apply_payments(spark, source, store)
+    loads.merge_line_corrections(spark, source, store)
+    assert rows(ledgers.apply_payments(spark, source, store)) == [(1, 30, 1, 10, 20, "partial")]
+    read = Books(spark, source, store).read
+    assert rows(read("unmatched_payments"), "ref_id") == [(2,)]
+    assert rows(read("receivable"), "datediff(due_date, issue_date)") == [(5 if billed_first else 30,)]
+    adjustments = rows(read("receivable_adjustment"), "sale_id", "old_amount", "new_amount")
+    assert adjustments == ([(1, 10, 30), (2, 10, 0)] if billed_first else [])
+
+
 def test_the_bootstrap_reverses_returns_and_reactivates_customers_and_its_audit_can_tell(spark, business, store):
     april = dict(load_period="2026-04", entry_date="2026-04-01")
     source = business(
@@ -101,7 +128,7 @@ def test_the_bootstrap_reverses_returns_and_reactivates_customers_and_its_audit_
     assert rows(marts.mart("dim_customer"), "status") == [("active",)]
     assert quality.check_ledgers(spark, source, store).isEmpty()
 
-    books.replace("sale_return", books.read("voided_sale_return"))
+    books.replace("voided_sale_return", books.read("voided_sale_return").limit(0))
     marts.replace("dim_customer", LiveStar(Books(spark, source)).mart("dim_customer"))
     failed = rows(audit_books(books, marts).where("NOT passed"), "subject")
     assert failed == [("active customers in the marts",), ("returns whose line exists",), ("units returned",)]
