@@ -3,6 +3,7 @@
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
+CASH_SALE_TYPE = "Cash"
 CREDIT_SALE_TYPE = "Credit"
 CREDIT_TERMS_DAYS = 30
 TILL_FLOAT = Decimal("2000.00")

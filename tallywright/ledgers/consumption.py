@@ -33,10 +33,14 @@ def _checked_elements(rows: DataFrame, tables: Tables) -> DataFrame:
     return resolved.withColumn("reason", first_failure(ELEMENT_RULES))
 
 
+def batch_elements(batches: DataFrame, tables: Tables) -> DataFrame:
+    """Each batch with every element of its order's list, and the ``reason`` where an element is dropped."""
+    return _checked_elements(join_lookup(batches, _material_lists(tables), "order_id"), tables)
+
+
 def consumption_of(batches: DataFrame, tables: Tables) -> DataFrame:
     """One costed row per batch and valid element of its order's list, which is per batch, not per unit."""
-    listed = join_lookup(batches.select("batch_id", "order_id", "batch_date"), _material_lists(tables), "order_id")
-    return _checked_elements(listed, tables).where(ACCEPTED).select(
+    return batch_elements(batches.select("batch_id", "order_id", "batch_date"), tables).where(ACCEPTED).select(
         "batch_id",
         "line_no",
         "order_id",
@@ -66,6 +70,11 @@ def post_pending_consumption(books: Books, posting_date: Day | None = None) -> D
     batches = books.read("production_batch")
     if books.holds("consumption"):
         batches = batches.join(books.read("consumption").select("batch_id").distinct(), "batch_id", "left_anti")
+    return consume_materials(books, batches, posting_date)
+
+
+def consume_materials(books: Books, batches: DataFrame, posting_date: Day | None = None) -> DataFrame:
+    """Record what ``batches`` consume, each row with an 'out' movement that lowers the stock, and return it."""
     last_movement, last_consumption = books.greatest("material_movement", "movement_id", CONSUMPTION_REFERENCE)
     consumption = with_serial_ids(
         consumption_of(batches, books), "consumption_id", ["batch_id", "line_no"], after=last_consumption

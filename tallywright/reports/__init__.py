@@ -9,11 +9,13 @@ from tallywright.reports.stock import (
     material_stock_alerts,
     product_stock_alerts,
 )
+from tallywright.reports.valuation import material_stock_valuation
 
 __all__ = [
     "batch_profitability",
     "material_ledger",
     "material_stock_alerts",
+    "material_stock_valuation",
     "monthly_summary",
     "product_stock_alerts",
     "production_order_variance",

@@ -94,15 +94,15 @@ def _resolve_loaded(entries: DataFrame, key: str, number: str, rows: DataFrame)
     return found.withColumn(key, F.expr(f"IF({existed_by_then('_loaded_in')}, {key}, NULL)")).drop("_loaded_in")
 
 
-def skip_known_keys(checked: DataFrame, existing: DataFrame, key: str) -> DataFrame:
-    """Skip accepted entries whose ``key`` is held by an ``existing`` row or an earlier accepted entry."""
-    flagged = flag_new_keys(checked, existing, key, "entry_id", eligible=F.expr(ACCEPTED))
+def skip_known_keys(checked: DataFrame, existing: DataFrame, key: str, turn: str = "entry_id") -> DataFrame:
+    """Skip accepted entries whose ``key`` is held by an ``existing`` row or one accepted in an earlier ``turn``."""
+    flagged = flag_new_keys(checked, existing, key, turn, eligible=F.expr(ACCEPTED))
     return flagged.withColumn("reason", F.coalesce("reason", first_failure({ALREADY_PRESENT: "is_new"})))
 
 
-def with_new_ids(checked: DataFrame, name: str, after: int) -> DataFrame:
-    """Give the accepted entries consecutive ids above ``after``, in the order of the entries."""
-    numbered = with_serial_ids(checked, name, [F.col("reason").isNotNull(), "entry_id"], after)
+def with_new_ids(checked: DataFrame, name: str, after: int, turn: str = "entry_id") -> DataFrame:
+    """Give the accepted entries consecutive ids above ``after``, in the order of their ``turn``."""
+    numbered = with_serial_ids(checked, name, [F.col("reason").isNotNull(), turn], after)
     return numbered.withColumn(name, F.expr(f"IF({ACCEPTED}, {name}, NULL)"))
 
 
