@@ -1,8 +1,10 @@
 """A self-join of 64-bit fingerprints by Hamming distance, over binary tries.
 
 Pairs of trie nodes are walked down together. The bits in which two nodes differ add up on the way, and a pair is
-dropped once they exceed the budget. Spark walks the top of the tries until every pair of nodes is small enough for
-one task, and the tasks walk the rest.
+dropped once they exceed the budget. A close pair spends at most half of it in one half of the bits. So there are two
+tries, each led by one half with a tighter budget there, which drops most pairs near the root.
+
+Spark cuts the tries only as far as it takes for a subtrie, or a pair of them, to fit one task. The tasks search them.
 """
 
 from collections.abc import Iterator
@@ -17,31 +19,41 @@ from pyspark.sql import functions as F
 from tallywright.llm.shuffles import written
 from tallywright.operators.joins import join_lookup, union_all
 
-# A node is the fingerprints that have certain values in the bits of a mask; ``low`` and ``high`` are those values.
-_NODE_PAIR = ["mask", "low", "high"]
+# A node is the keys of one trie that have certain values in the bits of a mask; ``low`` and ``high`` are those values.
+# The keys of the second trie are the fingerprints with their halves ``swapped``.
+_TRIE = ["swapped", "lead_budget"]
+_NODE_PAIR = [*_TRIE, "mask", "low", "high"]
 
-_PAIRS_AT_ONCE = 2**16
+_HALF = 32
+_MAX_INTACT_BLOCKS = 4
+_PAIRS_AT_ONCE = 2**15
 
 
-def spanning_links(
-    fingerprints: DataFrame, max_distance: int, intact_blocks: int = 2, max_task_rows: int = 2**15
-) -> DataFrame:
+def spanning_links(fingerprints: DataFrame, max_distance: int, max_task_rows: int = 2**15) -> DataFrame:
     """Links (``one``, ``other``) that connect just what all pairs within ``max_distance`` bits would connect.
 
     ``fingerprints`` is a stored table of distinct values of ``fingerprint``. A task returns fewer links than it
-    reads fingerprints, however many of its pairs are close.
-
-    The bits are cut into ``max_distance + intact_blocks`` blocks, so a close pair agrees in ``intact_blocks`` of them.
-    There is one trie for each such choice, which starts with those blocks and spends no budget on them. More intact
-    blocks mean more tries with smaller nodes: 2 suits up to some billions of fingerprints, and 3 beyond. Neither
-    this nor ``max_task_rows``, the most fingerprints in a pair of nodes that one task takes, changes the result.
+    reads fingerprints, however many of its pairs are close. ``max_task_rows`` is the most fingerprints in a pair of
+    nodes that is searched at once, and does not change the result.
     """
-    if max_distance < 0 or intact_blocks < 1 or max_distance + intact_blocks > 64 or max_task_rows < 2:
-        raise ValueError("The distance and the intact blocks must fit into 64 bits, and a task must take two rows.")
-    node = F.col("fingerprint").bitwiseAND(F.col("mask"))
-    masks = F.lit(_root_masks(max_distance, intact_blocks)).cast("array<long>")
-    roots = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
-    members = roots.withColumns({"low": node, "high": node})
+    if not 0 <= max_distance < 2 * _HALF or max_task_rows < 2:
+        raise ValueError("The distance must be from 0 to 63 bits, and a task must take two rows.")
+    # Subtries get about a quarter of what fits, so that only true crowds have to be split further.
+    cut_bits = (4 * fingerprints.count() // max_task_rows).bit_length()
+    # A pair that exceeds the first budget in one half has no more than the second left for the other.
+    lead_budgets = max_distance // 2, (max_distance - 1) // 2
+    roots = ", ".join(
+        f"struct({swapped}L AS swapped, {budget}L AS lead_budget, {mask}L AS mask)"
+        for swapped, budget in enumerate(lead_budgets)
+        if budget >= 0
+        for mask in root_masks(budget, cut_bits)
+    )
+    halves_swapped = f"shiftleft(fingerprint, {_HALF}) | shiftrightunsigned(fingerprint, {_HALF})"
+    members = (
+        fingerprints.selectExpr("fingerprint", f"inline(array({roots}))")
+        .withColumn("fingerprint", F.expr(f"IF(swapped = 1, {halves_swapped}, fingerprint)"))
+        .selectExpr("*", "fingerprint & mask AS low", "fingerprint & mask AS high")
+    )
 
     ready = []
     while True:
@@ -53,18 +65,28 @@ def spanning_links(
         members = written(_child_pairs(join_lookup(members, crowded, _NODE_PAIR, "left_semi"), max_distance), "nodes")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, firsts in _whole_pairs(batches):
-            leaders = keys[close_groups(keys.view(np.uint64), firsts, max_distance)]
-            yield pa.record_batch({"one": keys[keys != leaders], "other": leaders[keys != leaders]})
+        for (swapped, budgets, *_, keys), firsts in _whole_pairs(batches):
+            keys = keys.astype(np.uint64)
+            own = np.where(swapped, keys << _HALF | keys >> _HALF, keys).view(np.int64)
+            leaders = own[close_groups(keys, firsts, max_distance, budgets)]
+            yield pa.record_batch({"one": own[own != leaders], "other": leaders[own != leaders]})
 
-    dealt = union_all([*ready, members]).repartition(*_NODE_PAIR).sortWithinPartitions(*_NODE_PAIR, "fingerprint")
-    return dealt.mapInArrow(walk, "one long, other long")
+    # The search costs far more than the bytes of its keys suggest, so Spark must not merge its tasks.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = union_all([*ready, members]).repartition(tasks, *_NODE_PAIR)
+    return dealt.sortWithinPartitions(*_NODE_PAIR, "fingerprint").mapInArrow(walk, "one long, other long")
 
 
-def _root_masks(max_distance: int, intact_blocks: int) -> list[int]:
-    count = max_distance + intact_blocks
-    blocks = [sum(1 << bit for bit in range(first, 64, count)) for first in range(count)]
-    masks = [sum(chosen) for chosen in combinations(blocks, intact_blocks)]
+def root_masks(budget: int, cut_bits: int) -> list[int]:
+    """Few sets of leading bits, of which any ``budget`` differing bits leave one alone.
+
+    A trie is cut into subtries once by each set, so that no close pair is parted every time. The sets have at least
+    ``cut_bits`` bits, or as many as the leading half allows. With 0 the trie stays whole.
+    """
+    choices = [(n, min(-(-cut_bits // n), _HALF // (n + budget))) for n in range(1, _MAX_INTACT_BLOCKS + 1)]
+    intact, width = max(choices, key=lambda choice: min(choice[0] * choice[1], cut_bits))
+    blocks = [(2**width - 1) << (2 * _HALF - width * (n + 1)) for n in range(intact + budget)]
+    masks = sorted({sum(chosen) for chosen in combinations(blocks, intact)})
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
@@ -83,25 +105,28 @@ def _child_pairs(members: DataFrame, max_distance: int) -> DataFrame:
     partner = F.col("low").bitwiseXOR(F.col("high")).bitwiseXOR(own)
     children = join_lookup(members, written(splits.where("has_both_nodes"), "splits"), _NODE_PAIR).select(
         "fingerprint",
+        *_TRIE,
         F.col("mask").bitwiseOR(F.col("bit")).alias("mask"),
         F.explode(F.array(partner, partner.bitwiseOR(F.col("bit")))).alias("partner"),
     )
-    return children.where(F.bit_count(own.bitwiseXOR(F.col("partner"))) <= max_distance).select(
-        "fingerprint", "mask", F.least(own, "partner").alias("low"), F.greatest(own, "partner").alias("high")
+    differing = own.bitwiseXOR(F.col("partner"))
+    in_lead = F.bit_count(F.shiftrightunsigned(differing, _HALF))
+    return children.where((F.bit_count(differing) <= max_distance) & (in_lead <= F.col("lead_budget"))).select(
+        "fingerprint", *_TRIE, "mask", F.least(own, "partner").alias("low"), F.greatest(own, "partner").alias("high")
     )
 
 
 def _whole_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Recut sorted batches between node pairs; give their fingerprints, and where each pair's start."""
+    """Recut sorted batches between node pairs; give their columns, and the row at which each pair starts."""
     rest = np.empty((0, len(_NODE_PAIR) + 1), np.int64)
     for batch in batches:
         rows = np.vstack([rest, np.column_stack([batch[name].to_numpy() for name in (*_NODE_PAIR, "fingerprint")])])
         firsts = np.append(0, np.flatnonzero((rows[1:, :-1] != rows[:-1, :-1]).any(axis=1)) + 1)
         if len(firsts) > 1:
-            yield rows[: firsts[-1], -1].copy(), firsts[:-1]
+            yield rows[: firsts[-1]].T, firsts[:-1]
         rest = rows[firsts[-1] :]
     if len(rest):
-        yield rest[:, -1].copy(), np.zeros(1, np.int64)
+        yield rest.T, np.zeros(1, np.int64)
 
 
 class _Tries(NamedTuple):
@@ -140,14 +165,18 @@ def _build_tries(keys: np.ndarray, firsts: np.ndarray) -> tuple[_Tries, list[np.
     return _Tries(*map(np.concatenate, zip(*levels))), branching
 
 
-def close_groups(keys: np.ndarray, firsts: np.ndarray, max_distance: int) -> np.ndarray:
+def close_groups(
+    keys: np.ndarray, firsts: np.ndarray, max_distance: int, lead_budgets: np.ndarray | int = _HALF
+) -> np.ndarray:
     """For each key of the sorted runs that start at ``firsts``, the place of the first key of its run that it reaches.
 
-    Two nodes whose keys are already all connected are not walked further, so a dense cluster of near copies costs
-    far less than its pairs. Deep nodes are taken first to that end.
+    Two keys are linked if they differ in at most ``max_distance`` bits, and in at most their ``lead_budgets`` of the
+    leading half. Two nodes whose keys are already all connected are not walked further, so a dense cluster of near
+    copies costs far less than its pairs. Deep nodes are taken first to that end.
     """
     tries, branching = _build_tries(keys, firsts)
     size = tries.last - tries.first
+    lead_budget = np.broadcast_to(lead_budgets, len(keys))[tries.first].astype(np.uint8)
     groups = np.arange(len(keys))
     stretch = groups.copy()
     pending = [(tries.left[nodes], tries.right[nodes]) for nodes in branching]
@@ -157,11 +186,13 @@ def close_groups(keys: np.ndarray, firsts: np.ndarray, max_distance: int) -> np.
             pending.append((one[_PAIRS_AT_ONCE:], other[_PAIRS_AT_ONCE:]))
             one, other = one[:_PAIRS_AT_ONCE], other[:_PAIRS_AT_ONCE]
         differing = (tries.always[one] & ~tries.ever[other]) | (tries.always[other] & ~tries.ever[one])
+        spent, spent_in_lead = np.bitwise_count(differing), np.bitwise_count(differing >> _HALF)
+        alive = (spent <= max_distance) & (spent_in_lead <= lead_budget[one])
+        one, other = one[alive], other[alive]
         connected = groups[tries.first[one]] == groups[tries.first[other]]
         for nodes in (one, other):
             connected &= stretch[tries.first[nodes]] == stretch[tries.last[nodes]]
-        alive = (np.bitwise_count(differing) <= max_distance) & ~connected
-        one, other = one[alive], other[alive]
+        one, other = one[~connected], other[~connected]
 
         larger = np.where(size[one] >= size[other], one, other)
         smaller, leaves = one + other - larger, size[larger] == 0

@@ -41,7 +41,6 @@ def near_duplicates(
     *,
     shingle_words: int = 4,
     max_distance: int = 4,
-    intact_blocks: int = 2,
     max_task_rows: int = 2**15,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -49,8 +48,8 @@ def near_duplicates(
     """Group documents that are linked, directly or through others, by fingerprints up to ``max_distance`` bits apart.
 
     Returns per row ``doc_id``, ``fingerprint`` (see ``simhash``) and ``component_id``, the least id in its group.
-    No link is missed, and copies are never expanded into pairs. ``intact_blocks`` and ``max_task_rows`` only shape
-    the work; see ``spanning_links``.
+    No link is missed, and copies are never expanded into pairs. ``max_task_rows`` only shapes the work; see
+    ``spanning_links``.
 
     Texts without words, null ones too, share the fingerprint 0 and are linked like any other. Repeated rows and null
     ids each get their own result; a group with only null ids has a null ``component_id``. Other columns are ignored,
@@ -59,7 +58,7 @@ def near_duplicates(
     with small_batches(docs.sparkSession):
         rows = cut_lineage(docs.select(id_col, simhash(text_col, shingle_words)).toDF("doc_id", "fingerprint"))
     distinct = cut_lineage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-    roots = connected_components(spanning_links(distinct, max_distance, intact_blocks, max_task_rows))
+    roots = connected_components(spanning_links(distinct, max_distance, max_task_rows))
 
     # Most fingerprints are linked to no other. They keep their least id, and only the rest are spread and joined.
     members = cut_lineage(

@@ -3,12 +3,13 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallywright.llm.components import connected_components
-from tallywright.llm.hamming_join import close_groups, spanning_links
+from tallywright.llm.hamming_join import close_groups, root_masks, spanning_links
 from tallywright.llm.simhash import near_duplicates
 from tallywright.session import settings as spark_settings
 from tallywright.session import small_table
@@ -78,6 +79,28 @@ def test_a_trie_walk_connects_what_all_pairs_connect(seed, count, distance):
     assert [keys[n] for n in close_groups(np.array(keys, np.uint64), firsts, distance)] == expected
 
 
+@pytest.mark.parametrize("max_task_rows", [100, 10_000])
+def test_a_pair_is_found_however_its_differing_bits_fall_on_the_halves(spark, max_task_rows):
+    dice, keys = random.Random(4), []
+    for distance in (4, 5):
+        for in_lead in [*range(distance + 1)] * 12:
+            flipped = [*dice.sample(range(50, 64), in_lead), *dice.sample(range(18, 32), distance - in_lead)]
+            keys += [key := dice.getrandbits(64), key ^ sum(1 << bit for bit in flipped)]
+    keys = np.array(keys, np.uint64).view(np.int64).tolist()
+    links = spanning_links(small_table(spark, [(key,) for key in keys], "fingerprint long"), 4, max_task_rows)
+    assert groups_of(keys, links.collect()) == all_pairs_groups(keys, 4)
+
+
+@pytest.mark.parametrize("budget", [0, 1, 2])
+def test_a_trie_is_cut_no_further_than_asked_and_one_cut_keeps_each_close_pair_together(budget):
+    assert root_masks(budget, 0) == [0]
+    for cut_bits in range(1, 21):
+        masks = [mask % 2**64 for mask in root_masks(budget, cut_bits)]
+        assert all(cut_bits <= mask.bit_count() < cut_bits + 4 and mask % 2**32 == 0 for mask in masks)
+        for bits in combinations(range(32, 64), budget):
+            assert any(not mask & sum(1 << bit for bit in bits) for mask in masks)
+
+
 def test_crowded_nodes_are_split_without_losing_a_link(spark):
     dice = random.Random(1)
     crowd = {sum(dice.getrandbits(1) << bit for bit in range(3, 64, 6)) for _ in range(70)}
