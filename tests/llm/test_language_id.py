@@ -1,3 +1,6 @@
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -21,6 +24,32 @@ def test_unseen_texts_get_their_language(spark, model):
     assert all(row.language == row.doc_id and 0.8 < row.score <= 1 for row in found)
 
 
+def grams_of(text: str) -> list[str]:
+    spaced = " ".join(["", *re.findall(r"[^\W\d_]+", text.lower()), ""])
+    return [spaced[first : first + size] for size in (3, 5) for first in range(len(spaced) - size + 1)]
+
+
+def test_the_filters_decide_as_plain_sets_of_n_grams_do(spark):
+    training = [("south", LONG_TEXT), ("east", prose(1, 200, "east")), ("east", prose(2, 20))]
+    training += [("north", prose(3, 100, "north")), *[("north", prose(4, 15, "east"))] * 9]
+    counts = {language: Counter() for language in SYLLABLES}
+    for language, text in training:
+        counts[language].update(grams_of(text))
+    totals = {language: own.total() for language, own in counts.items()}
+
+    def is_typical(gram: str, language: str) -> bool:
+        shares = {other: counts[other][gram] / totals[other] for other in counts}
+        return shares[language] >= max(5e-6, max(shares.values()) / 8)
+
+    texts = [" ".join(prose(n, (n * step) % 11 + 1, name) for step, name in enumerate(SYLLABLES, 2)) for n in range(40)]
+    model = train_language_model(documents(spark, training, LABELLED))
+    found = identify_languages(documents(spark, list(enumerate(texts))), model).collect()
+    assert {row.language for row in found} == set(SYLLABLES)
+    for number, language, score in found:
+        shares = {name: np.mean([is_typical(gram, name) for gram in grams_of(texts[number])]) for name in counts}
+        assert shares[language] == max(shares.values()) == pytest.approx(score, abs=1e-4)
+
+
 def test_whole_texts_count_and_those_without_letters_are_undetermined(spark, model):
     rows = [*ODD_ROWS, (1, prose(1, 3000, "north") + LONG_TEXT), (2, "q"), (3, "\u0301 42")]
     found = identify_languages(documents(spark, rows), model).collect()

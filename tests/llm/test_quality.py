@@ -1,10 +1,12 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from tallywright.llm.quality import score_quality, train_quality_model
 from tallywright.llm.rule_ensemble import fit_rule_ensemble
 from tallywright.llm.text_statistics import STATISTICS, text_statistics
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, bag, documents, prose
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, bag, documents, lower_ascii, prose
 from tests.running import plan_of
 
 LABEL = "doc_id long, quality int"
@@ -54,6 +56,39 @@ def test_the_compiled_rules_score_every_row_like_the_fitted_ones(spark, model):
     assert scores[9001] == scores[9002] and scores[2] == scores[9007] and scores[1] < 0.3
 
 
+def plain_statistics(text: str) -> dict[str, float]:
+    words, lines = lower_ascii(text).split(), [line for line in text.splitlines() if line.strip()]
+    visible = "".join(text.split())
+    letters, digits = (sum(map(is_kind, visible)) for is_kind in (str.isalpha, str.isdigit))
+    stops, exclamations = (sum(map(visible.count, marks)) for marks in (".,;:'\"-", "!?"))
+    phrases = [tuple(words[first : first + 5]) for first in range(len(words) - 4)]
+    ratios = [
+        (len(words), 1),
+        (len(visible), len(words)),
+        (len(words), len(lines)),
+        (letters, len(visible)),
+        (sum(map(str.isupper, visible)), letters),
+        (digits, len(visible)),
+        (stops, len(visible)),
+        (exclamations, len(visible)),
+        (len(visible) - letters - digits - stops - exclamations, len(visible)),
+        (len(set(words)), len(words)),
+        (max(Counter(words).values(), default=0), len(words)),
+        (sum(word == following for word, following in zip(words, words[1:])), len(words)),
+        (len(phrases) - len(set(phrases)), len(phrases)),
+        (len(lines) - len(set(lines)), len(lines)),
+    ]
+    return {name: part / max(whole, 1) for name, (part, whole) in zip(STATISTICS, ratios)}
+
+
+def test_statistics_and_scores_are_those_of_a_plain_reading_of_each_text(spark, model):
+    texts = ["", LONG_TEXT, "Menu - 12\n\nMenu - 12\nno no?", prose(1, 80, "east"), *dict(mixed(range(60))).values()]
+    for row in score_quality(documents(spark, list(enumerate(texts))), model).collect():
+        expected = plain_statistics(texts[row.doc_id])
+        log_odds = model.intercept + sum(weight for rule, weight in model.weights.items() if holds(rule, expected))
+        assert row.statistics.asDict() == expected and row.score == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
 def test_statistics_of_a_text_worked_out_by_hand(spark):
     docs = documents(spark, [(1, "Ab ab c1!\n\n#é,\n#é,"), (2, None)])
     worked, empty = (row[0].asDict() for row in docs.orderBy("doc_id").select(text_statistics("text")).collect())
