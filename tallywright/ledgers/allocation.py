@@ -15,7 +15,7 @@ from tallywright.functions.money import money
 from tallywright.ledgers.debt_queue import PAID_SCHEMA, pay_queues
 from tallywright.operators.joins import join_lookup, union_all
 from tallywright.operators.ordered import slice_in_order, with_earlier
-from tallywright.session import cut_lineage
+from tallywright.session import cut_lineage, side_by_side
 from tallywright.sources.folder import TableFolder
 
 # A task needs about 400 MB for a full page of receipts and one of debts.
@@ -31,16 +31,19 @@ def allocate(debts: DataFrame, receipts: DataFrame, page_rows: int = PAGE_ROWS)
     the other; a debt can be paid from its own turn on, and up to its ``last_turn`` if it has one. Within a turn,
     receipts go by date and id. A receipt never pays a debt from a later month than its own.
     """
-    scratch = TableFolder(debts.sparkSession, None, "allocation")
-    (most_receipts,) = receipts.groupBy("customer_id").count().agg(F.zeroifnull(F.max("count"))).first()
-    placed, pages = _with_places(union_all([_rows(debts, False), _rows(receipts, True)])), []
-    on_page = F.col("place") < page_rows
+    spark = debts.sparkSession
+    scratch, pages, on_page = TableFolder(spark, None, "allocation"), [], F.col("place") < page_rows
+    placed, (most_receipts,) = side_by_side(
+        spark,
+        lambda: _with_places(cut_lineage(union_all([_rows(debts, False), _rows(receipts, True)])), page_rows),
+        receipts.groupBy("customer_id").count().agg(F.zeroifnull(F.max("count"))).first,
+    )
     for taken in range(page_rows, most_receipts, page_rows):
         placed = cut_lineage(placed)
         pages.append(cut_lineage(_pay(placed.where(on_page))))
         later = placed.where(F.col("is_receipt") & ~on_page)
         left = union_all([later, _still_owed(placed, later, pages[-1])]).select(*_COLUMNS)
-        placed = _with_places(scratch.replace(f"after_{taken}", left))
+        placed = _with_places(scratch.replace(f"after_{taken}", left), page_rows)
     pages.append(_pay(placed.where(on_page)))
     return union_all(pages).select(
         "receipt_id", "debt_id", money("applied * 0.01").alias("applied"), money("owed * 0.01").alias("balance_after")
@@ -60,14 +63,21 @@ def _rows(given: DataFrame, is_receipt: bool) -> DataFrame:
     )
 
 
-def _with_places(rows: DataFrame) -> DataFrame:
+def _with_places(rows: DataFrame, page_rows: int) -> DataFrame:
     """Add the number of receipts before each receipt, and of debts that surely have to be paid before each debt.
 
-    Those are the older debts of the same turn that never lapse.
+    Those are the older debts of the same turn that never lapse. A customer whose rows fit one page needs no ranking,
+    and has the place 0 throughout.
     """
+    crowded = rows.groupBy("customer_id").count().where(F.col("count") > page_rows)
+    if crowded.isEmpty():
+        return rows.withColumn("place", F.lit(0))
+    crowded = cut_lineage(crowded)
+    few, many = (join_lookup(rows, crowded, "customer_id", how) for how in ("left_anti", "left_semi"))
     keys, order = ["customer_id", "is_receipt", "queue"], ["turn", "day", "id"]
-    queued = rows.withColumn("queue", F.expr("IF(is_receipt, '', turn)"))
-    return with_earlier(slice_in_order(queued, keys, order), keys, order, {"place": F.expr("int(last_turn IS NULL)")})
+    sliced = slice_in_order(many.withColumn("queue", F.expr("IF(is_receipt, '', turn)")), keys, order)
+    ranked = with_earlier(sliced, keys, order, {"place": F.expr("int(last_turn IS NULL)")})
+    return union_all([ranked, few.withColumn("place", F.lit(0))])
 
 
 def _pay(page: DataFrame) -> DataFrame:
