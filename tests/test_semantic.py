@@ -70,6 +70,46 @@ def test_all_measures_can_be_shown_in_one_table(star):
     assert (march.sales_prior_year, march.sales_prior_year_full, march.sales_target) == (250, 750, 300)
     assert (march.yoy_arrow, march.kpi_color, march.mom_arrow) == ("▼", "Red", "▲")
     assert (march.yoy_title, march.mom_title) == ("2026 VS 2025", "March 2026 VS February 2026")
+    assert (march.raw_material_cost, march.variable_expenses) == (100, 9)
+    assert (march.purchase_to_use_ratio, march.material_turnover) == (66 / 15, 15 / 58.5)
+    assert (march.sales_yoy_change, march.sales_mom_change) == (-220, 30)
+    assert (march.yoy_color, march.mom_color) == ("Red", "Green")
+
+
+# Per dashboard: which of its rows are looked at, in which columns, and what they hold.
+IN_MARCH = "period_key = '2026-03'"
+WORKED_BY_HAND = {
+    "daily_sales_mtd": ("date >= '2026-03-01'", "revenue_mtd revenue", [(10, None), (10, 10), (30, 20)]),
+    "date_drilldown": ("period_key = '2025-Q1'", "revenue gross_margin average_ticket", [(350, 332, 175)]),
+    "sales_by_type": ("year = 2026", "month sale_type revenue share", [(1, "Cash", 300, 1), (3, "Cash", 30, 1)]),
+    "measures_by_user": (
+        "year = 2026",
+        "user_name revenue units_produced expenses purchase_value",
+        [(None, None, None, 15, 120), ("Ann", 330, 25, None, 120)],
+    ),
+    "expense_kpis": (IN_MARCH, "fixed_expenses variable_expenses expense_to_sales_ratio", [(6, 9, 0.5)]),
+    "production_kpis": ("period_key = 'all'", "units_produced orders_completed margin_ratio", [(25, 1, 0.75)]),
+    "inventory_kpis": (IN_MARCH, "material_in purchase_value days_of_inventory turnover", [(66, 120, 102, 15 / 58.5)]),
+    "inventory_by_month": ("true", "month_name material_in material_out", [("March", 66, 15)]),
+    "inventory_by_movement_type": (
+        "movement_type != 'adjustment'",
+        "movement_type movements type_value purchase_value share",
+        [("in", 2, 120, 120, 1), ("out", 1, None, 120, None)],
+    ),
+    "yoy_scorecard": ("year = 2026", "prior_same_period prior_full_year target change", [(350, 750, 420, -20)]),
+    "yoy_product_scorecard": (f"year = 2026 AND product_id = {TABLE}", "month revenue ratio", [(3, None, -1)]),
+    "mom_customer_scorecard": (
+        "year = 2026 AND month = 1",
+        "customer_id revenue prior_month change color",
+        [(1, 300, None, 300, "Green"), (2, None, 400, -400, "Red")],
+    ),
+}
+
+
+@pytest.mark.parametrize("name", WORKED_BY_HAND)
+def test_a_dashboard_shows_what_was_worked_out_by_hand(spark, star, name):
+    condition, columns, expected = WORKED_BY_HAND[name]
+    assert rows(getattr(dashboards, name)(spark, star).where(condition), *columns.split()) == expected
 
 
 def test_a_filter_only_reaches_the_facts_of_its_dimension(star):
