@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywright.functions.money import money_or_zero
 from tallywright.ledgers.allocation import PAGE_ROWS, allocate
 from tallywright.ledgers.line_changes import cancelled_sales
-from tallywright.ledgers.receivables import all_payments, all_receivables, post_payments, settle
+from tallywright.ledgers.receivables import adjust_receivables, all_payments, all_receivables, post_payments, settle
 from tallywright.operators.joins import join_lookup
 from tallywright.session import cut_lineage
 from tallywright.sources.books import Books
@@ -72,6 +72,7 @@ def allocate_receipts(
     with the amount ``applied`` and what the receivable owes afterwards.
     """
     books = Books(spark, source_dir, store_dir)
+    adjust_receivables(books)
     checked = check_receipts(books, pending_entries(books, "receipt"), all_receivables(books), page_rows=page_rows)
     post_receipts(books, checked)
     books.commit()

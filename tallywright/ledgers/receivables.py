@@ -151,6 +151,8 @@ def adjust_receivables(books: Books) -> None:
     A receivable lapses if its sale is gone, no longer on credit or no longer above 0, and the receipts that were
     allocated to it are voided. What is paid on the others is worked out anew by ``post_payments``.
     """
+    if not books.holds("receivable"):
+        return
     stored, billed = books.read("receivable"), ("sale_id", "customer_id", "issue_date", "amount")
     current = all_receivables(books).join(stored, "sale_id", "left_semi")
     changes = cut_lineage(changed_rows(stored, current.select(*billed), "sale_id"))
@@ -171,8 +173,7 @@ def apply_payments(spark: SparkSession, source_dir: str, store_dir: str | None =
     payments came, or whether a sale was corrected before or after it was billed.
     """
     books = Books(spark, source_dir, store_dir)
-    if books.holds("receivable"):
-        adjust_receivables(books)
+    adjust_receivables(books)
     open_missing_receivables(books, books.read("sale_header"))
     post_payments(books)
     books.commit()
