@@ -5,7 +5,7 @@ Both states have one row per key, and no key is null, so no join here has a hot
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, StructField
 
 from tallywright.operators.joins import join_lookup, within_range_of
 
@@ -16,12 +16,14 @@ _CHANGE_TYPE = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delet
 
 def row_digest(rows: DataFrame) -> Column:
     """A 64-bit hash of a whole row. It is only compared with that of the same key, so one change in 2^64 is missed."""
-    # The hash passes over nulls, which would make (1, null) and (null, 1) agree, in nested values too.
-    parts = [
-        f"`{field.name}` IS NULL, {'' if isinstance(field.dataType, AtomicType) else 'to_json'}(`{field.name}`)"
-        for field in rows.schema
-    ]
-    return F.expr(f"xxhash64({', '.join(parts)}) AS digest")
+
+    def hashed(field: StructField) -> str:
+        # The hash passes over nulls, which would make (1, null) and (null, 1) agree, in nested values too.
+        name, is_nested = f"`{field.name}`", not isinstance(field.dataType, AtomicType)
+        value = f"to_json({name}, map('ignoreNullFields', 'false'))" if is_nested else name
+        return f"{name} IS NULL, {value}"
+
+    return F.expr(f"xxhash64({', '.join(map(hashed, rows.schema))}) AS digest")
 
 
 def changed_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

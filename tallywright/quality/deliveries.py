@@ -16,7 +16,8 @@ def check_deliveries(spark: SparkSession, source_dir: str, store_dir: str | None
     Loads give out ids above all that the source has shown, and the source may later give the same ids to other rows.
     Such a row is kept out of the books together with its children: a customer's sales, a sale's lines, an order's
     batches and a purchase's movements. All other rows are taken in. The rows themselves are in the books' tables
-    'quarantined_<table>', and leave them when the source withdraws or renumbers them. No rows means a pass.
+    'quarantined_<table>', and leave them when the source withdraws or renumbers them. ``datamart_bootstrap`` takes
+    them all in, since it numbers the loaded rows anew. No rows means a pass.
     """
     books = Books(spark, source_dir, store_dir)
     books.commit_deliveries()

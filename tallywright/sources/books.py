@@ -206,6 +206,9 @@ class Books(Tables):
 
     def flush(self) -> None:
         """Write the changes so far, so that later steps read them instead of computing them again."""
+        if not all(map(self.journal.holds, self._changes)):
+            # A table's first copy reads its loaded rows and its quarantine, so those are written before it.
+            self.journal.flush()
         writes = [partial(store, name) for store in (self._store, self._source.store_digests) for name in self._changes]
         side_by_side(self.spark, self.journal.flush, *writes)
         self._changes = {}

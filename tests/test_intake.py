@@ -9,7 +9,6 @@ from tallywright import ledgers, loads, plans, quality, warehouse
 from tallywright.plans.publishing import publish_store
 from tallywright.sources.books import Books
 from tallywright.sources.journal import KEYS_PER_RANGE
-from tallywright.sources.tables import Tables
 from tests.awkward import awkward_tables
 from tests.building import OAK, deliver, write_tables
 from tests.comparing import assert_same
@@ -114,6 +113,7 @@ def test_a_colliding_sale_is_quarantined_with_its_lines_until_it_is_renumbered(s
     for lines in (warehouse.fact_sales(spark, source, store), spark.table("staging.stg_sale_lines")):
         assert rows(lines, "sale_id", "quantity") == [(1, 1), (2, 2), (3, 1)]
 
+    assert Books(spark, source, store, reset=True).read("sale_header").where("total = 50").count() == 1
     deliver_sale(4)
     assert quality.check_deliveries(spark, source, store).isEmpty()
     assert rows(warehouse.fact_sales(spark, source, store), "sale_id", "quantity") == [(1, 1), (2, 2), (3, 1), (4, 5)]
@@ -146,4 +146,4 @@ def test_the_sales_of_a_colliding_customer_are_not_given_to_the_loaded_one(spark
     ]
     books = Books(spark, source, store)
     assert rows(books.customers("customer_name")) == [(1, "Bo"), (2, "Cy")]
-    assert books.read("sale_detail").count() == Tables(spark, source).read("sale_detail").count() - 1
+    assert rows(books.read("sale_detail"), "line_id") == [(1,)]
