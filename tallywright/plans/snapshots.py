@@ -27,7 +27,8 @@ def snapshot_refresh(spark: SparkSession, source_dir: str, store_dir: str | None
     No cursor, time or load entry is consulted: rows are compared with those of the last snapshot. Every insert, update
     and delete reaches the marts, also through a parent such as a product whose cost has changed, and they end as a
     full rebuild would leave them. Marts and months without a change are not written. A mart that is missing is built,
-    which counts as no change; one that another job has written since the last refresh is compared whole.
+    which counts as no change; one that another job has written since the last refresh is compared whole. A snapshot
+    that does not fit the schemas, or has an id twice outside the customer feed, is refused before anything changes.
 
     The journal 'snapshot_sync' keeps the changed ids of every run in 'source_changes' and 'mart_changes'. A job that
     was stopped is simply run again: it finishes the stopped run and returns that run's changes with its own.
@@ -63,7 +64,7 @@ def _capture(journal: Journal, snapshot: Tables, name: str) -> DataFrame | None:
     """Store a table's new digests and log its changes. Returns the changed ids, if there are any."""
     table, key, digests = f"{name}_digests", id_of(name), snapshot_digests(snapshot, name)
     if not journal.holds(table):
-        journal.upsert(table, digests, key, lambda rows: rows)
+        journal.upsert(table, snapshot.read(name), key, lambda _: digests)
         return None
     changes = cut_lineage(changed_rows(journal.read(table), digests, key))
     if changes.isEmpty():

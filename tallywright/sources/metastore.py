@@ -49,7 +49,10 @@ def scan_query(spark: SparkSession, schema: StructType, root: str, folders: Sequ
         choices = ",".join(folder.removeprefix(f"{root}/") for folder in folders)
         pattern = f"{files.as_pattern(files.qualified(spark, root))}/{{{choices}}}"
         present, source = spark.read.parquet(pattern).columns, f"FROM parquet.`{pattern.replace('`', '``')}`"
-    values = [f"CAST({f.name if f.name in present else 'NULL'} AS {f.dataType.simpleString()}) {f.name}" for f in schema]
+    values = [
+        f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+        for field in schema
+    ]
     return f"SELECT {', '.join(values)} {source}"
 
 

@@ -53,12 +53,16 @@ def sources_of(mart: str) -> set[str]:
 
 
 def snapshot_digests(snapshot: Tables, name: str) -> DataFrame:
-    """Each id of a source table with the ``digest`` of its row, which for a customer is the current version."""
-    rows = snapshot.read(name)
-    if name != "customer_feed":
-        return rows.select(id_of(name), row_digest(rows))
-    versions = rows.select("customer_id", "change_no", row_digest(rows))
-    return latest_per_key(versions, "customer_id", "change_no").drop("change_no")
+    """Each id of a source table with the ``digest`` of its row, which for a customer is the current version.
+
+    In any other table, an id with several rows fails the job that reads the digests.
+    """
+    rows, key = snapshot.read(name), id_of(name)
+    if name == "customer_feed":
+        return latest_per_key(rows.select(key, "change_no", row_digest(rows)), key, "change_no").drop("change_no")
+    refusal = F.raise_error(F.format_string(f"The snapshot of {name} has several rows with the id %s.", key))
+    only_digest = F.when(F.count("*") > 1, refusal).otherwise(F.min("digest"))
+    return rows.select(key, row_digest(rows)).groupBy(key).agg(only_digest.alias("digest"))
 
 
 def mart_changes(

@@ -110,6 +110,11 @@ def test_a_sync_replaces_rows_whose_cursor_is_null_or_equal_as_one_sync_of_all_f
         assert names == [(1, "new"), (2, "new"), (3, "new"), (4, "old")]
 
 
+def test_a_sync_refuses_a_row_without_its_key(spark, business):
+    with pytest.raises(Exception, match="has no voucher"):
+        RawLayer(spark, None).sync(Tables(spark, business(expense=[{}])), {"expense": Feed("voucher")})
+
+
 @pytest.mark.parametrize("stopped", [False, True])
 def test_a_line_whose_header_comes_late_is_stored_once(spark, business, store, stopped):
     source = business(sale_detail=[dict(sale_id=1), dict(sale_id=2)])

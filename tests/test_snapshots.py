@@ -121,6 +121,12 @@ def test_a_mart_that_another_job_has_written_is_compared_whole(spark, business,
     assert rows(plans.snapshot_refresh(spark, source, store)) == [("fact_expenses", 1, "update", 9, 1)]
 
 
+def test_a_snapshot_with_an_id_twice_is_refused_before_a_mart_is_written(spark, business, store):
+    with pytest.raises(Exception, match="expense has several rows with the id 1"):
+        plans.snapshot_refresh(spark, business(expense=[{}, dict(expense_id=1)]), store)
+    assert not data_files(f"{store}/marts")
+
+
 def test_the_incremental_refresh_follows_cancellations_and_a_revised_source(spark, business, store):
     source = business(**TWO_MONTHS, load_entry=[dict(kind="sale_delete", sale_id=2)])
 

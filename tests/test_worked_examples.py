@@ -57,7 +57,8 @@ def test_the_latest_month_is_set_against_the_one_before(spark, business):
         sale_detail=[dict(subtotal=40), dict(sale_id=2, subtotal=50)],
         expense=[dict(expense_date="2026-02-01", amount=8), dict(amount=2)],
     )
-    assert rows(dashboards.latest_month_change(spark, source)) == [(key, 2026, 3, 0.25, -0.75) for key in ("2026", "all")]
+    found = rows(dashboards.latest_month_change(spark, source))
+    assert found == [(key, 2026, 3, 0.25, -0.75) for key in ("2026", "all")]
 
 
 def test_a_remapped_number_may_still_collide(spark, business):
@@ -75,4 +76,5 @@ def test_only_the_current_version_of_a_customer_is_repaired(spark, business):
 
 def test_the_two_builds_of_the_sales_fact_differ_where_a_subtotal_is_missing(spark, business):
     source = business(sale_header=[{}], sale_detail=[dict(subtotal=9), {}])
-    assert rows(quality.mart_builds_match(spark, source)) == [("direct", 2, None, 6, None, 0), ("staged", 2, 10, 6, 4, 40)]
+    found = rows(quality.mart_builds_match(spark, source))
+    assert found == [("direct", 2, None, 6, None, 0), ("staged", 2, 10, 6, 4, 40)]
