@@ -96,7 +96,9 @@ def repair_report(repaired: DataFrame, expected: DataFrame | None = None) -> Dat
             yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
     parts = pages.where("NOT whole").withColumn("lines", F.col("lines").cast("binary"))
-    report = whole.union(parts.repartition("conv_id").sortWithinPartitions("conv_id", "page").mapInArrow(add_up, schema))
+    report = whole.union(
+        parts.repartition("conv_id").sortWithinPartitions("conv_id", "page").mapInArrow(add_up, schema)
+    )
     if expected is None:
         return report
     ids = expected.select("conv_id").where("conv_id IS NOT NULL").distinct()
@@ -183,7 +185,9 @@ def _repaired(pages: DataFrame, lattice: Lattice) -> DataFrame:
     def step_to(row: Column, place: Column) -> Column:
         own, earlier = _mark(row), F.when(place == 0, F.col("before")).otherwise(_mark(F.get("rows", place - 1)))
         is_illegal = ~F.concat(earlier["initial"], own["initial"]).isin("su", "ua", "au")
-        return F.struct(F.greatest(own["turn"] - earlier["turn"] - 1, F.lit(0)).alias("gap"), is_illegal.alias("illegal"))
+        return F.struct(
+            F.greatest(own["turn"] - earlier["turn"] - 1, F.lit(0)).alias("gap"), is_illegal.alias("illegal")
+        )
 
     def turn_of(edit: Column) -> Column:
         row = F.get("rows", edit["place"])

@@ -104,9 +104,13 @@ def _counts_for_folds(parts: DataFrame, folds: int) -> DataFrame:
     def counted(fold: int) -> Column:
         inside = F.col("key") % folds == fold
         sums = [F.zeroifnull(F.sum(F.when(~inside | (folds == 1), F.col(model)))).alias(model) for model in _MODELS]
-        return F.struct(F.lit(fold).alias("fold"), F.sum(F.when(inside, F.col("background"))).alias("occurrences"), *sums)
+        return F.struct(
+            F.lit(fold).alias("fold"), F.sum(F.when(inside, F.col("background"))).alias("occurrences"), *sums
+        )
 
-    per_gram = parts.groupBy(F.expr(f"key DIV {folds} AS gram")).agg(F.array(*map(counted, range(folds))).alias("folds"))
+    per_gram = parts.groupBy(F.expr(f"key DIV {folds} AS gram")).agg(
+        F.array(*map(counted, range(folds))).alias("folds")
+    )
     return per_gram.select(F.col("gram").alias("key"), F.inline("folds"))
 
 

@@ -57,9 +57,14 @@ def pack_documents(
 
     def with_ids(chosen: DataFrame) -> DataFrame:
         # Structs are equal even where their ids are null.
-        named, wanted = texts.withColumn("name", F.struct("doc_id")), chosen.select(F.struct("whole.doc_id").alias("name"))
+        named, wanted = (
+            texts.withColumn("name", F.struct("doc_id")),
+            chosen.select(F.struct("whole.doc_id").alias("name")),
+        )
         again = pieces_of(rows_among(named, wanted, "name"))
-        pairs = digested(again.withColumn("plain", F.struct("*"))).select(F.struct(*again.columns).alias("whole"), "plain")
+        pairs = digested(again.withColumn("plain", F.struct("*"))).select(
+            F.struct(*again.columns).alias("whole"), "plain"
+        )
         found = join_spread(cut_lineage(chosen), pairs.dropDuplicates(["whole"]), ["whole"], "piece", "inner")
         return found.withColumn("whole", F.col("plain"))
 
@@ -158,7 +163,9 @@ class _Stock:
         size = F.least(F.expr(f"(length + {self._unit - 1}) div {self._unit}"), F.lit(self.capacity))
         whole = F.struct(*pieces.drop("sequence_id", "offset").columns).alias("whole")
         with small_batches(pieces.sparkSession):
-            self._stored = written(pieces.select(F.monotonically_increasing_id().alias("piece"), whole), "pieces", "zstd")
+            self._stored = written(
+                pieces.select(F.monotonically_increasing_id().alias("piece"), whole), "pieces", "zstd"
+            )
         self._sized = self._stored.select("piece", "whole.doc_id", "whole.start", "whole.length").withColumn(
             "size", F.when(F.col("length").between(1, sequence_length), size)
         )

@@ -11,7 +11,10 @@ SCHEMA = "lang string, source string, text string"
 
 def dense_audit(rows: list[tuple], min_documents: int = 3, top_terms: int = 200) -> list[tuple]:
     """What ``source_divergence`` returns, from the share of every kept term in every source."""
-    docs = [(lang or "", source or "", re.findall("[a-z\x80-\U0010ffff]+", lower_ascii(text))) for lang, source, text in rows]
+    docs = [
+        (lang or "", source or "", re.findall("[a-z\x80-\U0010ffff]+", lower_ascii(text)))
+        for lang, source, text in rows
+    ]
     results = []
     for lang in {doc[0] for doc in docs}:
         own = [doc[1:] for doc in docs if doc[0] == lang]
