@@ -27,9 +27,9 @@ _SCHEMA = "tallywright_layouts"
 class ColocatedSales(Tables):
     """A source whose sale headers and lines are read from a bucketed copy in the store.
 
-    Give it to reports and mart builds in place of the source folder. Making the copy costs about one join, so it pays
-    from the second job on. It is made when it is missing, or when the source's files or ``buckets`` have changed; by
-    default there is a bucket per shuffle partition. Any later session finds it again.
+    Give it to reports and mart builds in place of the source folder. Making the copy shuffles and writes both tables
+    once, so it pays where several jobs read the same sales. It is made when it is missing, or when the source's files
+    or ``buckets`` have changed; by default there is a bucket per shuffle partition. Any later session finds it again.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, store_dir: str | None = None, buckets: int | None = None):
