@@ -98,7 +98,8 @@ class Books(Tables):
     The source is never written to. It may grow or be replaced, and opening the books takes in the rows that it has
     inserted, updated and deleted since, with their effect on the stock. What jobs have done stays, unless the source
     changes the same row: its version then replaces a corrected one, but does not bring back a deleted one. Delivered
-    rows that use the id of a loaded row go into quarantine. With ``reset``, all earlier runs are forgotten.
+    rows that use the id of a loaded row go into quarantine. A return is void while the source lacks its line. With
+    ``reset``, all earlier runs are forgotten.
 
     Changes show at once in ``read``, and become visible to other jobs all together at ``commit``. Copies of delivered
     tables are stored in ranges of ids, and a change rewrites only the ranges that it touches.
@@ -284,8 +285,23 @@ class Books(Tables):
                 inserted = inserted.union(updated.join(not_deleted, _key_of(name), "left_semi"))
             if outdated is not None:
                 self._changes[name] = [_Change(outdated, _conform(name, inserted))]
+        if "sale_detail" in arrivals and self._follow_returned_lines(arrivals["sale_detail"]):
+            arrivals["sale_return"] = Arrival(revises=True)
         self._move_stock(arrivals)
 
+    def _follow_returned_lines(self, lines: Arrival) -> bool:
+        """Have just those returns void whose line is missing now. Returns whether any may have changed."""
+        voided = _voided("sale_return")
+        if not self.holds("sale_return" if lines.revises else voided):
+            return False
+        if not lines.revises and with_keys_of(self.journal.read(voided), lines.inserted, "line_id").isEmpty():
+            return False
+        present = self.read("sale_detail").select("line_id")
+        lapsed = cut_lineage(join_lookup(self.journal.read("sale_return"), present, "line_id", "left_anti"))
+        if self.holds(voided) or not lapsed.isEmpty():
+            self.journal.replace(voided, lapsed)
+        return True
+
     def _move_stock(self, arrivals: dict[str, Arrival]) -> None:
         """Add new events to the stocks that the books keep. Revised events or items call for a count from the start."""
         added = {name: arrival.inserted for name, arrival in arrivals.items() if not arrival.revises}
