@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ BROADCAST_LIMIT = 10 * 2**20
 BUCKETS_PER_TASK = 64
 PIECES_PER_TASK = 4
 
+# The hot buckets found so far. A DataFrame keeps reading the files that it began with, so they hold as long as it lives.
+_known_hot: WeakKeyDictionary[DataFrame, dict[str, list[Row]]] = WeakKeyDictionary()
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
@@ -57,7 +61,7 @@ def join_lookup(
     keys are spread over as many tasks as their number calls for. Finding hot keys costs a pass over the key
     column; ``skewed=False`` saves it for rows that are unique in the key or aggregated by it. After earlier
     lookups that keep nearly all rows, ``keys_from`` names the rows before them, so that this pass repeats no join.
-    It changes only how evenly the work is spread.
+    It changes only how evenly the work is spread. Lookups that count the same DataFrame by the same key share a pass.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
@@ -91,8 +95,10 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     # Equal keys hash alike on both sides only when they are hashed as the same type.
     typed_keys = [F.col(key.name).cast(key.dataType) for key in rows.select(*keys).union(lookup.select(*keys)).schema]
     bucket = F.pmod(F.xxhash64(*typed_keys), tasks * BUCKETS_PER_TASK)
-    hot = _hot_buckets(counted, bucket, tasks * PIECES_PER_TASK)
-    if not hot:
+    known, bucketing = _known_hot.setdefault(counted, {}), str(bucket)
+    if bucketing not in known:
+        known[bucketing] = _hot_buckets(counted, bucket, tasks * PIECES_PER_TASK)
+    if not (hot := known[bucketing]):
         return rows.join(lookup, keys, how)
 
     # There are fewer hot buckets than pieces, however many rows there are.
