@@ -4,7 +4,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 # Stands for a model's first column, which is its key.
 KEY = "id"
 
+# Ids that differ only in so many last bits are counted together, as the bits of one 64-bit integer.
+NEIGHBOUR_BITS = 6
+
 # Gives the rows of a model by its name.
 Models = Callable[[str], DataFrame]
 
@@ -38,6 +41,13 @@ class DataTest:
     parent: str | None = None
 
 
+class _Outcome(NamedTuple):
+    """The failures of some tests. Those that are ``unsettled`` may have more."""
+
+    failures: dict[DataTest, int | None]
+    unsettled: list[DataTest]
+
+
 def key_tests(model: str, column: str = KEY) -> list[DataTest]:
     """The column identifies the model's rows."""
     return [DataTest(model, column, "unique"), DataTest(model, column, "not_null")]
@@ -48,7 +58,17 @@ def count_failures(spark: SparkSession, models: Models, tests: Sequence[DataTest
 
     Each model is scanned once and emits, per tested column, the values that its tests have to count. One
     aggregate over these settles all tests, relationships included, with no join and no hot key.
+
+    Integer ids are counted 64 neighbours to a row, so serial ones neither fill the shuffle nor crowd other values out
+    of the tasks' own sums. Only if that leaves open how many of them repeat is their column counted again, id by id.
     """
+    failures, unsettled = _count(spark, models, tests, pack_ids=True)
+    if unsettled:
+        failures |= _count(spark, models, unsettled, pack_ids=False).failures
+    return [failures[test] for test in tests]
+
+
+def _count(spark: SparkSession, models: Models, tests: Sequence[DataTest], pack_ids: bool) -> _Outcome:
     columns: dict[tuple[str, str], list[DataTest]] = defaultdict(list)
     for test in tests:
         columns[test.model, test.column].append(test)
@@ -62,23 +82,25 @@ def count_failures(spark: SparkSession, models: Models, tests: Sequence[DataTest
     def scan(model: str) -> DataFrame | None:
         try:
             rows = models(model)
-            emitted = F.array(*[_value(rows, number, groups[number], parent) for number, parent in probes[model]])
-            return rows.select(F.inline(emitted)).where("counts")
+            emitted = [_value(rows, number, groups[number], parent, pack_ids) for number, parent in probes[model]]
+            return rows.select(F.inline(F.array(*emitted))).where("counts")
         except (AnalysisException, FileNotFoundError, KeyError) as error:
             log.error("Cannot test %s: %s", model, error)
             return None
 
     scans = concurrently(spark, scan, probes)
     values = [rows for rows in scans.values() if rows is not None]
-    failures = _settle(union_all(values), groups) if values else {}
+    found, unsettled = _settle(union_all(values), groups) if values else ({}, [])
     unrunnable = {model for model, rows in scans.items() if rows is None}
-    return [None if {test.model, test.parent} & unrunnable else failures.get(test, 0) for test in tests]
+    failures = {test: None if {test.model, test.parent} & unrunnable else found.get(test, 0) for test in tests}
+    return _Outcome(failures, unsettled)
 
 
-def _value(rows: DataFrame, number: int, tests: Sequence[DataTest], parent: str | None) -> Column:
+def _value(rows: DataFrame, number: int, tests: Sequence[DataTest], parent: str | None, pack_ids: bool) -> Column:
     """A value of the column that ``tests`` are about, or a key of a ``parent`` of theirs.
 
     Bit n of ``marks`` speaks for the nth test: that its parent has the value, or that it does not accept it.
+    A packed id shares its ``number`` with its neighbours, and is told from them by its bit in ``members``.
     """
     column = rows.columns[0] if parent or tests[0].column == KEY else tests[0].column
     is_number = isinstance(rows.schema[column].dataType, IntegralType)
@@ -87,9 +109,12 @@ def _value(rows: DataFrame, number: int, tests: Sequence[DataTest], parent: str
         if test.kind == "accepted_values" and not parent:
             marks += F.when(~F.col(column).isin(*test.accepted), 1 << n).otherwise(0)
     all_count = any(test.kind in ("unique", "relationships") for test in tests)
+    is_packed = pack_ids and all(test.kind in ("unique", "not_null") for test in tests)
+    integer, bits = f"CAST({column if is_number else 'NULL'} AS BIGINT)", NEIGHBOUR_BITS if is_packed else 0
     return F.struct(
         F.expr(f"{number} AS tested"),
-        F.expr(f"CAST({column if is_number else 'NULL'} AS BIGINT) AS number"),
+        F.expr(f"shiftright({integer}, {bits}) AS number"),
+        F.expr(f"shiftleft(1L, int(zeroifnull({integer}) & {2**bits - 1})) AS members"),
         F.expr(f"CAST({'NULL' if is_number else column} AS STRING) AS text"),
         F.expr(f"{0 if parent else 1} AS n"),
         marks.alias("marks"),
@@ -97,22 +122,26 @@ def _value(rows: DataFrame, number: int, tests: Sequence[DataTest], parent: str
     )
 
 
-def _settle(values: DataFrame, groups: Sequence[Sequence[DataTest]]) -> dict[DataTest, int]:
-    counted = values.groupBy("tested", "number", "text").agg(F.expr("sum(n) AS n"), F.expr("bit_or(marks) AS marks"))
+def _settle(values: DataFrame, groups: Sequence[Sequence[DataTest]]) -> _Outcome:
+    counted = values.groupBy("tested", "number", "text").agg(
+        F.expr("sum(n) AS n"), F.expr("bit_or(marks) AS marks"), F.expr("bit_count(bit_or(members)) AS different")
+    )
     is_null = "number IS NULL AND text IS NULL"
     failures = {
         "not_null": f"IF({is_null}, n, 0)",
-        "unique": f"IF({is_null} OR n <= 1, 0, 1)",
+        "unique": f"IF({is_null} OR n <= different, 0, 1)",
         "accepted_values": "bit_get(marks, {place})",
         "relationships": f"IF({is_null} OR bit_get(marks, {{place}}) = 1, 0, n)",
     }
     wanted = sorted({(test.kind, place) for group in groups for place, test in enumerate(group)})
     sums = [F.expr(f"sum({failures[kind].format(place=place)}) AS {kind}_{place}") for kind, place in wanted]
-    return {
-        test: row[f"{test.kind}_{place}"]
-        for row in counted.groupBy("tested").agg(*sums).collect()
-        for place, test in enumerate(groups[row.tested])
-    }
+    # Two rows too many among several neighbours may be one id three times, or two ids twice.
+    is_open = F.expr("bool_or(different > 1 AND n > different + 1) AS is_open")
+    columns = counted.groupBy("tested").agg(is_open, *sums).collect()
+    return _Outcome(
+        {test: row[f"{test.kind}_{place}"] for row in columns for place, test in enumerate(groups[row.tested])},
+        [test for row in columns if row.is_open for test in groups[row.tested] if test.kind == "unique"],
+    )
 
 
 def run_suite(
