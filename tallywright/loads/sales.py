@@ -31,26 +31,33 @@ DOCUMENT_RULES = {
 }
 
 
-def _checked_lines(books: Books, entries: DataFrame) -> DataFrame:
-    """Per document with lines: the lines with their products and subtotals, and their total."""
-    lines = entries.selectExpr("entry_id", "posexplode(doc_lines) AS (position, line)")
-    lines = resolve_product(lines.selectExpr("entry_id", "position + 1 AS line_no", "line.*"), "product_name", books)
+def _with_checked_lines(books: Books, entries: DataFrame) -> DataFrame:
+    """Add each document's ``lines`` with their products and subtotals, and their total.
+
+    A document travels with its first line, so it is shuffled once and need not be joined back to its lines.
+    """
+    elements = entries.selectExpr("entry_id", "struct(*) AS document", "posexplode_outer(doc_lines) AS (place, line)")
+    lines = elements.selectExpr("entry_id", "IF(place > 0, NULL, document) document", "place + 1 line_no", "line.*")
+    lines = resolve_product(lines, "product_name", books)
+    line = "(line_no, product_name, product_id, quantity, unit_price, subtotal)"
     # The list that is collected is no longer than the one that the document came with.
     return (
         lines.withColumn("subtotal", F.when(F.col("product_id").isNotNull(), line_amount()))
         .groupBy("entry_id")
         .agg(
-            F.expr("collect_list((line_no, product_name, product_id, quantity, unit_price, subtotal)) AS lines"),
+            F.expr("any_value(document, true) AS document"),
+            F.expr(f"collect_list(IF(line_no IS NULL, NULL, {line})) AS lines"),
             F.expr("sum(subtotal) AS total"),
             F.expr("bool_or(product_id IS NOT NULL AND (quantity > 0 AND unit_price >= 0) IS NOT TRUE) AS bad_line"),
         )
+        .select("document.*", "lines", "total", "bad_line")
     )
 
 
 def check_sales(books: Books, entries: DataFrame) -> DataFrame:
     """Accept documents with a known customer and type whose lines of known products are all valid."""
-    documents = resolve_customer(entries, books).join(_checked_lines(books, entries), "entry_id", "left")
-    documents = resolve_user(resolve_master(documents, "type_name", books, "sale_type"), books)
+    documents = resolve_master(resolve_customer(entries, books), "type_name", books, "sale_type")
+    documents = _with_checked_lines(books, resolve_user(documents, books))
     checked = documents.withColumns({"total": money_or_zero("total"), "reason": first_failure(DOCUMENT_RULES)})
     # Ids that only lines without a header still use are passed over, or a new sale would adopt those lines.
     last_sale = max(books.last_id("sale_header"), *books.greatest("sale_detail", "sale_id"))
