@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tallywright.operators.joins import join_lookup, union_all
 from tallywright.operators.ordered import with_running_total
-from tallywright.session import cut_lineage
+from tallywright.session import concurrently, cut_lineage
 from tallywright.sources.tables import Tables, open_tables
 
 PRODUCT_DAY = ["product_id", "sale_date"]
+LINE_COLUMNS = ["line_id", *PRODUCT_DAY, "quantity"]
 
 
 def _days_at_risk(lines: DataFrame, tables: Tables) -> DataFrame:
@@ -31,19 +32,26 @@ def _days_at_risk(lines: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def _lines_on(days: DataFrame, tables: Tables) -> DataFrame:
+    """The lines of some products' ``days``. Other products' lines and other days' headers are not shuffled."""
+    wanted = concurrently(tables.spark, lambda key: cut_lineage(days.select(key).distinct()), PRODUCT_DAY)
+    all_lines, all_dates = tables.read("sale_detail"), tables.read("sale_header").select("sale_id", "sale_date")
+    lines = join_lookup(all_lines, wanted["product_id"], "product_id", "left_semi")
+    dates = join_lookup(all_dates, wanted["sale_date"], "sale_date", "left_semi")
+    dated = join_lookup(lines, dates, "sale_id", keys_from=all_lines).select(*LINE_COLUMNS)
+    return join_lookup(cut_lineage(dated), days, PRODUCT_DAY)
+
+
 def check_oversell(spark: SparkSession, source: str | Tables) -> DataFrame:
     """The sale lines after which a product with an opening stock has less than nothing.
 
     Events run by business date; a day's batches come before its lines. An overselling line still applies,
-    so stock can stay negative. Daily sums clear most days, and only the others are put in line order.
+    so stock can stay negative. Daily sums clear most days, and only the products at risk are read again line by line.
     """
     tables = open_tables(spark, source)
-    dates = tables.read("sale_header").select("sale_id", "sale_date")
-    dated = join_lookup(tables.read("sale_detail"), dates, "sale_id")
-    lines = cut_lineage(dated.select("line_id", *PRODUCT_DAY, "quantity"))
-    suspects = join_lookup(lines, cut_lineage(_days_at_risk(lines, tables)), PRODUCT_DAY)
+    suspects = _lines_on(cut_lineage(_days_at_risk(tables.sold_lines("sale_date"), tables)), tables)
     return (
         with_running_total(suspects, "sold_so_far", "quantity", PRODUCT_DAY, ["line_id"])
-        .selectExpr(*lines.columns, "stock_before - sold_so_far AS stock_after")
+        .selectExpr(*LINE_COLUMNS, "stock_before - sold_so_far AS stock_after")
         .where("quantity > 0 AND stock_after < 0")
     )
