@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -44,13 +44,28 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def behind(rows: DataFrame) -> dict[str, list[int]]:
-    """The files that ``rows`` are read from, by their ``qualified`` paths, each with its size and time of change."""
-    spark, found = rows.sparkSession, {}
-    for uri in rows.inputFiles():
-        file_system, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
-        status = file_system.getFileStatus(location)
-        found[location.toString()] = [status.getLen(), status.getModificationTime()]
-    return found
+    """The files that ``rows`` are read from, by their ``qualified`` paths, each with its size and time of change.
+
+    They come from the listing that Spark made for the scan. So no file costs a request of its own, and one that has
+    been rewritten since is not mistaken for the one that was read.
+    """
+    inputs = _each(rows._jdf.queryExecution().analyzed().collectLeaves())
+    listed = (status for scan in inputs for status in _listed_for(scan))
+    return {status.getPath().toString(): [status.getLen(), status.getModificationTime()] for status in listed}
+
+
+def _listed_for(scan) -> Iterable:
+    """The files of a plan's input, in either of Spark's source interfaces. Checkpoints and literal rows have none."""
+    if scan.nodeName() == "LogicalRelation":
+        return _each(scan.relation().location().allFiles())
+    if scan.nodeName() == "DataSourceV2Relation":
+        return _each(scan.table().fileIndex().allFiles())
+    return ()
+
+
+def _each(sequence) -> Iterator:
+    items = sequence.iterator()
+    return (items.next() for _ in range(sequence.size()))
 
 
 def read_parquet(spark: SparkSession, paths: Iterable[str], schema: StructType | None = None) -> DataFrame:

@@ -34,6 +34,17 @@ def test_a_file_that_is_rewritten_at_the_same_size_is_taken_in(spark, business,
     assert rows(warehouse.fact_sales(spark, source, store), "quantity") == [(7,)]
 
 
+def test_a_file_that_is_rewritten_during_a_run_is_taken_in_by_the_next(spark, business, store):
+    source = business()
+    deliver(source, "sale_detail", [dict(quantity=1)], file="lines 100%")
+    books = Books(spark, source, store)
+    books.keep_copy("sale_detail")
+    books.flush()
+    deliver(source, "sale_detail", [dict(quantity=7)], file="lines 100%")
+    books.commit()
+    assert rows(Books(spark, source, store).read("sale_detail"), "quantity") == [(7,)]
+
+
 def test_a_snapshot_keeps_what_jobs_have_done_unless_it_changes_the_same_row(spark, business, store):
     entries = [dict(kind="line_update", line_id=line, units=3) for line in (1, 2)]
     entries += [dict(kind="line_delete", line_id=3), SALE]
