@@ -17,7 +17,7 @@ BROADCAST_LIMIT = 10 * 2**20
 BUCKETS_PER_TASK = 64
 PIECES_PER_TASK = 4
 
-# The hot buckets found so far. A DataFrame keeps reading the files that it began with, so they hold as long as it lives.
+# The hot buckets found so far. A DataFrame keeps reading the files that it began with, so they hold while it lives.
 _known_hot: WeakKeyDictionary[DataFrame, dict[str, list[Row]]] = WeakKeyDictionary()
 
 
