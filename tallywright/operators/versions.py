@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The order in which the rows of a scan were delivered.
+ARRIVAL = ("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+
 
 def latest_per_key(rows: DataFrame, key: str | Sequence[str], cursor: str) -> DataFrame:
     """Keep each key's row with the greatest ``cursor``, nulls in its other columns included.
@@ -28,8 +31,7 @@ def last_in_order(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
 
 def last_delivered(scan: DataFrame, key: str, cursor: str | None = None) -> DataFrame:
     """Of rows that are read from files, keep each key's with the greatest ``cursor``, and of those the last to come."""
-    arrival = ("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
-    return last_in_order(scan, key, *filter(None, [cursor]), *arrival)
+    return last_in_order(scan, key, *filter(None, [cursor]), *ARRIVAL)
 
 
 def last_given(column: str, order: str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallywright.operators.joins import union_all
+from tallywright.operators.repeats import NEIGHBOUR_BITS
 from tallywright.session import concurrently, small_table
 from tallywright.sources.folder import TableFolder
 
@@ -20,9 +21,6 @@ log = logging.getLogger(__name__)
 # Stands for a model's first column, which is its key.
 KEY = "id"
 
-# Ids that differ only in so many last bits are counted together, as the bits of one 64-bit integer.
-NEIGHBOUR_BITS = 6
-
 # Gives the rows of a model by its name.
 Models = Callable[[str], DataFrame]
 

@@ -216,6 +216,7 @@ class Books(Tables):
 
     def commit(self, **progress) -> None:
         """Store all changes since the last commit, or none of them."""
+        self.keep_copy(*self._source.tables_with_repeats())
         self.flush()
         self.journal.commit(deliveries=self._source.files_taken_in(), **progress)
         if metastore.is_published(self.spark, self.store, metastore.BOOKS):

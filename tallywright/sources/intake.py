@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallywright.operators.changes import changed_rows, count_changes, row_digest, with_changes, with_keys_of
 from tallywright.operators.joins import join_lookup
+from tallywright.operators.repeats import find_repeats, without_repeats
 from tallywright.operators.versions import last_delivered
 from tallywright.session import cut_lineage
 from tallywright.sources.ids import IdRegister
@@ -57,7 +58,7 @@ def store_changes(journal: Journal, name: str, changes: DataFrame) -> None:
 
 
 class Intake(Tables):
-    """A source as the books in ``journal`` may use it: without the rows that collide with loaded ones."""
+    """A source as the books in ``journal`` may use it: without redelivered rows or those that collide with loads."""
 
     def __init__(
         self, spark: SparkSession, source_dir: str, schemas: dict[str, StructType], journal: Journal, ids: IdRegister
@@ -67,13 +68,22 @@ class Intake(Tables):
         self._listings: dict[str, dict[str, list[int]]] = {}
         self._new_digests: dict[str, DataFrame] = {}
         self._new_quarantines: set[str] = set()
+        self._repeats: dict[str, DataFrame | None] = {}
 
     def read(self, name: str) -> DataFrame:
-        """The delivered rows of a table that are not in quarantine."""
+        """The delivered rows of a table that are not in quarantine, and of a redelivered one its last version."""
+        rows = self._delivered(name)
+        if (repeats := self._repeats_in(name)) is not None:
+            rows = without_repeats(rows, id_of(name), repeats)
         if not self._journal.holds(quarantine_of(name)):
-            return self._delivered(name)
+            return rows
         quarantined = self._journal.read(quarantine_of(name)).select(id_of(name))
-        return join_lookup(self._delivered(name), quarantined, id_of(name), "left_anti", skewed=name in FEED_CURSORS)
+        return join_lookup(rows, quarantined, id_of(name), "left_anti", skewed=name in FEED_CURSORS)
+
+    def tables_with_repeats(self) -> list[str]:
+        """The tables of ``files_taken_in`` that need a copy, because their files do not have each id once."""
+        uncopied = [name for name in self._scans if not self._journal.holds(name)]
+        return [name for name in uncopied if self._repeats_in(name) is not None]
 
     def files_taken_in(self) -> dict[str, dict[str, list[int]]]:
         """The ``delivered_files`` of each table that this run or an earlier one has read."""
@@ -88,9 +98,12 @@ class Intake(Tables):
             if not (name in taken or has_new_orphans) or not self.is_delivered(name):
                 continue
             before, present = taken.get(name, {}), self._listing(name)
-            if present == before and not has_new_orphans:
-                continue
             is_rewritten = any(present.get(file) != stamp for file, stamp in before.items())
+            if name in taken and not is_rewritten and not has_new_orphans:
+                # The earlier files have been searched, and new ones are compared with them as they are taken in.
+                self._repeats[name] = None
+                if present == before:
+                    continue
             if is_rewritten or has_new_orphans or name in FEED_CURSORS:
                 found[name] = self._take_snapshot(name)
             else:
@@ -110,6 +123,13 @@ class Intake(Tables):
             self._listings[name] = self.delivered_files(name)
         return self._listings[name]
 
+    def _repeats_in(self, name: str) -> DataFrame | None:
+        """Where a table's files repeat ids. A single file is one export, so nothing in it has been delivered again."""
+        if name not in self._repeats:
+            may_repeat = name not in (*ENTRY_TABLES, *FEED_CURSORS) and len(self._listing(name)) > 1
+            self._repeats[name] = find_repeats(self._delivered(name), id_of(name)) if may_repeat else None
+        return self._repeats[name]
+
     def _take_snapshot(self, name: str) -> Arrival:
         """All files together are the table now, so an id that they lack has been deleted."""
         scan, is_copied = self._delivered(name), self._journal.holds(name)
