@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallywright.defaults import CREDIT_SALE_TYPE, CREDIT_TERMS_DAYS
 from tallywright.functions.dates import Day, day_literal, utc_date
 from tallywright.functions.money import money, money_or_zero
-from tallywright.operators.changes import changed_rows
+from tallywright.operators.changes import changed_rows, with_keys_of
 from tallywright.operators.joins import join_lookup, union_all
 from tallywright.session import cut_lineage
 from tallywright.sources.books import Books
@@ -132,10 +132,16 @@ def _till_payments(tables: Tables, receivables: DataFrame, how: str) -> DataFram
 
 
 def post_payments(books: Books) -> None:
-    """Settle the receivables in the books, and set aside the payments that refer to none of them."""
-    receivables = books.read("receivable")
+    """Settle the receivables in the books, and set aside the payments that refer to none of them.
+
+    Only the receivables that now stand differently are revised.
+    """
+    receivables, standing = books.read("receivable"), F.struct("payments", "paid", "balance", "status")
     books.replace("unmatched_payments", unmatched_payments(books, receivables))
-    books.replace("receivable", settle(receivables, all_payments(books)))
+    settled = settle(receivables.withColumn("before", standing), all_payments(books))
+    changed = cut_lineage(settled.where(standing != F.col("before")).drop("before"))
+    if not changed.isEmpty():
+        books.revise("receivable", changed, changed)
 
 
 def void_receivables(books: Books, cancelled: DataFrame) -> None:
@@ -162,7 +168,7 @@ def adjust_receivables(books: Books) -> None:
     adjustments = changes.selectExpr("sale_id", *amounts, f"{books.journal.run} AS adjusted_in_run")
     books.append("receivable_adjustment", adjustments.where("old_amount != new_amount"))
     books.void("payment", changes.where("new IS NULL").select("sale_id"))
-    books.replace("receivable", current)
+    books.revise("receivable", changes, cut_lineage(with_keys_of(current, changes, "sale_id")))
 
 
 def apply_payments(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -170,7 +176,8 @@ def apply_payments(spark: SparkSession, source_dir: str, store_dir: str | None =
 
     Payments that refer to no receivable go to 'unmatched_payments'. Balances are worked out from all
     payments so far and from each sale's present total. So it does not matter how often the job runs, in what order
-    payments came, or whether a sale was corrected before or after it was billed.
+    payments came, or whether a sale was corrected before or after it was billed. Only the ranges of sales in which
+    a receivable has changed are written.
     """
     books = Books(spark, source_dir, store_dir)
     adjust_receivables(books)

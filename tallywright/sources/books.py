@@ -84,6 +84,9 @@ BOOK_SCHEMAS = SOURCE_SCHEMAS | {
     "changed_sale": table(sale_id=ID, sale_date=DATE, old_total=MONEY, changed_in_run=INT),
 }
 
+# The tables whose rows jobs change one by one.
+REVISABLE = {*SOURCE_SCHEMAS, "receivable"}
+
 
 class _Change(NamedTuple):
     """The ids whose rows leave a table, and the rows that then join it."""
@@ -102,7 +105,7 @@ class Books(Tables):
     ``reset``, all earlier runs are forgotten.
 
     Changes show at once in ``read``, and become visible to other jobs all together at ``commit``. Copies of delivered
-    tables are stored in ranges of ids, and a change rewrites only the ranges that it touches.
+    tables, and the receivables, are stored in ranges of ids, and a change rewrites only the ranges that it touches.
     """
 
     schemas = BOOK_SCHEMAS
@@ -136,15 +139,11 @@ class Books(Tables):
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now. A ledger that nothing has been posted to is empty."""
-        if self.journal.holds(_voided(name)):
-            voided = self.journal.read(_voided(name)).select(_key_of(name))
-            return join_lookup(self.journal.read(name), voided, _key_of(name), "left_anti", skewed=False)
-        if self.journal.holds(name):
-            return self._changed(name, self.journal.read(name))
-        if name not in SOURCE_SCHEMAS:
-            return self.spark.read.schema(BOOK_SCHEMAS[name]).parquet()
-        added = [self.journal.read(_additions(name))] if self.holds(_additions(name)) else []
-        return self._changed(name, union_all([self._source.read(name), *added]))
+        rows = self._changed(name, self._unchanged(name))
+        if not self.journal.holds(_voided(name)):
+            return rows
+        voided = self.journal.read(_voided(name)).select(_key_of(name))
+        return join_lookup(rows, voided, _key_of(name), "left_anti", skewed=False)
 
     def last_revision(self, *names: str) -> int:
         """The last run in which the source did more to one of these tables than add rows, or 0."""
@@ -152,25 +151,26 @@ class Books(Tables):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. Its delivered rows stay in the source unless ``keep_copy`` is called."""
-        if name not in SOURCE_SCHEMAS:
+        if name not in REVISABLE:
             self.journal.append(name, _conform(name, rows))
             return
         loaded = _conform(name, rows.withColumns({"created_at": self.now, "updated_at": self.now}))
-        self._ids.note_loaded(name, loaded)
-        if self.holds(name):
+        if name in ID_COLUMNS:
+            self._ids.note_loaded(name, loaded)
+        if self.holds(name) or name not in SOURCE_SCHEMAS:
             self._changes.setdefault(name, []).append(_Change(None, loaded))
         else:
             self.journal.append(_additions(name), loaded)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Give a table new content."""
-        if name in SOURCE_SCHEMAS:
+        if name in REVISABLE:
             self.revise(name, self.read(name), rows)
         else:
             self.journal.replace(name, _conform(name, rows))
 
     def revise(self, name: str, old: DataFrame, new: DataFrame | None = None) -> None:
-        """In a delivered table, put ``new`` rows, or none, in place of those with the ids of ``old``."""
+        """In a ``REVISABLE`` table, put ``new`` rows, or none, in place of those with the ids of ``old``."""
         if name in ID_COLUMNS:
             # The greatest ids are noted while their rows are there, so that they are never given out again.
             self.greatest(name)
@@ -207,11 +207,13 @@ class Books(Tables):
 
     def flush(self) -> None:
         """Write the changes so far, so that later steps read them instead of computing them again."""
-        if not all(map(self.journal.holds, self._changes)):
+        copies = [name for name in self._changes if name in SOURCE_SCHEMAS]
+        if not all(map(self.journal.holds, copies)):
             # A table's first copy reads its loaded rows and its quarantine, so those are written before it.
             self.journal.flush()
-        writes = [partial(store, name) for store in (self._store, self._source.store_digests) for name in self._changes]
-        side_by_side(self.spark, self.journal.flush, *writes)
+        tables = [partial(self._store, name) for name in self._changes]
+        digests = [partial(self._source.store_digests, name) for name in copies]
+        side_by_side(self.spark, self.journal.flush, *tables, *digests)
         self._changes = {}
 
     def commit(self, **progress) -> None:
@@ -254,6 +256,14 @@ class Books(Tables):
         delivered = scan(self.root, [self.path(name)] if self.is_delivered(name) else [])
         return f"{without(delivered, quarantine_of(name))} UNION ALL {stored(_additions(name))}"
 
+    def _unchanged(self, name: str) -> DataFrame:
+        if self.journal.holds(name):
+            return self.journal.read(name)
+        if name not in SOURCE_SCHEMAS:
+            return self.spark.read.schema(BOOK_SCHEMAS[name]).parquet()
+        added = [self.journal.read(_additions(name))] if self.holds(_additions(name)) else []
+        return union_all([self._source.read(name), *added])
+
     def _changed(self, name: str, rows: DataFrame) -> DataFrame:
         for removed, added in self._changes.get(name, []):
             if removed is not None:
@@ -265,7 +275,7 @@ class Books(Tables):
     def _store(self, name: str) -> None:
         key = _key_of(name)
         if not self.journal.holds(name):
-            self.journal.upsert(name, self.read(name), key, lambda rows: rows)
+            self.journal.upsert(name, self._changed(name, self._unchanged(name)), key, lambda rows: rows)
             return
         # The journal is only shown the ids that change, and hands back the stored rows of their ranges.
         touched = union_all(rows.select(key) for change in self._changes[name] for rows in change if rows is not None)
