@@ -50,6 +50,7 @@ def remove_repeats(
     docs: DataFrame,
     *,
     min_bytes: int = 200,
+    as_text: bool = False,
     anchor_bytes: int | None = None,
     anchors_per_task: int = ANCHORS_PER_TASK,
     max_group_runs: int = MAX_GROUP_RUNS,
@@ -60,7 +61,8 @@ def remove_repeats(
 
     Returns per row ``doc_id``, ``n_bytes`` (in UTF-8), ``spans`` (the longest removed stretches, in order: ``start``
     from 0, and ``stop``, the first byte after) and the ``kept`` bytes. All occurrences go, overlapping ones too. A span
-    may end inside a character, so ``kept`` is binary.
+    may end inside a character, so ``kept`` is binary. With ``as_text`` it is a string instead, without the characters
+    that a span has cut into; ``spans`` stay the same.
 
     A null text is empty, and one shorter than ``min_bytes`` stays whole. No match crosses two texts. Repeated rows
     are copies of each other and, like null ids, each get their own result. Texts of any length are read whole, other
@@ -91,7 +93,7 @@ def remove_repeats(
     return (
         joined.unionByName(texts.where(~is_touched), allowMissingColumns=True)
         .withColumn("spans", F.coalesce("spans", F.array()))
-        .select("doc_id", "n_bytes", "spans", _between_spans().alias("kept"))
+        .select("doc_id", "n_bytes", "spans", _between_spans(as_text).alias("kept"))
     )
 
 
@@ -300,8 +302,18 @@ def _united(spans: DataFrame) -> DataFrame:
     )
 
 
-def _between_spans() -> Column:
+def _between_spans(as_text: bool) -> Column:
     """What is left of ``bytes`` without ``spans``. Casts between text and binary leave every byte as it is."""
     firsts, stops = F.concat(F.array(F.lit(0)), "spans.stop"), F.concat("spans.start", F.array(F.length("bytes")))
+    if as_text:
+        firsts = F.transform(firsts, lambda place: _character_boundary(place, 1))
+        stops = F.transform(stops, lambda place: _character_boundary(place, -1))
     parts = F.zip_with(firsts, stops, lambda first, stop: F.col("bytes").substr(first + 1, stop - first).cast("string"))
-    return F.array_join(parts, "").cast("binary")
+    return F.array_join(parts, "").cast("string" if as_text else "binary")
+
+
+def _character_boundary(place: Column, direction: int) -> Column:
+    """The nearest place in ``bytes``, from this one in one direction, that is not inside a UTF-8 character."""
+    *nearer, farthest = (place + direction * distance for distance in range(4))
+    outside = [F.when(~F.col("bytes").substr(at + 1, F.lit(1)).between(b"\x80", b"\xbf"), at) for at in nearer]
+    return F.coalesce(*outside, farthest)

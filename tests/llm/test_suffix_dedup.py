@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import compress, groupby, pairwise
 
 import numpy as np
 import pytest
@@ -82,6 +82,22 @@ def test_a_passage_in_every_document_is_sorted_in_small_groups(spark, monkeypatc
     assert grouped[0].where("bytes IS NOT NULL").groupBy("core").count().where("count > 20").isEmpty()
 
 
+@pytest.mark.parametrize("width", [2, 7])
+def test_text_keeps_just_the_characters_of_which_no_byte_is_removed(spark, width):
+    dice = random.Random(width)
+    rows = [(n, "".join(dice.choices("aéèжщ漢漣😀😁😐", k=dice.randint(0, 14)))) for n in range(3 * width)]
+    rows += [(50, None), (None, "q𐀀𐁀z"), (52, "Twice."), (52, "Twice.")]
+    # The characters on either side of the shared word agree in all but their outermost byte.
+    rows += [(53, "x\U00010000-same-😁"), (54, "y\U00050000-same-😐")]
+    expected = []
+    for (doc_id, n_bytes, spans, _), (_, text) in zip(without_repeats(rows, width), rows):
+        bounds = [len((text or "")[:n].encode()) for n in range(len(text or "") + 1)]
+        is_whole = [all(stop <= start or end <= first for start, end in spans) for first, stop in pairwise(bounds)]
+        expected.append((doc_id, n_bytes, spans, "".join(compress(text or "", is_whole))))
+    assert [row[3].encode() for row in expected] != [row[3] for row in without_repeats(rows, width)]
+    assert bag(remove_repeats(documents(spark, rows), min_bytes=width, as_text=True)) == bag(expected)
+
+
 def test_an_empty_table_gives_no_rows_and_bad_lengths_are_refused(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="anchor"):
