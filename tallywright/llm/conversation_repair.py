@@ -106,6 +106,29 @@ def repair_report(repaired: DataFrame, expected: DataFrame | None = None) -> Dat
     return ids.join(report, "conv_id", "full").fillna(empty)
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """The outcome of ``repair_conversations`` as a table of turns again, ready to be stored in place of its input.
+
+    Returns ``conv_id``, ``turn`` (from 0 without gaps), ``role``, ``text``, ``inserted`` and ``original_turn``, which
+    is null for an inserted turn and for one that had no number. A conversation that loses all its rows gives none.
+    The pages of a long conversation only exchange their sizes, so its texts never meet in one task.
+    """
+    pages = written(repaired.select(F.struct("conv_id").alias("conversation"), "page", "whole", "turns"), "repaired")
+    earlier = Window.partitionBy("conversation").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    parts = pages.where("NOT whole")
+    firsts = parts.select(*_PAGE, F.zeroifnull(F.sum(F.size("turns")).over(earlier)).alias("first"))
+    placed = pages.where("whole").withColumn("first", F.lit(0)).unionByName(parts.join(firsts, list(_PAGE)))
+    return placed.select("conversation.conv_id", "first", F.posexplode("turns").alias("place", "row")).selectExpr(
+        "conv_id",
+        "first + place AS turn",
+        "row.role",
+        "row.text",
+        # Blank rows are always deleted, so only an inserted turn is empty.
+        "row.text = '' AS inserted",
+        "row.turn AS original_turn",
+    )
+
+
 def _whole_conversations(rows: DataFrame) -> DataFrame:
     pages = _pages(rows.withColumns({"page": F.lit(0), "seen_before": F.lit(False)}))
     nothing = F.lit(None).cast(pages.schema["last"].dataType)

@@ -9,7 +9,7 @@ from itertools import product
 
 import pytest
 
-from tallywright.llm.conversation_repair import repair_conversations, repair_report
+from tallywright.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from tallywright.llm.edit_lattice import Costs, Lattice
 from tallywright.session import small_table
 from tests.llm.corpus import LONG_TEXT, bag, documents
@@ -102,8 +102,26 @@ def test_the_repaired_turns_keep_their_numbers_and_texts(spark):
     ]
 
 
+def test_repaired_turns_are_numbered_through_the_pages_of_a_conversation(spark):
+    dice = random.Random(0)
+    turns = [
+        (conv_id, dice.choice([None, 2 * n]), dice.choice(ROLES), dice.choice([*TEXTS, f"{n}."]))
+        for conv_id, size in {None: 30, 1: 60, 2: 3}.items()
+        for n in range(size)
+    ]
+    turns += [(3, 7, "assistant", "Hello."), (4, 0, "user", None), *[(1, 5, "user", LONG_TEXT)] * 2]
+    found = repaired_turns(repair_conversations(documents(spark, turns, SCHEMA), page_rows=4)).orderBy("turn").collect()
+    for conv_id, *_, audit, digest in expected_report(turns):
+        own = [row for row in found if row.conv_id == conv_id]
+        edits = audit.replace("D", "")
+        assert [(row.turn, row.inserted) for row in own] == [(n, edit == "I") for n, edit in enumerate(edits)]
+        assert sha256("\n".join(f"{row.role}:{row.text}" for row in own).encode()).hexdigest() == digest
+    assert [row.original_turn for row in found if row.conv_id == 3] == [None, 7]
+
+
 def test_without_rows_only_the_expected_conversations_are_reported(spark):
     repaired = repair_conversations(documents(spark, [], SCHEMA))
     assert repair_report(repaired).collect() == []
+    assert repaired_turns(repaired).collect() == []
     expected = small_table(spark, [(5,), (5,), (None,)], "conv_id long")
     assert repair_report(repaired, expected).collect() == [(5, 0, 0, 0, 0, 0, 0, "", sha256().hexdigest())]
