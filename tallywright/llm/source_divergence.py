@@ -4,7 +4,7 @@ The measure is the chi-squared divergence between smoothed term distributions. S
 sums are exact and the same in any order.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ def source_divergence(
     *,
     min_documents: int = 3,
     top_terms: int = 200,
+    baselines: Sequence[str] | None = None,
     text_col: str = "text",
     lang_col: str = "lang",
     source_col: str = "source",
@@ -45,6 +46,9 @@ def source_divergence(
     part, by falling value and then by item. In the part 'pair', the item is another source and the value is summed over
     all kept terms. In the part 'term' are the ``top_terms`` that a source uses, and uses more than its language does.
 
+    Pairs grow with the square of a language's sources. Where these are many, such as web sites, name some as
+    ``baselines``: every source is then compared with just those of them that its language has, with the same values.
+
     Null texts, languages and sources are empty ones. A source without terms is still compared, and in a language
     without any all pairs have the value 0. Repeated rows count each time, texts of any length count whole, other
     columns are ignored, and an empty table gives no rows.
@@ -62,7 +66,11 @@ def source_divergence(
 
     overused = shares.withColumn("q", _share(F.col("lang_count"), "lang_total")).where("p > q")
     terms = overused.select(*_GROUP, F.col("term").alias("item"), _divergence("p", "q").alias("value"))
-    return _ranked(_pairs(groups, shares), "pair").union(_ranked(terms, "term").where(F.col("rank") <= top_terms))
+    pairs = _pairs(groups, shares)
+    if baselines is not None:
+        # Spark moves this filter below the joins, so no other pair is ever formed.
+        pairs = pairs.where(F.col("item").isin(list(baselines)))
+    return _ranked(pairs, "pair").union(_ranked(terms, "term").where(F.col("rank") <= top_terms))
 
 
 def _collapsed(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 from tallywright.llm.source_divergence import _collapsed, _share, source_divergence
 from tallywright.session import small_table
@@ -42,6 +43,22 @@ def test_odd_rows_and_copies_agree_with_a_dense_count(spark, as_if_large):
     assert bag(source_divergence(documents(spark, rows, SCHEMA), top_terms=7)) == bag(dense_audit(rows, top_terms=7))
 
 
+def test_baselines_are_picked_before_any_pair_is_formed(spark):
+    rows = [(lang, f"site{n % 6}", prose(n, 30)) for n in range(60) for lang in "xy"[: 1 + n % 2]]
+    baselines, ranks, expected = ["site0", "site1", "absent"], Counter(), []
+    for lang, source, part, item, value, _ in dense_audit(rows):
+        if part == "term" or item in baselines:
+            ranks[lang, source, part] += 1
+            expected.append((lang, source, part, item, value, ranks[lang, source, part]))
+    audit = source_divergence(documents(spark, rows, SCHEMA), baselines=baselines)
+    assert bag(audit) == bag(expected)
+
+    # A pair is summed from four joins, and each has the filter right above one of its scans.
+    plan = audit._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    below_filters = [below for line, below in pairwise(plan) if "IN (site0,site1,absent)" in line]
+    assert len(below_filters) >= 4 and all("Relation" in line for line in below_filters)
+
+
 def test_copies_of_a_text_are_tokenized_once_per_language(spark):
     rows = [("x", "a", "copy")] * 3 + [("x", "b", "copy"), ("y", "a", "copy"), ("x", "a", "single")]
     collapsed = _collapsed(small_table(spark, rows, SCHEMA)).selectExpr("lang", "text", "sort_array(sources)")
