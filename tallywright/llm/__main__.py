@@ -18,7 +18,9 @@ REPORTS = (
     queries.document_lengths,
     queries.packed_pieces,
     queries.repeated_passages,
+    queries.texts_without_repeats,
     queries.conversation_repairs,
+    queries.repaired_conversations,
     queries.source_divergences,
 )
 

@@ -1,7 +1,7 @@
 """Each corpus operator applied, with its production settings, to a folder of tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text),
-``pages`` (page_id, url) and ``conversations`` (conv_id, turn, role, text), each as ``<table>.parquet``. The results are
+``pages`` (page_id, url) and ``conversations`` (conv_id, turn, role, text), each as ``<table>.parquet``. Most results are
 reports: they give digests and counts in place of the texts, spans and token ids that the operators return.
 
 A document with a null id is in no fold: its ``held_out`` is null, and nothing is learned from its label or language.
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.llm.columns import fold_of, text_or_empty
-from tallywright.llm.conversation_repair import repair_conversations, repair_report
+from tallywright.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from tallywright.llm.decontamination import find_contamination
 from tallywright.llm.exact_dedup import exact_duplicates
 from tallywright.llm.language_id import identify_languages, train_language_model
@@ -177,6 +177,17 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every document's text without its repeated passages, and the byte spans of those."""
+    kept = remove_repeats(read_table(spark, source_dir, "documents"), min_bytes=REPEAT_BYTES, as_text=True)
+    return kept.select("doc_id", F.col("kept").alias("text"), "spans")
+
+
+def repaired_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give the turns of every conversation after its cheapest repair, numbered anew."""
+    return repaired_turns(repair_conversations(read_table(spark, source_dir, "conversations")))
+
+
 def conversation_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count each conversation's faults, and give the cheapest edits that repair it and a digest of the outcome."""
     return repair_report(repair_conversations(read_table(spark, source_dir, "conversations")))
