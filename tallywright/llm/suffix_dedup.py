@@ -182,8 +182,11 @@ def _in_small_groups(runs: DataFrame, shape: _Shape, max_group_runs: int) -> Dat
         thinned = _two_copies(_two_copies(runs.where(is_crowded), salt_of(runs.sparkSession, "row", "start")))
         if band == 1:
             return ready.union(thinned)
+        # Runs that are known to repeat are done, so only two copies of each are cut, however many there were.
+        thinned = written(thinned, "thinned-runs", compression="zstd")
+        ready = ready.union(thinned.where("bytes IS NULL"))
         band //= _SPLIT_INTO
-        runs = _cut_to_bands(thinned, band, shape)
+        runs = _cut_to_bands(thinned.where("bytes IS NOT NULL"), band, shape)
 
 
 def _two_copies(runs: DataFrame, *salt: Column) -> DataFrame:

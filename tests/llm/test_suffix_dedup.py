@@ -82,6 +82,20 @@ def test_a_passage_in_every_document_is_sorted_in_small_groups(spark, monkeypatc
     assert grouped[0].where("bytes IS NOT NULL").groupBy("core").count().where("count > 20").isEmpty()
 
 
+def test_only_two_copies_of_a_run_are_cut_into_bands(spark, monkeypatch):
+    rows = [(n, prose(0, 60)) for n in range(40)]
+    cut_to_bands, given = suffix_dedup._cut_to_bands, []
+
+    def watched(runs, *others):
+        given.append(runs)
+        return cut_to_bands(runs, *others)
+
+    monkeypatch.setattr(suffix_dedup, "_cut_to_bands", watched)
+    found = remove_repeats(documents(spark, rows).repartition(8), max_group_runs=3)
+    assert bag(found) == bag(without_repeats(rows, 200))
+    assert given[0].groupBy("start").count().where("count > 2").isEmpty()
+
+
 @pytest.mark.parametrize("width", [2, 7])
 def test_text_keeps_just_the_characters_of_which_no_byte_is_removed(spark, width):
     dice = random.Random(width)
