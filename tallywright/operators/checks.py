@@ -7,7 +7,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywright.operators.joins import join_lookup, union_all
+from tallywright.operators.joins import UNKNOWN_SIZE, input_bytes, join_lookup, union_all
+
+# Rows that are being compared take some ten times their stored size.
+COMPARED_BYTES_PER_TASK = 8 * 2**20
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
@@ -29,15 +32,20 @@ def violations(rows: DataFrame, rules: Mapping[str, Column], name: str) -> DataF
     return offending.withColumn(name, F.explode(F.array_compact(broken)))
 
 
-def unmatched_rows(builds: Mapping[str, DataFrame]) -> DataFrame:
+def unmatched_rows(builds: Mapping[str, DataFrame], bytes_per_task: int = COMPARED_BYTES_PER_TASK) -> DataFrame:
     """The rows of either of two named builds of a table that have no equal in the other, under ``build``.
 
-    All columns are compared, and null equals null. A repeated row is listed once, with its ``copies``.
+    All columns are compared, and null equals null. A repeated row is listed once, with its ``copies``. A task
+    compares the rows that come from about ``bytes_per_task`` of stored input, however large the builds are.
     """
     (left_name, left), (right_name, right) = builds.items()
     if sorted(left.columns) != sorted(right.columns):
         raise ValueError(f"The builds differ in the columns {sorted(set(left.columns) ^ set(right.columns))}.")
     both = union_all([left.withColumn("_is_left", F.lit(True)), right.withColumn("_is_left", F.lit(False))])
-    counts = both.groupBy(*left.columns).agg(F.expr("count_if(_is_left) AS _left"), F.expr("count(*) AS copies"))
+    size, partitions = input_bytes(both), int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, size // bytes_per_task) if size < UNKNOWN_SIZE else partitions
+    # Equal rows only meet after the shuffle. Counting before it would hold all of a task's rows and save nothing.
+    dealt = both.repartition(tasks, *left.columns)
+    counts = dealt.groupBy(*left.columns).agg(F.expr("count_if(_is_left) AS _left"), F.expr("count(*) AS copies"))
     build = F.when(F.expr("_left > 0"), left_name).otherwise(right_name)
     return counts.where("_left IN (0, copies)").select(build.alias("build"), *left.columns, "copies")

@@ -134,6 +134,13 @@ def test_builds_are_compared_in_every_column_with_nulls_equal(spark):
         unmatched_rows({"old": old, "new": new.drop("note")})
 
 
+def test_larger_builds_are_compared_by_more_tasks_and_only_after_their_shuffle(spark):
+    compared = [unmatched_rows({"old": spark.range(size), "new": spark.range(size)}) for size in (2**24, 2**26)]
+    shuffles = [plan_of(table).split("Exchange")[-1] for table in compared]
+    assert [re.search(r", (\d+)\)", plan)[1] for plan in shuffles] == ["32", "128"]
+    assert not any("Aggregate" in plan for plan in shuffles)
+
+
 def test_shares_of_a_zero_total_are_zero(spark):
     totals = small_table(spark, [("a", 5), ("a", -5), ("b", 1), ("b", 3)], "chart string, n int")
     assert rows(with_share(totals, "n", ["chart"]), "n", "share") == [(-5, 0), (1, 0.25), (3, 0.75), (5, 0)]
