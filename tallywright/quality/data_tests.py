@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallywright.operators.joins import union_all
-from tallywright.operators.repeats import NEIGHBOUR_BITS
+from tallywright.operators.neighbourhoods import NEIGHBOUR_BITS
 from tallywright.session import concurrently, small_table
 from tallywright.sources.folder import TableFolder
 

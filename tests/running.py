@@ -1,11 +1,13 @@
 """Running jobs under unusual conditions."""
 
+import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallywright.operators.joins import BROADCAST_LIMIT_SETTING
 from tallywright.sources import files
@@ -49,3 +51,18 @@ def data_files(folder: str) -> set[str]:
 def plan_of(table: DataFrame) -> str:
     """The physical plan as text."""
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_shuffle(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that any stage of an action writes to a shuffle."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    stages = {stage for job in core.statusTracker().getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return max(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
