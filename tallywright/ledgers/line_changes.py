@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywright.operators.joins import join_lookup
+from tallywright.operators.joins import join_lookup, narrowed_to
 from tallywright.operators.stock import stock_events
 from tallywright.operators.versions import last_given
 from tallywright.session import cut_lineage
@@ -16,7 +16,7 @@ CORRECTION_KINDS = ("line_update", "line_delete")
 def _with_targets(entries: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Add the row of ``table`` that each entry names, and ``found``: whether it was there for the entry."""
     targets = table.withColumnRenamed("load_period", "loaded_in").withColumn("found", F.lit(True))
-    located = join_lookup(entries, targets, key, "left")
+    located = join_lookup(entries, narrowed_to(targets, entries, key), key, "left")
     return located.withColumn("found", F.expr(f"found AND {existed_by_then('loaded_in')}"))
 
 

@@ -2,10 +2,13 @@
 
 import pytest
 
+from tallywright.ledgers.line_changes import check_corrections
 from tallywright.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from tallywright.operators.repeats import once_per_key
 from tallywright.replication.raw_layer import Feed, RawLayer, Synced
 from tallywright.session import settings, small_table
+from tallywright.sources.books import Books
+from tallywright.sources.entries import pending_entries
 from tallywright.sources.tables import Tables
 from tests.running import LARGE_DATA, largest_shuffle, plan_of, rows
 
@@ -46,3 +49,22 @@ def test_full_syncs_shuffle_only_the_neighbours_of_changed_rows(spark, business,
         assert shuffled <= BLOCKS_OF_TWO_STATES
         assert rows(raw.read("sale_detail")) == rows(source.read("sale_detail"))
     assert synced == [Synced(inserted=ROWS), Synced(updated=1, deleted=1)]
+
+
+@pytest.fixture
+def corrected_business(business) -> str:
+    """Sales of one line each, of which one in 30 is to be corrected."""
+    return business(
+        sale_header=[{}] * ROWS,
+        sale_detail=[dict(sale_id=n + 1) for n in range(ROWS)],
+        load_entry=[dict(kind="line_update", line_id=n, units=7) for n in range(1, ROWS, 30)],
+    )
+
+
+def test_the_books_copy_a_table_and_check_entries_against_it_without_shuffling_it(spark, corrected_business, store):
+    books = Books(spark, corrected_business, store)
+    books.keep_copy("sale_detail")
+    assert largest_shuffle(spark, books.commit) < FEW
+    entries, reasons = pending_entries(books, "line_update"), []
+    assert largest_shuffle(spark, lambda: reasons.extend(rows(check_corrections(books, entries), "reason"))) < FEW
+    assert reasons == [(None,)] * (ROWS // 30)
