@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallywright import quality
 from tallywright.ledgers.line_changes import check_corrections
 from tallywright.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from tallywright.operators.repeats import once_per_key
@@ -68,3 +69,13 @@ def test_the_books_copy_a_table_and_check_entries_against_it_without_shuffling_i
     entries, reasons = pending_entries(books, "line_update"), []
     assert largest_shuffle(spark, lambda: reasons.extend(rows(check_corrections(books, entries), "reason"))) < FEW
     assert reasons == [(None,)] * (ROWS // 30)
+
+
+def test_the_books_take_in_a_snapshot_without_shuffling_its_unchanged_rows(spark, business, store):
+    books = Books(spark, business("first", sale_detail=[{}] * ROWS), store)
+    books.keep_copy("sale_detail")
+    books.commit()
+    source = business("second", sale_detail=AMENDED_LINES)
+    assert largest_shuffle(spark, lambda: quality.check_deliveries(spark, source, store)) <= BLOCKS_OF_TWO_STATES
+    delivered = Tables(spark, source).read("sale_detail")
+    assert rows(Books(spark, source, store).read("sale_detail"), *delivered.columns) == rows(delivered)
