@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywright.functions.money import money_or_zero
 from tallywright.ledgers.finished_stock import keep_finished_stock
 from tallywright.loads.corrections import apply_pending_corrections
-from tallywright.operators.joins import join_lookup, union_all
+from tallywright.operators.joins import join_lookup, narrowed_to, union_all
 from tallywright.sources.books import Books
 from tallywright.warehouse import facts
 from tallywright.warehouse.incremental import follow_changed_sales
@@ -40,7 +40,7 @@ def post_sale_corrections(spark: SparkSession, source_dir: str, store_dir: str |
         star.mart("fact_sales").select("sale_id", "sale_line_id", "subtotal", "gross_margin"),
     ]
     return (
-        join_lookup(union_all(parts), changed, "sale_id")
+        join_lookup(narrowed_to(union_all(parts), changed, "sale_id"), changed, "sale_id")
         .groupBy("sale_id", "old_total")
         .agg(
             F.max("total").alias("new_total"),

@@ -59,6 +59,10 @@ class TableFolder:
         folders = files.list_names(self.spark, self.path(name), f"{column}={pattern}")
         return [folder.removeprefix(f"{column}=") for folder in folders]
 
+    def partition_files(self, name: str, column: str, value: str) -> list[str]:
+        """The names of the files in one partition of a table. Every write names its files anew."""
+        return files.list_names(self.spark, f"{self.path(name)}/{column}={value}", "part-*")
+
     def replace_partition(self, name: str, rows: DataFrame, column: str, value: str) -> None:
         """Give one partition of a table those ``rows`` that belong in it, even if there are none."""
         partition = rows.where(rows[column] == value).drop(column)

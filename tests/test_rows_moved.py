@@ -1,5 +1,7 @@
 """When both a table and its changes are too large to broadcast, the unchanged rows are still not shuffled."""
 
+from datetime import date
+
 import pytest
 
 from tallywright import quality
@@ -11,6 +13,8 @@ from tallywright.session import settings, small_table
 from tallywright.sources.books import Books
 from tallywright.sources.entries import pending_entries
 from tallywright.sources.tables import Tables
+from tallywright.warehouse import facts, incremental
+from tallywright.warehouse.star import StoredStar
 from tests.running import LARGE_DATA, largest_shuffle, plan_of, rows
 
 ROWS = 3000
@@ -79,3 +83,14 @@ def test_the_books_take_in_a_snapshot_without_shuffling_its_unchanged_rows(spark
     assert largest_shuffle(spark, lambda: quality.check_deliveries(spark, source, store)) <= BLOCKS_OF_TWO_STATES
     delivered = Tables(spark, source).read("sale_detail")
     assert rows(Books(spark, source, store).read("sale_detail"), *delivered.columns) == rows(delivered)
+
+
+def test_months_of_the_sales_fact_are_rebuilt_without_a_copy_in_between(spark, business, store, monkeypatch):
+    months = [date(2026, month, 1) for month in (1, 2, 3)]
+    headers, star = [dict(sale_date=month) for month in months], StoredStar(spark, store)
+    first = business("first", sale_header=headers, sale_detail=[dict(sale_id=n, quantity=1) for n in (1, 2, 3)])
+    second = business("second", sale_header=headers, sale_detail=[dict(sale_id=1, quantity=7)])
+    star.replace("fact_sales", facts.sales(Tables(spark, first)))
+    monkeypatch.setattr(incremental, "cut_lineage", lambda _: pytest.fail("The months were stored twice."))
+    incremental.rebuild_sales_months(star, Tables(spark, second), months[:2])
+    assert rows(star.mart("fact_sales"), "month_start", "quantity") == [(months[0], 7), (months[2], 1)]
