@@ -14,7 +14,7 @@ from tallywright.sources.books import Books
 from tallywright.sources.entries import pending_entries
 from tallywright.sources.tables import Tables
 from tallywright.warehouse import facts, incremental
-from tallywright.warehouse.star import StoredStar
+from tallywright.warehouse.star import GATHER_LIMIT_SETTING, StoredStar
 from tests.running import LARGE_DATA, largest_shuffle, plan_of, rows
 
 ROWS = 3000
@@ -94,3 +94,12 @@ def test_months_of_the_sales_fact_are_rebuilt_without_a_copy_in_between(spark, b
     monkeypatch.setattr(incremental, "cut_lineage", lambda _: pytest.fail("The months were stored twice."))
     incremental.rebuild_sales_months(star, Tables(spark, second), months[:2])
     assert rows(star.mart("fact_sales"), "month_start", "quantity") == [(months[0], 7), (months[2], 1)]
+
+
+def test_a_large_fact_is_stored_by_month_without_another_shuffle(spark, business, store):
+    source = business(expense=[dict(expense_date=date(2026, n % 3 + 1, 5)) for n in range(ROWS)])
+    fact, star = facts.expenses(Tables(spark, source)), StoredStar(spark, store)
+    with settings(spark, {GATHER_LIMIT_SETTING: "1000"}):
+        assert largest_shuffle(spark, lambda: star.replace("fact_expenses", fact)) == 0
+    assert rows(star.mart("fact_expenses")) == rows(fact)
+    assert star.folder.partitions("fact_expenses", facts.PARTITION, "*") == ["2026-01-01", "2026-02-01", "2026-03-01"]
