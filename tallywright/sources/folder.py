@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from secrets import randbelow
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tallywright.session import concurrently, store_root
@@ -41,7 +41,8 @@ class TableFolder:
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table in place of any earlier one, and return it as read back."""
-        rows.write.mode("overwrite").options(**REPLACE_OPTIONS).parquet(self._own_path(name), partitionBy=partition_by)
+        writer = _writer(rows, "overwrite").options(**REPLACE_OPTIONS)
+        writer.parquet(self._own_path(name), partitionBy=partition_by)
         return self.read(name, rows.schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -51,7 +52,7 @@ class TableFolder:
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows to a table without touching the files it has."""
         # Writers that share an attempt id also publish what a killed one left in the staging folder.
-        writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", randbelow(2**31))
+        writer = _writer(rows, "append").option("mapreduce.job.application.attempt.id", randbelow(2**31))
         writer.parquet(self._own_path(name), partitionBy=partition_by)
 
     def partitions(self, name: str, column: str, pattern: str) -> list[str]:
@@ -66,11 +67,11 @@ class TableFolder:
     def replace_partition(self, name: str, rows: DataFrame, column: str, value: str) -> None:
         """Give one partition of a table those ``rows`` that belong in it, even if there are none."""
         partition = rows.where(rows[column] == value).drop(column)
-        partition.write.mode("overwrite").parquet(f"{self._own_path(name)}/{column}={value}")
+        _writer(partition, "overwrite").parquet(f"{self._own_path(name)}/{column}={value}")
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace the partitions that ``rows`` have a row for, and no others."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = _writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._own_path(name), partitionBy=column)
 
     def _own_path(self, name: str) -> str:
@@ -81,3 +82,7 @@ class TableFolder:
                 raise FileExistsError(f"{self.root} is in use, and not as a layer of a store.")
             files.make_folder(self.spark, marker)
         return self.path(name)
+
+
+def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+    return rows.write.mode(mode).options(**files.COMPACT_PARQUET)

@@ -4,6 +4,7 @@ import pytest
 
 from tallywright.operators.versions import latest_per_key
 from tallywright.session import settings, shared_folder, small_table, store_root
+from tallywright.sources import files
 from tallywright.sources.folder import TableFolder
 from tallywright.sources.journal import KEYS_PER_RANGE, Journal
 from tests.running import rows
@@ -66,6 +67,17 @@ def test_upsert_rewrites_only_the_key_ranges_it_touches(spark, store, key_type,
     assert rows(journal.read("t")) == [(quiet, 1), (busy, 2)]
 
 
+def test_serial_ids_are_stored_in_less_than_a_byte_each(spark, store):
+    ids = spark.range(100_000, numPartitions=1)
+    journal, folder = Journal(spark, store, "j"), TableFolder(spark, store, "layer")
+    journal.upsert("ranged", ids, "id", lambda merged: merged)
+    journal.append("appended", ids)
+    journal.commit()
+    for stored in (journal.read("ranged"), journal.read("appended"), folder.replace("t", ids)):
+        assert rows(stored, "count(*)", "sum(id)") == [(100_000, sum(range(100_000)))]
+    assert files.size(spark, store) < 100_000
+
+
 def test_replacing_a_table_does_not_depend_on_the_session(spark, store):
     folder = TableFolder(spark, store, "layer")
     habits = {
