@@ -16,7 +16,7 @@ from tallywright.ledgers.line_changes import (
 from tallywright.ledgers.receivables import void_receivables
 from tallywright.ledgers.returns import reverse_returns
 from tallywright.ledgers.sale_totals import refresh_totals
-from tallywright.operators.joins import join_lookup
+from tallywright.operators.joins import join_lookup, narrowed_to
 from tallywright.operators.stock import stock_events
 from tallywright.session import cut_lineage
 from tallywright.sources.books import Books
@@ -33,7 +33,8 @@ def _changing_sales(books: Books, sale_ids: DataFrame) -> DataFrame:
 
 def post_corrections(books: Books, checked: DataFrame) -> None:
     """Give the sale lines the net effect of the accepted corrections, and keep totals, returns and stock right."""
-    lines = cut_lineage(join_lookup(books.read("sale_detail"), net_corrections(checked), "line_id", skewed=False))
+    named = narrowed_to(books.read("sale_detail"), checked, "line_id")
+    lines = cut_lineage(join_lookup(named, net_corrections(checked), "line_id", skewed=False))
     updated = (
         lines.where("NOT deleted")
         .withColumns({name: F.coalesce(f"new_{name}", name) for name in ("product_id", "quantity", "unit_price")})

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tallywright import quality
+from tallywright import loads, quality
 from tallywright.ledgers.line_changes import check_corrections
 from tallywright.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from tallywright.operators.repeats import once_per_key
@@ -103,3 +103,10 @@ def test_a_large_fact_is_stored_by_month_without_another_shuffle(spark, business
         assert largest_shuffle(spark, lambda: star.replace("fact_expenses", fact)) == 0
     assert rows(star.mart("fact_expenses")) == rows(fact)
     assert star.folder.partitions("fact_expenses", facts.PARTITION, "*") == ["2026-01-01", "2026-02-01", "2026-03-01"]
+
+
+def test_corrections_are_merged_without_shuffling_the_other_lines(spark, corrected_business, store):
+    assert largest_shuffle(spark, lambda: loads.merge_line_corrections(spark, corrected_business, store)) < FEW
+    lines = Books(spark, corrected_business, store).read("sale_detail")
+    assert lines.count() == ROWS
+    assert rows(lines.where("corrected"), "line_id", "quantity") == [(n, 7) for n in range(1, ROWS, 30)]
