@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.functions.money import MONEY
-from tallywright.operators.changes import changed_rows, with_changes
+from tallywright.operators.changes import changed_rows, with_changes, without_equal_blocks
 from tallywright.quality.reconciliation import CONTROL_AMOUNTS
 from tallywright.replication.snapshots import WAREHOUSE_SOURCES
 from tallywright.session import concurrently, cut_lineage, small_table
@@ -66,7 +66,7 @@ def _capture(journal: Journal, snapshot: Tables, name: str) -> DataFrame | None:
     if not journal.holds(table):
         journal.upsert(table, snapshot.read(name), key, lambda _: digests)
         return None
-    changes = cut_lineage(changed_rows(journal.read(table), digests, key))
+    changes = cut_lineage(changed_rows(*without_equal_blocks(journal.read(table), digests, key), key))
     if changes.isEmpty():
         return None
     store_changes(journal, table, changes)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywright.operators.changes import changed_rows, row_digest, with_changes, with_keys_of
-from tallywright.operators.joins import join_lookup, union_all
+from tallywright.operators.joins import is_small, join_lookup, union_all
+from tallywright.operators.repeats import find_repeats
 from tallywright.operators.versions import latest_per_key
 from tallywright.session import cut_lineage
 from tallywright.sources.schemas import id_of
@@ -60,9 +61,12 @@ def snapshot_digests(snapshot: Tables, name: str) -> DataFrame:
     rows, key = snapshot.read(name), id_of(name)
     if name == "customer_feed":
         return latest_per_key(rows.select(key, "change_no", row_digest(rows)), key, "change_no").drop("change_no")
+    digests = rows.select(key, row_digest(rows))
+    if not is_small(rows) and find_repeats(rows, key) is None and rows.where(F.col(key).isNull()).isEmpty():
+        return digests
     refusal = F.raise_error(F.format_string(f"The snapshot of {name} has several rows with the id %s.", key))
     only_digest = F.when(F.count("*") > 1, refusal).otherwise(F.min("digest"))
-    return rows.select(key, row_digest(rows)).groupBy(key).agg(only_digest.alias("digest"))
+    return digests.groupBy(key).agg(only_digest.alias("digest"))
 
 
 def mart_changes(

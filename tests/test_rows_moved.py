@@ -8,10 +8,12 @@ from tallywright import loads, quality
 from tallywright.ledgers.line_changes import check_corrections
 from tallywright.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from tallywright.operators.repeats import once_per_key
+from tallywright.plans import snapshots
 from tallywright.replication.raw_layer import Feed, RawLayer, Synced
 from tallywright.session import settings, small_table
 from tallywright.sources.books import Books
 from tallywright.sources.entries import pending_entries
+from tallywright.sources.journal import Journal
 from tallywright.sources.tables import Tables
 from tallywright.warehouse import facts, incremental
 from tallywright.warehouse.star import GATHER_LIMIT_SETTING, StoredStar
@@ -110,3 +112,16 @@ def test_corrections_are_merged_without_shuffling_the_other_lines(spark, correct
     lines = Books(spark, corrected_business, store).read("sale_detail")
     assert lines.count() == ROWS
     assert rows(lines.where("corrected"), "line_id", "quantity") == [(n, 7) for n in range(1, ROWS, 30)]
+
+
+def test_snapshots_are_compared_without_shuffling_their_unchanged_rows(spark, business, store):
+    journal, found = Journal(spark, store, "snapshot_sync"), []
+
+    def capture(name: str, lines: list[dict]) -> None:
+        found.append(snapshots._capture(journal, Tables(spark, business(name, sale_detail=lines)), "sale_detail"))
+
+    assert largest_shuffle(spark, lambda: capture("first", [{}] * ROWS)) < FEW
+    assert largest_shuffle(spark, lambda: capture("second", AMENDED_LINES)) <= BLOCKS_OF_TWO_STATES
+    assert rows(found[1]) == [(1,), (ROWS,)]
+    with pytest.raises(Exception, match="several rows with the id 5"):
+        capture("third", [*AMENDED_LINES, dict(line_id=5), dict(line_id=5)])
