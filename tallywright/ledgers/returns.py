@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywright.ledgers.finished_stock import post_stock_events
 from tallywright.ledgers.line_changes import cancelled_sales
-from tallywright.operators.joins import join_lookup
+from tallywright.operators.joins import join_lookup, narrowed_to
 from tallywright.operators.stock import stock_events
 from tallywright.operators.versions import last_given
 from tallywright.session import cut_lineage
@@ -56,8 +56,9 @@ def _lines_asked_about(books: Books, entries: DataFrame) -> DataFrame:
     # Only the sales of customers with a request go on, so the later lookups do not join all sales again.
     askers = join_lookup(books.customers("id_number"), asked.select("id_number").distinct(), "id_number", "left_semi")
     sales = join_lookup(sales, askers, "customer_id")
-    sales = join_lookup(cut_lineage(sales), asked, ["id_number", "sale_date"])
-    lines = join_lookup(books.read("sale_detail").select("line_id", "sale_id", "product_id"), sales, "sale_id")
+    sales = cut_lineage(join_lookup(cut_lineage(sales), asked, ["id_number", "sale_date"]))
+    lines = books.read("sale_detail").select("line_id", "sale_id", "product_id")
+    lines = join_lookup(narrowed_to(lines, sales, "sale_id"), sales, "sale_id")
     return lines.withColumn("load_period", F.explode("periods")).where(existed_by_then("loaded_in"))
 
 

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tallywright import loads, quality
+from tallywright import ledgers, loads, quality
 from tallywright.ledgers.line_changes import check_corrections
 from tallywright.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from tallywright.operators.repeats import once_per_key
@@ -125,3 +125,15 @@ def test_snapshots_are_compared_without_shuffling_their_unchanged_rows(spark, bu
     assert rows(found[1]) == [(1,), (ROWS,)]
     with pytest.raises(Exception, match="several rows with the id 5"):
         capture("third", [*AMENDED_LINES, dict(line_id=5), dict(line_id=5)])
+
+
+def test_returns_are_matched_without_shuffling_the_lines_of_other_sales(spark, business, store):
+    day = date(2026, 1, 9)
+    source = business(
+        product=[dict(product_name="Desk")],
+        sale_header=[dict(sale_date=date(2026, 1, 8)), dict(sale_date=day)],
+        sale_detail=[dict(sale_id=1)] * ROWS + [dict(sale_id=2)],
+        load_entry=[dict(kind="return", id_number="007", item_name="Desk", sale_date=day, units=1)],
+    )
+    assert largest_shuffle(spark, lambda: ledgers.match_returns(spark, source, store)) < FEW
+    assert rows(Books(spark, source, store).read("sale_return"), "sale_id", "line_id") == [(2, ROWS + 1)]
